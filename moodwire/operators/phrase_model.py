@@ -1,0 +1,81 @@
+"""A stronger classifier than the standard SVM: logistic regression on words, word pairs and negated words.
+
+The standard features throw away much of what carries sentiment. Stop word removal deletes ``not``, and cleaning
+deletes emoji and cuts ``:)`` and ``:(`` down to the same token. These features keep all three.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from moodwire import runtime
+from moodwire.functions import text
+from moodwire.operators.features import NUM_BUCKETS
+
+_WORD = rf"[:;=]['-]?[()/dp|](?!\p{{L}})|</?3|[\p{{L}}\p{{N}}']++|[{text.EMOJI}]|[.!?,]"
+_NEGATOR = r"(?:not|no|never|nobody|\p{L}+n't)"
+_NEGATED_CLAUSE = rf"(?<![\p{{L}}']){_NEGATOR} ((?:[\p{{L}}\p{{N}}']++ ?){{1,3}})"
+
+
+def _words(cleaned: Column) -> Column:
+    return F.regexp_extract_all(cleaned, F.lit(_WORD), 0)
+
+
+def with_phrases(rows: DataFrame) -> DataFrame:
+    """Add ``phrases``, the features of ``content``. A word shortly after a negator counts as a different word."""
+    kept = text.drop_tokens(text.lower_trim("content"), text.MENTION_PREFIX, text.LINK_PREFIX)
+    cleaned = F.col("_cleaned")
+    negated = _words(F.array_join(F.regexp_extract_all(cleaned, F.lit(_NEGATED_CLAUSE), 1), " "))
+    phrases = F.concat(
+        _words(F.regexp_replace(cleaned, _NEGATED_CLAUSE, " ")),
+        F.transform(negated, lambda word: F.concat(F.lit("not:"), word)),
+        text.neighbour_pairs(F.col("_words")),
+    )
+    return (
+        rows.withColumn("_cleaned", text.collapse_repeats(F.replace(kept, F.lit("’"), F.lit("'"))))
+        .withColumn("_words", _words(cleaned))
+        .withColumn("phrases", phrases)
+        .drop("_cleaned", "_words")
+    )
+
+
+@dataclass(frozen=True)
+class PhraseModel:
+    stages: PipelineModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, prior_precision: float = 10.0, max_iterations: int = 100) -> PhraseModel:
+        """Learn from ``content`` and ``label``. The penalty is a fixed prior, so it fades as the corpus grows."""
+        spark = examples.sparkSession
+        # One empty text of each label keeps the intercept finite when a label, or every example, is missing.
+        anchors = runtime.small_frame(spark, [(0, []), (1, [])], "label int, phrases array<string>")
+        hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=NUM_BUCKETS, binary=True)
+        phrased = with_phrases(runtime.spread(examples)).select("label", "phrases").unionByName(anchors)
+        vectors = runtime.materialize(hashing.transform(phrased).select("label", "features"))
+        n_examples = vectors.count()
+        regression = LogisticRegression(
+            regParam=prior_precision / n_examples, standardization=False, maxIter=max_iterations
+        )
+        n_tasks = runtime.task_count(spark, n_examples, 1_000_000, 10_000)
+        return cls(PipelineModel([hashing, regression.fit(vectors.coalesce(n_tasks))]))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``p_positive`` and ``predicted``, which depend on the row's ``content`` alone."""
+        p_positive = vector_to_array("probability")[1].alias("p_positive")
+        scored = self.stages.transform(with_phrases(rows.withColumnRenamed("label", "_label")))
+        predicted = scored.withColumnRenamed("_label", "label").select(*rows.columns, p_positive)
+        return predicted.withColumn("predicted", (F.col("p_positive") > 0.5).cast("int"))
+
+    def save(self, path: str) -> None:
+        self.stages.save(path)
+
+    @classmethod
+    def load(cls, path: str) -> PhraseModel:
+        return cls(PipelineModel.load(path))
