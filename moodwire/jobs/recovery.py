@@ -30,6 +30,22 @@ def export_store(store: ResultStore, path: str) -> None:
     export.write_export(latest, counts.totals(store.read("totals")), store.read("timeline"), path)
 
 
+def import_backup(store: ResultStore, path: str) -> None:
+    """Replace a store's results by those of one JSON file. The totals are recomputed from the file's hours.
+
+    A file from ``export_store`` is read in parallel at any size. One in another layout has to be parsed whole.
+    """
+    if export.is_export(store.spark, path):
+        entries = export.read_export(store.spark, path)
+        posts, timeline = export.export_posts(entries), export.export_timeline(entries)
+    else:
+        parsed = runtime.materialize(backups.parse_backups(backups.read_backup_files(store.spark, path)))
+        if parsed.count() != 1 or backups.readable(parsed).isEmpty():
+            raise ValueError(f"{path} is not one readable backup")
+        posts, timeline = backups.backup_posts(parsed), backups.backup_timeline(parsed)
+    store.seed(timeline, posts.withColumn("saved_at", F.current_timestamp()))
+
+
 def open_restored(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root, RESTORED_TABLES)
 

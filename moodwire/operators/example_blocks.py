@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(hinge)
 
 EXAMPLES_PER_TASK = 2_000_000
 _MIN_EXAMPLES_PER_TASK = 10_000
-_MERGE_FAN_IN = 32
+MERGE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class ExampleBlocks:
             [(p.scope.groups, p.weights * p.scope.idf, ZERO_TOLERANCE, p.fraction, p.seed) for p in probes]
         )
         answer = hinge.answer
-        depth = max(1, math.ceil(math.log(max(1, self._blocks.getNumPartitions()), _MERGE_FAN_IN)))
+        depth = max(1, math.ceil(math.log(max(1, self._blocks.getNumPartitions()), MERGE_FAN_IN)))
         try:
             partial = self._blocks.mapPartitions(lambda blocks: [answer(blocks, questions.value)])
             sums = partial.treeAggregate([tuple(hinge.NOTHING)] * len(probes), hinge.add_each, hinge.add_each, depth)

@@ -12,33 +12,41 @@ from moodwire import runtime
 from moodwire.functions.sentiment import snap_to_zero, sum_counts
 from moodwire.operators.idf import Occurrences
 
+COUNTS_SCHEMA = "bucket int, in_negative bigint, in_positive bigint"
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The prior log odds of label 1, and the ``evidence`` that one occurrence of each trained ``bucket`` adds.
+    """The prior log odds of label 1, and how often each trained bucket occurred under either label.
 
-    Smoothing is over the buckets seen in training. MLlib's estimator would smooth over the whole hash space.
+    Add-one smoothing is over the buckets seen in training. MLlib's estimator would smooth over the whole hash space.
     """
 
     prior: float
-    evidence: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(cls, hashed: DataFrame) -> NaiveBayes:
-        by_label = [F.count_if(F.col("label") == label).alias(f"in_{label}") for label in (0, 1)]
+        label = F.col("label")
+        by_label = F.count_if(label == 0).alias("in_negative"), F.count_if(label == 1).alias("in_positive")
         n_negative, n_positive = hashed.agg(*by_label).first()
-        occurrences = hashed.select("label", F.explode("buckets").alias("bucket"))
-        counts = runtime.materialize(occurrences.groupBy("bucket").agg(*by_label))
-        totals = counts.agg(F.count("*").alias("n_buckets"), *sum_counts("in_0", "in_1")).first()
-
-        def likelihood(count: str) -> Column:
-            return F.try_divide(F.col(count) + 1, F.lit(totals[count] + totals.n_buckets))
-
-        evidence = counts.select("bucket", F.log(likelihood("in_1") / likelihood("in_0")).alias("evidence"))
-        return cls(math.log((n_positive + 1) / (n_negative + 1)), evidence)
+        counts = hashed.select(label, F.explode("buckets").alias("bucket")).groupBy("bucket").agg(*by_label)
+        return cls(math.log((n_positive + 1) / (n_negative + 1)), runtime.materialize(counts))
 
     def predict(self, hashed: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``predicted``. Buckets that training never saw are ignored."""
-        weighed = Occurrences.of(hashed).look_up(self.evidence)
-        log_odds = snap_to_zero(F.coalesce(F.sum("evidence"), F.lit(0.0)) + self.prior)
-        return weighed.per_text(log_odds.alias("log_odds")).withColumn("predicted", (F.col("log_odds") > 0).cast("int"))
+        return self._predict(hashed, F.col("in_negative"), F.col("in_positive"))
+
+    def leave_one_out(self, hashed: DataFrame) -> DataFrame:
+        """Predict training examples that have each term once, as if their own terms had not been counted."""
+        label = F.col("label")
+        return self._predict(hashed, F.col("in_negative") - (1 - label), F.col("in_positive") - label)
+
+    def _predict(self, hashed: DataFrame, in_negative: Column, in_positive: Column) -> DataFrame:
+        n_buckets, *n_terms = self.counts.agg(F.count("*"), *sum_counts("in_negative", "in_positive")).first()
+        p_negative = F.try_divide(in_negative + 1, F.lit(n_terms[0] + n_buckets))
+        p_positive = F.try_divide(in_positive + 1, F.lit(n_terms[1] + n_buckets))
+        evidence = F.sum(F.when(in_negative + in_positive > 0, F.log(p_positive / p_negative)))
+        log_odds = snap_to_zero(F.coalesce(evidence, F.lit(0.0)) + self.prior).alias("log_odds")
+        odds = Occurrences.of(hashed).look_up(self.counts).per_text(log_odds)
+        return odds.withColumn("predicted", (F.col("log_odds") > 0).cast("int"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,16 @@ from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
 from moodwire.sources import models, streams, tables
 from moodwire.streaming import learning, logs, monitor, windows
 from moodwire.streaming.feed import FeedMonitor
-from moodwire.streaming.job import PostJob
+from moodwire.streaming.job import PostJob, stop_when
 from moodwire.streaming.monitor import SentimentMonitor
 
 MODEL_CHANGE_AT = datetime(2025, 3, 11, 18, 30, tzinfo=UTC)
 MAX_BYTES_PER_TRIGGER = 64 << 20
 
+Job = TypeVar("Job", bound=PostJob)
 
-def _run[Job: PostJob](job: type[Job], spark: SparkSession, data_dir: str, *extra_columns: str) -> Job:
+
+def _run(job: type[Job], spark: SparkSession, data_dir: str, *extra_columns: str) -> Job:
     inputs = Inputs(spark, data_dir)
     return job(spark, inputs.scratch("store"), Classifier(inputs.model())).run(inputs.replayed_posts(*extra_columns))
 
@@ -123,8 +126,9 @@ def stream_wall_clock_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the endless job on its 15-second trigger until it has caught up; its timeline, by the hour on the clock."""
     inputs = Inputs(spark, data_dir)
     job = monitor.WallClockMonitor(spark, inputs.scratch("store"), Classifier(inputs.validated_model()))
-    backlog = inputs.table("posts").count()
-    monitor.stop_after_rows(job.start(tables.stream_table(spark, data_dir, "posts", MAX_BYTES_PER_TRIGGER)), backlog)
+    backlog = inputs.original_posts().count()
+    query = job.start(tables.stream_table(spark, data_dir, "posts", MAX_BYTES_PER_TRIGGER))
+    stop_when(query, lambda: job.n_classified >= backlog)
     return job.store.read("timeline")
 
 

@@ -11,7 +11,7 @@ from moodwire.jobs import trainer
 from moodwire.operators import idf, svm, tuning
 from moodwire.operators.features import Featurizer
 from moodwire.operators.naive_bayes import NaiveBayes
-from moodwire.operators.phrase_model import PhraseModel
+from moodwire.operators.negation_model import NegationModel
 from moodwire.operators.scoring import LinearModel, margins
 from moodwire.operators.selection import TEST, TRAIN, in_subset
 from moodwire.operators.svm import SvmSettings
@@ -95,6 +95,6 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def improved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the negation-aware model, save it, and predict the test examples with the reloaded copy."""
     inputs = Inputs(spark, data_dir)
-    path = f"{inputs.scratch('models')}/phrases"
-    PhraseModel.fit(inputs.examples(TRAIN)).save(path)
-    return PhraseModel.load(path).predict(inputs.examples(TEST)).select("row_id", "label", "p_positive", "predicted")
+    path = f"{inputs.scratch('models')}/negation"
+    models.save_negation_model(NegationModel.fit(inputs.examples(TRAIN)), path)
+    return models.load_negation_model(spark, path).predict(inputs.examples(TEST), ["row_id", "label"])

@@ -7,18 +7,22 @@ has it is complete. It records the stop words too, because a model is useless wi
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.files import Folder
+from moodwire.operators import naive_bayes
 from moodwire.operators.features import NUM_BUCKETS, Featurizer
 from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.negation_model import NegationModel
 from moodwire.operators.scoring import LinearModel
+from moodwire.operators.thresholds import Calibration
 from moodwire.sources.tables import SCHEMAS
 
 MODEL_KIND = "linear_svm"
+NEGATION_MODEL_KIND = "negation_naive_bayes"
 FORMAT_VERSION = "1.0"
 NUM_CLASSES = 2
 METADATA_FILE = "metadata.json"
@@ -110,15 +114,19 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     return catalog.load(name)
 
 
+def _read_metadata(folder: Folder) -> dict:
+    if not folder.exists(METADATA_FILE):
+        raise UnusableModelError(folder.location, "no_metadata")
+    return json.loads(folder.read_text(METADATA_FILE))
+
+
 def _open_folder(spark: SparkSession, path: str) -> tuple[str, ModelCatalog]:
     if not path:
         raise ValueError("a model path is required")
     folder = Folder(spark, path)
-    if not folder.exists(METADATA_FILE):
-        raise UnusableModelError(path, "no_metadata")
+    described = _read_metadata(folder)
     if not folder.exists("weights"):
         raise UnusableModelError(path, "no_weights")
-    described = json.loads(folder.read_text(METADATA_FILE))
     return described["model_name"], ModelCatalog(
         spark.read.schema(SCHEMAS["saved_models"]).json(f"{folder.location}/{METADATA_FILE}"),
         spark.read.schema(SCHEMAS["model_weights"]).parquet(f"{folder.location}/weights"),
@@ -133,3 +141,22 @@ def save_idf(frozen: FrozenIdf, model_path: str) -> None:
 
 def load_idf(spark: SparkSession, model_path: str) -> FrozenIdf:
     return FrozenIdf(spark.read.schema("bucket int, df bigint").parquet(f"{model_path}/idf"))
+
+
+def save_negation_model(model: NegationModel, path: str) -> None:
+    model.bayes.counts.write.parquet(f"{path}/counts")
+    metadata = {
+        "model_kind": NEGATION_MODEL_KIND,
+        "format_version": FORMAT_VERSION,
+        "prior": model.bayes.prior,
+        "calibration": asdict(model.calibration),
+    }
+    Folder(model.bayes.counts.sparkSession, path).create_text(METADATA_FILE, json.dumps(metadata))
+
+
+def load_negation_model(spark: SparkSession, path: str) -> NegationModel:
+    described = _read_metadata(Folder(spark, path))
+    if (described["model_kind"], described["format_version"]) != (NEGATION_MODEL_KIND, FORMAT_VERSION):
+        raise UnusableModelError(path, "unknown_format")
+    counts = spark.read.schema(naive_bayes.COUNTS_SCHEMA).parquet(f"{path}/counts")
+    return NegationModel(naive_bayes.NaiveBayes(described["prior"], counts), Calibration(**described["calibration"]))

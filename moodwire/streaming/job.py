@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from typing import ClassVar, Self
@@ -16,6 +17,19 @@ from moodwire.operators.selection import original_posts
 from moodwire.sources.store import Change, TableStore
 from moodwire.sources.streams import Delivery
 
+_POLL_SECONDS = 0.05
+
+
+def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
+    """Let an endless query run until a condition holds. If the query fails first, its error is raised."""
+    try:
+        while query.isActive and not is_done():
+            time.sleep(_POLL_SECONDS)
+        if not query.isActive:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
 
 class StoreJob(ABC):
     """A streaming query that turns each micro-batch into one transaction on a store.

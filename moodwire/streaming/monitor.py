@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions import clock
 from moodwire.functions.sentiment import COUNTS_SCHEMA, count_sentiments
@@ -22,8 +20,6 @@ from moodwire.sources.results import STORED_POST_FIELDS, ResultStore, keyed_pola
 from moodwire.sources.store import Change
 from moodwire.streaming.job import PostJob
 
-_POLL_SECONDS = 0.05
-
 
 class SentimentMonitor(PostJob):
     """Classifies each batch, adds it to the totals and the timeline, and shows its polar posts.
@@ -57,21 +53,15 @@ class WallClockMonitor(SentimentMonitor):
         return super().prepare(stream.withColumn("received_at", F.current_timestamp()))
 
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        any_post = rows.select("batch_no").first()
-        if any_post:
-            self.apply_slots(rows, change, any_post.batch_no)
-
-
-def stop_after_rows(query: StreamingQuery, n_rows: int) -> None:
-    """Stop an endless query once it has read and committed the given number of input rows."""
-    rows_by_batch: dict[int, int] = {}
-    try:
-        while query.isActive and sum(rows_by_batch.values()) < n_rows:
-            time.sleep(_POLL_SECONDS)
-            rows_by_batch.update({p.batchId: p.numInputRows for p in query.recentProgress if p.numInputRows})
-    finally:
-        query.stop()
-    query.awaitTermination()
+        n_posts, batch_no = rows.agg(F.count("*"), F.max("batch_no")).first()
+        if n_posts:
+            self.apply_slots(rows, change, batch_no)
+            change.notes["n_classified"] = self.n_classified + n_posts
+
+    @property
+    def n_classified(self) -> int:
+        """How many posts this job has stored counts for, over all its runs."""
+        return self.store.notes.get("n_classified", 0)
 
 
 class DeduplicatingMonitor(SentimentMonitor):

@@ -105,16 +105,15 @@ class NegativeEpisodes(PostJob):
 class HourlyCounter(StoreJob):
     """Keeps a ``timeline`` from a stream that is already classified, with Spark's own windowed state.
 
-    The state of an hour is dropped once the stream is ``max_disorder`` past it.
+    The state is one row per hour, so it needs no watermark, and a post counts however late it comes.
     """
 
-    max_disorder = "2 days"
     output_mode = "update"
     tables = {"timeline": TIMELINE_SCHEMA}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hours = stream.withWatermark("received_at", self.max_disorder).groupBy(F.window("received_at", "1 hour"))
-        return hours.agg(*count_sentiments()).select(clock.epoch_hour("window.start"), *COUNTS)
+        hours = stream.groupBy(F.window("received_at", "1 hour")).agg(*count_sentiments())
+        return hours.select(clock.epoch_hour("window.start"), *COUNTS)
 
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
         versions = self.store.read("timeline").withColumn("is_new", F.lit(False))
