@@ -70,7 +70,9 @@ def drop_empty_tokens(tokens: Column) -> Column:
 def tokenize(text: Column | str) -> Column:
     """The cleaned tokens of a text, in order and with duplicates. Never null."""
     words = drop_tokens(lower_trim(text), MENTION_PREFIX, LINK_PREFIX)
-    cleaned = strip_trailing_punctuation(collapse_repeats(strip_hash_marks(strip_emoji(words))))
+    is_ascii = F.length(text) == F.octet_length(text)
+    words = strip_hash_marks(F.when(is_ascii, words).otherwise(strip_emoji(words)))
+    cleaned = strip_trailing_punctuation(collapse_repeats(words))
     return drop_empty_tokens(split_tokens(cleaned))
 
 

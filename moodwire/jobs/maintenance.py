@@ -16,11 +16,13 @@ from moodwire.sources.results import ResultStore
 
 def apply_updates(store: ResultStore, updates: DataFrame) -> None:
     """Add count updates sent by monitors to the timeline and totals. An update that was applied before is skipped."""
+    applied = store.read("applied_updates")
+    fresh = runtime.materialize(counts.effective_updates(updates).join(applied, "update_id", "left_anti"))
+    if fresh.isEmpty():
+        return
     with store.transaction() as change:
-        fresh = counts.effective_updates(updates).join(store.read("applied_updates"), "update_id", "left_anti")
-        if not change.cache(fresh).isEmpty():
-            store.add_counts(change, fresh)
-            change.append("applied_updates", fresh)
+        store.add_counts(change, fresh)
+        store.extend_ledger(change, "applied_updates", fresh)
 
 
 def rebuild_timeline(store: ResultStore, posts: DataFrame, classifier: Classifier) -> DataFrame:
@@ -31,7 +33,7 @@ def rebuild_timeline(store: ResultStore, posts: DataFrame, classifier: Classifie
     with store.transaction() as change:
         store.set_counts(change, hours)
         change.replace("hour_models", hours.withColumn("model_name", F.lit(classifier.model.name)))
-    return hours
+    return hours.select("epoch_hour", "n_batches").join(store.read("timeline"), "epoch_hour")
 
 
 def backfill(store: ResultStore, transitions: DataFrame, model_name: str) -> None:
@@ -42,10 +44,10 @@ def backfill(store: ResultStore, transitions: DataFrame, model_name: str) -> Non
     """
     hour_models = store.read("hour_models")
     done = hour_models.where(F.col("model_name") == model_name)
+    due = runtime.materialize(transitions.join(done, "epoch_hour", "left_anti"))
+    if due.isEmpty():
+        return
     with store.transaction() as change:
-        due = change.cache(transitions.join(done, "epoch_hour", "left_anti"))
-        if due.isEmpty():
-            return
         withdrawn = counts.counts_under(due, "old_sentiment", sign=-1)
         store.add_counts(change, withdrawn.unionByName(counts.counts_under(due, "new_sentiment")))
         moved = due.select("epoch_hour", F.lit(model_name).alias("model_name")).distinct()

@@ -57,8 +57,8 @@ def restore_newest(target: TableStore, exports: DataFrame) -> None:
     """
     parsed = runtime.materialize(backups.parse_backups(runtime.spread(exports)))
     newest_first = [F.desc("exported_at"), F.desc("export_id")]
+    chosen = runtime.materialize(top_per_group(backups.readable(parsed), ["store_id"], newest_first, 1))
     with target.transaction() as change:
-        chosen = change.cache(top_per_group(backups.readable(parsed), ["store_id"], newest_first, 1))
         change.replace("posts", backups.backup_posts(chosen, "store_id", "export_id"))
         change.replace("totals", backups.backup_totals(chosen, "store_id", "export_id"))
         change.replace("timeline", backups.backup_timeline(chosen, "store_id", "export_id"))

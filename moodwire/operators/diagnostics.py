@@ -42,7 +42,7 @@ def idf_disagreement(posts: DataFrame, classifier: Classifier, frozen: FrozenIdf
     own_label, frozen_label = band.label(F.col("own")), band.label(F.col("frozen"))
     changed = own_label != frozen_label
     batches = (
-        idf.map_scopes(posts, model.featurizer, "batch_no", [], score_both_ways)
+        idf.map_batches(posts, model.featurizer, [], score_both_ways)
         .groupBy("batch_no")
         .agg(
             F.count("*").alias("n_posts"),
@@ -61,12 +61,12 @@ def idf_disagreement(posts: DataFrame, classifier: Classifier, frozen: FrozenIdf
 
 def model_coverage(posts: DataFrame, model: LinearModel) -> DataFrame:
     """Per hour, how many term occurrences, and how many whole posts, the model has no weight for."""
-    hashed = idf.hash_once(posts.withColumn("epoch_hour", clock.hour_of_batch()), model.featurizer, ["epoch_hour"])
-    known = Occurrences.of(hashed).look_up(model.weights.where(F.col("weight") != 0))
+    occurrences = idf.text_occurrences(posts, model.featurizer, ["batch_no"])
+    known = occurrences.look_up(model.weights.where(F.col("weight") != 0))
     n_own, n_known = F.col("n_own"), F.col("n_known")
     return (
         known.per_text(F.count("bucket").alias("n_own"), F.count("weight").alias("n_known"))
-        .groupBy("epoch_hour")
+        .groupBy(clock.hour_of_batch())
         .agg(
             F.count("*").alias("n_posts"),
             F.sum(n_own).alias("n_terms"),

@@ -8,13 +8,14 @@ new query for every step would cost more than the step.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +28,17 @@ from moodwire.operators.idf import EVERY_ROW, document_frequencies
 # Tasks receive this one module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(hinge)
 
+MAX_GROUPS = 16
+MERGE_FAN_IN = 32
 EXAMPLES_PER_TASK = 2_000_000
 _MIN_EXAMPLES_PER_TASK = 10_000
-MERGE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
 class Scope:
     """Groups of examples that share one IDF."""
 
-    groups: frozenset
+    groups: tuple[Hashable, ...]
     n_examples: int
     idf: np.ndarray
 
@@ -57,27 +59,32 @@ class Probe:
 class ExampleBlocks:
     """The ``label`` and ``buckets`` of materialized examples. Use it in a ``with`` block, which frees the cache.
 
-    ``group`` names a column with a few values, such as subsets or folds, by which passes select examples. ``key``
-    names a unique column for random draws. ``start`` is a table of weights to begin from. Vectors are indexed by
-    ``buckets``: the ascending buckets that an example or a start weight has.
+    ``group`` names a column with at most ``MAX_GROUPS`` values, such as subsets or folds, by which passes select
+    examples. ``key`` names a unique column for random draws. ``start`` is a table of weights to begin from. Vectors
+    are indexed by ``buckets``: the ascending buckets that an example or a start weight has.
     """
 
-    def __init__(self, hashed: DataFrame, group: str | None = None, key: str | None = None, start: DataFrame | None = None):
+    def __init__(
+        self, hashed: DataFrame, group: str | None = None, key: str | None = None, start: DataFrame | None = None
+    ):
         self._spark = hashed.sparkSession
-        draw_key = F.xxhash64(key) if key else F.lit(0).cast("bigint")
-        grouping = F.col(group) if group else F.lit(0)
-        examples = hashed.select(grouping.alias("group"), "label", draw_key.alias("draw_key"), "buckets")
+        draw_key = [F.xxhash64(key).alias("draw_key")] if key else []
+        examples = hashed.select((F.col(group) if group else F.lit(0)).alias("group"), "label", "buckets", *draw_key)
 
+        self._sizes, self._buckets_of, self._frequencies_of = {}, {}, {}
         frequencies = document_frequencies(examples, "group").toArrow().to_pandas()
-        is_size = frequencies.bucket == EVERY_ROW
-        self._frequencies = frequencies[~is_size]
-        self._sizes = dict(zip(frequencies.group[is_size].tolist(), frequencies.df[is_size].tolist()))
+        for name, rows in frequencies.sort_values("bucket").groupby("group"):
+            is_size = rows.bucket == EVERY_ROW
+            self._sizes[name] = rows.df[is_size].item()
+            self._buckets_of[name] = rows.bucket[~is_size].to_numpy()
+            self._frequencies_of[name] = rows.df[~is_size].to_numpy()
         self.groups = sorted(self._sizes)
 
-        self.buckets = np.unique(self._frequencies.bucket.to_numpy(np.int32))
+        known = dict(zip(*start.select("bucket", "weight").toArrow().to_pydict().values())) if start is not None else {}
+        self.buckets = np.unique(np.concatenate([np.fromiter(known, np.int32), *self._buckets_of.values()]))
         self.start_weights = np.zeros(len(self.buckets))
-        if start is not None:
-            self._start_from(start.toArrow())
+        self.start_weights[np.searchsorted(self.buckets, list(known))] = list(known.values())
+        self._places_of = {name: np.searchsorted(self.buckets, own) for name, own in self._buckets_of.items()}
         self._blocks = self._pack(examples).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Self:
@@ -86,47 +93,49 @@ class ExampleBlocks:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def _start_from(self, start: pa.Table) -> None:
-        start_buckets = start["bucket"].to_numpy()
-        self.buckets = np.union1d(self.buckets, start_buckets).astype(np.int32)
-        self.start_weights = np.zeros(len(self.buckets))
-        self.start_weights[np.searchsorted(self.buckets, start_buckets)] = start["weight"].to_numpy()
-
-    def _pack(self, examples: DataFrame):
+    def _pack(self, examples: DataFrame) -> RDD:
         n_tasks = runtime.task_count(self._spark, sum(self._sizes.values()), EXAMPLES_PER_TASK, _MIN_EXAMPLES_PER_TASK)
-        buckets, pack = self.buckets, hinge.pack
-
-        def pack_batches(batches):
-            for batch in batches:
-                yield pa.record_batch({"block": pa.array(pack(batch, buckets), pa.binary())})
-
-        packed = examples.repartition(n_tasks).mapInArrow(pack_batches, "block binary")
-        return packed.rdd.map(lambda row: bytes(row.block))
+        pack = partial(hinge.pack, buckets_of=self._buckets_of)
+        return examples.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: bytes(row.block))
 
     def scope(self, *groups: Hashable) -> Scope:
         """The named groups, or all of them, with the IDF of their examples taken together."""
-        groups = groups or tuple(self.groups)
-        n_examples = sum(self._sizes.get(group, 0) for group in groups)
-        own = self._frequencies[self._frequencies.group.isin(groups)]
-        df = np.bincount(np.searchsorted(self.buckets, own.bucket), own.df, len(self.buckets))
-        return Scope(frozenset(groups), n_examples, np.log((n_examples + 1) / (df + 1)))
+        present = tuple(name for name in self.groups if name in groups or not groups)
+        n_examples, df = sum(self._sizes[name] for name in present), np.zeros(len(self.buckets))
+        for name in present:
+            df[self._places_of[name]] += self._frequencies_of[name]
+        return Scope(present, n_examples, np.log((n_examples + 1) / (df + 1)))
 
     def n_buckets(self, group: Hashable) -> int:
-        return int((self._frequencies.group == group).sum())
+        return len(self._buckets_of.get(group, ()))
 
     def measure(self, probes: Sequence[Probe]) -> list[Tally]:
         """Answer any number of probes in one pass over the examples."""
-        questions = self._spark.sparkContext.broadcast(
-            [(p.scope.groups, p.weights * p.scope.idf, ZERO_TOLERANCE, p.fraction, p.seed) for p in probes]
-        )
-        answer = hinge.answer
-        depth = max(1, math.ceil(math.log(max(1, self._blocks.getNumPartitions()), MERGE_FAN_IN)))
+        questions = [
+            (name, (probe.weights * probe.scope.idf)[self._places_of[name]], ZERO_TOLERANCE, probe.fraction, probe.seed)
+            for probe in probes
+            for name in probe.scope.groups
+        ]
+        answers = iter(self._ask(questions) if questions else [])
+        return [self._combine(probe.scope, answers) for probe in probes]
+
+    def _ask(self, questions: list[tuple]) -> list[tuple]:
+        shared, answer = self._spark.sparkContext.broadcast(questions), hinge.answer
+        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MERGE_FAN_IN)))
         try:
-            partial = self._blocks.mapPartitions(lambda blocks: [answer(blocks, questions.value)])
-            sums = partial.treeAggregate([tuple(hinge.NOTHING)] * len(probes), hinge.add_each, hinge.add_each, depth)
+            answers = self._blocks.mapPartitions(lambda blocks: [answer(blocks, shared.value)])
+            return answers.treeReduce(hinge.add_each, depth)
         finally:
-            questions.destroy()
-        return [Tally(*counts, pull * probe.scope.idf) for probe, (*counts, pull) in zip(probes, sums)]
+            shared.destroy()
+
+    def _combine(self, scope: Scope, answers: Iterator[tuple]) -> Tally:
+        """Take one answer per group of the scope, and bring them from their groups' columns back to ``buckets``."""
+        counts, pull = (0, 0, 0.0), np.zeros(len(self.buckets))
+        for name in scope.groups:
+            *own_counts, own_pull = next(answers)
+            counts = tuple(map(sum, zip(counts, own_counts)))
+            pull[self._places_of[name]] += own_pull
+        return Tally(*counts, pull * scope.idf)
 
     def weights_frame(self, weights: np.ndarray) -> DataFrame:
         table = pa.table({"bucket": self.buckets, "weight": weights})

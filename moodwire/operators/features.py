@@ -12,6 +12,9 @@ from moodwire.functions import text
 
 NUM_BUCKETS = 1 << 18
 
+# Names that featurizing and scoring use for their own columns.
+RESERVED_COLUMNS = frozenset({"tokens", "buckets", "bucket", "position", "row_no", "df", "idf", "score"})
+
 
 def bucket_of(term: Column | str, num_buckets: int = NUM_BUCKETS) -> Column:
     """A term's feature number.
@@ -56,6 +59,8 @@ class Featurizer:
 
         ``keep`` may name ``terms``, which then come in the order of their buckets.
         """
+        if clashes := RESERVED_COLUMNS.intersection(keep):
+            raise ValueError(f"rename these columns before keeping them: {', '.join(sorted(clashes))}")
         rows = self.with_terms(rows)
         if "terms" not in keep:
             buckets = F.transform("terms", lambda term: bucket_of(term, self.num_buckets))

@@ -1,33 +1,39 @@
-"""The arithmetic that a training task does on its own block of examples.
+"""The arithmetic that a training task does on its own blocks of examples.
 
 A block holds bucket occurrences and no feature values: IDF is multiplied into the weights before a pass and into the
 gradient after it. The sums that tasks exchange are therefore whole numbers, which makes training give the same bits
 for any partitioning, and lets runs with different IDF share the same blocks.
+
+Tasks get their own copy of this module, so whatever travels between processes is a plain tuple.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+_BATCHES_PER_BLOCK = 20
 
 
 class Block(NamedTuple):
-    """Examples of one group. Occurrence ``i`` is of feature ``columns[i]`` and belongs to example ``owners[i]``."""
+    """Examples of one group. ``columns`` lists their feature occurrences in a row, ``lengths`` of them for each."""
 
     group: Hashable
     signs: np.ndarray
-    draw_keys: np.ndarray
-    owners: np.ndarray
+    draw_keys: np.ndarray | None
+    lengths: np.ndarray
     columns: np.ndarray
 
 
 class Question(NamedTuple):
-    """Which examples to try the coefficients on. With ``fraction`` below 1, ``seed`` selects a random draw."""
+    """Coefficients to try on a group, one per column. With ``fraction`` below 1, ``seed`` selects a random draw."""
 
-    groups: frozenset
+    group: Hashable
     coefficients: np.ndarray
     decision_threshold: float
     fraction: float
@@ -37,32 +43,46 @@ class Question(NamedTuple):
 class Tally(NamedTuple):
     """Sums over examples. ``pull`` adds up ``y * x`` for those inside the margin: the loss's downhill direction."""
 
-    n_examples: int
-    n_correct: int
-    hinge_loss: float
-    pull: np.ndarray | float
+    n_examples: int = 0
+    n_correct: int = 0
+    hinge_loss: float = 0.0
+    pull: np.ndarray | float = 0.0
+
 
+def add(left: tuple, right: tuple) -> tuple:
+    *counts, pull = zip(left, right)
+    return *map(sum, counts), np.add(*pull, dtype=np.float64)
 
-NOTHING = Tally(0, 0, 0.0, 0.0)
 
+def add_each(left: Sequence[tuple], right: Sequence[tuple]) -> list[tuple]:
+    return list(map(add, left, right))
 
-def add(left: Tally, right: Tally) -> Tally:
-    return Tally(*(a + b for a, b in zip(left, right)))
 
+def _narrow(whole_numbers: np.ndarray | float) -> np.ndarray:
+    """The same values in the smallest integer type that holds them."""
+    values = np.asarray(whole_numbers)
+    return values.astype(np.min_scalar_type(-1 - int(np.abs(values).max(initial=0))))
 
-def add_each(left: Sequence[Tally], right: Sequence[Tally]) -> list[tuple]:
-    return [tuple(add(a, b)) for a, b in zip(left, right)]
 
+def pack(batches: Iterator[pa.RecordBatch], buckets_of: Mapping[Hashable, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``group``, ``label``, ``buckets`` and perhaps ``draw_key`` into rows of one pickled ``block``.
 
-def pack(batch, known_buckets: np.ndarray) -> Iterator[bytes]:
-    """Turn an Arrow batch of ``group``, ``label``, ``draw_key`` and ``buckets`` into one pickled block per group."""
-    groups = batch["group"].dictionary_encode()
-    for index, group in enumerate(groups.dictionary.to_pylist()):
-        rows = batch.filter(groups.indices.to_numpy() == index)
-        signs = (2 * rows["label"].to_numpy() - 1).astype(np.int8)
-        owners = np.repeat(np.arange(len(rows), dtype=np.int32), rows["buckets"].value_lengths().to_numpy())
-        columns = np.searchsorted(known_buckets, rows["buckets"].flatten().to_numpy()).astype(np.int32)
-        yield pickle.dumps((group, signs, rows["draw_key"].to_numpy().view(np.uint64), owners, columns))
+    A bucket's column is its place among the ascending buckets of its group, which keeps all vectors short.
+    """
+    while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        batch = pa.concat_batches(some)
+        groups = batch["group"].dictionary_encode()
+        for index, group in enumerate(groups.dictionary.to_pylist()):
+            rows = batch.filter(groups.indices.to_numpy() == index)
+            columns = np.searchsorted(buckets_of[group], rows["buckets"].flatten().to_numpy())
+            block = Block(
+                group,
+                signs=(2 * rows["label"].to_numpy() - 1).astype(np.int8),
+                draw_keys=rows["draw_key"].to_numpy().view(np.uint64) if "draw_key" in rows.schema.names else None,
+                lengths=rows["buckets"].value_lengths().to_numpy(),
+                columns=_narrow(columns),
+            )
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
 
 def _uniform(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -73,24 +93,34 @@ def _uniform(keys: np.ndarray, seed: int) -> np.ndarray:
     return ((state ^ (state >> np.uint64(31))) >> np.uint64(11)) / 2.0**53
 
 
+def _draw(block: Block, fraction: float, seed: int) -> Block:
+    drawn = _uniform(block.draw_keys, seed) < fraction
+    columns = block.columns[drawn.repeat(block.lengths)]
+    return Block(block.group, block.signs[drawn], None, block.lengths[drawn], columns)
+
+
 def tally(block: Block, question: Question) -> Tally:
-    n_rows = len(block.signs)
-    scores = np.bincount(block.owners, question.coefficients[block.columns], n_rows)
-    drawn = np.ones(n_rows, bool) if question.fraction >= 1 else _uniform(block.draw_keys, question.seed) < question.fraction
+    if question.fraction < 1:
+        block = _draw(block, question.fraction, question.seed)
+    columns, has_terms = block.columns.astype(np.intp), block.lengths > 0
+    starts = block.lengths.cumsum() - block.lengths
+    scores = np.zeros(len(block.signs))
+    scores[has_terms] = np.add.reduceat(question.coefficients.take(columns), starts[has_terms])
+
     margins = block.signs * scores
-    inside = drawn & (margins < 1)
-    is_right = (scores > question.decision_threshold) == (block.signs > 0)
-    pull = np.bincount(block.columns, (block.signs * inside)[block.owners], len(question.coefficients))
-    return Tally(int(drawn.sum()), int((drawn & is_right).sum()), float((1 - margins[inside]).sum()), pull)
+    inside = margins < 1
+    pull = np.bincount(columns, np.where(inside, block.signs, 0.0).repeat(block.lengths), len(question.coefficients))
+    n_correct = np.count_nonzero((scores > question.decision_threshold) == (block.signs > 0))
+    return Tally(len(scores), int(n_correct), float((1 - margins[inside]).sum()), pull)
 
 
 def answer(packed_blocks: Iterable[bytes], questions: Sequence[tuple]) -> list[tuple]:
     """One tally per question over the blocks of a partition."""
     questions = [Question(*question) for question in questions]
-    tallies = [NOTHING] * len(questions)
+    tallies = [tuple(Tally())] * len(questions)
     for packed in packed_blocks:
         block = Block(*pickle.loads(packed))
         for index, question in enumerate(questions):
-            if block.group in question.groups:
+            if block.group == question.group:
                 tallies[index] = add(tallies[index], tally(block, question))
-    return [tuple(found) for found in tallies]
+    return [(*counts, _narrow(pull)) for *counts, pull in tallies]

@@ -3,7 +3,7 @@
 IDF is fitted within a *scope*: a corpus subset, a whole table, or one 15-second batch of the feed. A scope has at
 most ``NUM_BUCKETS`` IDF values however many rows it holds, and that bound picks the join:
 
-* Small scopes are shuffled once, as text, and counted where they land (``map_scopes``).
+* Small scopes are shuffled once, as text, and counted where they land (``map_batches``).
 * A few large scopes stay where they are. Their pre-aggregated IDF is broadcast (``attach_idf``).
 * Many large scopes are cut into shards, and each shard is joined to a copy of its scope's IDF (``attach_idf``).
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ MIN_CROWDED_ROWS = 20_000
 # A pseudo-bucket that every row has, so that its document frequency is the number of rows.
 EVERY_ROW = -1
 
+_WORKING_COLUMNS = ("row_no", "_hand", "_n_rows")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
 
 
@@ -69,18 +71,21 @@ class Occurrences:
     def of(cls, hashed: DataFrame, scope: str | None = None) -> Occurrences:
         """Explode rows that have ``row_no`` and ``buckets``. If they have ``terms``, each row gets its ``term``."""
         fields = [field for field in hashed.schema.fields if field.name != "buckets"]
-        key = tuple(field.name for field in fields if field.name == scope or isinstance(field.dataType, _FIXED_WIDTH))
+        narrow = [field.name for field in fields if field.name == scope or isinstance(field.dataType, _FIXED_WIDTH)]
+        # Spark's sorter compares the first key cheaply, so the one that tells texts apart goes first.
+        key = ("row_no", *(name for name in narrow if name != "row_no"))
         carried = tuple(field.name for field in fields if field.name not in key)
-        position = F.col("_position")
+        position = F.col("position")
         columns = [
             *key,
             *[F.when(F.coalesce(position, F.lit(0)) == 0, F.col(name)).alias(name) for name in carried],
+            position,
             "bucket",
             (~F.get("buckets", position - 1).eqNullSafe(F.col("bucket"))).alias("is_first_of_bucket"),
         ]
         if "terms" in carried:
             columns.append(F.get("terms", position).alias("term"))
-        exploded = hashed.select("*", F.posexplode_outer("buckets").alias("_position", "bucket"))
+        exploded = hashed.select("*", F.posexplode_outer("buckets").alias("position", "bucket"))
         return cls(exploded.select(*columns), key, carried)
 
     def with_rows(self, rows: DataFrame) -> Occurrences:
@@ -93,22 +98,29 @@ class Occurrences:
     def per_text(self, *aggregates: Column) -> DataFrame:
         """Fold back to one row per text, with its own columns and the aggregates."""
         carried = [F.first(name, ignorenulls=True).alias(name) for name in self.carried]
-        return self.rows.groupBy(*self.key).agg(*carried, *aggregates).drop("row_no")
-
-    def per_bucket(self) -> DataFrame:
-        """The ``key`` columns with ``tf`` and ``tfidf`` per bucket, and one null bucket for a text without terms."""
-        tf = F.count("bucket")
-        return self.rows.groupBy(*self.key, "bucket").agg(tf.alias("tf"), (tf * F.max("idf")).alias("tfidf"))
+        return self.rows.groupBy(*self.key).agg(*carried, *aggregates).drop(*_WORKING_COLUMNS)
 
     def tfidf(self) -> DataFrame:
-        """Sparse features in long form. There is no length normalisation."""
-        return self.per_bucket().where(F.col("tf") > 0).drop("row_no")
+        """Sparse features in long form: the ``key`` columns, ``bucket``, ``tf`` and ``tfidf``, not normalised."""
+        tf = F.count("*")
+        per_bucket = self.rows.where(F.col("bucket").isNotNull()).groupBy(*self.key, "bucket")
+        return per_bucket.agg(tf.alias("tf"), (tf * F.max("idf")).alias("tfidf")).drop(*_WORKING_COLUMNS)
 
     def vectors(self) -> DataFrame:
-        """The ``key`` columns with each text's sparse vector: ascending ``buckets`` and their ``values``."""
-        entries = F.sort_array(F.collect_list(F.when(F.col("tf") > 0, F.struct("bucket", "tfidf"))))
-        vector = entries["bucket"].alias("buckets"), entries["tfidf"].alias("values")
-        return self.per_bucket().groupBy(*self.key).agg(*vector).drop("row_no")
+        """Each text with its sparse TF-IDF vector: ascending ``buckets`` and their ``values``.
+
+        A text's occurrences are numbered in bucket order, so a bucket's count is the distance to the next bucket.
+        """
+        run = F.when(F.col("is_first_of_bucket"), F.struct("position", "bucket", "idf"))
+        texts = self.per_text(F.collect_list(run).alias("_runs"), F.count("bucket").alias("_n_terms"))
+        texts = texts.withColumn("_runs", F.sort_array("_runs"))
+
+        def value(run: Column, index: Column) -> Column:
+            end = F.coalesce(F.get("_runs", index + 1)["position"], "_n_terms")
+            return (end - run["position"]) * run["idf"]
+
+        vector = {"buckets": F.col("_runs.bucket"), "values": F.transform("_runs", value)}
+        return texts.withColumns(vector).drop("_runs", "_n_terms")
 
 
 def hash_once(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> DataFrame:
@@ -116,6 +128,17 @@ def hash_once(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> D
     return runtime.materialize(with_row_no(featurizer.hashed(runtime.spread(rows), keep)))
 
 
+def text_occurrences(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
+    """For a job that reads its texts once and treats each on its own: one shuffle and no checkpoint.
+
+    Rows are numbered after the shuffle and folded back in the same task, so a retried task cannot mix them up.
+    Copies of a text stay together only within one input partition.
+    """
+    dealt = rows.withColumn("_hand", F.hash(F.spark_partition_id(), "content"))
+    n_tasks = [runtime.core_count(rows.sparkSession)] if runtime.is_small(rows) else []
+    return Occurrences.of(with_row_no(featurizer.hashed(dealt.repartition(*n_tasks, "_hand"), ["_hand", *keep])))
+
+
 def attach_idf(hashed: DataFrame, idf: DataFrame, scope: str, max_scopes: int) -> Occurrences:
     """Join a per-scope IDF table to rows from ``hash_once``, of which there are at most ``max_scopes`` scopes."""
     idf = idf.select(scope, "bucket", "idf")
@@ -140,51 +163,56 @@ def subset_occurrences(hashed: DataFrame) -> Occurrences:
     return attach_idf(hashed, fit_idf(hashed, "subset"), "subset", max_scopes=2)
 
 
-def map_scopes(
-    rows: DataFrame,
+class BatchSizes(NamedTuple):
+    n_rows: int
+    largest: int
+
+
+def map_batches(
+    posts: DataFrame,
     featurizer: Featurizer,
-    scope: str,
     keep: Sequence[str],
     finish: Callable[[Occurrences], DataFrame],
+    sizes: BatchSizes | None = None,
 ) -> DataFrame:
-    """Fit IDF within each of any number of scopes and pass the weighed occurrences through ``finish``.
+    """Fit IDF within each ``batch_no`` and pass the weighed occurrences through ``finish``.
 
-    The scopes are measured first, without tokenizing. Those that would hold up a task take the pre-aggregated route
-    and the others the single shuffle. ``finish`` runs once per route and must treat each text on its own.
+    Unless the caller knows their ``sizes``, the batches are measured first, without tokenizing. Those that would hold
+    up a task take the pre-aggregated route and the others the single shuffle. ``finish`` runs once per route and must
+    treat each text on its own.
     """
-    spark = rows.sparkSession
-    keep = [scope, *keep]
-    size = F.col("count")
-    sizes = rows.groupBy(scope).count()
-    n_rows, largest = (value or 0 for value in sizes.agg(F.sum(size), F.max(size)).first())
-    limit = min(ROWS_PER_TASK, max(MIN_CROWDED_ROWS, n_rows // (4 * runtime.core_count(spark))))
+    cores = runtime.core_count(posts.sparkSession)
+    keep, size = ["batch_no", *keep], F.col("count")
+    batches = posts.groupBy("batch_no").count()
+    n_rows, largest = sizes or (value or 0 for value in batches.agg(F.sum(size), F.max(size)).first())
+    limit = min(ROWS_PER_TASK, max(MIN_CROWDED_ROWS, n_rows // (4 * cores)))
     if largest <= limit:
-        return finish(_count_in_place(rows, n_rows, featurizer, scope, keep))
+        return finish(_count_in_place(posts, n_rows, featurizer, keep))
 
-    crowded = runtime.materialize(sizes.where(size > limit))
+    crowded = runtime.materialize(batches.where(size > limit))
     n_crowded, n_crowded_rows = crowded.agg(F.count("*"), F.sum(size)).first()
-    crowded = runtime.broadcast_if_small(crowded.select(scope), n_crowded)
-    crowded_rows = rows.join(crowded, scope, "left_semi")
-    if n_crowded_rows < runtime.core_count(spark) * ROWS_PER_TASK:
-        crowded_rows = crowded_rows.repartition(runtime.core_count(spark))
-    hashed = hash_once(crowded_rows, featurizer, keep)
-    result = finish(attach_idf(hashed, fit_idf(hashed, scope), scope, n_crowded))
+    crowded = runtime.broadcast_if_small(crowded.select("batch_no"), n_crowded)
+    crowded_posts = posts.join(crowded, "batch_no", "left_semi")
+    if n_crowded_rows < cores * ROWS_PER_TASK:
+        # A burst is stored in a few neighbouring splits, which would leave the other cores idle.
+        crowded_posts = crowded_posts.repartition(cores)
+    hashed = hash_once(crowded_posts, featurizer, keep)
+    result = finish(attach_idf(hashed, fit_idf(hashed, "batch_no"), "batch_no", n_crowded))
     if n_crowded_rows == n_rows:
         return result
-    ordinary_rows = rows.join(crowded, scope, "left_anti")
-    return result.unionByName(finish(_count_in_place(ordinary_rows, n_rows - n_crowded_rows, featurizer, scope, keep)))
+    ordinary_posts = posts.join(crowded, "batch_no", "left_anti")
+    return result.unionByName(finish(_count_in_place(ordinary_posts, n_rows - n_crowded_rows, featurizer, keep)))
 
 
-def _count_in_place(
-    rows: DataFrame, n_rows: int, featurizer: Featurizer, scope: str, keep: Sequence[str]
-) -> Occurrences:
-    """Bring each scope to one task. Both windows and any later grouping by text reuse that partitioning."""
-    placed = rows.repartition(runtime.task_count(rows.sparkSession, n_rows, ROWS_PER_TASK), scope)
+def _count_in_place(posts: DataFrame, n_rows: int, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
+    """Bring each batch to one task. Both windows and any later grouping by text reuse that partitioning."""
+    placed = posts.repartition(runtime.task_count(posts.sparkSession, n_rows, ROWS_PER_TASK), "batch_no")
     hashed = with_row_no(featurizer.hashed(placed, keep))
-    counted = Occurrences.of(hashed.withColumn("_n_rows", F.count("*").over(Window.partitionBy(scope))), scope)
-    df = F.count_if("is_first_of_bucket").over(Window.partitionBy(scope, "bucket"))
-    weighed = counted.rows.withColumn("idf", smoothed_idf(F.col("_n_rows"), df)).drop("_n_rows")
-    return Occurrences(weighed, tuple(name for name in counted.key if name != "_n_rows"), counted.carried)
+    occurrences = Occurrences.of(hashed.withColumn("_n_rows", F.count("*").over(Window.partitionBy("batch_no"))))
+    # Batch and bucket as one number sort faster than as two keys.
+    batch_and_bucket = F.col("batch_no") * NUM_BUCKETS + F.col("bucket")
+    df = F.count_if("is_first_of_bucket").over(Window.partitionBy(batch_and_bucket, "batch_no"))
+    return occurrences.with_rows(occurrences.rows.withColumn("idf", smoothed_idf(F.col("_n_rows"), df)))
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes on hashed term counts: a one-pass baseline against which to judge the SVM."""
+"""Multinomial naive Bayes on hashed term counts: a one-pass baseline for the SVM."""
 
 from __future__ import annotations
 
@@ -33,20 +33,20 @@ class NaiveBayes:
         counts = hashed.select(label, F.explode("buckets").alias("bucket")).groupBy("bucket").agg(*by_label)
         return cls(math.log((n_positive + 1) / (n_negative + 1)), runtime.materialize(counts))
 
-    def predict(self, hashed: DataFrame) -> DataFrame:
-        """Add ``log_odds`` and ``predicted``. Buckets that training never saw are ignored."""
-        return self._predict(hashed, F.col("in_negative"), F.col("in_positive"))
+    def predict(self, occurrences: Occurrences) -> DataFrame:
+        """Each text with ``log_odds`` and ``predicted``. Buckets that training never saw are ignored."""
+        return self._predict(occurrences, F.col("in_negative"), F.col("in_positive"))
 
-    def leave_one_out(self, hashed: DataFrame) -> DataFrame:
+    def leave_one_out(self, occurrences: Occurrences) -> DataFrame:
         """Predict training examples that have each term once, as if their own terms had not been counted."""
         label = F.col("label")
-        return self._predict(hashed, F.col("in_negative") - (1 - label), F.col("in_positive") - label)
+        return self._predict(occurrences, F.col("in_negative") - (1 - label), F.col("in_positive") - label)
 
-    def _predict(self, hashed: DataFrame, in_negative: Column, in_positive: Column) -> DataFrame:
+    def _predict(self, occurrences: Occurrences, in_negative: Column, in_positive: Column) -> DataFrame:
         n_buckets, *n_terms = self.counts.agg(F.count("*"), *sum_counts("in_negative", "in_positive")).first()
         p_negative = F.try_divide(in_negative + 1, F.lit(n_terms[0] + n_buckets))
         p_positive = F.try_divide(in_positive + 1, F.lit(n_terms[1] + n_buckets))
         evidence = F.sum(F.when(in_negative + in_positive > 0, F.log(p_positive / p_negative)))
         log_odds = snap_to_zero(F.coalesce(evidence, F.lit(0.0)) + self.prior).alias("log_odds")
-        odds = Occurrences.of(hashed).look_up(self.counts).per_text(log_odds)
+        odds = occurrences.look_up(self.counts).per_text(log_odds)
         return odds.withColumn("predicted", (F.col("log_odds") > 0).cast("int"))

@@ -58,12 +58,12 @@ class NegationModel:
         """
         hashed = idf.hash_once(examples, NegationFeaturizer(), ["label"])
         bayes = NaiveBayes.fit(hashed)
-        held_out = bayes.leave_one_out(hashed).withColumnRenamed("log_odds", "score")
+        held_out = bayes.leave_one_out(idf.Occurrences.of(hashed)).withColumnRenamed("log_odds", "score")
         return cls(bayes, Calibration.fit(runtime.materialize(held_out)))
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``keep``, ``p_positive`` and ``predicted``, which depend on a row's ``content`` alone."""
-        odds = self.bayes.predict(idf.hash_once(rows, NegationFeaturizer(), keep))
+        odds = self.bayes.predict(idf.text_occurrences(rows, NegationFeaturizer(), keep))
         p_positive = self.calibration.probability()
         predicted = (p_positive > 0.5).cast("int").alias("predicted")
         return odds.withColumnRenamed("log_odds", "score").select(*keep, p_positive.alias("p_positive"), predicted)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodwire.functions.sentiment import DEFAULT_BAND, NeutralBand, is_polar, strength
 from moodwire.operators import idf
 from moodwire.operators.features import Featurizer
-from moodwire.operators.idf import FrozenIdf, Occurrences
+from moodwire.operators.idf import BatchSizes, FrozenIdf, Occurrences
 from moodwire.operators.ordering import top_per_group
 
 
@@ -50,9 +50,11 @@ def _shared_featurizer(models: Mapping[str, LinearModel]) -> Featurizer:
     return featurizers.pop()
 
 
-def score_batches(posts: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = ()) -> DataFrame:
+def score_batches(
+    posts: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = (), sizes: BatchSizes | None = None
+) -> DataFrame:
     """``batch_no``, ``keep`` and the scores of each post, with IDF refitted on every batch."""
-    return idf.map_scopes(posts, _shared_featurizer(models), "batch_no", keep, lambda found: margins(found, models))
+    return idf.map_batches(posts, _shared_featurizer(models), keep, lambda found: margins(found, models), sizes)
 
 
 def score_examples(examples: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = ()) -> DataFrame:
@@ -84,9 +86,11 @@ class Classifier:
         """Classify texts whose IDF is already attached."""
         return self._labelled(margins(occurrences, {"score": self.model}))
 
-    def classify_batches(self, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def classify_batches(
+        self, posts: DataFrame, keep: Sequence[str] = (), sizes: BatchSizes | None = None
+    ) -> DataFrame:
         """Classify as the live job does, with IDF per ``batch_no``. A post alone in its batch scores zero."""
-        return self._labelled(score_batches(posts, {"score": self.model}, keep))
+        return self._labelled(score_batches(posts, {"score": self.model}, keep, sizes))
 
     def classify_table(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted on all the given rows."""
@@ -95,22 +99,19 @@ class Classifier:
 
     def classify_frozen(self, texts: DataFrame, frozen: FrozenIdf, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted elsewhere, so that no text affects another."""
-        return self.classify(frozen.attach(Occurrences.of(idf.hash_once(texts, self.model.featurizer, keep))))
+        return self.classify(frozen.attach(idf.text_occurrences(texts, self.model.featurizer, keep)))
 
     def explain_batches(self, posts: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
         """For each polar post, the terms that contributed most to its score in ``classify_batches``."""
 
         def strongest_terms(occurrences: Occurrences) -> DataFrame:
             post = occurrences.key
-            contributions = (
-                occurrences.look_up(self.model.weights)
-                .rows.groupBy(*post, "term")
-                .agg((F.count("*") * F.max("weight") * F.max("idf")).alias("contribution"))
-                .where(F.col("contribution") != 0)
-                .withColumn("score", F.sum("contribution").over(Window.partitionBy(*post)))
-            )
-            polar = self._labelled(contributions).where(is_polar())
-            ranked = top_per_group(polar, post, [strength("contribution").desc(), "term"], n_terms)
+            share = F.col("weight") * F.col("idf")
+            weighed = occurrences.look_up(self.model.weights).rows.where(share != 0)
+            scored = weighed.withColumn("score", F.sum(share).over(Window.partitionBy(*post)))
+            terms = self._labelled(scored).where(is_polar()).groupBy(*post, "sentiment", "term")
+            contributions = terms.agg((F.count("*") * F.max(share)).alias("contribution"))
+            ranked = top_per_group(contributions, post, [strength("contribution").desc(), "term"], n_terms)
             return ranked.select(key, "batch_no", "sentiment", "place", "term", "contribution")
 
-        return idf.map_scopes(posts, self.model.featurizer, "batch_no", [key, "terms"], strongest_terms)
+        return idf.map_batches(posts, self.model.featurizer, [key, "terms"], strongest_terms)

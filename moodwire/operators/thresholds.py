@@ -25,18 +25,14 @@ def sweep_bands(scored: DataFrame, max_tenths: int = 10) -> DataFrame:
     """
     score, right = F.col("score"), is_right()
 
-    def ends(selections: dict[int, Column]) -> Column:
-        return F.array(
-            *[
-                F.struct(F.lit(k).alias("tenths"), F.count_if(s).alias("selected"), F.count_if(s & right).alias("right"))
-                for k, s in selections.items()
-            ]
-        )
+    def end(tenths: int, beyond: Column) -> Column:
+        counts = F.count_if(beyond).alias("selected"), F.count_if(beyond & right).alias("right")
+        return F.struct(F.lit(tenths).alias("tenths"), *counts)
 
     counted = scored.agg(
         F.count("*").alias("n_examples"),
-        ends({k: score < k / 10 for k in range(-max_tenths, 1)}).alias("lows"),
-        ends({k: score > k / 10 for k in range(max_tenths + 1)}).alias("highs"),
+        F.array(*[end(k, score < k / 10) for k in range(-max_tenths, 1)]).alias("lows"),
+        F.array(*[end(k, score > k / 10) for k in range(max_tenths + 1)]).alias("highs"),
     )
     n_polar = F.col("high.selected") + F.col("low.selected")
     n_correct = F.col("high.right") + F.col("low.right")

@@ -66,7 +66,7 @@ def compare_featurizers(
     examples: DataFrame, variants: Mapping[str, Featurizer], settings: SvmSettings = SvmSettings()
 ) -> DataFrame:
     """Train on the training subset once per variant, in shared passes, and report each one's test accuracy."""
-    examples = runtime.spread(examples)
+    spark, examples = examples.sparkSession, runtime.spread(examples)
     parts = [
         featurizer.hashed(examples.withColumn("part", F.concat(F.lit(f"{name}/"), "subset")), ["part", "label"])
         for name, featurizer in variants.items()
@@ -78,6 +78,5 @@ def compare_featurizers(
             (name, blocks.n_buckets(f"{name}/{TRAIN}"), tally.n_examples, tally.n_correct)
             for name, tally in zip(variants, blocks.measure(probes))
         ]
-    schema = "variant string, n_buckets bigint, n_test bigint, n_correct bigint"
-    results = runtime.small_frame(examples.sparkSession, rows, schema)
+    results = runtime.small_frame(spark, rows, "variant string, n_buckets bigint, n_test bigint, n_correct bigint")
     return results.withColumn("accuracy_pct", F.try_divide(100.0 * F.col("n_correct"), "n_test"))

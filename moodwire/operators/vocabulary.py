@@ -82,7 +82,7 @@ def trending_terms(classified: DataFrame, n_terms: int = 10) -> DataFrame:
 
 
 def frequent_terms(classified: DataFrame, min_share: float = 0.004) -> DataFrame:
-    """The terms with about ``min_share`` of a sentiment's occurrences or more. Only fixed-size sketches are shuffled."""
+    """The terms with about ``min_share`` of a sentiment's occurrences or more. Only sketches are shuffled."""
     sketch = F.expr(f"approx_top_k(term, {math.ceil(1 / min_share)}, {_TRACKED_TERMS})")
     return (
         explode_terms(classified, "sentiment")

@@ -64,7 +64,8 @@ FROM sentiment_pairs LEFT JOIN ({sql.scored("texts", sql.saved_weights("live"))}
 GROUP BY one, other"""
 
 NEUTRAL_BAND_SWEEP = f"""WITH {sql.SCORED_EXAMPLES},
-bands AS (SELECT band, (band // 11 - 10)::INTEGER AS low_tenths, (band % 11)::INTEGER AS high_tenths FROM range(121) r(band))
+bands AS (
+    SELECT band, (band // 11 - 10)::INTEGER AS low_tenths, (band % 11)::INTEGER AS high_tenths FROM range(121) r(band))
 SELECT low_tenths, high_tenths, count(*) FILTER (score > high_tenths / 10) AS n_positive,
        count(*) FILTER (score < low_tenths / 10) AS n_negative, count(score) - n_positive - n_negative AS n_neutral,
        count(*) FILTER (if(label = 1, score > high_tenths / 10, score < low_tenths / 10)) AS n_correct,

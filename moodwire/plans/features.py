@@ -41,7 +41,7 @@ def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of live posts, with IDF refitted on every 15-second batch."""
     inputs = Inputs(spark, data_dir)
-    features = idf.map_scopes(inputs.original_posts(), inputs.featurizer, "batch_no", ["post_id"], Occurrences.tfidf)
+    features = idf.map_batches(inputs.original_posts(), inputs.featurizer, ["post_id"], Occurrences.tfidf)
     return features.select("post_id", "batch_no", "bucket", "tf", "tfidf")
 
 

@@ -169,7 +169,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every batch in which something arrived, whether the stream skipped it because nothing was left of it."""
     arrived = tables.read_table(spark, data_dir, "posts").groupBy(clock.batch_no("received_at"))
-    batches = arrived.agg(F.count("*").alias("n_received")).join(stream_running_totals(spark, data_dir), "batch_no", "left")
+    counted = stream_running_totals(spark, data_dir)
+    batches = arrived.agg(F.count("*").alias("n_received")).join(counted, "batch_no", "left")
     return batches.select("batch_no", "n_received", F.col("n_total").isNull().alias("is_skipped"))
 
 

@@ -4,7 +4,8 @@ from moodwire.plans import inputs_sql as sql
 
 _LIVE = sql.saved_weights("live")
 _TIMELINE = f"SELECT epoch_hour, {sql.COUNT_SENTIMENTS} FROM classified GROUP BY ALL"
-_BATCHES = f"{sql.CLASSIFIED}, batches AS (SELECT batch_no, epoch_hour, {sql.COUNT_SENTIMENTS} FROM classified GROUP BY ALL)"
+_BATCHES = f"""{sql.CLASSIFIED},
+batches AS (SELECT batch_no, epoch_hour, {sql.COUNT_SENTIMENTS} FROM classified GROUP BY ALL)"""
 _LATEST = f"""{sql.CLASSIFIED},
 latest AS (FROM classified WHERE sentiment <> 'Neutral' AND batch_no = (SELECT max(batch_no) FROM kept))"""
 
@@ -13,7 +14,8 @@ STREAM_SENTIMENT_MONITOR = f"WITH {sql.CLASSIFIED} {_TIMELINE}"
 STREAM_HOURLY_COUNTS = STREAM_SENTIMENT_MONITOR
 
 DASHBOARD_REFRESH = f"""WITH {_LATEST},
-bars AS (SELECT *, row_number() OVER (ORDER BY epoch_hour) AS place FROM ({_TIMELINE} ORDER BY epoch_hour DESC LIMIT 12))
+bars AS (
+    SELECT *, row_number() OVER (ORDER BY epoch_hour) AS place FROM ({_TIMELINE} ORDER BY epoch_hour DESC LIMIT 12))
 SELECT unnest(['polar', 'polar', 'all', 'all', 'all']) AS panel, 1 AS place,
        unnest(['Positive', 'Negative', 'Positive', 'Negative', 'Neutral']) AS sentiment, '' AS caption,
        unnest([n_positive, n_negative, n_positive, n_negative, n_neutral])::DOUBLE AS amount

@@ -52,13 +52,15 @@ shares AS (
     SELECT epoch_hour, n_total, n_negative / n_total AS negative_share,
            sum(n_negative) OVER day_before / sum(n_total) OVER day_before AS baseline_share
     FROM hours WINDOW day_before AS (ORDER BY epoch_hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING))
-SELECT *, (negative_share - baseline_share) / nullif(sqrt(baseline_share * (1 - baseline_share) / n_total), 0) AS z_score,
+SELECT *, (negative_share - baseline_share)
+           / nullif(sqrt(baseline_share * (1 - baseline_share) / n_total), 0) AS z_score,
        (abs(round(z_score, 9)) >= 3) IS TRUE AS is_spike
 FROM shares"""
 
 TAG_SENTIMENT = rf"""WITH {CLASSIFIED},
 tags AS (
-    SELECT DISTINCT id, lower(unnest(regexp_extract_all(content, '(?:^|[\x00-\x20])([#@][\p{{L}}\p{{Nd}}_]+)', 1))) AS tag
+    SELECT DISTINCT id,
+           lower(unnest(regexp_extract_all(content, '(?:^|[\x00-\x20])([#@][\p{{L}}\p{{Nd}}_]+)', 1))) AS tag
     FROM kept)
 SELECT tag, {COUNT_SENTIMENTS}, avg(score) AS mean_score FROM classified JOIN tags USING (id) GROUP BY tag"""
 
@@ -76,7 +78,8 @@ SELECT epoch_hour, sentiment,
 FROM classified WHERE sentiment <> 'Neutral' QUALIFY place <= 5"""
 
 RETWEET_REACH = f"""WITH {CLASSIFIED},
-originals AS (SELECT post_id AS original, arg_min(sentiment, received_at) AS sentiment FROM classified GROUP BY post_id),
+originals AS (
+    SELECT post_id AS original, arg_min(sentiment, received_at) AS sentiment FROM classified GROUP BY post_id),
 reach AS (
     SELECT original, sentiment, count(DISTINCT post_id) AS n
     FROM originals LEFT JOIN (FROM posts WHERE is_retweet) ON retweet_of = original GROUP BY ALL)

@@ -17,7 +17,8 @@ from moodwire.sources.tables import read_table
 
 def model_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the saved models the live job may use, and what is wrong with the others."""
-    return models.audit_models(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_weights"))
+    inputs = Inputs(spark, data_dir)
+    return models.audit_models(inputs.table("saved_models"), inputs.table("model_weights"))
 
 
 def model_load(spark: SparkSession, data_dir: str) -> DataFrame:

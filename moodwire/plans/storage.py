@@ -25,8 +25,8 @@ def _filled_store(inputs: Inputs) -> ResultStore:
 
 
 def _by_phase(**sizes: DataFrame) -> DataFrame:
-    phases = (rows.select("table_name", F.lit(name).alias("phase"), "n_rows", "n_posts") for name, rows in sizes.items())
-    return reduce(DataFrame.union, phases)
+    phases = (rows.withColumn("phase", F.lit(name)) for name, rows in sizes.items())
+    return reduce(DataFrame.union, phases).select("table_name", "phase", "n_rows", "n_posts")
 
 
 def merge_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

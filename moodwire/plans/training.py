@@ -86,9 +86,10 @@ def svm_minibatch_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the test examples with a one-pass baseline, to judge whether the SVM earns its cost."""
+    """Predict the test examples with a one-pass baseline, to see whether the SVM earns its cost."""
     hashed = Inputs(spark, data_dir).hashed_examples()
-    predicted = NaiveBayes.fit(hashed.where(in_subset(TRAIN))).predict(hashed.where(in_subset(TEST)))
+    model = NaiveBayes.fit(hashed.where(in_subset(TRAIN)))
+    predicted = model.predict(idf.Occurrences.of(hashed.where(in_subset(TEST))))
     return predicted.select("row_id", "label", "log_odds", "predicted")
 
 

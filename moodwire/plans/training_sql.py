@@ -38,7 +38,8 @@ JOIN norms USING (step) LEFT JOIN scores USING (step, id)
 GROUP BY step, weight_norm"""
 
 SVM_CROSS_VALIDATION = f"""WITH RECURSIVE {sql.EXAMPLES},
-grid AS (SELECT run, ['0.001', '0.01', '0.1'][run // 3 + 1] AS penalty, (run % 3)::INTEGER AS fold FROM range(9) r(run)),
+grid AS (
+    SELECT run, ['0.001', '0.01', '0.1'][run // 3 + 1] AS penalty, (run % 3)::INTEGER AS fold FROM range(9) r(run)),
 trials AS MATERIALIZED (
     SELECT row_number() OVER () AS id, row_id, run, penalty, label, (row_id % 3 + 3) % 3 <> fold AS is_training,
            concat(run, is_training) AS scope

@@ -51,11 +51,15 @@ def task_count(spark: SparkSession, n_rows: int, max_rows_per_task: int, min_row
     return max(1, min(core_count(spark), n_rows // min_rows_per_task), math.ceil(n_rows / max_rows_per_task))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work. A large one has splits enough."""
-    cores = core_count(frame.sparkSession)
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame is, by Catalyst's estimate, too small for its own splits to keep all cores busy."""
     estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if estimated_bytes < cores * _SCAN_BYTES_PER_TASK else frame
+    return estimated_bytes < core_count(frame.sparkSession) * _SCAN_BYTES_PER_TASK
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly per-row work. A large one is left as it is."""
+    return frame.repartition(core_count(frame.sparkSession)) if is_small(frame) else frame
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -66,15 +66,15 @@ def _unquote(field: Column) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file with a usable header: its number of fields and where the label and the text stand."""
+    """For each header: its number of fields, null if it is unusable, and where the label and the text stand."""
     headers = _with_fields(lines.where(F.col("line_no") == 1)).withColumn("names", F.transform("fields", _unquote))
 
     def is_named_once(name: str) -> Column:
         return F.size("names") - F.size(F.array_remove("names", name)) == 1
 
-    return headers.where(is_named_once(LABEL_COLUMN) & is_named_once(TEXT_COLUMN)).select(
+    return headers.select(
         "file_name",
-        F.size("names").alias("n_fields"),
+        F.when(is_named_once(LABEL_COLUMN) & is_named_once(TEXT_COLUMN), F.size("names")).alias("n_fields"),
         (F.array_position("names", LABEL_COLUMN) - 1).cast("int").alias("label_index"),
         (F.array_position("names", TEXT_COLUMN) - 1).cast("int").alias("text_index"),
     )
@@ -85,7 +85,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'no_header', 'malformed', 'other_label' and 'accepted'.
     """
-    body = _with_fields(lines.where(F.col("line_no") != 1))
+    body = _with_fields(runtime.spread(lines.where(F.col("line_no") != 1)))
     body = body.join(runtime.broadcast_if_small(_layouts(lines)), "file_name", "left")
     fits_header = F.col("fields").isNotNull() & (F.size("fields") == F.col("n_fields"))
     values = {

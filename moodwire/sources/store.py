@@ -30,16 +30,19 @@ _VERSIONS = "_versions"
 
 # How long a replaced folder stays readable: an hour of 15-second batches.
 RETAINED_VERSIONS = 240
+MAX_LEDGER_PARTS = 240
 
 
 class Change:
-    """What a transaction is going to write. ``notes`` are small JSON values that are published with the tables."""
+    """What a transaction is going to write. ``notes`` are small JSON values that are published with the tables.
+
+    The tables are written side by side, so a costly frame that several of them derive from should be materialized.
+    """
 
     def __init__(self):
         self.replaced: dict[str, DataFrame | None] = {}
         self.appended: dict[str, DataFrame] = {}
         self.notes: dict[str, object] = {}
-        self.cached: list[DataFrame] = []
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self.replaced[table] = rows
@@ -50,11 +53,6 @@ class Change:
     def append(self, table: str, rows: DataFrame) -> None:
         self.appended[table] = rows
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep a frame that several tables are derived from until the transaction ends."""
-        self.cached.append(rows.persist())
-        return rows
-
 
 class TableStore:
     """The tables under one folder, at the version that was newest when it was opened or last changed here."""
@@ -87,13 +85,16 @@ class TableStore:
     def transaction(self) -> Iterator[Change]:
         """Collect a change and publish it as the next version. If anything fails, the store stays as it was."""
         change = Change()
-        try:
-            yield change
-            if change.replaced or change.appended or change.notes:
-                self._publish(change)
-        finally:
-            for rows in change.cached:
-                rows.unpersist()
+        yield change
+        if change.replaced or change.appended or change.notes:
+            self._publish(change)
+
+    def extend_ledger(self, change: Change, table: str, rows: DataFrame) -> None:
+        """Append to a table that every transaction reads, and now and then fold it so that it stays quick to list."""
+        if len(self._parts.get(table, [])) < MAX_LEDGER_PARTS:
+            change.append(table, rows)
+        else:
+            change.replace(table, self.read(table).unionByName(rows.select(*self.schemas[table].names)))
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into one folder."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.operators.selection import original_posts
 from moodwire.sources import feed
 from moodwire.sources.results import POSTS_SCHEMA, STORED_POST_FIELDS, keyed_polar_posts
 from moodwire.sources.store import Change
-from moodwire.streaming.job import StoreJob
+from moodwire.streaming.job import Slots, StoreJob
 from moodwire.streaming.monitor import SentimentMonitor
 
 _LINE = "line_id bigint, received_at timestamp"
@@ -18,7 +19,8 @@ _QUARANTINE = f"{_LINE}, payload string"
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Parsed lines, of which only the malformed ones keep their payload."""
-    return feed.parse_feed(lines).withColumn("payload", F.when(F.col("kind") == feed.MALFORMED, F.col("payload")))
+    parsed = feed.parse_feed(runtime.spread(lines))
+    return parsed.withColumn("payload", F.when(F.col("kind") == feed.MALFORMED, F.col("payload")))
 
 
 def _of_kind(parsed: DataFrame, *kinds: str) -> DataFrame:
@@ -34,11 +36,8 @@ class FeedIngest(StoreJob):
         "skipped": f"{_LINE}, kind string",
     }
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _parse(stream)
-
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        parsed = change.cache(rows)
+        parsed = runtime.materialize(_parse(rows))
         change.append("posts", _of_kind(parsed, feed.POST))
         change.append("quarantine", _of_kind(parsed, feed.MALFORMED))
         change.append("skipped", _of_kind(parsed, feed.BLANK, feed.OTHER))
@@ -60,14 +59,15 @@ class FeedMonitor(SentimentMonitor):
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _parse(stream).drop("created_unix", "author_id")
+        """Lines cannot be filtered before they are parsed."""
+        return stream
 
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        parsed = change.cache(rows)
+        parsed = runtime.materialize(_parse(rows).drop("created_unix", "author_id"))
         change.append("quarantine", _of_kind(parsed, feed.MALFORMED))
         super().apply(original_posts(_of_kind(parsed, feed.POST)), change, ends_feed)
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        classified = change.cache(self.classify(rows, ["line_id", *STORED_POST_FIELDS]))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        classified = runtime.materialize(self.classify(slots, ["line_id", *STORED_POST_FIELDS]))
         change.append("archive", keyed_polar_posts(classified))
-        self.record(classified, change, last_slot)
+        self.record(classified, change, slots.last)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodwire.functions.clock import BATCH_SECONDS
+from moodwire.operators.idf import BatchSizes
 from moodwire.operators.scoring import Classifier
 from moodwire.operators.selection import original_posts
 from moodwire.sources.store import Change, TableStore
 from moodwire.sources.streams import Delivery
 
+MAX_MEASURED_SLOTS = 20_000
 _POLL_SECONDS = 0.05
 
 
@@ -93,20 +96,29 @@ class StoreJob(ABC):
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.folder.location}/_progress")
 
 
+@dataclass(frozen=True)
+class Slots:
+    """The rows of one or more complete slots, the greatest of those slots, and their sizes if they are known."""
+
+    rows: DataFrame
+    last: int
+    sizes: BatchSizes | None
+
+
 class SlotJob(StoreJob):
     """A job that works on whole slots of time, however the stream is cut into micro-batches.
 
     A slot is complete once a row of a later one has arrived. Until then its rows wait in the table ``pending``.
     Each slot is handed on exactly once and in ascending order. A row that arrives after its slot was handed on is
-    not lost: it joins the earliest slot that is still open.
+    not lost: it joins the earliest slot that has not been handed on.
     """
 
     slot_column: ClassVar[str]
     slots_per_release: ClassVar[int] = 1
 
     @abstractmethod
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        """Describe what one or more complete slots do to the store. ``rows`` is never empty."""
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        """Describe what one or more complete slots do to the store."""
 
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
         slot, span = F.col(self.slot_column), self.slots_per_release
@@ -115,21 +127,22 @@ class SlotJob(StoreJob):
         arrived = rows.withColumn(self.slot_column, F.greatest(slot, first_open)).select(*pending.columns)
         waiting = pending.unionByName(arrived)
 
-        releases = waiting.groupBy(F.floor(slot / span)).agg(F.max(slot).alias("last_slot"))
-        newest = [row.last_slot for row in releases.orderBy(F.desc("last_slot")).take(2)]
+        newest = dict(waiting.groupBy(slot).count().orderBy(slot.desc()).take(MAX_MEASURED_SLOTS))
         if not newest:
             return
+        boundary = max(newest) // span * span + (span if ends_feed else 0)
+        complete = {number: size for number, size in newest.items() if number < boundary}
+        if not complete:
+            change.append("pending", arrived)
+            return
+
         if ends_feed:
-            last_slot, boundary = newest[0], (newest[0] // span + 1) * span
             change.clear("pending")
-        elif len(newest) > 1:
-            last_slot, boundary = newest[1], newest[0] // span * span
-            change.replace("pending", waiting.where(slot >= boundary))
         else:
-            change.append("pending", arrived)
-            return
-        change.notes["first_open_slot"] = boundary
-        self.apply_slots(waiting.where(slot < boundary), change, last_slot)
+            change.replace("pending", waiting.where(slot >= boundary))
+        change.notes["first_open_slot"] = (max(complete) // span + 1) * span
+        sizes = BatchSizes(sum(complete.values()), max(complete.values())) if len(newest) < MAX_MEASURED_SLOTS else None
+        self.apply_slots(Slots(waiting.where(slot < boundary), max(complete), sizes), change)
 
     def flush(self) -> None:
         """Complete the last slot, because the feed has ended. Call this only while no query is running."""
@@ -159,3 +172,6 @@ class PostJob(SlotJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return original_posts(stream).select(*self.store.schemas["pending"].names)
+
+    def classify(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:
+        return self.classifier.classify_batches(slots.rows, keep, slots.sizes)

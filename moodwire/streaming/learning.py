@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.operators import counts, idf, svm
-from moodwire.operators.example_blocks import ExampleBlocks
+from moodwire.operators.example_blocks import MAX_GROUPS, ExampleBlocks
 from moodwire.operators.features import Featurizer
 from moodwire.operators.scoring import LinearModel
 from moodwire.operators.selection import labelled_examples
 from moodwire.sources.store import Change
-from moodwire.streaming.job import PostJob, SlotJob
+from moodwire.streaming.job import PostJob, SlotJob, Slots
 from moodwire.streaming.logs import SCORES_SCHEMA
 
 
@@ -25,10 +25,10 @@ class RunningIdfScorer(PostJob):
 
     tables = {**PostJob.tables, "frequencies": "bucket int, df bigint", "scores": SCORES_SCHEMA}
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        hashed = idf.hash_once(rows, self.classifier.model.featurizer, ["post_id", "batch_no"])
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        hashed = idf.hash_once(slots.rows, self.classifier.model.featurizer, ["post_id", "batch_no"])
         stored = self.store.read("frequencies")
-        added = change.cache(idf.document_frequencies(hashed, "batch_no"))
+        added = runtime.materialize(idf.document_frequencies(hashed, "batch_no"))
 
         # Stored frequencies have a null batch, which sorts before all others.
         so_far = Window.partitionBy("bucket").orderBy("batch_no")
@@ -62,17 +62,21 @@ class OnlineSvm(SlotJob):
         day = clock.period_number("posted_at", clock.DAY_SECONDS).alias("epoch_day")
         return labelled_examples(stream).where(F.col("posted_at").isNotNull()).select(day, "label", "content")
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        hashed = idf.hash_once(rows, self.featurizer, ["epoch_day", "label"])
-        step, log = self.store.notes.get("step", 0), []
-        with ExampleBlocks(hashed, group="epoch_day", start=self.store.read("weights")) as blocks:
-            weights = blocks.start_weights
-            for day in blocks.groups:
-                step += 1
-                (tally,) = blocks.measure([blocks.scope(day).probe(weights)])
-                weights = svm.descend(weights, tally, step, self.penalty)
-                log.append((day, step, tally.n_examples, tally.n_correct, svm.length(weights)))
-            change.replace("weights", blocks.weights_frame(weights))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        hashed = idf.hash_once(slots.rows, self.featurizer, ["epoch_day", "label"])
+        weights, step, log = self.store.read("weights"), self.store.notes.get("step", 0), []
+        days = sorted(row.epoch_day for row in hashed.select("epoch_day").distinct().collect())
+        for first in range(0, len(days), MAX_GROUPS):
+            some_days = hashed.where(F.col("epoch_day").isin(days[first : first + MAX_GROUPS]))
+            with ExampleBlocks(some_days, group="epoch_day", start=weights) as blocks:
+                vector = blocks.start_weights
+                for day in blocks.groups:
+                    step += 1
+                    (tally,) = blocks.measure([blocks.scope(day).probe(vector)])
+                    vector = svm.descend(vector, tally, step, self.penalty)
+                    log.append((day, step, tally.n_examples, tally.n_correct, svm.length(vector)))
+                weights = blocks.weights_frame(vector)
+        change.replace("weights", weights)
         change.append("days", runtime.small_frame(self.spark, log, self.tables["days"]))
         change.notes["step"] = step
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.functions.sentiment import COUNTS, COUNTS_SCHEMA
 from moodwire.operators import counts
 from moodwire.operators.ordering import running_sums
 from moodwire.sources.results import POSTS_SCHEMA, STORED_POST_FIELDS, TIMELINE_SCHEMA, keyed_polar_posts
 from moodwire.sources.store import Change
-from moodwire.streaming.job import PostJob
+from moodwire.streaming.job import PostJob, Slots
 
 SCORES_SCHEMA = "post_id bigint, batch_no bigint, score double, sentiment string"
 
@@ -23,8 +24,8 @@ class ScoreLog(PostJob):
 
     tables = {**PostJob.tables, "scores": SCORES_SCHEMA}
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        change.append("scores", self.classifier.classify_batches(rows, ["post_id"]))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        change.append("scores", self.classify(slots, ["post_id"]))
 
 
 class PolarPostLog(PostJob):
@@ -32,8 +33,8 @@ class PolarPostLog(PostJob):
 
     tables = {**PostJob.tables, "archive": POSTS_SCHEMA}
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        change.append("archive", keyed_polar_posts(self.classifier.classify_batches(rows, STORED_POST_FIELDS)))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        change.append("archive", keyed_polar_posts(self.classify(slots, STORED_POST_FIELDS)))
 
 
 class RunningTotals(PostJob):
@@ -45,8 +46,8 @@ class RunningTotals(PostJob):
         "totals": COUNTS_SCHEMA,
     }
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        batches = change.cache(counts.batch_counts(self.classifier.classify_batches(rows)))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        batches = runtime.materialize(counts.batch_counts(self.classify(slots)))
         stored = self.store.read("totals")
         before = stored.first() or dict.fromkeys(COUNTS, 0)
         running = running_sums(batches, "batch_no", clock.day_of_batch(), _ALL_TIME)
@@ -67,9 +68,9 @@ class TimelineChanges(PostJob):
         ),
     }
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        batches = counts.batch_counts(self.classifier.classify_batches(rows))
-        batches = change.cache(batches.withColumn("epoch_hour", clock.hour_of_batch()))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        batches = counts.batch_counts(self.classify(slots))
+        batches = runtime.materialize(batches.withColumn("epoch_hour", clock.hour_of_batch()))
         timeline = self.store.read("timeline")
         stored = timeline.select("epoch_hour", F.struct(*COUNTS).alias("stored"))
 

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.functions.sentiment import COUNTS_SCHEMA, count_sentiments
 from moodwire.functions.text import or_empty
 from moodwire.operators import counts
+from moodwire.operators.idf import BatchSizes
 from moodwire.operators.ordering import top_per_group
 from moodwire.operators.scoring import Classifier, LinearModel, score_batches
 from moodwire.operators.selection import is_original
-from moodwire.sources.results import STORED_POST_FIELDS, ResultStore, keyed_polar_posts
+from moodwire.sources.results import ResultStore, keyed_polar_posts
 from moodwire.sources.store import Change
-from moodwire.streaming.job import PostJob
+from moodwire.streaming.job import PostJob, Slots
 
 
 class SentimentMonitor(PostJob):
@@ -29,14 +31,11 @@ class SentimentMonitor(PostJob):
 
     store_class = ResultStore
 
-    def classify(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return self.classifier.classify_batches(posts, keep)
-
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        # Only the newest batch is shown, so the texts of the others need not be cached.
-        shown = F.when(F.col("batch_no") == last_slot, F.col("content"))
-        classified = self.classify(rows, STORED_POST_FIELDS).withColumn("content", shown)
-        self.record(change.cache(classified), change, last_slot)
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        # Only the newest batch is shown, so the texts of the others need not be carried through the scoring.
+        shown = slots.rows.withColumn("shown", F.when(F.col("batch_no") == slots.last, F.col("content")))
+        classified = self.classify(replace(slots, rows=shown), ["post_id", "received_at", "shown"])
+        self.record(runtime.materialize(classified.withColumnRenamed("shown", "content")), change, slots.last)
 
     def record(self, classified: DataFrame, change: Change, last_batch: int) -> None:
         change.replace("posts", keyed_polar_posts(classified.where(F.col("batch_no") == last_batch)))
@@ -55,7 +54,7 @@ class WallClockMonitor(SentimentMonitor):
     def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
         n_posts, batch_no = rows.agg(F.count("*"), F.max("batch_no")).first()
         if n_posts:
-            self.apply_slots(rows, change, batch_no)
+            self.apply_slots(Slots(rows, batch_no, BatchSizes(n_posts, n_posts)), change)
             change.notes["n_classified"] = self.n_classified + n_posts
 
     @property
@@ -84,8 +83,8 @@ class DeduplicatingMonitor(SentimentMonitor):
             lowest, highest = rows.agg(F.min("post_id"), F.max("post_id")).first()
             seen = self.store.read("seen").where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
             first = first.join(seen, "post_id", "left_anti")
-        first = change.cache(first)
-        change.append("seen", first)
+        first = runtime.materialize(first)
+        self.store.extend_ledger(change, "seen", first)
         super().apply(first.where(F.col("content").isNotNull()), change, ends_feed)
 
 
@@ -109,11 +108,11 @@ class SwappingMonitor(SentimentMonitor):
         super().__init__(spark, root, classifier)
         self.successor = successor
 
-    def classify(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def classify(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:
         current = self.classifier.model
         if self.successor is None:
-            return super().classify(posts, keep).withColumn("model_name", F.lit(current.name))
-        scored = score_batches(posts, {"old_score": current, "new_score": self.successor.model}, keep)
+            return super().classify(slots, keep).withColumn("model_name", F.lit(current.name))
+        scored = score_batches(slots.rows, {"old_score": current, "new_score": self.successor.model}, keep, slots.sizes)
         is_new = F.col("received_at") >= self.successor.starts_at
         score = F.when(is_new, F.col("new_score")).otherwise(F.col("old_score"))
         name = F.when(is_new, self.successor.model.name).otherwise(current.name)

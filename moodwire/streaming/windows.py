@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.functions.sentiment import COUNTS, COUNTS_SCHEMA, count_sentiments, sum_counts
 from moodwire.operators import counts
 from moodwire.operators.ordering import running_sums
 from moodwire.sources.results import TIMELINE_SCHEMA
 from moodwire.sources.store import Change
-from moodwire.streaming.job import PostJob, StoreJob
+from moodwire.streaming.job import PostJob, Slots, StoreJob
 
 
 class EventTimeCounts(PostJob):
@@ -27,8 +28,8 @@ class EventTimeCounts(PostJob):
         "late_posts": "post_id bigint, received_at timestamp, created_at timestamp, score double, sentiment string",
     }
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        classified = change.cache(self.classifier.classify_batches(rows, ["post_id", "received_at", "created_at"]))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        classified = runtime.materialize(self.classify(slots, ["post_id", "received_at", "created_at"]))
         written_at = F.coalesce("created_at", "received_at")
         is_late = F.unix_micros("received_at") - F.unix_micros(written_at) > self.allowed_delay_seconds * 1_000_000
         hourly = (
@@ -47,10 +48,10 @@ class SlidingSentiment(PostJob):
     slide = "15 minutes"
     tables = {**PostJob.tables, "windows": f"window_start bigint, {COUNTS_SCHEMA}, score_sum double"}
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
+    def apply_slots(self, slots: Slots, change: Change) -> None:
         window = F.window(F.timestamp_seconds(F.col("batch_no") * clock.BATCH_SECONDS), self.length, self.slide)
         added = (
-            self.classifier.classify_batches(rows)
+            self.classify(slots)
             .groupBy("batch_no")
             .agg(*count_sentiments(), F.sum("score").alias("score_sum"))
             .withColumn("window", window)
@@ -77,8 +78,8 @@ class NegativeEpisodes(PostJob):
     min_negative_per_positive = 2
     tables = {**PostJob.tables, "alerts": f"start_unix bigint, end_unix bigint, {COUNTS_SCHEMA}"}
 
-    def apply_slots(self, rows: DataFrame, change: Change, last_slot: int) -> None:
-        runs = self._runs(change.cache(self._gloomy_periods(rows)))
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        runs = self._runs(runtime.materialize(self._gloomy_periods(self.classify(slots))))
         alerts = self.store.read("alerts")
         endings = alerts.select(F.col("end_unix").alias("start_unix"), F.col("start_unix").alias("earlier_start"))
         continued = runs.join(endings, "start_unix", "left").select(
@@ -87,10 +88,10 @@ class NegativeEpisodes(PostJob):
         episodes = alerts.unionByName(continued).groupBy("start_unix")
         change.replace("alerts", episodes.agg(F.max("end_unix").alias("end_unix"), *sum_counts()))
 
-    def _gloomy_periods(self, posts: DataFrame) -> DataFrame:
+    def _gloomy_periods(self, classified: DataFrame) -> DataFrame:
         period = F.floor(F.col("batch_no") / self.slots_per_release).alias("period")
         needed = F.greatest(F.lit(self.min_negative_posts), F.col("n_positive") * self.min_negative_per_positive)
-        counted = self.classifier.classify_batches(posts).groupBy(period).agg(*count_sentiments())
+        counted = classified.groupBy(period).agg(*count_sentiments())
         return counted.where(F.col("n_negative") >= needed)
 
     def _runs(self, periods: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ _MASK = 0xFFFFFFFF
 
 
 def _is_deleted(character: str) -> bool:
-    return character in "#️‍⃣" or any(low <= ord(character) <= high for low, high in _EMOJI_RANGES)
+    return character in "#\ufe0f\u200d\u20e3" or any(low <= ord(character) <= high for low, high in _EMOJI_RANGES)
 
 
 def _is_trailing_mark(character: str, rest: str) -> bool:
-    at_an_end = rest in ("", "\x85", " ", " ") or "\t" <= rest[0] <= "\r"
+    at_an_end = rest in ("", "\x85", "\u2028", "\u2029") or "\t" <= rest[0] <= "\r"
     return at_an_end and unicodedata.category(character).startswith("P")
 
 

@@ -23,8 +23,8 @@ TEXTS = [
     "the the the",
     "\x01 GREAT\tday.\r\nterrible!!! night \x1f",
     "@only http://links.example (@not) #http2 ###",
-    "love love love love 😀😀 lo😀ve 1️⃣ 𝑥𝑥",
-    "awful.  awful. x hate!\x85",
+    "love love love love 😀😀 lo😀ve 1\ufe0f\u20e3 𝑥𝑥",
+    "awful.\u2028 awful.\u2028x hate!\x85",
     'she said "wonderful", \\ don’t “quote” me…',
     "#Tag #tag @Tag\n#été_2 a#b #",
     "rt lovely",
@@ -77,7 +77,8 @@ def _feed_lines() -> list[tuple]:
         {},
         [good],
     ]
-    payloads = [*map(json.dumps, messages), "", " \t", "null", "{", f"{json.dumps(good)} {{}}", f" {json.dumps(good)}\r"]
+    payloads = [json.dumps(message) for message in messages]
+    payloads += ["", " \t", "null", "{", f"{payloads[0]} {{}}", f" {payloads[0]}\r"]
     return [(-1 - k, at(4 * DAY + k / 2), payload) for k, payload in enumerate(payloads)]
 
 
@@ -114,8 +115,8 @@ def _corpus_lines() -> list[tuple]:
         "only-header.csv": ["sentiment,content"],
         "headless.csv": [None, "sentiment,content", "4,a"],
     }
-    rows = [(name, "train", n, line) for name, lines in files.items() for n, line in enumerate(lines, 1) if line is not None]
-    return [(-1 - k, *row) for k, row in enumerate(rows)]
+    rows = [(name, "train", n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    return [(-1 - k, *row) for k, row in enumerate(rows) if row[-1] is not None]
 
 
 def _store_exports() -> list[tuple]:
@@ -147,6 +148,10 @@ def _stored_posts() -> list[tuple]:
     return [(f"{'zZ'[k % 2]}{k}", at(k), text, labels[k % 3], scores[k % 8]) for k, text in enumerate(TEXTS)]
 
 
+def _count_updates() -> list[tuple]:
+    return [(-1, at(9 * DAY), 0, 1, 1, 1), (-2, at(9 * DAY), -4, 0, 0, 0)] + [(-3, at(HOUR), 2, 9, 9, 9)] * 3
+
+
 def _odd_rows() -> dict[str, list[tuple]]:
     return {
         "posts": _posts(),
@@ -155,7 +160,7 @@ def _odd_rows() -> dict[str, list[tuple]]:
         "corpus_lines": _corpus_lines(),
         "documents": [(-1 - k, text) for k, text in enumerate(TEXTS)],
         "stored_hours": [(-1, 5, 1, 1, 1)],
-        "count_updates": [(-1, at(9 * DAY), 0, 1, 1, 1), (-2, at(9 * DAY), -4, 0, 0, 0), *[(-3, at(HOUR), 2, 9, 9, 9)] * 3],
+        "count_updates": _count_updates(),
         "stored_posts": _stored_posts(),
         "store_exports": _store_exports(),
     }
@@ -166,7 +171,8 @@ def write_with_odd_rows(source: str, target: Path) -> str:
     for name in SCHEMAS:
         table = pq.read_table(f"{source}/{name}.parquet")
         records = [dict(zip(table.column_names, row)) for row in added.get(name, [])]
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)]), target / f"{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)])
+        pq.write_table(table, target / f"{name}.parquet")
     return str(target)
 
 

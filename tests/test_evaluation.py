@@ -44,8 +44,8 @@ def test_a_score_on_a_threshold_does_not_pass_it(frame):
     assert_same_rows(tuned, [("Positive", 100, 29, 1, 1, 0, 0), ("Negative", 100, 7, 1, 1, 0, 0)])
 
 
-@pytest.mark.parametrize("rows", [[(900.0, 1), (-900.0, 0), (0.001, 1)], [(0.0, 1)] * 3], ids=["separable", "one label"])
-def test_calibration_converges_on_degenerate_examples(frame, rows):
+@pytest.mark.parametrize("rows", [[(900.0, 1), (-900.0, 0), (0.001, 1)], [(0.0, 1)] * 3])
+def test_calibration_converges_on_separable_or_one_sided_examples(frame, rows):
     fitted = thresholds.Calibration.fit(frame(rows, SCORED))
     errors = [((1 + math.tanh((fitted.slope * s + fitted.intercept) / 2)) / 2 - label, s) for s, label in rows]
     assert sum(error * s for error, s in errors) / len(rows) == pytest.approx(-0.0002 * fitted.slope, abs=1e-9)

@@ -30,7 +30,9 @@ def test_classifying_ordinary_batches_takes_one_shuffle_and_reads_only_what_it_n
     assert "EqualTo(lang,en)" in plan and "author_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["classify_posts", "explain_scores", "hashed_term_frequency", "trending_terms", "idf_fit"])
+@pytest.mark.parametrize(
+    "name", ["classify_posts", "explain_scores", "hashed_term_frequency", "idf_fit", "tokenize_posts", "trending_terms"]
+)
 def test_texts_are_tokenized_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert plan.count(r"\p{P}") == 1

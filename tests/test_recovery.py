@@ -13,7 +13,7 @@ from moodwire.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
 from tests.examples import at
 
-CONTENT = ' "quoted"\\\r\n 😀 '
+CONTENT = ' "quoted"\\\r\n\u2028😀 '
 
 
 def counts(total, positive, negative, neutral):

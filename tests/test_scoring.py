@@ -69,6 +69,11 @@ def test_a_table_is_one_scope_and_keeps_rows_without_terms(frame, classifier):
     assert_same_rows(found.select("n", "score"), list(enumerate(expected)))
 
 
+def test_a_kept_column_may_not_shadow_a_working_one(frame, classifier):
+    with pytest.raises(ValueError, match="row_no"):
+        classifier.classify_table(frame([(1, "nice")], "row_no int, content string"), ["row_no"])
+
+
 def test_frozen_idf_makes_a_score_independent_of_other_rows(frame, classifier):
     corpus = frame([("nice",), ("nice pier",), ("",)], "content string")
     frozen = FrozenIdf.fit(classifier.model.featurizer.hashed(corpus, []))

@@ -58,3 +58,13 @@ def test_a_run_expires_its_own_replaced_folders_and_no_others(spark, tmp_path):
     assert from_the_earlier_run <= set(tmp_path.rglob("*"))
     assert sorted(int(folder.name[:8]) for folder in (tmp_path / "latest").iterdir()) == [1, 5, 6]
     assert ids(TableStore(spark, str(tmp_path), TABLES), "log") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_ledger_keeps_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodwire.sources.store.MAX_LEDGER_PARTS", 2)
+    store = TableStore(spark, str(tmp_path), TABLES)
+    for number in range(5):
+        with store.transaction() as change:
+            store.extend_ledger(change, "log", spark.range(number, number + 1))
+    assert ids(store, "log") == [0, 1, 2, 3, 4]
+    assert len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}) <= 2

@@ -106,16 +106,24 @@ def test_an_empty_batch_keeps_the_stored_posts_and_a_neutral_one_clears_them(spa
     assert seen == [([1, 2], 2), ([1, 2], 2), ([], 3)]
 
 
-def test_a_post_that_arrives_after_its_batch_joins_the_open_one(spark, frame, classifier, tmp_path):
+def test_a_post_that_arrives_after_its_batch_is_counted_in_the_next(spark, frame, classifier, tmp_path):
     inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
     for arrivals in ([post(1, 0, "nice"), post(2, 60, "nice")], [post(3, 1, "grim")]):
         frame(arrivals, POSTS).write.mode("append").parquet(inbox)
         job.drain(streams.read_stream(spark, inbox, POSTS))
     job.flush()
-    expected = [(1, FIRST_BATCH), (2, FIRST_BATCH + 4), (3, FIRST_BATCH + 4)]
+    expected = [(1, FIRST_BATCH), (2, FIRST_BATCH + 4), (3, FIRST_BATCH + 1)]
     assert_same_rows(job.store.read("scores").select("post_id", "batch_no"), expected)
 
 
+def test_one_post_stamped_far_ahead_does_not_stall_the_stream(spark, frame, classifier, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
+    for arrivals in ([post(1, 0, "nice"), post(2, 10**8, "nice")], [post(3, 60, "grim")]):
+        frame(arrivals, POSTS).write.mode("append").parquet(inbox)
+        job.drain(streams.read_stream(spark, inbox, POSTS))
+    assert_same_rows(job.store.read("scores").select("post_id", "batch_no"), [(1, FIRST_BATCH), (3, FIRST_BATCH + 4)])
+
+
 def test_late_posts_are_set_aside_and_timely_ones_update_earlier_hours(spark, frame, classifier, tmp_path):
     posts = [post(1, 5, ""), post(2, 3600, "", created_at=at(0)), post(3, 3600.5, "", created_at=at(0))]
     job = windows.EventTimeCounts(spark, str(tmp_path), classifier)

@@ -17,15 +17,15 @@ TOKENS = {
     "2000 $5 :) :D <3": ["20", "$5", ":", ":d", "<3"],
     "don't, stop": ["don't", "stop"],
     "𝑥𝑥 xx": ["𝑥𝑥", "x"],
-    "ΟΔΟΣ İ": ["οδος", "i̇"],
-    "end.  mid. dle": ["end ", "mid. dle"],
+    "ΟΔΟΣ İ": ["οδος", "i\u0307"],
+    "end.\u2028 mid.\u2028dle": ["end\u2028", "mid.\u2028dle"],
     "@a \tb\t @c": ["\tb\t"],
     "o" * 200_000: ["o"],
     "": [],
     None: [],
 }
 
-_PIECES = [*"aAb1 .!?'#@_é…$\t\n\r\x00\x0b\x85\xa0 ‍️☕😀𝑥", "http", "HTTP", "  "]
+_PIECES = [*"aAb1 .!?'#@_é…$\t\n\r\x00\x0b\x85\xa0\u2028\u200d\ufe0f☕😀𝑥", "http", "HTTP", "  "]
 _TEXTS = st.lists(st.sampled_from(_PIECES), max_size=12).map("".join)
 
 
