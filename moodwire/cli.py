@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.functions.sentiment import NeutralBand
@@ -35,6 +36,13 @@ def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
     return Classifier(models.load_model(spark, args.model), band)
 
 
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    store = ResultStore(spark, args.store)
+    if store.version == 0:
+        raise FileNotFoundError(f"there is no result store at {args.store}")
+    return store
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=80)
 
@@ -57,6 +65,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify the files that appear in a folder and keep a result store up to date."""
     job_class, layout = MONITORS[args.kind]
     job = job_class(spark, args.store, _classifier(spark, args))
+    job.follow(f"{args.kind} {args.format} {args.inbox.rstrip('/')}")
     stream = streams.read_stream(spark, args.inbox, tables.SCHEMAS[layout], args.format, args.max_bytes_per_trigger)
     if args.until is None:
         job.start(stream).awaitTermination()
@@ -68,7 +77,7 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the four dashboard panels of a result store."""
-    store = ResultStore(spark, args.store)
+    store = _existing_store(spark, args)
     panels = dashboard.panels(store.read("posts"), store.read("totals"), store.read("timeline"))
     _show(panels.orderBy("panel", "place", "sentiment"))
 
@@ -81,7 +90,7 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Back up a result store as one new JSON file."""
-    recovery.export_store(ResultStore(spark, args.store), args.backup)
+    recovery.export_store(_existing_store(spark, args), args.backup)
 
 
 def restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,7 +100,7 @@ def restore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty a store's posts, totals and timeline."""
-    ResultStore(spark, args.store).reset()
+    _existing_store(spark, args).reset()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,5 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    args.run(build_session(), args)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.run(build_session(), args)
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
+        parser.exit(1, f"moodwire: {error}\n")

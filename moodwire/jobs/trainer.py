@@ -12,6 +12,7 @@ from moodwire.files import Folder
 from moodwire.functions.sentiment import snap_to_zero
 from moodwire.operators import evaluation, idf, svm
 from moodwire.operators.features import Featurizer
+from moodwire.operators.occurrences import hash_once
 from moodwire.operators.scoring import LinearModel, margins
 from moodwire.operators.selection import TEST, TRAIN, in_subset
 from moodwire.sources import corpus_csv, models
@@ -42,7 +43,7 @@ def train_and_evaluate(examples: DataFrame, featurizer: Featurizer, settings: Tr
     """
     spark = examples.sparkSession
     _refuse_to_replace(spark, settings)
-    hashed = idf.hash_once(examples, featurizer, ["subset", "label"])
+    hashed = hash_once(examples, featurizer, ["subset", "label"])
     weights = svm.train(hashed.where(in_subset(TRAIN)), svm.SvmSettings(settings.iterations))
     if weights.isEmpty():
         # Nothing to learn from gives the model that scores zero, which must not look like an unfinished save.
@@ -73,7 +74,7 @@ def continue_training(model: LinearModel, examples: DataFrame, settings: Trainer
     """Train on from a model's weights and save the result as a new model. The old one is left as it is."""
     spark = examples.sparkSession
     _refuse_to_replace(spark, settings)
-    hashed = idf.hash_once(examples, model.featurizer, ["label"])
+    hashed = hash_once(examples, model.featurizer, ["label"])
     weights = svm.train(hashed, svm.SvmSettings(settings.iterations), start=model.weights)
     successor = LinearModel(settings.model_name, weights, model.featurizer)
     return models.load_model(spark, models.save_model(successor, settings.output_folder))

@@ -9,7 +9,8 @@ from moodwire.functions import clock
 from moodwire.functions.sentiment import NEUTRAL, NeutralBand, sum_counts
 from moodwire.operators import idf
 from moodwire.operators.evaluation import sentiment_grid
-from moodwire.operators.idf import FrozenIdf, Occurrences
+from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.occurrences import Occurrences, text_occurrences
 from moodwire.operators.scoring import Classifier, LinearModel, margin, score_batches
 
 # Scores are binned in quarters, and the outermost bins are open-ended.
@@ -61,7 +62,7 @@ def idf_disagreement(posts: DataFrame, classifier: Classifier, frozen: FrozenIdf
 
 def model_coverage(posts: DataFrame, model: LinearModel) -> DataFrame:
     """Per hour, how many term occurrences, and how many whole posts, the model has no weight for."""
-    occurrences = idf.text_occurrences(posts, model.featurizer, ["batch_no"])
+    occurrences = text_occurrences(posts, model.featurizer, ["batch_no"])
     known = occurrences.look_up(model.weights.where(F.col("weight") != 0))
     n_own, n_known = F.col("n_own"), F.col("n_known")
     return (

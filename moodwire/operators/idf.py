@@ -3,23 +3,25 @@
 IDF is fitted within a *scope*: a corpus subset, a whole table, or one 15-second batch of the feed. A scope has at
 most ``NUM_BUCKETS`` IDF values however many rows it holds, and that bound picks the join:
 
-* Small scopes are shuffled once, as text, and counted where they land (``map_batches``).
-* A few large scopes stay where they are. Their pre-aggregated IDF is broadcast (``attach_idf``).
-* Many large scopes are cut into shards, and each shard is joined to a copy of its scope's IDF (``attach_idf``).
+* Small batches are shuffled once, as text, and counted where they land.
+* A few large scopes stay where they are. Their pre-aggregated IDF is broadcast.
+* Many large batches are cut into shards, and each shard is sent a copy of its batch's IDF.
+
+In no case are the occurrences themselves shuffled, of which there are several times as many as texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodwire import runtime
 from moodwire.operators.features import NUM_BUCKETS, Featurizer
+from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.selection import with_row_no
 
 ROWS_PER_TASK = 500_000
@@ -28,9 +30,6 @@ MIN_CROWDED_ROWS = 20_000
 # A pseudo-bucket that every row has, so that its document frequency is the number of rows.
 EVERY_ROW = -1
 
-_WORKING_COLUMNS = ("row_no", "_hand", "_n_rows")
-_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
-
 
 def smoothed_idf(n_rows: Column, df: Column) -> Column:
     """``ln((m + 1) / (df + 1))``: never negative, and zero for a bucket that every row has."""
@@ -55,112 +54,52 @@ def fit_idf(hashed: DataFrame, scope: str) -> DataFrame:
     return idf_from_frequencies(document_frequencies(hashed, scope), scope)
 
 
-@dataclass(frozen=True)
-class Occurrences:
-    """Texts in long form: one row per term occurrence, with its ``bucket`` and, once attached, its ``idf``.
+def _broadcast_idf(hashed: DataFrame, idf: DataFrame, scope: str) -> Occurrences:
+    occurrences = Occurrences.of(hashed, scope)
+    table = F.broadcast(idf.select(scope, "bucket", "idf"))
+    return occurrences.with_rows(occurrences.rows.join(table, [scope, "bucket"], "left"))
 
-    A text without terms has one row with a null bucket. The ``key`` columns identify a text and stand on each of its
-    rows. The ``carried`` columns can be long, so they stand on its first row only.
-    """
 
-    rows: DataFrame
-    key: tuple[str, ...]
-    carried: tuple[str, ...]
+def subset_occurrences(hashed: DataFrame) -> Occurrences:
+    """Examples from ``hash_once``, each of the two subsets weighed by its own IDF."""
+    return _broadcast_idf(hashed, fit_idf(hashed, "subset"), "subset")
 
-    @classmethod
-    def of(cls, hashed: DataFrame, scope: str | None = None) -> Occurrences:
-        """Explode rows that have ``row_no`` and ``buckets``. If they have ``terms``, each row gets its ``term``."""
-        fields = [field for field in hashed.schema.fields if field.name != "buckets"]
-        narrow = [field.name for field in fields if field.name == scope or isinstance(field.dataType, _FIXED_WIDTH)]
-        # Spark's sorter compares the first key cheaply, so the one that tells texts apart goes first.
-        key = ("row_no", *(name for name in narrow if name != "row_no"))
-        carried = tuple(field.name for field in fields if field.name not in key)
-        position = F.col("position")
-        columns = [
-            *key,
-            *[F.when(F.coalesce(position, F.lit(0)) == 0, F.col(name)).alias(name) for name in carried],
-            position,
-            "bucket",
-            (~F.get("buckets", position - 1).eqNullSafe(F.col("bucket"))).alias("is_first_of_bucket"),
-        ]
-        if "terms" in carried:
-            columns.append(F.get("terms", position).alias("term"))
-        exploded = hashed.select("*", F.posexplode_outer("buckets").alias("position", "bucket"))
-        return cls(exploded.select(*columns), key, carried)
-
-    def with_rows(self, rows: DataFrame) -> Occurrences:
-        return replace(self, rows=rows)
-
-    def look_up(self, by_bucket: DataFrame) -> Occurrences:
-        """Add the columns of a table with at most one row per bucket, which is therefore safe to broadcast."""
-        return self.with_rows(self.rows.join(F.broadcast(by_bucket), "bucket", "left"))
-
-    def per_text(self, *aggregates: Column) -> DataFrame:
-        """Fold back to one row per text, with its own columns and the aggregates."""
-        carried = [F.first(name, ignorenulls=True).alias(name) for name in self.carried]
-        return self.rows.groupBy(*self.key).agg(*carried, *aggregates).drop(*_WORKING_COLUMNS)
-
-    def tfidf(self) -> DataFrame:
-        """Sparse features in long form: the ``key`` columns, ``bucket``, ``tf`` and ``tfidf``, not normalised."""
-        tf = F.count("*")
-        per_bucket = self.rows.where(F.col("bucket").isNotNull()).groupBy(*self.key, "bucket")
-        return per_bucket.agg(tf.alias("tf"), (tf * F.max("idf")).alias("tfidf")).drop(*_WORKING_COLUMNS)
-
-    def vectors(self) -> DataFrame:
-        """Each text with its sparse TF-IDF vector: ascending ``buckets`` and their ``values``.
-
-        A text's occurrences are numbered in bucket order, so a bucket's count is the distance to the next bucket.
-        """
-        run = F.when(F.col("is_first_of_bucket"), F.struct("position", "bucket", "idf"))
-        texts = self.per_text(F.collect_list(run).alias("_runs"), F.count("bucket").alias("_n_terms"))
-        texts = texts.withColumn("_runs", F.sort_array("_runs"))
-
-        def value(run: Column, index: Column) -> Column:
-            end = F.coalesce(F.get("_runs", index + 1)["position"], "_n_terms")
-            return (end - run["position"]) * run["idf"]
-
-        vector = {"buckets": F.col("_runs.bucket"), "values": F.transform("_runs", value)}
-        return texts.withColumns(vector).drop("_runs", "_n_terms")
-
-
-def hash_once(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> DataFrame:
-    """Tokenize, hash and number rows for a job that reads them more than once."""
-    return runtime.materialize(with_row_no(featurizer.hashed(runtime.spread(rows), keep)))
-
-
-def text_occurrences(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
-    """For a job that reads its texts once and treats each on its own: one shuffle and no checkpoint.
-
-    Rows are numbered after the shuffle and folded back in the same task, so a retried task cannot mix them up.
-    Copies of a text stay together only within one input partition.
-    """
-    dealt = rows.withColumn("_hand", F.hash(F.spark_partition_id(), "content"))
-    n_tasks = [runtime.core_count(rows.sparkSession)] if runtime.is_small(rows) else []
-    return Occurrences.of(with_row_no(featurizer.hashed(dealt.repartition(*n_tasks, "_hand"), ["_hand", *keep])))
 
+def _max_shard_rows(spark: SparkSession, n_rows: int) -> int:
+    """How many rows may be tied to one task without holding up the others."""
+    return min(ROWS_PER_TASK, max(MIN_CROWDED_ROWS, n_rows // (4 * runtime.core_count(spark))))
 
-def attach_idf(hashed: DataFrame, idf: DataFrame, scope: str, max_scopes: int) -> Occurrences:
-    """Join a per-scope IDF table to rows from ``hash_once``, of which there are at most ``max_scopes`` scopes."""
-    idf = idf.select(scope, "bucket", "idf")
-    occurrences = Occurrences.of(hashed, scope)
-    if max_scopes * NUM_BUCKETS <= runtime.MAX_BROADCAST_ROWS:
-        return occurrences.with_rows(occurrences.rows.join(F.broadcast(idf), [scope, "bucket"], "left"))
 
-    sizes = hashed.groupBy(scope).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("n_shards"))
-    sharded_scopes = runtime.broadcast_if_small(sizes.where(F.col("n_shards") > 1))
-    n_shards = F.coalesce("n_shards", F.lit(1))
+def _same_batch_and_bucket(*also: str) -> WindowSpec:
+    # Batch and bucket as one number sort faster than as two keys.
+    return Window.partitionBy(F.col("batch_no") * NUM_BUCKETS + F.col("bucket"), "batch_no", *also)
 
-    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.join(sharded_scopes, scope, "left").withColumn("shard", shard).drop("n_shards")
 
-    shards = with_shard(occurrences.rows, F.pmod(F.xxhash64("row_no"), n_shards))
-    copies = with_shard(idf, F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return occurrences.with_rows(shards.join(copies, [scope, "bucket", "shard"], "left").drop("shard"))
+def attach_batch_idf(hashed: DataFrame, idf: DataFrame, batches: DataFrame) -> Occurrences:
+    """Bring IDF per ``batch_no`` and ``bucket`` to rows from ``hash_once``. ``batches`` has each batch's ``count``."""
+    spark, size = hashed.sparkSession, F.col("count")
+    n_batches, n_rows = batches.agg(F.count("*"), F.sum(size)).first()
+    if n_batches * NUM_BUCKETS <= runtime.MAX_BROADCAST_ROWS:
+        return _broadcast_idf(hashed, idf, "batch_no")
+
+    limit = _max_shard_rows(spark, n_rows)
+    cut_up = batches.where(size > limit).select("batch_no", F.ceil(size / limit).alias("n_shards"))
+    cut_up = runtime.broadcast_if_small(cut_up, n_rows // limit)
+    n_shards = F.coalesce("n_shards", F.lit(1))
 
+    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.join(cut_up, "batch_no", "left").withColumn("_shard", shard).drop("n_shards")
 
-def subset_occurrences(hashed: DataFrame) -> Occurrences:
-    """Examples from ``hash_once``, the training and the test subset each weighed by its own IDF."""
-    return attach_idf(hashed, fit_idf(hashed, "subset"), "subset", max_scopes=2)
+    # A join would shuffle by bucket and scatter each text. Instead, every IDF value travels to each shard of its batch
+    # in the shape of a one-term text, and a window hands it to the real occurrences there.
+    texts = with_shard(hashed, F.pmod(F.xxhash64("row_no"), n_shards))
+    values = idf.select("batch_no", F.array("bucket").alias("buckets"), "idf")
+    values = with_shard(values, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    both = texts.unionByName(values, allowMissingColumns=True)
+    mixed = Occurrences.of(both.repartition(runtime.task_count(spark, n_rows, ROWS_PER_TASK), "batch_no", "_shard"))
+    weighed = mixed.rows.withColumn("idf", F.max("idf").over(_same_batch_and_bucket("_shard")))
+    key = tuple(name for name in mixed.key if name != "idf")
+    return Occurrences(weighed.where(F.col("row_no").isNotNull()), key, mixed.carried)
 
 
 class BatchSizes(NamedTuple):
@@ -185,22 +124,22 @@ def map_batches(
     keep, size = ["batch_no", *keep], F.col("count")
     batches = posts.groupBy("batch_no").count()
     n_rows, largest = sizes or (value or 0 for value in batches.agg(F.sum(size), F.max(size)).first())
-    limit = min(ROWS_PER_TASK, max(MIN_CROWDED_ROWS, n_rows // (4 * cores)))
+    limit = _max_shard_rows(posts.sparkSession, n_rows)
     if largest <= limit:
         return finish(_count_in_place(posts, n_rows, featurizer, keep))
 
     crowded = runtime.materialize(batches.where(size > limit))
     n_crowded, n_crowded_rows = crowded.agg(F.count("*"), F.sum(size)).first()
-    crowded = runtime.broadcast_if_small(crowded.select("batch_no"), n_crowded)
-    crowded_posts = posts.join(crowded, "batch_no", "left_semi")
+    crowded_numbers = runtime.broadcast_if_small(crowded.select("batch_no"), n_crowded)
+    crowded_posts = posts.join(crowded_numbers, "batch_no", "left_semi")
     if n_crowded_rows < cores * ROWS_PER_TASK:
         # A burst is stored in a few neighbouring splits, which would leave the other cores idle.
         crowded_posts = crowded_posts.repartition(cores)
     hashed = hash_once(crowded_posts, featurizer, keep)
-    result = finish(attach_idf(hashed, fit_idf(hashed, "batch_no"), "batch_no", n_crowded))
+    result = finish(attach_batch_idf(hashed, fit_idf(hashed, "batch_no"), crowded))
     if n_crowded_rows == n_rows:
         return result
-    ordinary_posts = posts.join(crowded, "batch_no", "left_anti")
+    ordinary_posts = posts.join(crowded_numbers, "batch_no", "left_anti")
     return result.unionByName(finish(_count_in_place(ordinary_posts, n_rows - n_crowded_rows, featurizer, keep)))
 
 
@@ -209,9 +148,7 @@ def _count_in_place(posts: DataFrame, n_rows: int, featurizer: Featurizer, keep:
     placed = posts.repartition(runtime.task_count(posts.sparkSession, n_rows, ROWS_PER_TASK), "batch_no")
     hashed = with_row_no(featurizer.hashed(placed, keep))
     occurrences = Occurrences.of(hashed.withColumn("_n_rows", F.count("*").over(Window.partitionBy("batch_no"))))
-    # Batch and bucket as one number sort faster than as two keys.
-    batch_and_bucket = F.col("batch_no") * NUM_BUCKETS + F.col("bucket")
-    df = F.count_if("is_first_of_bucket").over(Window.partitionBy(batch_and_bucket, "batch_no"))
+    df = F.count_if("is_first_of_bucket").over(_same_batch_and_bucket())
     return occurrences.with_rows(occurrences.rows.withColumn("idf", smoothed_idf(F.col("_n_rows"), df)))
 
 

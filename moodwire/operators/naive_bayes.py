@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions.sentiment import snap_to_zero, sum_counts
-from moodwire.operators.idf import Occurrences
+from moodwire.operators.occurrences import Occurrences
 
 COUNTS_SCHEMA = "bucket int, in_negative bigint, in_positive bigint"
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions import text
-from moodwire.operators import idf
 from moodwire.operators.features import Featurizer
 from moodwire.operators.naive_bayes import NaiveBayes
+from moodwire.operators.occurrences import Occurrences, hash_once, text_occurrences
 from moodwire.operators.thresholds import Calibration
 
 _WORD = r"[\p{L}\p{N}']++"
@@ -56,14 +56,14 @@ class NegationModel:
         Naive Bayes is overconfident, most of all on what it was trained on. Its odds are therefore calibrated on
         leave-one-out predictions, which need no random split.
         """
-        hashed = idf.hash_once(examples, NegationFeaturizer(), ["label"])
+        hashed = hash_once(examples, NegationFeaturizer(), ["label"])
         bayes = NaiveBayes.fit(hashed)
-        held_out = bayes.leave_one_out(idf.Occurrences.of(hashed)).withColumnRenamed("log_odds", "score")
+        held_out = bayes.leave_one_out(Occurrences.of(hashed)).withColumnRenamed("log_odds", "score")
         return cls(bayes, Calibration.fit(runtime.materialize(held_out)))
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``keep``, ``p_positive`` and ``predicted``, which depend on a row's ``content`` alone."""
-        odds = self.bayes.predict(idf.text_occurrences(rows, NegationFeaturizer(), keep))
+        odds = self.bayes.predict(text_occurrences(rows, NegationFeaturizer(), keep))
         p_positive = self.calibration.probability()
         predicted = (p_positive > 0.5).cast("int").alias("predicted")
         return odds.withColumnRenamed("log_odds", "score").select(*keep, p_positive.alias("p_positive"), predicted)

@@ -20,7 +20,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 def last_rows(rows: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the greatest key, numbered in ``place`` from the smallest of them."""
-    return rows.orderBy(F.desc(key)).limit(k).withColumn("place", F.row_number().over(Window.orderBy(key)))
+    row = F.struct(key, *(name for name in rows.columns if name != key))
+    last = rows.orderBy(F.desc(key)).limit(k).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    return last.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias("place"))
 
 
 def running_sums(
@@ -40,6 +42,5 @@ def running_sums(
         .withColumns({name: F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in sums})
     )
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocked.join(offsets, keys).withColumns(
-        {name: F.col(name) + F.sum(source).over(so_far) for name, source in sums.items()}
-    ).drop("_block")
+    totals = {name: F.col(name) + F.sum(source).over(so_far) for name, source in sums.items()}
+    return blocked.join(offsets, keys).withColumns(totals).drop("_block")

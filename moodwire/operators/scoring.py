@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.sentiment import DEFAULT_BAND, NeutralBand, is_polar, strength
 from moodwire.operators import idf
 from moodwire.operators.features import Featurizer
-from moodwire.operators.idf import BatchSizes, FrozenIdf, Occurrences
+from moodwire.operators.idf import BatchSizes, FrozenIdf
+from moodwire.operators.occurrences import Occurrences, hash_once, text_occurrences
 from moodwire.operators.ordering import top_per_group
 
 
@@ -59,7 +60,7 @@ def score_batches(
 
 def score_examples(examples: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = ()) -> DataFrame:
     """``subset``, ``label``, ``keep`` and the scores of each example, with IDF fitted on its own subset."""
-    hashed = idf.hash_once(examples, _shared_featurizer(models), ["subset", "label", *keep])
+    hashed = hash_once(examples, _shared_featurizer(models), ["subset", "label", *keep])
     return margins(idf.subset_occurrences(hashed), models)
 
 
@@ -94,12 +95,12 @@ class Classifier:
 
     def classify_table(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted on all the given rows."""
-        hashed = idf.hash_once(texts, self.model.featurizer, keep)
+        hashed = hash_once(texts, self.model.featurizer, keep)
         return self.classify(FrozenIdf.fit(hashed).attach(Occurrences.of(hashed)))
 
     def classify_frozen(self, texts: DataFrame, frozen: FrozenIdf, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted elsewhere, so that no text affects another."""
-        return self.classify(frozen.attach(idf.text_occurrences(texts, self.model.featurizer, keep)))
+        return self.classify(frozen.attach(text_occurrences(texts, self.model.featurizer, keep)))
 
     def explain_batches(self, posts: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
         """For each polar post, the terms that contributed most to its score in ``classify_batches``."""

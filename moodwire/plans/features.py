@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.operators import idf, vocabulary
-from moodwire.operators.idf import FrozenIdf, Occurrences
+from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.selection import TRAIN
 from moodwire.plans.inputs import Inputs
 
@@ -34,7 +35,7 @@ def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """From text to features for all labelled texts as one table, whatever their label or subset."""
     inputs = Inputs(spark, data_dir)
-    hashed = idf.hash_once(inputs.table("corpus"), inputs.featurizer, ["row_id"])
+    hashed = hash_once(inputs.table("corpus"), inputs.featurizer, ["row_id"])
     return FrozenIdf.fit(hashed).attach(Occurrences.of(hashed)).tfidf()
 
 

@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import runtime
-from moodwire.operators import counts, idf
+from moodwire.operators import counts
 from moodwire.operators.features import Featurizer
 from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.occurrences import hash_once
 from moodwire.operators.scoring import Classifier, LinearModel, score_examples
 from moodwire.operators.selection import TRAIN, in_subset, labelled_examples, original_posts
 from moodwire.sources import models, streams, tables
@@ -66,7 +67,7 @@ class Inputs:
         return examples.where(in_subset(subset)) if subset else examples
 
     def hashed_examples(self, subset: str | None = None) -> DataFrame:
-        return idf.hash_once(self.examples(subset), self.featurizer, ["row_id", "subset", "label"])
+        return hash_once(self.examples(subset), self.featurizer, ["row_id", "subset", "label"])
 
     def scored_examples(self, *keep: str, subset: str | None = None) -> DataFrame:
         """The examples with the live model's ``score``."""

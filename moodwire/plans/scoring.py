@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.sentiment import DEFAULT_BAND, is_polar
 from moodwire.operators import diagnostics, scoring
-from moodwire.operators.idf import FrozenIdf, Occurrences
+from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.occurrences import Occurrences
 from moodwire.operators.scoring import Classifier
 from moodwire.operators.selection import TRAIN
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs

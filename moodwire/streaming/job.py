@@ -21,6 +21,7 @@ from moodwire.sources.streams import Delivery
 
 MAX_MEASURED_SLOTS = 20_000
 _POLL_SECONDS = 0.05
+_PROGRESS = "_progress"
 
 
 def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
@@ -49,6 +50,15 @@ class StoreJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = self.store_class(spark, root, self.tables)
+        self._source: str | None = self.store.notes.get("source")
+        if "micro_batch" in self.store.notes and not self.store.folder.exists(_PROGRESS):
+            raise FileNotFoundError(f"{root}/{_PROGRESS} is gone, so new input could not be told from old")
+
+    def follow(self, source: str) -> None:
+        """Name the stream that is about to be read. Progress on one stream means nothing on another."""
+        if self._source not in (None, source):
+            raise ValueError(f"this store follows '{self._source}', not '{source}'")
+        self._source = source
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the streaming plan, where it is pushed down to the scan."""
@@ -88,12 +98,12 @@ class StoreJob(ABC):
                 return
             with self.store.transaction() as change:
                 self.apply(rows, change, ends_feed)
-                change.notes["micro_batch"] = number
+                change.notes.update(micro_batch=number, source=self._source)
             if after_commit:
                 after_commit()
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(commit)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.folder.location}/_progress")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.folder.location}/{_PROGRESS}")
 
 
 @dataclass(frozen=True)

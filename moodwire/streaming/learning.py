@@ -10,6 +10,7 @@ from moodwire.functions import clock
 from moodwire.operators import counts, idf, svm
 from moodwire.operators.example_blocks import MAX_GROUPS, ExampleBlocks
 from moodwire.operators.features import Featurizer
+from moodwire.operators.occurrences import hash_once
 from moodwire.operators.scoring import LinearModel
 from moodwire.operators.selection import labelled_examples
 from moodwire.sources.store import Change
@@ -26,7 +27,7 @@ class RunningIdfScorer(PostJob):
     tables = {**PostJob.tables, "frequencies": "bucket int, df bigint", "scores": SCORES_SCHEMA}
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
-        hashed = idf.hash_once(slots.rows, self.classifier.model.featurizer, ["post_id", "batch_no"])
+        hashed = hash_once(slots.rows, self.classifier.model.featurizer, ["post_id", "batch_no"])
         stored = self.store.read("frequencies")
         added = runtime.materialize(idf.document_frequencies(hashed, "batch_no"))
 
@@ -34,9 +35,9 @@ class RunningIdfScorer(PostJob):
         so_far = Window.partitionBy("bucket").orderBy("batch_no")
         running = stored.unionByName(added, allowMissingColumns=True).withColumn("df", F.sum("df").over(so_far))
         running_idf = idf.idf_from_frequencies(running.where(F.col("batch_no").isNotNull()), "batch_no")
-        n_batches = added.where(F.col("bucket") == idf.EVERY_ROW).count()
+        batches = added.where(F.col("bucket") == idf.EVERY_ROW).withColumnRenamed("df", "count")
 
-        change.append("scores", self.classifier.classify(idf.attach_idf(hashed, running_idf, "batch_no", n_batches)))
+        change.append("scores", self.classifier.classify(idf.attach_batch_idf(hashed, running_idf, batches)))
         change.replace("frequencies", counts.add_counts(stored, added, key=["bucket"]))
 
 
@@ -63,7 +64,7 @@ class OnlineSvm(SlotJob):
         return labelled_examples(stream).where(F.col("posted_at").isNotNull()).select(day, "label", "content")
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
-        hashed = idf.hash_once(slots.rows, self.featurizer, ["epoch_day", "label"])
+        hashed = hash_once(slots.rows, self.featurizer, ["epoch_day", "label"])
         weights, step, log = self.store.read("weights"), self.store.notes.get("step", 0), []
         days = sorted(row.epoch_day for row in hashed.select("epoch_day").distinct().collect())
         for first in range(0, len(days), MAX_GROUPS):

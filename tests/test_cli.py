@@ -49,6 +49,9 @@ def test_from_csv_files_to_the_dashboard_and_a_restored_backup(spark, frame, tmp
 
     run(f"monitor {model} --inbox ~/inbox --store ~/store --until end-of-feed")
     assert_same_rows(timeline(), counted)
+    with pytest.raises(SystemExit):
+        run(f"monitor {model} --inbox ~/labels --store ~/store --until caught-up")
+    assert "this store follows" in capsys.readouterr().err
     shown = run("dashboard --store ~/store")
     assert "Lovely!" in shown and "2025-03-10 - 6:00 to 7:00" in shown
 
@@ -61,6 +64,13 @@ def test_from_csv_files_to_the_dashboard_and_a_restored_backup(spark, frame, tmp
         assert_same_rows(timeline(), counted)
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_store_is_an_error_and_not_an_empty_dashboard(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["dashboard", "--store", str(tmp_path / "mistyped")])
+    assert "no result store" in capsys.readouterr().err
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_query_is_run_by_name(data_dir, capsys):
     cli.main(["query", "model_load_validate", "--data-dir", data_dir])

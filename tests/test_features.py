@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors
 
 from moodwire.operators import idf
 from moodwire.operators.features import Featurizer, bucket_of
+from moodwire.operators.occurrences import hash_once
 from moodwire.sources import tables
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -45,5 +46,5 @@ def test_tfidf_agrees_with_mllib(spark, frame):
         if value
     ]
     rows = frame([(n, "train", raw) for n, raw in enumerate(texts)], "n int, subset string, content string")
-    features = idf.subset_occurrences(idf.hash_once(rows, Featurizer(()), ["n", "subset"])).tfidf()
+    features = idf.subset_occurrences(hash_once(rows, Featurizer(()), ["n", "subset"])).tfidf()
     assert_same_rows(features.select("n", "bucket", "tfidf"), expected)

@@ -95,6 +95,13 @@ def test_the_monitor_survives_a_crash_before_and_after_its_commit(spark, frame,
         assert_same_rows(store.read("totals"), [examples.four_counts(examples.classified(GLOOMY_POSTS))])
 
 
+def test_a_store_that_has_lost_its_progress_is_refused(spark, classifier, tmp_path):
+    with SentimentMonitor(spark, str(tmp_path), classifier).store.transaction() as change:
+        change.notes["micro_batch"] = 3
+    with pytest.raises(FileNotFoundError):
+        SentimentMonitor(spark, str(tmp_path), classifier)
+
+
 def test_an_empty_batch_keeps_the_stored_posts_and_a_neutral_one_clears_them(spark, frame, classifier, tmp_path):
     posts = [post(1, 0, "lovely"), post(2, 1, "awful"), post(3, 15, "nice", lang="fr"), post(4, 30, "pier")]
     job, seen = SentimentMonitor(spark, str(tmp_path), classifier), []
