@@ -31,9 +31,22 @@ MONITORS = {
 }
 
 
+def _featurizer(spark: SparkSession, args: argparse.Namespace) -> Featurizer:
+    if args.stop_words is None:
+        return Featurizer(tables.english_stop_words())
+    return Featurizer(tables.stop_word_list(spark.read.text(args.stop_words)))
+
+
+def _band(args: argparse.Namespace) -> NeutralBand:
+    return NeutralBand(args.negative_threshold, args.positive_threshold)
+
+
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
-    band = NeutralBand(args.negative_threshold, args.positive_threshold)
-    return Classifier(models.load_model(spark, args.model), band)
+    return Classifier(models.load_model(spark, args.model), _band(args))
+
+
+def _read(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    return spark.read.schema(tables.SCHEMAS[layout]).parquet(path)
 
 
 def _existing_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
@@ -49,9 +62,14 @@ def _show(rows: DataFrame) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on labelled CSV files, save it and report its quality."""
-    words = tables.stop_word_list(spark.read.text(args.stop_words)) if args.stop_words else tables.english_stop_words()
     settings = trainer.TrainerSettings(args.iterations, args.output_folder, args.model_name)
-    _show(trainer.train_from_files(spark, args.training_files, args.test_files, Featurizer(words), settings))
+    _show(trainer.train_from_files(spark, args.training_files, args.test_files, _featurizer(spark, args), settings))
+
+
+def import_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a linear SVM that MLlib saved into a model folder."""
+    model = models.import_mllib_model(spark, args.mllib_model, args.model_name, _featurizer(spark, args))
+    models.save_model(model, args.output_folder)
 
 
 def classify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,16 +96,35 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the four dashboard panels of a result store."""
     store = _existing_store(spark, args)
-    panels = dashboard.panels(store.read("posts"), store.read("totals"), store.read("timeline"))
+    panels = dashboard.panels(store.read("posts"), store.read("totals"), store.read("timeline"), args.time_zone)
     _show(panels.orderBy("panel", "place", "sentiment"))
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a store's timeline and totals by the counts of an archive of posts."""
-    posts = spark.read.schema(tables.SCHEMAS["posts"]).parquet(args.posts)
+    posts = _read(spark, args.posts, "posts")
     maintenance.rebuild_timeline(ResultStore(spark, args.store), posts, _classifier(spark, args))
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the hours of an archive that were counted under an older model."""
+    posts, old_model = _read(spark, args.posts, "posts"), models.load_model(spark, args.old_model)
+    classifier = _classifier(spark, args)
+    transitions = maintenance.model_transitions(posts, old_model, classifier)
+    maintenance.backfill(_existing_store(spark, args), transitions, classifier.model.name)
+
+
+def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply new thresholds to the stored posts."""
+    outcome = maintenance.relabel_posts(_existing_store(spark, args), _band(args))
+    _show(outcome.groupBy("old_sentiment", "new_sentiment", "is_removed").count())
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add count updates from other monitors to a store, each of them once."""
+    maintenance.apply_updates(ResultStore(spark, args.store), _read(spark, args.updates, "count_updates"))
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Back up a result store as one new JSON file."""
     recovery.export_store(_existing_store(spark, args), args.backup)
@@ -116,10 +153,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodwire", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    model = argparse.ArgumentParser(add_help=False)
+    band = argparse.ArgumentParser(add_help=False)
+    band.add_argument("--negative-threshold", required=True, type=float, help="lower scores are negative")
+    band.add_argument("--positive-threshold", required=True, type=float, help="higher scores are positive")
+    model = argparse.ArgumentParser(add_help=False, parents=[band])
     model.add_argument("--model", required=True, help="a model folder written by 'train'")
-    model.add_argument("--negative-threshold", required=True, type=float, help="lower scores are negative")
-    model.add_argument("--positive-threshold", required=True, type=float, help="higher scores are positive")
+    new_model = argparse.ArgumentParser(add_help=False)
+    new_model.add_argument("--output-folder", required=True)
+    new_model.add_argument("--model-name", required=True)
+    new_model.add_argument("--stop-words", help="a text file with one word per line (default: Spark's English list)")
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder of the result store")
 
@@ -128,13 +170,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    training = command("train", train)
+    training = command("train", train, new_model)
     training.add_argument("--training-files", required=True, nargs="+", help="headed CSV files, plain or gzipped")
     training.add_argument("--test-files", required=True, nargs="+")
     training.add_argument("--iterations", required=True, type=int)
-    training.add_argument("--output-folder", required=True)
-    training.add_argument("--model-name", required=True)
-    training.add_argument("--stop-words", help="a text file with one word per line (default: Spark's English list)")
+    command("import-model", import_model, new_model).add_argument("--mllib-model", required=True)
 
     classifying = command("classify", classify, model)
     classifying.add_argument("--texts", required=True)
@@ -153,8 +193,13 @@ def build_parser() -> argparse.ArgumentParser:
         help="stop when the inbox is worked off; 'end-of-feed' also completes the last batch (default: never stop)",
     )
 
-    command("dashboard", show_dashboard, store)
+    command("dashboard", show_dashboard, store).add_argument("--time-zone", default="UTC")
     command("rebuild", rebuild, model, store).add_argument("--posts", required=True)
+    backfilling = command("backfill", backfill, model, store)
+    backfilling.add_argument("--posts", required=True, help="the archive, in whole hours")
+    backfilling.add_argument("--old-model", required=True)
+    command("relabel", relabel, band, store)
+    command("merge", merge, store).add_argument("--updates", required=True)
     command("export", export, store).add_argument("--backup", required=True)
     command("restore", restore, store).add_argument("--backup", required=True)
     command("reset", reset, store)

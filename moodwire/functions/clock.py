@@ -48,7 +48,9 @@ def utc_day(epoch_day: Column) -> Column:
     return date_of_day(epoch_day).cast("string").alias("utc_day")
 
 
-def hour_label(hour: Column) -> Column:
-    """The caption of a timeline bar, such as ``2025-03-12 - 23:00 to 0:00``."""
-    parts = date_of_hour(hour).cast("string"), F.pmod(hour, F.lit(24)), F.pmod(hour + 1, F.lit(24))
+def hour_label(hour: Column, zone: str = "UTC") -> Column:
+    """The caption of a timeline bar in the viewer's time zone, such as ``2025-03-12 - 23:00 to 0:00``."""
+    start = F.timestamp_add("HOUR", hour, F.lit("1970-01-01").cast("timestamp_ntz"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), start)
+    parts = local.cast("date").cast("string"), F.hour(local), (F.hour(local) + 1) % 24
     return F.format_string("%s - %d:00 to %d:00", *parts).alias("hour_label")

@@ -18,7 +18,7 @@ EMOJI = r"\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{FE0F}\x{200D}\
 _PADDING = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 _REPEATED_CHARACTER = r"([\x{0}-\x{FFFF}])\1++"
 _TRAILING_PUNCTUATION = r"\p{P}(?=[\t-\r]|[\x{85}\x{2028}\x{2029}]?(?![^ ]))"
-_TAG = r"(?<![^\x00-\x20])[#@][\p{L}\p{Nd}_]++"
+_TAG = r"[#@](?<![^\x00-\x20][#@])[\p{L}\p{Nd}_]++"
 
 
 def or_empty(text: Column | str) -> Column:

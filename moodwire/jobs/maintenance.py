@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.functions.sentiment import NeutralBand, is_polar, sum_counts
-from moodwire.operators import counts
-from moodwire.operators.scoring import Classifier
+from moodwire.operators import counts, diagnostics
+from moodwire.operators.scoring import Classifier, LinearModel
 from moodwire.operators.selection import original_posts
 from moodwire.sources.results import ResultStore
 
@@ -36,10 +36,16 @@ def rebuild_timeline(store: ResultStore, posts: DataFrame, classifier: Classifie
     return hours.select("epoch_hour", "n_batches").join(store.read("timeline"), "epoch_hour")
 
 
+def model_transitions(posts: DataFrame, old_model: LinearModel, new: Classifier) -> DataFrame:
+    """Label an archive with both models in one pass, and count its posts per hour, old and new sentiment."""
+    relabelled = diagnostics.relabel_batches(original_posts(posts), old_model, new.model, new.band)
+    return runtime.materialize(counts.hourly_transitions(relabelled))
+
+
 def backfill(store: ResultStore, transitions: DataFrame, model_name: str) -> None:
     """Move posts that are counted under their old sentiment to the one that the named model gives them.
 
-    ``transitions`` comes from ``counts.hourly_transitions`` and covers whole hours. The store remembers which model
+    ``transitions`` comes from ``model_transitions`` and covers whole hours. The store remembers which model
     each hour was last brought to, and an hour that is there already is left alone.
     """
     hour_models = store.read("hour_models")

@@ -36,9 +36,9 @@ def sentiment_shares(partial_counts: DataFrame) -> DataFrame:
     return counts.totals(partial_counts).select(F.inline(F.array(*slices)))
 
 
-def latest_hours(timeline: DataFrame, n_hours: int = TIMELINE_BARS) -> DataFrame:
+def latest_hours(timeline: DataFrame, n_hours: int = TIMELINE_BARS, zone: str = "UTC") -> DataFrame:
     """The last stored hours, oldest first. Gaps in the timeline are skipped, not filled."""
-    label = clock.hour_label(F.col("epoch_hour"))
+    label = clock.hour_label(F.col("epoch_hour"), zone)
     return last_rows(timeline, "epoch_hour", n_hours).select("epoch_hour", "place", label, "n_positive", "n_negative")
 
 
@@ -48,7 +48,7 @@ def latest_posts(posts: DataFrame, n_posts: int = LISTED_POSTS) -> DataFrame:
     return last.select("post_key", "place", "content", "sentiment", "score")
 
 
-def panels(posts: DataFrame, totals: DataFrame, timeline: DataFrame) -> DataFrame:
+def panels(posts: DataFrame, totals: DataFrame, timeline: DataFrame, zone: str = "UTC") -> DataFrame:
     """Everything that the dashboard draws, as rows of ``panel``, ``place``, ``sentiment``, ``caption``, ``amount``."""
     bars = F.explode(F.create_map(F.lit(POSITIVE), "n_positive", F.lit(NEGATIVE), "n_negative"))
     charts = sentiment_shares(totals).select(
@@ -58,7 +58,7 @@ def panels(posts: DataFrame, totals: DataFrame, timeline: DataFrame) -> DataFram
         F.lit("").alias("caption"),
         F.col("n_posts").cast("double").alias("amount"),
     )
-    hours = latest_hours(timeline).select(
+    hours = latest_hours(timeline, zone=zone).select(
         F.lit("timeline").alias("panel"),
         "place",
         F.col("hour_label").alias("caption"),

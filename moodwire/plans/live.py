@@ -24,7 +24,7 @@ from moodwire.streaming.job import PostJob, stop_when
 from moodwire.streaming.monitor import SentimentMonitor
 
 MODEL_CHANGE_AT = datetime(2025, 3, 11, 18, 30, tzinfo=UTC)
-MAX_BYTES_PER_TRIGGER = 64 << 20
+INTAKE_BYTES_PER_CORE = 32 << 20
 
 Job = TypeVar("Job", bound=PostJob)
 
@@ -127,7 +127,7 @@ def stream_wall_clock_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     job = monitor.WallClockMonitor(spark, inputs.scratch("store"), Classifier(inputs.validated_model()))
     backlog = inputs.original_posts().count()
-    query = job.start(tables.stream_table(spark, data_dir, "posts", MAX_BYTES_PER_TRIGGER))
+    query = job.start(tables.stream_table(spark, data_dir, "posts", INTAKE_BYTES_PER_CORE * runtime.core_count(spark)))
     stop_when(query, lambda: job.n_classified >= backlog)
     return job.store.read("timeline")
 

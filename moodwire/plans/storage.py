@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodwire import runtime
 from moodwire.functions.sentiment import COUNTS, DEFAULT_BAND
 from moodwire.jobs import maintenance, recovery
-from moodwire.operators import counts, diagnostics
+from moodwire.operators import counts
 from moodwire.operators.scoring import Classifier
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
 from moodwire.sources import backups, export
@@ -46,15 +46,15 @@ def rebuild_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the timeline under the live model, then correct it in place for the candidate."""
+    """Write the timeline under the live model and correct it for the candidate. A repeat changes nothing."""
     inputs = Inputs(spark, data_dir)
-    live, candidate = inputs.model(LIVE), inputs.model(CANDIDATE)
-    relabelled = diagnostics.relabel_batches(inputs.original_posts(), live, candidate, DEFAULT_BAND)
-    transitions = runtime.materialize(counts.hourly_transitions(relabelled))
+    candidate = Classifier(inputs.model(CANDIDATE))
+    transitions = maintenance.model_transitions(inputs.table("posts"), inputs.model(LIVE), candidate)
 
     store = inputs.new_store()
     store.seed(counts.add_counts(inputs.table("stored_hours"), counts.counts_under(transitions, "old_sentiment")))
-    maintenance.backfill(store, transitions, candidate.name)
+    maintenance.backfill(store, transitions, CANDIDATE)
+    maintenance.backfill(store, transitions, CANDIDATE)
 
     moved = transitions.where(F.col("old_sentiment") != F.col("new_sentiment"))
     n_moved = moved.groupBy("epoch_hour").agg(F.sum("n_posts").alias("n_relabelled"))

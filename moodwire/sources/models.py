@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ FORMAT_VERSION = "1.0"
 NUM_CLASSES = 2
 METADATA_FILE = "metadata.json"
 
+# How MLlib describes a saved linear SVM.
+MLLIB_SVM_CLASS = "org.apache.spark.mllib.classification.SVMModel"
+_MLLIB_METADATA = "class string, version string, numFeatures int, numClasses int"
+
 
 class UnusableModelError(ValueError):
     """A model may not be used for scoring; ``status`` gives the reason."""
@@ -134,6 +139,23 @@ def _open_folder(spark: SparkSession, path: str) -> tuple[str, ModelCatalog]:
     )
 
 
+def import_mllib_model(spark: SparkSession, path: str, name: str, featurizer: Featurizer) -> LinearModel:
+    """Read and validate an ``SVMModel`` that MLlib saved, trained on features like these and without an intercept."""
+    described = spark.read.schema(_MLLIB_METADATA).json(f"{path}/metadata")
+    saved = spark.read.parquet(f"{path}/data")
+    is_plain_svm = (F.col("class") == MLLIB_SVM_CLASS) & F.lit(saved.where(F.col("intercept") != 0).isEmpty())
+    metadata = described.select(
+        F.lit(name).alias("model_name"),
+        F.when(is_plain_svm, MODEL_KIND).otherwise("other").alias("model_kind"),
+        F.col("version").alias("format_version"),
+        F.col("numFeatures").alias("num_features"),
+        F.col("numClasses").alias("num_classes"),
+    )
+    entries = F.posexplode(vector_to_array("weights")).alias("bucket", "weight")
+    weights = saved.select(F.lit(name).alias("model_name"), entries).where(F.col("weight") != 0)
+    return ModelCatalog(metadata, weights, featurizer).load(name)
+
+
 def save_idf(frozen: FrozenIdf, model_path: str) -> None:
     """Keep a fitted IDF beside the model that it is meant for."""
     frozen.frequencies.write.parquet(f"{model_path}/idf")

@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import gzip
 import json
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire import cli
+from moodwire.sources import models
 from moodwire.sources.results import ResultStore
+from moodwire.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
-from tests.examples import FIRST_HOUR, POSTS, post
+from tests.examples import FIRST_HOUR, POSTS, at, post
 
 TRAIN = "train --training-files a --test-files b --iterations 5 --output-folder c --model-name d"
 MONITOR = "monitor --model a --negative-threshold -0.2 --positive-threshold 0.3 --store b --inbox c"
@@ -24,11 +28,18 @@ def test_a_command_stops_if_any_required_setting_is_missing(line, capsys):
         assert f"required: {words[at]}" in capsys.readouterr().err
 
 
-def test_from_csv_files_to_the_dashboard_and_a_restored_backup(spark, frame, tmp_path, capsys):
-    def run(line):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command line in which ``~`` stands for the test's folder, and returns what it printed."""
+
+    def run_line(line):
         cli.main(line.replace("~", str(tmp_path)).split())
         return capsys.readouterr().out
 
+    return run_line
+
+
+def test_from_csv_files_to_the_dashboard_and_a_restored_backup(spark, frame, run, tmp_path, capsys):
     def timeline():
         return ResultStore(spark, str(tmp_path / "store")).read("timeline")
 
@@ -64,14 +75,30 @@ def test_from_csv_files_to_the_dashboard_and_a_restored_backup(spark, frame, tmp
         assert_same_rows(timeline(), counted)
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_mistyped_store_is_an_error_and_not_an_empty_dashboard(tmp_path, capsys):
+def test_a_store_is_corrected_for_a_new_model_new_thresholds_and_updates(spark, frame, classifier, run, tmp_path):
+    tiny = classifier.model
+    for model in (tiny, replace(tiny, name="gloomy", weights=tiny.weights.withColumn("weight", F.lit(-1.0)))):
+        models.save_model(model, str(tmp_path))
+    frame([post(1, 0, "lovely"), post(2, 1, "nice")], POSTS).write.json(str(tmp_path / "inbox"))
+    spark.read.json(str(tmp_path / "inbox"), POSTS).write.parquet(str(tmp_path / "archive"))
+    frame([(1, at(0), 5, 0, 0, 5)], SCHEMAS["count_updates"]).write.parquet(str(tmp_path / "updates"))
+    settings = "--store ~/store --negative-threshold -0.2 --positive-threshold"
+
+    run(f"monitor {settings} 0.3 --model ~/tiny --inbox ~/inbox --format json --kind count-once --until end-of-feed")
+    run(f"backfill {settings} 0.3 --model ~/gloomy --old-model ~/tiny --posts ~/archive")
+    run(f"relabel {settings} 0.5")
+    run("merge --store ~/store --updates ~/updates")
+
+    store = ResultStore(spark, str(tmp_path / "store"))
+    assert_same_rows(store.read("timeline"), [(FIRST_HOUR, 7, 0, 2, 5)])
+    assert [row.content for row in store.read("posts").collect()] == ["lovely"]
+
+
+def test_a_mistyped_store_is_an_error_and_not_an_empty_dashboard(run, capsys):
     with pytest.raises(SystemExit):
-        cli.main(["dashboard", "--store", str(tmp_path / "mistyped")])
+        run("dashboard --store ~/mistyped")
     assert "no result store" in capsys.readouterr().err
 
 
-@pytest.mark.usefixtures("spark")
-def test_a_query_is_run_by_name(data_dir, capsys):
-    cli.main(["query", "model_load_validate", "--data-dir", data_dir])
-    assert "wrong_shape" in capsys.readouterr().out
+def test_a_query_is_run_by_name(run, data_dir):
+    assert "wrong_shape" in run(f"query model_load_validate --data-dir {data_dir}")

@@ -33,3 +33,8 @@ def test_hour_labels_are_utc_whatever_the_session_zone(spark):
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     labels = elsewhere.range(483_839, 483_841).select(clock.hour_label(F.col("id"))).collect()
     assert [row.hour_label for row in labels] == ["2025-03-12 - 23:00 to 0:00", "2025-03-13 - 0:00 to 1:00"]
+
+
+def test_hour_labels_can_follow_the_viewer(spark):
+    label = spark.range(483_840, 483_841).select(clock.hour_label(F.col("id"), "America/New_York")).first()[0]
+    assert label == "2025-03-12 - 20:00 to 21:00"

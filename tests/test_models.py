@@ -4,12 +4,15 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.mllib.classification import SVMModel
+from pyspark.mllib.linalg import Vectors
 
 from moodwire.jobs import trainer
 from moodwire.operators.features import NUM_BUCKETS, Featurizer
 from moodwire.operators.negation_model import NegationFeaturizer, NegationModel
 from moodwire.sources import models
 from moodwire.sources.tables import SCHEMAS
+from tests import examples
 from tests.comparison import assert_same_rows
 
 SOUND = ("m", "linear_svm", "1.0", NUM_BUCKETS, 2)
@@ -41,6 +44,17 @@ def test_a_saved_model_comes_back_with_its_weights_and_stop_words(spark, classif
     assert sorted(loaded.weights.collect()) == sorted(model.weights.collect())
 
 
+def test_an_mllib_model_is_imported_unless_it_has_an_intercept(spark, classifier, tmp_path):
+    def saved_and_imported(intercept):
+        path = str(tmp_path / str(intercept))
+        SVMModel(Vectors.sparse(NUM_BUCKETS, examples.WEIGHTS).toArray(), intercept).save(spark.sparkContext, path)
+        return models.import_mllib_model(spark, path, "imported", classifier.model.featurizer)
+
+    assert dict(saved_and_imported(0.0).weights.collect()) == examples.WEIGHTS
+    with pytest.raises(models.UnusableModelError, match="unknown_format"):
+        saved_and_imported(0.5)
+
+
 def test_a_half_saved_model_is_refused(spark, classifier, tmp_path):
     classifier.model.weights.write.parquet(str(tmp_path / "weights"))
     with pytest.raises(models.UnusableModelError, match="no_metadata"):
@@ -54,11 +68,11 @@ def test_a_model_with_other_features_is_not_saved_as_a_standard_one(classifier,
 
 def test_continued_training_leaves_the_old_model_and_never_replaces_one(spark, frame, classifier, tmp_path):
     old = models.load_model(spark, models.save_model(classifier.model, str(tmp_path)))
-    examples = frame([(1, "nice pier"), (0, "grim")], "label int, content string")
-    new = trainer.continue_training(old, examples, trainer.TrainerSettings(2, str(tmp_path), "next"))
+    labelled = frame([(1, "nice pier"), (0, "grim")], "label int, content string")
+    new = trainer.continue_training(old, labelled, trainer.TrainerSettings(2, str(tmp_path), "next"))
     assert new.weights.count() == old.weights.count() + 1
     with pytest.raises(FileExistsError):
-        trainer.continue_training(old, examples, trainer.TrainerSettings(2, str(tmp_path), old.name))
+        trainer.continue_training(old, labelled, trainer.TrainerSettings(2, str(tmp_path), old.name))
     assert_same_rows(old.weights, classifier.model.weights)
 
 

@@ -57,5 +57,5 @@ def test_pairs_need_two_tokens(frame):
 
 
 def test_tags_start_a_word_and_count_once(frame):
-    found = apply(frame, text.tags, ["#Ferry #ferry!\n@Ferry a#b (#c) # #été_2#x"])
+    found = apply(frame, text.tags, ["#Ferry #ferry!\n@Ferry a#b 😀#d (#c) # #été_2#x"])
     assert found == [["#ferry", "@ferry", "#été_2"]]
