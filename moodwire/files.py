@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -14,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._gateway = spark.sparkContext._gateway
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         self._root = self._path_class(self.location)
@@ -54,28 +57,31 @@ class Folder:
 
         File systems that can concatenate, such as HDFS, move no data. Elsewhere the bytes are streamed.
         """
-        first, *rest = (f"{parts_folder}/{part}" for part in self.names(parts_folder))
-        if rest and self._fs.hasPathCapability(self._root, "fs.capability.paths.concat"):
-            gateway = SparkSession.active().sparkContext._gateway
-            sources = gateway.new_array(self._path_class, len(rest))
-            sources[:] = [self._path(part) for part in rest]
-            self._fs.concat(self._path(first), sources)
-        elif rest:
-            first = self._stream_together([first, *rest], f"{parts_folder}/_joined")
-        self._publish(first, name)
-
-    def _stream_together(self, parts: list[str], name: str) -> str:
-        target = self._fs.create(self._path(name), False)
+        parts = [self._path(f"{parts_folder}/{part}") for part in self.names(parts_folder)]
+        joined = f"{parts_folder}/_joined"
+        try:
+            self._concatenate(parts, joined)
+        except (Py4JJavaError, PySparkException):
+            self._stream_together(parts, joined)
+        self._publish(joined, name)
+
+    def _concatenate(self, parts: list, name: str) -> None:
+        sources = self._gateway.new_array(self._path_class, len(parts))
+        sources[:] = parts
+        self._fs.create(self._path(name)).close()
+        self._fs.concat(self._path(name), sources)
+
+    def _stream_together(self, parts: list, name: str) -> None:
+        target = self._fs.create(self._path(name))
         try:
             for part in parts:
-                source = self._fs.open(self._path(part))
+                source = self._fs.open(part)
                 try:
                     self._io.copyBytes(source, target, _COPY_BUFFER_BYTES)
                 finally:
                     source.close()
         finally:
             target.close()
-        return name
 
     def _publish(self, draft: str, name: str) -> None:
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):

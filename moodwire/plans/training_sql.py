@@ -27,15 +27,15 @@ SELECT 'draft' AS model_name, 'linear_svm' AS model_kind, '1.0' AS format_versio
 FROM trained GROUP BY run"""
 
 SVM_TRAINING_CURVE = f"""WITH RECURSIVE {sql.EXAMPLES}, {sql.single_run()}, {sql.descent(tolerance=0)},
-norms AS (SELECT step, sqrt(sum(weight * weight)) AS weight_norm FROM steps GROUP BY step),
+norms AS (SELECT step, sqrt(sum(weight * weight)) AS norm FROM steps GROUP BY step),
 scores AS (SELECT step, id, sum(x * weight) AS score FROM examples_features JOIN steps USING (bucket) GROUP BY ALL)
 SELECT step, avg(greatest(0, 1 - (2 * label - 1) * coalesce(score, 0))) FILTER (subset = 'train') AS hinge_loss,
-       weight_norm, hinge_loss + 0.005 * weight_norm * weight_norm AS objective,
+       coalesce(any_value(norm), 0) AS weight_norm, hinge_loss + 0.005 * weight_norm * weight_norm AS objective,
        count(*) FILTER (subset = 'train' AND (coalesce(score, 0) > 1e-12) = (label = 1)) AS n_train_correct,
        count(*) FILTER (subset = 'test' AND (coalesce(score, 0) > 1e-12) = (label = 1)) AS n_test_correct
 FROM (SELECT id, subset, label, unnest(range(1, 101))::INTEGER AS step FROM examples)
-JOIN norms USING (step) LEFT JOIN scores USING (step, id)
-GROUP BY step, weight_norm"""
+LEFT JOIN norms USING (step) LEFT JOIN scores USING (step, id)
+GROUP BY step HAVING bool_or(subset = 'train')"""
 
 SVM_CROSS_VALIDATION = f"""WITH RECURSIVE {sql.EXAMPLES},
 grid AS (

@@ -44,8 +44,11 @@ def test_a_backup_survives_import_and_export_in_either_layout(spark, tmp_path):
         assert json.loads((tmp_path / f"{generation + 1}.json").read_text()) == DOCUMENT
 
 
-def test_an_export_written_by_many_tasks_is_one_valid_document(spark, tmp_path):
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copied", "concatenated"])
+def test_an_export_written_by_many_tasks_is_one_valid_document(spark, tmp_path, file_system):
     uncoalesced = spark.newSession()
+    uncoalesced.conf.set("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
+    uncoalesced.conf.set("fs.file.impl.disable.cache", "true")
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     posts = [(f"key{n}", at(n % 15), None, None, [math.nan, math.inf, None][n % 3]) for n in range(500)]
     store = ResultStore(uncoalesced, str(tmp_path / "store"))
