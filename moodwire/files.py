@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,10 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
-    """A folder on the cluster's file system. It need not exist yet."""
+    """A folder on the cluster's file system. It need not exist yet.
+
+    The object remembers which entries it made, and can remove only those.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
@@ -21,6 +25,7 @@ class Folder:
         self._io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
         self._root = self._path_class(self.location)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made_here: set[str] = set()
 
     def _path(self, name: str):
         return self._path_class(self._root, name)
@@ -36,20 +41,20 @@ class Folder:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(self._io.readFullyToByteArray(stream)).decode()
-        finally:
-            stream.close()
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else has, for an entry that the caller is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made_here.add(name)
+        return name
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        draft = self.new_name("_draft")
+        with closing(self._fs.create(self._path(draft))) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self._publish(draft, name)
 
     def join_parts(self, parts_folder: str, name: str) -> None:
@@ -72,28 +77,26 @@ class Folder:
         self._fs.concat(self._path(name), sources)
 
     def _stream_together(self, parts: list, name: str) -> None:
-        target = self._fs.create(self._path(name))
-        try:
+        with closing(self._fs.create(self._path(name))) as target:
             for part in parts:
-                source = self._fs.open(part)
-                try:
+                with closing(self._fs.open(part)) as source:
                     self._io.copyBytes(source, target, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            target.close()
 
     def _publish(self, draft: str, name: str) -> None:
-        if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
+        target = self._path(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(f"{self.location}/{name} already exists")
+        self._made_here.add(name)
 
-    def discard(self, name: str) -> None:
-        """Remove an entry that the caller itself created in this run."""
-        self._fs.delete(self._path(name), True)
+    def discard_if_made_here(self, name: str) -> None:
+        if name in self._made_here:
+            self._fs.delete(self._path(name), True)
+            self._made_here.remove(name)
 
     def new_temporary_folder(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
+        name = self.new_name(label)
         self._fs.mkdirs(self._path(name))
         self._fs.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"

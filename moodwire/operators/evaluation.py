@@ -78,7 +78,7 @@ def ranking_quality(scored: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def worst_errors(scored: DataFrame, key: str, group: Sequence[str], n_errors: int = 50) -> DataFrame:
+def worst_errors(scored: DataFrame, key: str, group: Sequence[str], n_errors: int) -> DataFrame:
     """The most confident mistakes of each ``error_kind`` per group; ties go to the smaller key."""
     kind = F.when(F.col("label") == 0, "false_positive").otherwise("false_negative")
     errors = scored.where(~is_right()).withColumn("error_kind", kind)

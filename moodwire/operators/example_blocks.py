@@ -8,12 +8,13 @@ new query for every step would cost more than the step.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from moodwire.functions.sentiment import ZERO_TOLERANCE, snap_to_zero
 from moodwire.operators import hinge
 from moodwire.operators.hinge import Tally
 from moodwire.operators.idf import EVERY_ROW, document_frequencies
+from moodwire.operators.scoring import WEIGHTS_SCHEMA
 
 # Tasks receive this one module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(hinge)
@@ -34,11 +36,20 @@ EXAMPLES_PER_TASK = 2_000_000
 _MIN_EXAMPLES_PER_TASK = 10_000
 
 
+@dataclass(frozen=True)
+class Group:
+    """Examples that are selected together: where their buckets stand in a weight vector, and how many have each."""
+
+    n_examples: int
+    places: np.ndarray
+    frequencies: np.ndarray
+
+
 @dataclass(frozen=True)
 class Scope:
     """Groups of examples that share one IDF."""
 
-    groups: tuple[Hashable, ...]
+    groups: Mapping[Hashable, Group]
     n_examples: int
     idf: np.ndarray
 
@@ -71,20 +82,12 @@ class ExampleBlocks:
         draw_key = [F.xxhash64(key).alias("draw_key")] if key else []
         examples = hashed.select((F.col(group) if group else F.lit(0)).alias("group"), "label", "buckets", *draw_key)
 
-        self._sizes, self._buckets_of, self._frequencies_of = {}, {}, {}
         frequencies = document_frequencies(examples, "group").toArrow().to_pandas()
-        for name, rows in frequencies.sort_values("bucket").groupby("group"):
-            is_size = rows.bucket == EVERY_ROW
-            self._sizes[name] = rows.df[is_size].item()
-            self._buckets_of[name] = rows.bucket[~is_size].to_numpy()
-            self._frequencies_of[name] = rows.df[~is_size].to_numpy()
-        self.groups = sorted(self._sizes)
-
-        known = dict(zip(*start.select("bucket", "weight").toArrow().to_pydict().values())) if start is not None else {}
-        self.buckets = np.unique(np.concatenate([np.fromiter(known, np.int32), *self._buckets_of.values()]))
-        self.start_weights = np.zeros(len(self.buckets))
-        self.start_weights[np.searchsorted(self.buckets, list(known))] = list(known.values())
-        self._places_of = {name: np.searchsorted(self.buckets, own) for name, own in self._buckets_of.items()}
+        first = (start or runtime.small_frame(self._spark, [], WEIGHTS_SCHEMA)).toArrow().to_pandas()
+        self.buckets = np.setdiff1d(np.union1d(frequencies.bucket, first.bucket), [EVERY_ROW])
+        self.start_weights = first.set_index("bucket").weight.reindex(self.buckets, fill_value=0.0).to_numpy()
+
+        self.groups = {name: self._group(counted) for name, counted in frequencies.groupby("group", sort=True)}
         self._blocks = self._pack(examples).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Self:
@@ -93,28 +96,34 @@ class ExampleBlocks:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    def _group(self, frequencies: pd.DataFrame) -> Group:
+        df = frequencies.set_index("bucket").df.sort_index()
+        n_examples = int(df.pop(EVERY_ROW))
+        return Group(n_examples, np.searchsorted(self.buckets, df.index), df.to_numpy())
+
     def _pack(self, examples: DataFrame) -> RDD:
-        n_tasks = runtime.task_count(self._spark, sum(self._sizes.values()), EXAMPLES_PER_TASK, _MIN_EXAMPLES_PER_TASK)
-        pack = partial(hinge.pack, buckets_of=self._buckets_of)
+        n_examples = sum(group.n_examples for group in self.groups.values())
+        n_tasks = runtime.task_count(self._spark, n_examples, EXAMPLES_PER_TASK, _MIN_EXAMPLES_PER_TASK)
+        pack = partial(hinge.pack, buckets_of={name: self.buckets[group.places] for name, group in self.groups.items()})
         return examples.repartition(n_tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: bytes(row.block))
 
-    def scope(self, *groups: Hashable) -> Scope:
+    def scope(self, *names: Hashable) -> Scope:
         """The named groups, or all of them, with the IDF of their examples taken together."""
-        present = tuple(name for name in self.groups if name in groups or not groups)
-        n_examples, df = sum(self._sizes[name] for name in present), np.zeros(len(self.buckets))
-        for name in present:
-            df[self._places_of[name]] += self._frequencies_of[name]
-        return Scope(present, n_examples, np.log((n_examples + 1) / (df + 1)))
+        groups = {name: group for name, group in self.groups.items() if name in names or not names}
+        n_examples, df = sum(group.n_examples for group in groups.values()), np.zeros(len(self.buckets))
+        for group in groups.values():
+            df[group.places] += group.frequencies
+        return Scope(groups, n_examples, np.log((n_examples + 1) / (df + 1)))
 
-    def n_buckets(self, group: Hashable) -> int:
-        return len(self._buckets_of.get(group, ()))
+    def n_buckets(self, name: Hashable) -> int:
+        return len(self.groups[name].places) if name in self.groups else 0
 
     def measure(self, probes: Sequence[Probe]) -> list[Tally]:
         """Answer any number of probes in one pass over the examples."""
         questions = [
-            (name, (probe.weights * probe.scope.idf)[self._places_of[name]], ZERO_TOLERANCE, probe.fraction, probe.seed)
+            (name, (probe.weights * probe.scope.idf)[group.places], ZERO_TOLERANCE, probe.fraction, probe.seed)
             for probe in probes
-            for name in probe.scope.groups
+            for name, group in probe.scope.groups.items()
         ]
         answers = iter(self._ask(questions) if questions else [])
         return [self._combine(probe.scope, answers) for probe in probes]
@@ -131,10 +140,10 @@ class ExampleBlocks:
     def _combine(self, scope: Scope, answers: Iterator[tuple]) -> Tally:
         """Take one answer per group of the scope, and bring them from their groups' columns back to ``buckets``."""
         counts, pull = (0, 0, 0.0), np.zeros(len(self.buckets))
-        for name in scope.groups:
+        for group in scope.groups.values():
             *own_counts, own_pull = next(answers)
             counts = tuple(map(sum, zip(counts, own_counts)))
-            pull[self._places_of[name]] += own_pull
+            pull[group.places] += own_pull
         return Tally(*counts, pull * scope.idf)
 
     def weights_frame(self, weights: np.ndarray) -> DataFrame:

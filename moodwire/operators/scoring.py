@@ -19,6 +19,8 @@ from moodwire.operators.idf import BatchSizes, FrozenIdf
 from moodwire.operators.occurrences import Occurrences, hash_once, text_occurrences
 from moodwire.operators.ordering import top_per_group
 
+WEIGHTS_SCHEMA = "bucket int, weight double"
+
 
 @dataclass(frozen=True)
 class LinearModel:

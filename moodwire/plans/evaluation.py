@@ -14,6 +14,7 @@ from moodwire.operators.selection import NEGATIVE_CODE, NEUTRAL_CODE, POSITIVE_C
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
 
 PRECISION_TARGETS = (80, 85, 90)
+LISTED_ERRORS = 50
 
 
 def _per_subset(spark: SparkSession, data_dir: str, *figures: Column) -> DataFrame:
@@ -79,7 +80,8 @@ def accuracy_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most confident mistakes of each kind on each subset, with their texts."""
     inputs = Inputs(spark, data_dir)
-    worst = evaluation.worst_errors(inputs.scored_examples("row_id"), "row_id", ["subset"])
+    worst = evaluation.worst_errors(inputs.scored_examples("row_id"), "row_id", ["subset"], LISTED_ERRORS)
+    worst = runtime.broadcast_if_small(worst, max_rows=4 * LISTED_ERRORS)
     with_text = attach_scores(inputs.table("corpus").select("row_id", "content"), worst, "row_id")
     return with_text.select("row_id", "subset", "error_kind", "place", "score", "content")
 

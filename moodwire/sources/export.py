@@ -15,7 +15,6 @@ line, by all executors, and can be split at line breaks again::
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,12 +56,13 @@ def write_export(posts: DataFrame, totals: DataFrame, timeline: DataFrame, path:
     document = runtime.materialize(reduce(DataFrame.unionByName, lines)).orderBy("place", "key").select("line")
 
     parent, _, name = path.rpartition("/")
-    folder, parts = Folder(spark, parent or "."), f"{name}.parts-{uuid.uuid4().hex}"
+    folder = Folder(spark, parent or ".")
+    parts = folder.new_name(f"{name}.parts")
     try:
         document.write.text(f"{folder.location}/{parts}", compression="none")
         folder.join_parts(parts, name)
     finally:
-        folder.discard(parts)
+        folder.discard_if_made_here(parts)
 
 
 def is_export(spark: SparkSession, path: str) -> bool:

@@ -61,6 +61,7 @@ class ResultStore(TableStore):
         with self.transaction() as change:
             if timeline is not None:
                 self.set_counts(change, timeline)
+                change.clear("hour_models")
             if posts is not None:
                 change.replace("posts", imported_posts(posts))
 

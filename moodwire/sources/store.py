@@ -4,7 +4,7 @@ Plain Parquet cannot update several tables at once, and a job that dies between
 one table and not in the other. So a change writes only new folders and then publishes one small JSON file that
 names the folders of every table::
 
-    <root>/timeline/00000007-3fa1c2d9/part-....parquet
+    <root>/timeline/00000007-<unique>/part-....parquet
     <root>/_versions/0000000007.json
 
 Readers see a whole version or none of it. There is one writer at a time; a second one fails when it publishes.
@@ -13,7 +13,6 @@ Readers see a whole version or none of it. There is one writer at a time; a seco
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -69,7 +68,6 @@ class TableStore:
         self.notes: dict[str, object] = state.get("notes", {})
         self._parts: dict[str, list[str]] = state.get("tables", {})
         self._retained_versions = retained_versions
-        self._written_here: set[str] = set()
         self._outdated: deque[set[str]] = deque()
 
     def read(self, table: str) -> DataFrame:
@@ -114,12 +112,11 @@ class TableStore:
 
         replaced = {part for table in change.replaced for part in self._parts.get(table, [])}
         self._outdated.append({_version_file(self.version), *replaced})
-        self._written_here.update([_version_file(version), *new_parts])
         self.version, self.notes, self._parts = version, notes, parts
         self._expire()
 
     def _write(self, table: str, rows: DataFrame) -> str:
-        part = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        part = self.folder.new_name(f"{table}/{self.version + 1:08d}")
         declared = [F.col(field.name).cast(field.dataType) for field in self.schemas[table]]
         rows.select(*declared).write.parquet(f"{self.folder.location}/{part}")
         return part
@@ -127,9 +124,8 @@ class TableStore:
     def _expire(self) -> None:
         """Remove long-replaced folders, but only those that this very object wrote."""
         while len(self._outdated) > self._retained_versions:
-            for name in self._outdated.popleft() & self._written_here:
-                self.folder.discard(name)
-                self._written_here.remove(name)
+            for name in self._outdated.popleft():
+                self.folder.discard_if_made_here(name)
 
 
 def _version_file(version: int) -> str:

@@ -11,7 +11,7 @@ from moodwire.operators import counts, idf, svm
 from moodwire.operators.example_blocks import MAX_GROUPS, ExampleBlocks
 from moodwire.operators.features import Featurizer
 from moodwire.operators.occurrences import hash_once
-from moodwire.operators.scoring import LinearModel
+from moodwire.operators.scoring import WEIGHTS_SCHEMA, LinearModel
 from moodwire.operators.selection import labelled_examples
 from moodwire.sources.store import Change
 from moodwire.streaming.job import PostJob, SlotJob, Slots
@@ -50,7 +50,7 @@ class OnlineSvm(SlotJob):
     slot_column = "epoch_day"
     tables = {
         "pending": "epoch_day bigint, label int, content string",
-        "weights": "bucket int, weight double",
+        "weights": WEIGHTS_SCHEMA,
         "days": "epoch_day bigint, step int, n_examples bigint, n_correct bigint, weight_norm double",
     }
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import csv
 import gzip
+import itertools
 
 from moodwire.sources import corpus_csv
 from moodwire.sources.tables import SCHEMAS
@@ -37,6 +39,20 @@ def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     assert all(row.line_no == int(row.raw_line) for row in lines)
 
 
+def test_every_short_line_is_split_as_by_a_strict_reader_that_allows_no_bare_quotes(frame):
+    def content_of(line):
+        try:
+            (_, content) = next(csv.reader([line], strict=True))
+        except (csv.Error, ValueError):
+            return None
+        return content if '"' not in content or line.startswith('4,"') else None
+
+    lines = [f"4,{''.join(rest)}" for size in range(7) for rest in itertools.product('a", ', repeat=size)]
+    rows = [(n, "f", "train", n, line) for n, line in enumerate(["sentiment,content", *lines], 1)]
+    parsed = corpus_csv.parse_lines(frame(rows, SCHEMAS["corpus_lines"])).select("raw_line", "content")
+    assert_same_rows(parsed, [(line, content_of(line)) for line in lines])
+
+
 def test_a_very_long_quoted_field_is_read_whole(frame):
     content = 'say "hi", ' * 100_000
     quoted = content.replace('"', '""')

@@ -38,6 +38,23 @@ def test_only_one_complete_object_is_well_formed(frame):
     assert {row.payload: row.kind for row in parse(frame, kinds)} == kinds
 
 
+def test_every_one_character_damage_is_classed_as_by_the_standard_parser(frame):
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    sound = json.dumps({"id": 10, "text": 'é"', "user": {"id": -1.5}, "tags": [True, None]})
+    damaged = {
+        sound[:at] + inserted + sound[at + removed :]
+        for at in range(len(sound) + 1)
+        for removed in (0, 1)
+        for inserted in ["", *'{}[],:"\\0e.- x']
+    }
+    assert {row.payload for row in parse(frame, damaged) if row.kind != "malformed"} == set(filter(is_object, damaged))
+
+
 def test_post_fields_are_exact_and_come_from_the_top_level(frame):
     message = {
         "user": {"id": 2**53 + 1, "lang": "fr"},

@@ -36,6 +36,12 @@ def accuracy_pct(predictions: pd.DataFrame) -> float:
     return 100 * (predictions.predicted == predictions.label).mean()
 
 
+@pytest.fixture(params=["data_dir", "large_data_dir"])
+def either_dir(request):
+    """Sketches are exact on small input, so they are also tried on the large tables."""
+    return request.getfixturevalue(request.param)
+
+
 def test_original_posts_get_numbers_of_their_own(spark, data_dir):
     posts = intake.select_original_posts(spark, data_dir)
     assert posts.toPandas().row_no.is_unique
@@ -49,17 +55,17 @@ def test_archived_posts_have_unique_keys_in_batch_order(spark, data_dir):
     assert_matches_sql(archived.drop("post_key"), live_sql.CLASSIFIED_SINK, data_dir)
 
 
-def test_vocabulary_estimates_are_within_five_percent(spark, large_data_dir):
-    truth = exact(features_sql.EXACT_VOCABULARY_SIZE, large_data_dir)
-    found = features.approx_vocabulary_size(spark, large_data_dir).toPandas()
+def test_vocabulary_estimates_are_within_five_percent(spark, either_dir):
+    truth = exact(features_sql.EXACT_VOCABULARY_SIZE, either_dir)
+    found = features.approx_vocabulary_size(spark, either_dir).toPandas()
     both = truth.merge(found, on=["grain", "period", "n_occurrences"])
     assert len(both) == len(truth) == len(found)
     assert ((both.n_terms_estimate - both.n_terms).abs() <= np.maximum(0.05 * both.n_terms, 2)).all()
 
 
-def test_frequent_terms_are_all_found_and_rare_ones_are_not(spark, large_data_dir):
-    truth = exact(reports_sql.EXACT_TERM_COUNTS, large_data_dir)
-    found = reports.approx_top_terms(spark, large_data_dir).toPandas()
+def test_frequent_terms_are_all_found_and_rare_ones_are_not(spark, either_dir):
+    truth = exact(reports_sql.EXACT_TERM_COUNTS, either_dir)
+    found = reports.approx_top_terms(spark, either_dir).toPandas()
     both = truth.merge(found, how="outer", on=["sentiment", "term", "n_all_terms"])
     share, is_reported = both.n_occurrences / both.n_all_terms, both.n_estimate.notna()
     assert len(both) == len(truth)
@@ -134,3 +140,19 @@ def test_wall_clock_monitor_counts_every_post_in_the_current_hour(spark, data_di
     timeline = live.stream_wall_clock_monitor(spark, data_dir).toPandas()
     assert timeline.epoch_hour.between(started // 3600, time.time() // 3600).all()
     assert timeline.n_total.sum() == exact(reports_sql.COMBINE_STATS, data_dir).n_total[0]
+
+
+@pytest.mark.parametrize(
+    ("plan", "expected"),
+    [
+        (evaluation.model_gain_interval, [(0, None, None, None)]),
+        (evaluation.score_calibration, []),
+        (features.approx_vocabulary_size, []),
+        (live.stream_wall_clock_monitor, []),
+        (reports.sampled_sentiment_shares, [(name, 0, 0, None) for name in ("Positive", "Negative", "Neutral")]),
+        (storage.polar_post_archive, []),
+        (training.improved_classifier, []),
+    ],
+)
+def test_nothing_is_estimated_from_empty_tables(spark, empty_data_dir, plan, expected):
+    assert_same_rows(plan(spark, empty_data_dir), expected)
