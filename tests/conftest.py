@@ -13,7 +13,7 @@ from tests import examples, odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("moodwire-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -48,16 +49,27 @@ MEANINGFUL_WITHOUT_ROWS = (
     "three_way_confusion",
 )
 
+CASES = [(name, "data_dir") for name in STATEMENTS] + [(name, "empty_data_dir") for name in MEANINGFUL_WITHOUT_ROWS]
 
-def test_no_plan_goes_unchecked():
-    assert PLANS.keys() - STATEMENTS.keys() == WITHOUT_SQL
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons, a few at a time, because on small tables each one leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(PLANS[name](spark, folder), STATEMENTS[name], folder)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+def test_no_plan_goes_unchecked():
+    assert PLANS.keys() - STATEMENTS.keys() == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", MEANINGFUL_WITHOUT_ROWS)
-def test_plan_matches_its_sql_on_empty_tables(spark, empty_data_dir, name):
-    assert_matches_sql(PLANS[name](spark, empty_data_dir), STATEMENTS[name], empty_data_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_plan_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
