@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -82,7 +83,7 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify the files that appear in a folder and keep a result store up to date."""
     job_class, layout = MONITORS[args.kind]
-    job = job_class(spark, args.store, _classifier(spark, args))
+    job = job_class(spark, args.store, _classifier(spark, args), args.grace_batches)
     job.follow(f"{args.kind} {args.format} {args.inbox.rstrip('/')}")
     stream = streams.read_stream(spark, args.inbox, tables.SCHEMAS[layout], args.format, args.max_bytes_per_trigger)
     if args.until is None:
@@ -187,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     monitoring.add_argument("--format", default="parquet", choices=["parquet", "json"])
     monitoring.add_argument("--kind", default="standard", choices=MONITORS)
     monitoring.add_argument("--max-bytes-per-trigger", type=int, help="limits the intake while a backlog lasts")
+    monitoring.add_argument("--grace-batches", type=int, default=0, help="how long to wait for slower receivers")
     monitoring.add_argument(
         "--until",
         choices=["caught-up", "end-of-feed"],
@@ -216,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("moodwire").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from moodwire.operators.scoring import LinearModel, margins
 from moodwire.operators.selection import TEST, TRAIN, in_subset
 from moodwire.sources import corpus_csv, models
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainerSettings:
@@ -46,7 +49,8 @@ def train_and_evaluate(examples: DataFrame, featurizer: Featurizer, settings: Tr
     hashed = hash_once(examples, featurizer, ["subset", "label"])
     weights = svm.train(hashed.where(in_subset(TRAIN)), svm.SvmSettings(settings.iterations))
     if weights.isEmpty():
-        # Nothing to learn from gives the model that scores zero, which must not look like an unfinished save.
+        _log.warning("no training example has a term, so model %r scores everything zero", settings.model_name)
+        # A folder without any weight would look like an unfinished save.
         weights = spark.range(1).select(F.lit(0).alias("bucket"), F.lit(0.0).alias("weight"))
     path = models.save_model(LinearModel(settings.model_name, weights, featurizer), settings.output_folder)
 
@@ -66,7 +70,9 @@ def train_from_files(
     """Run the trainer on headed CSV files, plain or gzipped. Rejected lines go to ``<model>/corpus/quarantine``."""
     _refuse_to_replace(spark, settings)
     lines = corpus_csv.read_lines(spark, {TRAIN: training_files, TEST: test_files})
-    examples, _ = corpus_csv.ingest_lines(lines, f"{settings.model_path}/corpus")
+    examples, rejected = corpus_csv.ingest_lines(lines, f"{settings.model_path}/corpus")
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("lines set aside: %s", dict(rejected.groupBy("status").count().collect()) or "none")
     return train_and_evaluate(examples, featurizer, settings)
 
 

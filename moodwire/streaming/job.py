@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
@@ -19,10 +20,13 @@ from moodwire.operators.selection import original_posts
 from moodwire.sources.store import Change, TableStore
 from moodwire.sources.streams import Delivery
 
-MAX_MEASURED_SLOTS = 20_000
+MAX_GRACE_SLOTS = 10_000
+MAX_MEASURED_SLOTS = 2 * MAX_GRACE_SLOTS
 _POLL_SECONDS = 0.05
 _PROGRESS = "_progress"
 
+_log = logging.getLogger(__name__)
+
 
 def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
     """Let an endless query run until a condition holds. If the query fails first, its error is raised."""
@@ -93,12 +97,14 @@ class StoreJob(ABC):
     ) -> StreamingQuery:
         def commit(rows: DataFrame, number: int) -> None:
             if number <= self.store.notes.get("micro_batch", -1):
+                _log.info("micro-batch %d is already stored", number)
                 # A stateful plan still has to run, or its state would lack this micro-batch.
                 rows.write.format("noop").mode("append").save()
                 return
             with self.store.transaction() as change:
                 self.apply(rows, change, ends_feed)
                 change.notes.update(micro_batch=number, source=self._source)
+            _log.info("micro-batch %d stored as version %d", number, self.store.version)
             if after_commit:
                 after_commit()
 
@@ -118,7 +124,9 @@ class Slots:
 class SlotJob(StoreJob):
     """A job that works on whole slots of time, however the stream is cut into micro-batches.
 
-    A slot is complete once a row of a later one has arrived. Until then its rows wait in the table ``pending``.
+    A slot is complete once a row of a later one has arrived. Until then its rows wait in the table ``pending``. If
+    several receivers feed the stream and run a little apart, ``grace_slots`` makes every slot wait that much longer.
+
     Each slot is handed on exactly once and in ascending order. A row that arrives after its slot was handed on is
     not lost: it joins the earliest slot that has not been handed on.
     """
@@ -126,6 +134,12 @@ class SlotJob(StoreJob):
     slot_column: ClassVar[str]
     slots_per_release: ClassVar[int] = 1
 
+    def __init__(self, spark: SparkSession, root: str, grace_slots: int = 0):
+        if not 0 <= grace_slots <= MAX_GRACE_SLOTS:
+            raise ValueError(f"the grace must be between 0 and {MAX_GRACE_SLOTS} slots")
+        super().__init__(spark, root)
+        self.grace_slots = grace_slots
+
     @abstractmethod
     def apply_slots(self, slots: Slots, change: Change) -> None:
         """Describe what one or more complete slots do to the store."""
@@ -140,7 +154,7 @@ class SlotJob(StoreJob):
         newest = dict(waiting.groupBy(slot).count().orderBy(slot.desc()).take(MAX_MEASURED_SLOTS))
         if not newest:
             return
-        boundary = max(newest) // span * span + (span if ends_feed else 0)
+        boundary = (max(newest) + (span if ends_feed else -self.grace_slots)) // span * span
         complete = {number: size for number, size in newest.items() if number < boundary}
         if not complete:
             change.append("pending", arrived)
@@ -174,10 +188,10 @@ class PostJob(SlotJob):
     slot_column = "batch_no"
     tables = {"pending": "post_id bigint, received_at timestamp, batch_no bigint, content string"}
 
-    def __init__(self, spark: SparkSession, root: str, classifier: Classifier):
+    def __init__(self, spark: SparkSession, root: str, classifier: Classifier, grace_slots: int = 0):
         if classifier is None:
             raise ValueError("a classifier is required")
-        super().__init__(spark, root)
+        super().__init__(spark, root, grace_slots)
         self.classifier = classifier
 
     def prepare(self, stream: DataFrame) -> DataFrame:

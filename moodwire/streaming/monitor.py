@@ -104,8 +104,15 @@ class SwappingMonitor(SentimentMonitor):
 
     tables = {**SentimentMonitor.tables, "model_hours": f"epoch_hour bigint, model_name string, {COUNTS_SCHEMA}"}
 
-    def __init__(self, spark: SparkSession, root: str, classifier: Classifier, successor: ModelChange | None = None):
-        super().__init__(spark, root, classifier)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        classifier: Classifier,
+        successor: ModelChange | None = None,
+        grace_slots: int = 0,
+    ):
+        super().__init__(spark, root, classifier, grace_slots)
         self.successor = successor
 
     def classify(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:

@@ -76,6 +76,13 @@ def test_continued_training_leaves_the_old_model_and_never_replaces_one(spark, f
     assert_same_rows(old.weights, classifier.model.weights)
 
 
+def test_training_on_nothing_warns_and_still_reports(frame, tmp_path, caplog):
+    labelled = frame([("train", 1, None), ("test", 0, "grim")], "subset string, label int, content string")
+    report = trainer.train_and_evaluate(labelled, Featurizer(()), trainer.TrainerSettings(5, str(tmp_path), "m"))
+    assert "scores everything zero" in caplog.text
+    assert_same_rows(report.select("subset", "accuracy_pct"), [("train", 0.0), ("test", 100.0)])
+
+
 @pytest.mark.parametrize("settings", [(None, "out", "m"), (100, "", "m"), (100, "out", None)])
 def test_the_trainer_stops_if_a_setting_is_missing(settings):
     with pytest.raises(ValueError, match="missing"):

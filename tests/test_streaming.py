@@ -113,16 +113,24 @@ def test_an_empty_batch_keeps_the_stored_posts_and_a_neutral_one_clears_them(spa
     assert seen == [([1, 2], 2), ([1, 2], 2), ([], 3)]
 
 
-def test_a_post_that_arrives_after_its_batch_is_counted_in_the_next(spark, frame, classifier, tmp_path):
-    inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
+@pytest.mark.parametrize(("grace", "batch_no"), [(0, FIRST_BATCH + 1), (3, FIRST_BATCH + 1), (4, FIRST_BATCH)])
+def test_a_straggler_keeps_its_batch_only_within_the_grace(spark, frame, classifier, tmp_path, grace, batch_no):
+    inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier, grace)
     for arrivals in ([post(1, 0, "nice"), post(2, 60, "nice")], [post(3, 1, "grim")]):
         frame(arrivals, POSTS).write.mode("append").parquet(inbox)
         job.drain(streams.read_stream(spark, inbox, POSTS))
     job.flush()
-    expected = [(1, FIRST_BATCH), (2, FIRST_BATCH + 4), (3, FIRST_BATCH + 1)]
+    expected = [(1, FIRST_BATCH), (2, FIRST_BATCH + 4), (3, batch_no)]
     assert_same_rows(job.store.read("scores").select("post_id", "batch_no"), expected)
 
 
+def test_a_backlog_of_more_slots_than_are_measured_is_scored_whole(spark, frame, classifier, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodwire.streaming.job.MAX_MEASURED_SLOTS", 2)
+    job = logs.ScoreLog(spark, str(tmp_path), classifier)
+    job.run(streams.replay(frame(GLOOMY_POSTS, POSTS), "received_at", []))
+    assert_same_rows(job.store.read("scores"), examples.classified(GLOOMY_POSTS))
+
+
 def test_one_post_stamped_far_ahead_does_not_stall_the_stream(spark, frame, classifier, tmp_path):
     inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
     for arrivals in ([post(1, 0, "nice"), post(2, 10**8, "nice")], [post(3, 60, "grim")]):
