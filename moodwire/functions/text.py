@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tokens that start like this are dropped whole.
 MENTION_PREFIX = "@"
 LINK_PREFIX = "http"
 

@@ -10,6 +10,7 @@ from moodwire.functions.sentiment import COUNT_OF, NEGATIVE, NEUTRAL, POSITIVE,
 from moodwire.operators import counts
 from moodwire.operators.ordering import last_rows
 
+# What the dashboard shows, and what it shows for a stored post that lacks a field.
 TIMELINE_BARS = 12
 LISTED_POSTS = 5
 CHARTS = {"polar": (POSITIVE, NEGATIVE), "all": SENTIMENTS}

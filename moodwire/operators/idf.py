@@ -24,6 +24,7 @@ from moodwire.operators.features import NUM_BUCKETS, Featurizer
 from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.selection import with_row_no
 
+# A batch is crowded from a size between these two, depending on how much each core has to do.
 ROWS_PER_TASK = 500_000
 MIN_CROWDED_ROWS = 20_000
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.functions import clock
 from moodwire.functions.text import or_empty
 
+# The language tag of the posts that are kept, and how a retweet typed by hand begins.
 LANGUAGE = "en"
 RETWEET_PREFIX = "RT"
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.files import Folder
 
+# Room for the IDF of eight scopes.
 MAX_BROADCAST_ROWS = 1 << 21
 _SCAN_BYTES_PER_TASK = 32 << 20
 

@@ -33,12 +33,8 @@ BACKUP_TYPE = (
 
 
 def read_backup_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per backup file, with ``file_name``, its modification time as ``exported_at`` and its ``payload``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("payload"),
-    )
+    """One row per backup file, with its whole text as ``payload``."""
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("payload"))
 
 
 def parse_backups(exports: DataFrame) -> DataFrame:
@@ -99,13 +95,13 @@ def audit_totals(parsed: DataFrame, *keep: str) -> DataFrame:
 
     def gap(name: str) -> Column:
         total = _count(backup[TOTALS_SECTION], name)
-        return F.aggregate(hours, total, lambda left, hour: left - _count(hour["stats"], name))
+        return F.aggregate(hours, total, lambda left, hour: F.try_subtract(left, _count(hour["stats"], name)))
 
     gaps = {f"gap_{name.removeprefix('n_')}": gap(name) for name in COUNTS}
     figures = {"n_hours": F.size(hours).cast("bigint"), **gaps}
     status = (
         F.when(backup.isNull(), "unreadable")
-        .when(F.greatest(*map(F.abs, gaps)) == 0, "consistent")
+        .when(F.forall(F.array(*gaps), lambda found: found == 0), "consistent")
         .otherwise("drifted")
     )
     audited = parsed.withColumns({name: F.when(backup.isNotNull(), value) for name, value in figures.items()})

@@ -91,8 +91,8 @@ def select_model(weights: DataFrame, name: str, featurizer: Featurizer) -> Linea
 
 def save_model(model: LinearModel, output_folder: str) -> str:
     """Save a model as ``<output_folder>/<its name>`` and return that path. An existing model is never replaced."""
-    if model.featurizer.add_pairs:
-        raise ValueError(f"format {FORMAT_VERSION} cannot describe pair features")
+    if model.featurizer != Featurizer(model.featurizer.stop_words):
+        raise ValueError(f"format {FORMAT_VERSION} can describe only the standard features")
     folder = Folder(model.weights.sparkSession, f"{output_folder.rstrip('/')}/{model.name}")
     weights = model.weights.select(F.lit(model.name).alias("model_name"), "bucket", "weight")
     weights.write.parquet(f"{folder.location}/weights")

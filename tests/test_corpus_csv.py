@@ -1,3 +1,5 @@
+"""The CSV lines here, damaged ones included, are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

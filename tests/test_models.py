@@ -61,9 +61,10 @@ def test_a_half_saved_model_is_refused(spark, classifier, tmp_path):
         models.load_model(spark, str(tmp_path))
 
 
-def test_a_model_with_other_features_is_not_saved_as_a_standard_one(classifier, tmp_path):
+@pytest.mark.parametrize("featurizer", [Featurizer((), add_pairs=True), Featurizer((), 4096), NegationFeaturizer()])
+def test_a_model_with_other_features_is_not_saved_as_a_standard_one(classifier, tmp_path, featurizer):
     with pytest.raises(ValueError):
-        models.save_model(replace(classifier.model, featurizer=Featurizer((), add_pairs=True)), str(tmp_path))
+        models.save_model(replace(classifier.model, featurizer=featurizer), str(tmp_path))
 
 
 def test_continued_training_leaves_the_old_model_and_never_replaces_one(spark, frame, classifier, tmp_path):

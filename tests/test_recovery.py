@@ -8,6 +8,7 @@ import math
 import pytest
 
 from moodwire.jobs import recovery
+from moodwire.sources import backups
 from moodwire.sources.results import TIMELINE_SCHEMA, ResultStore
 from moodwire.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
@@ -84,6 +85,13 @@ def test_a_cut_off_backup_is_not_imported_in_either_layout(spark, frame, tmp_pat
     assert_same_rows(store.read("timeline"), hours)
 
 
+def test_counts_too_large_to_add_up_are_reported_as_drift_and_stop_nothing(frame):
+    hour = {"stats": counts(2**63 - 1, 0, 0, 0)}
+    payload = json.dumps({"classifiedTweetsTimelineStats": {"1": hour, "2": hour}})
+    audit = backups.audit_totals(backups.parse_backups(frame([(payload,)], "payload string")))
+    assert_same_rows(audit, [("drifted", 2, None, 0, 0, 0)])
+
+
 def test_restore_takes_the_newest_readable_backup_and_can_be_repeated(spark, frame, tmp_path):
     sound = json.dumps(DOCUMENT)
     exports = [(1, 1, at(0), sound), (2, 1, at(9), sound[:-5]), (3, 2, at(0), sound), (4, 2, at(0), "{}")]
