@@ -4,8 +4,8 @@ IDF is fitted within a *scope*: a corpus subset, a whole table, or one 15-second
 most ``NUM_BUCKETS`` IDF values however many rows it holds, and that bound picks the join:
 
 * Small batches are shuffled once, as text, and counted where they land.
-* A few large scopes stay where they are. Their pre-aggregated IDF is broadcast.
-* Many large batches are cut into shards, and each shard is sent a copy of its batch's IDF.
+* Large scopes stay where they are, and their pre-aggregated IDF is broadcast.
+* If there is too much IDF for that, batches are cut into shards, and each is sent a copy of its batch's IDF.
 
 In no case are the occurrences themselves shuffled, of which there are several times as many as texts.
 """
@@ -71,6 +71,11 @@ def _max_shard_rows(spark: SparkSession, n_rows: int) -> int:
     return min(ROWS_PER_TASK, max(MIN_CROWDED_ROWS, n_rows // (4 * runtime.core_count(spark))))
 
 
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    """Several tasks per core, because hashing deals a small number of large batches or shards out unevenly."""
+    return runtime.task_count(spark, n_rows, _max_shard_rows(spark, n_rows))
+
+
 def _same_batch_and_bucket(*also: str) -> WindowSpec:
     # Batch and bucket as one number sort faster than as two keys.
     return Window.partitionBy(F.col("batch_no") * NUM_BUCKETS + F.col("bucket"), "batch_no", *also)
@@ -78,11 +83,17 @@ def _same_batch_and_bucket(*also: str) -> WindowSpec:
 
 def attach_batch_idf(hashed: DataFrame, idf: DataFrame, batches: DataFrame) -> Occurrences:
     """Bring IDF per ``batch_no`` and ``bucket`` to rows from ``hash_once``. ``batches`` has each batch's ``count``."""
-    spark, size = hashed.sparkSession, F.col("count")
-    n_batches, n_rows = batches.agg(F.count("*"), F.sum(size)).first()
+    n_batches, n_rows = batches.agg(F.count("*"), F.sum("count")).first()
     if n_batches * NUM_BUCKETS <= runtime.MAX_BROADCAST_ROWS:
         return _broadcast_idf(hashed, idf, "batch_no")
+    idf = runtime.materialize(idf.select("batch_no", "bucket", "idf"))
+    if idf.count() <= runtime.MAX_BROADCAST_ROWS:
+        return _broadcast_idf(hashed, idf, "batch_no")
+    return _send_idf_to_shards(hashed, idf, batches, n_rows)
+
 
+def _send_idf_to_shards(hashed: DataFrame, idf: DataFrame, batches: DataFrame, n_rows: int) -> Occurrences:
+    spark, size = hashed.sparkSession, F.col("count")
     limit = _max_shard_rows(spark, n_rows)
     cut_up = batches.where(size > limit).select("batch_no", F.ceil(size / limit).alias("n_shards"))
     cut_up = runtime.broadcast_if_small(cut_up, n_rows // limit)
@@ -97,7 +108,7 @@ def attach_batch_idf(hashed: DataFrame, idf: DataFrame, batches: DataFrame) -> O
     values = idf.select("batch_no", F.array("bucket").alias("buckets"), "idf")
     values = with_shard(values, F.explode(F.sequence(F.lit(0), n_shards - 1)))
     both = texts.unionByName(values, allowMissingColumns=True)
-    mixed = Occurrences.of(both.repartition(runtime.task_count(spark, n_rows, ROWS_PER_TASK), "batch_no", "_shard"))
+    mixed = Occurrences.of(both.repartition(_task_count(spark, n_rows), "batch_no", "_shard"))
     weighed = mixed.rows.withColumn("idf", F.max("idf").over(_same_batch_and_bucket("_shard")))
     key = tuple(name for name in mixed.key if name != "idf")
     return Occurrences(weighed.where(F.col("row_no").isNotNull()), key, mixed.carried)
@@ -146,7 +157,7 @@ def map_batches(
 
 def _count_in_place(posts: DataFrame, n_rows: int, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
     """Bring each batch to one task. Both windows and any later grouping by text reuse that partitioning."""
-    placed = posts.repartition(runtime.task_count(posts.sparkSession, n_rows, ROWS_PER_TASK), "batch_no")
+    placed = posts.repartition(_task_count(posts.sparkSession, n_rows), "batch_no")
     hashed = with_row_no(featurizer.hashed(placed, keep))
     occurrences = Occurrences.of(hashed.withColumn("_n_rows", F.count("*").over(Window.partitionBy("batch_no"))))
     df = F.count_if("is_first_of_bucket").over(_same_batch_and_bucket())

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from moodwire import runtime
+from moodwire.operators import idf
 from moodwire.plans.catalog import all_plans
 
 
@@ -47,3 +48,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_sharded_batches_are_shuffled_once_and_before_their_terms_are_exploded(plan_of, monkeypatch):
+    monkeypatch.setattr(idf, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 1_000)
+    shuffles = re.findall(r"\) Exchange\nInput.*", plan_of("classify_posts"))
+    assert len(shuffles) == 2 and "_shard" in shuffles[0]
+    assert not [shuffle for shuffle in shuffles if "bucket#" in shuffle]

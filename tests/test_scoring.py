@@ -28,7 +28,8 @@ def skewed_posts():
 ROUTES = {
     "every batch in place": {},
     "one crowded batch, broadcast": {"ROWS_PER_TASK": 60},
-    "many crowded batches, sharded": {"ROWS_PER_TASK": 6},
+    "many crowded batches, counted and broadcast": {"ROWS_PER_TASK": 6},
+    "many crowded batches, sharded": {"ROWS_PER_TASK": 8, "MAX_BROADCAST_ROWS": 55},
     "nothing may be broadcast": {"ROWS_PER_TASK": 30, "MAX_BROADCAST_ROWS": 0},
 }
 

@@ -131,6 +131,16 @@ def test_a_backlog_of_more_slots_than_are_measured_is_scored_whole(spark, frame,
     assert_same_rows(job.store.read("scores"), examples.classified(GLOOMY_POSTS))
 
 
+def test_running_idf_is_the_same_when_it_is_too_large_to_broadcast(spark, frame, classifier, tmp_path, monkeypatch):
+    def scores(name):
+        job = learning.RunningIdfScorer(spark, str(tmp_path / name), classifier)
+        return job.run(streams.replay(frame(GLOOMY_POSTS, POSTS), "received_at", [])).store.read("scores")
+
+    broadcast = scores("broadcast")
+    monkeypatch.setattr("moodwire.runtime.MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(scores("sharded"), broadcast)
+
+
 def test_one_post_stamped_far_ahead_does_not_stall_the_stream(spark, frame, classifier, tmp_path):
     inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
     for arrivals in ([post(1, 0, "nice"), post(2, 10**8, "nice")], [post(3, 60, "grim")]):
