@@ -33,10 +33,11 @@ def lower_trim(text: Column | str) -> Column:
     return F.lower(F.when(is_padded, F.regexp_replace(raw, _PADDING, "")).otherwise(raw))
 
 
-def drop_tokens(text: Column, *prefixes: str) -> Column:
+def drop_tokens(text: Column, *prefixes: str, ignore_case: bool = False) -> Column:
     """Remove the tokens that start with one of the prefixes."""
     starts = "|".join(rf"\Q{prefix}\E" for prefix in prefixes)
-    return F.ltrim(F.regexp_replace(F.concat(F.lit(" "), text), f" (?:{starts})[^ ]*+", ""))
+    flags = "i" if ignore_case else ""
+    return F.ltrim(F.regexp_replace(F.concat(F.lit(" "), text), f" (?{flags}:{starts})[^ ]*+", ""))
 
 
 def strip_emoji(text: Column) -> Column:

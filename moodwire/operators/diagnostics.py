@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.functions import clock
 from moodwire.functions.sentiment import NEUTRAL, NeutralBand, sum_counts
 from moodwire.operators import idf
+from moodwire.operators.bucket_sums import bucket_vector, sum_over_buckets
 from moodwire.operators.evaluation import sentiment_grid
 from moodwire.operators.idf import FrozenIdf
-from moodwire.operators.occurrences import Occurrences, text_occurrences
+from moodwire.operators.occurrences import Occurrences
 from moodwire.operators.scoring import Classifier, LinearModel, margin, score_batches
 
 # Scores are binned in quarters, and the outermost bins are open-ended.
@@ -62,11 +64,11 @@ def idf_disagreement(posts: DataFrame, classifier: Classifier, frozen: FrozenIdf
 
 def model_coverage(posts: DataFrame, model: LinearModel) -> DataFrame:
     """Per hour, how many term occurrences, and how many whole posts, the model has no weight for."""
-    occurrences = text_occurrences(posts, model.featurizer, ["batch_no"])
-    known = occurrences.look_up(model.weights.where(F.col("weight") != 0))
+    hashed = model.featurizer.hashed(runtime.spread(posts), ["batch_no"])
+    known = sum_over_buckets(posts.sparkSession, bucket_vector(model.weights, "weight") != 0).cast("bigint")
     n_own, n_known = F.col("n_own"), F.col("n_known")
     return (
-        known.per_text(F.count("bucket").alias("n_own"), F.count("weight").alias("n_known"))
+        hashed.withColumns({"n_own": F.size("buckets"), "n_known": known})
         .groupBy(clock.hour_of_batch())
         .agg(
             F.count("*").alias("n_posts"),

@@ -24,6 +24,7 @@ from moodwire import runtime
 from moodwire.functions.sentiment import ZERO_TOLERANCE, snap_to_zero
 from moodwire.operators import hinge
 from moodwire.operators.hinge import Tally
+from moodwire.operators.features import NUM_BUCKETS
 from moodwire.operators.idf import EVERY_ROW, document_frequencies
 from moodwire.operators.scoring import WEIGHTS_SCHEMA
 
@@ -82,7 +83,10 @@ class ExampleBlocks:
         draw_key = [F.xxhash64(key).alias("draw_key")] if key else []
         examples = hashed.select((F.col(group) if group else F.lit(0)).alias("group"), "label", "buckets", *draw_key)
 
-        frequencies = document_frequencies(examples, "group").toArrow().to_pandas()
+        max_rows = MAX_GROUPS * (NUM_BUCKETS + 1)
+        frequencies = document_frequencies(examples, "group").limit(max_rows + 1).toArrow().to_pandas()
+        if frequencies.group.nunique(dropna=False) > MAX_GROUPS:
+            raise ValueError(f"at most {MAX_GROUPS} groups can be held at once")
         first = (start or runtime.small_frame(self._spark, [], WEIGHTS_SCHEMA)).toArrow().to_pandas()
         self.buckets = np.setdiff1d(np.union1d(frequencies.bucket, first.bucket), [EVERY_ROW])
         self.start_weights = first.set_index("bucket").weight.reindex(self.buckets, fill_value=0.0).to_numpy()

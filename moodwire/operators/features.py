@@ -13,7 +13,7 @@ from moodwire.functions import text
 NUM_BUCKETS = 1 << 18
 
 # Names that featurizing and scoring use for their own columns.
-RESERVED_COLUMNS = frozenset({"tokens", "buckets", "bucket", "position", "row_no", "df", "idf", "score"})
+RESERVED_COLUMNS = frozenset({"tokens", "buckets", "bucket", "position", "row_no", "tf", "df", "idf", "score"})
 
 
 def bucket_of(term: Column | str, num_buckets: int = NUM_BUCKETS) -> Column:
@@ -76,8 +76,16 @@ class Featurizer:
 
     def term_frequencies(self, rows: DataFrame, key: str) -> DataFrame:
         """``tf`` per row and bucket, for rows with a unique ``key``. Terms that collide add up."""
-        bucket = bucket_of("term", self.num_buckets).alias("bucket")
-        return explode_terms(self.with_terms(rows), key).groupBy(key, bucket).agg(F.count("*").alias("tf"))
+        counted = with_run_lengths(self.hashed(rows, [key]))
+        runs = F.arrays_zip(F.array_distinct("buckets").alias("bucket"), F.col("run_lengths").alias("tf"))
+        return counted.select(key, F.inline_outer(runs)).where(F.col("bucket").isNotNull())
+
+
+def with_run_lengths(hashed: DataFrame) -> DataFrame:
+    """Add ``run_lengths``: how often each different bucket of a row occurs. They are sorted, so no shuffle is needed."""
+    ends = F.transform("buckets", lambda bucket, at: F.when(~bucket.eqNullSafe(F.get("buckets", at + 1)), at + 1))
+    lengths = F.transform("_ends", lambda end, at: (end - F.coalesce(F.get("_ends", at - 1), F.lit(0))).cast("bigint"))
+    return hashed.withColumn("_ends", F.array_compact(ends)).withColumn("run_lengths", lengths).drop("_ends")
 
 
 def explode_terms(rows: DataFrame, *keep: Column | str, once_per_row: bool = False) -> DataFrame:

@@ -16,10 +16,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodwire import runtime
+from moodwire.operators.bucket_sums import bucket_vector
 from moodwire.operators.features import NUM_BUCKETS, Featurizer
 from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.selection import with_row_no
@@ -179,6 +181,13 @@ class FrozenIdf:
 
     def attach(self, occurrences: Occurrences, column: str = "idf") -> Occurrences:
         """Add each occurrence's IDF. A bucket that the fit never saw has a frequency of zero."""
-        fitted = self.frequencies.where(F.col("bucket") == EVERY_ROW).first()
-        idf = smoothed_idf(F.lit(fitted.df if fitted else 0).cast("bigint"), F.coalesce("df", F.lit(0)))
+        idf = smoothed_idf(F.lit(self._n_rows()).cast("bigint"), F.coalesce("df", F.lit(0)))
         return occurrences.with_rows(occurrences.look_up(self.frequencies).rows.withColumn(column, idf).drop("df"))
+
+    def vector(self) -> np.ndarray:
+        """The IDF of every bucket."""
+        return np.log((self._n_rows() + 1) / (bucket_vector(self.frequencies, "df") + 1))
+
+    def _n_rows(self) -> int:
+        fitted = self.frequencies.where(F.col("bucket") == EVERY_ROW).first()
+        return fitted.df if fitted else 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions.sentiment import snap_to_zero, sum_counts
+from moodwire.operators.bucket_sums import bucket_vector, sum_over_buckets
 from moodwire.operators.occurrences import Occurrences
 
 COUNTS_SCHEMA = "bucket int, in_negative bigint, in_positive bigint"
@@ -33,20 +34,25 @@ class NaiveBayes:
         counts = hashed.select(label, F.explode("buckets").alias("bucket")).groupBy("bucket").agg(*by_label)
         return cls(math.log((n_positive + 1) / (n_negative + 1)), runtime.materialize(counts))
 
-    def predict(self, occurrences: Occurrences) -> DataFrame:
+    def predict(self, hashed: DataFrame) -> DataFrame:
         """Each text with ``log_odds`` and ``predicted``. Buckets that training never saw are ignored."""
-        return self._predict(occurrences, F.col("in_negative"), F.col("in_positive"))
+        log_ratios = bucket_vector(self.counts, self._log_ratio(F.col("in_negative"), F.col("in_positive")))
+        weighed = hashed.withColumn("log_odds", sum_over_buckets(hashed.sparkSession, log_ratios))
+        return self._with_prior(weighed.drop("buckets", "row_no"))
 
     def leave_one_out(self, occurrences: Occurrences) -> DataFrame:
         """Predict training examples that have each term once, as if their own terms had not been counted."""
         label = F.col("label")
-        return self._predict(occurrences, F.col("in_negative") - (1 - label), F.col("in_positive") - label)
+        evidence = F.sum(self._log_ratio(F.col("in_negative") - (1 - label), F.col("in_positive") - label))
+        weighed = occurrences.look_up(self.counts).per_text(F.coalesce(evidence, F.lit(0.0)).alias("log_odds"))
+        return self._with_prior(weighed)
 
-    def _predict(self, occurrences: Occurrences, in_negative: Column, in_positive: Column) -> DataFrame:
+    def _log_ratio(self, in_negative: Column, in_positive: Column) -> Column:
         n_buckets, *n_terms = self.counts.agg(F.count("*"), *sum_counts("in_negative", "in_positive")).first()
         p_negative = F.try_divide(in_negative + 1, F.lit(n_terms[0] + n_buckets))
         p_positive = F.try_divide(in_positive + 1, F.lit(n_terms[1] + n_buckets))
-        evidence = F.sum(F.when(in_negative + in_positive > 0, F.log(p_positive / p_negative)))
-        log_odds = snap_to_zero(F.coalesce(evidence, F.lit(0.0)) + self.prior).alias("log_odds")
-        odds = occurrences.look_up(self.counts).per_text(log_odds)
+        return F.when(in_negative + in_positive > 0, F.log(p_positive / p_negative))
+
+    def _with_prior(self, weighed: DataFrame) -> DataFrame:
+        odds = weighed.withColumn("log_odds", snap_to_zero(F.col("log_odds") + self.prior))
         return odds.withColumn("predicted", (F.col("log_odds") > 0).cast("int"))

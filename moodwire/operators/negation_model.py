@@ -16,7 +16,7 @@ from moodwire import runtime
 from moodwire.functions import text
 from moodwire.operators.features import Featurizer
 from moodwire.operators.naive_bayes import NaiveBayes
-from moodwire.operators.occurrences import Occurrences, hash_once, text_occurrences
+from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.thresholds import Calibration
 
 _WORD = r"[\p{L}\p{N}']++"
@@ -63,7 +63,7 @@ class NegationModel:
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``keep``, ``p_positive`` and ``predicted``, which depend on a row's ``content`` alone."""
-        odds = self.bayes.predict(text_occurrences(rows, NegationFeaturizer(), keep))
+        odds = self.bayes.predict(NegationFeaturizer().hashed(runtime.spread(rows), keep))
         p_positive = self.calibration.probability()
         predicted = (p_positive > 0.5).cast("int").alias("predicted")
         return odds.withColumnRenamed("log_odds", "score").select(*keep, p_positive.alias("p_positive"), predicted)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodwire import runtime
-from moodwire.operators.features import Featurizer
+from moodwire.operators.features import Featurizer, with_run_lengths
 from moodwire.operators.selection import with_row_no
 
 _WORKING_COLUMNS = ("row_no", "_shard", "_n_rows")
@@ -19,7 +19,7 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
 
 @dataclass(frozen=True)
 class Occurrences:
-    """One row per term occurrence, with its ``position``, its ``bucket`` and, once attached, its ``idf``.
+    """One row per term occurrence, with its ``position``, ``bucket`` and ``tf`` and, once attached, its ``idf``.
 
     A text without terms has one row with a null bucket. The ``key`` columns identify a text and stand on each of its
     rows. The ``carried`` columns can be long, so they stand on its first row only.
@@ -43,11 +43,14 @@ class Occurrences:
             *[F.when(F.coalesce(position, F.lit(0)) == 0, F.col(name)).alias(name) for name in carried],
             position,
             "bucket",
+            F.get("_counts", position).alias("tf"),
             (~F.get("buckets", position - 1).eqNullSafe(F.col("bucket"))).alias("is_first_of_bucket"),
         ]
         if "terms" in carried:
             columns.append(F.get("terms", position).alias("term"))
-        exploded = hashed.select("*", F.posexplode_outer("buckets").alias("position", "bucket"))
+        counts = F.flatten(F.transform("run_lengths", lambda tf: F.array_repeat(tf, tf.cast("int"))))
+        counted = with_run_lengths(hashed).withColumn("_counts", counts)
+        exploded = counted.select("*", F.posexplode_outer("buckets").alias("position", "bucket"))
         return cls(exploded.select(*columns), key, carried)
 
     def with_rows(self, rows: DataFrame) -> Occurrences:
@@ -64,38 +67,20 @@ class Occurrences:
 
     def tfidf(self) -> DataFrame:
         """Sparse features in long form: the ``key`` columns, ``bucket``, ``tf`` and ``tfidf``, not normalised."""
-        tf = F.count("*")
-        per_bucket = self.rows.where(F.col("bucket").isNotNull()).groupBy(*self.key, "bucket")
-        return per_bucket.agg(tf.alias("tf"), (tf * F.max("idf")).alias("tfidf")).drop(*_WORKING_COLUMNS)
+        runs = self.rows.where(F.col("is_first_of_bucket"))
+        return runs.select(*self.key, "bucket", "tf", _tfidf()).drop(*_WORKING_COLUMNS)
 
     def vectors(self) -> DataFrame:
-        """Each text with its sparse TF-IDF vector: ascending ``buckets`` and their ``values``.
+        """Each text with its sparse TF-IDF vector: ascending ``buckets`` and their ``values``."""
+        run = F.when(F.col("is_first_of_bucket"), F.struct("bucket", _tfidf()))
+        texts = self.per_text(F.sort_array(F.collect_list(run)).alias("_runs"))
+        return texts.withColumns({"buckets": F.col("_runs.bucket"), "values": F.col("_runs.tfidf")}).drop("_runs")
 
-        A text's occurrences are numbered in bucket order, so a bucket's count is the distance to the next bucket.
-        """
-        run = F.when(F.col("is_first_of_bucket"), F.struct("position", "bucket", "idf"))
-        texts = self.per_text(F.collect_list(run).alias("_runs"), F.count("bucket").alias("_n_terms"))
-        texts = texts.withColumn("_runs", F.sort_array("_runs"))
 
-        def value(run: Column, index: Column) -> Column:
-            end = F.coalesce(F.get("_runs", index + 1)["position"], "_n_terms")
-            return (end - run["position"]) * run["idf"]
-
-        vector = {"buckets": F.col("_runs.bucket"), "values": F.transform("_runs", value)}
-        return texts.withColumns(vector).drop("_runs", "_n_terms")
+def _tfidf() -> Column:
+    return (F.col("tf") * F.col("idf")).alias("tfidf")
 
 
 def hash_once(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> DataFrame:
     """Tokenize, hash and number rows for a job that reads them more than once."""
     return runtime.materialize(with_row_no(featurizer.hashed(runtime.spread(rows), keep)))
-
-
-def text_occurrences(rows: DataFrame, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
-    """For a job that reads its texts once and treats each on its own: one shuffle and no checkpoint.
-
-    Rows are numbered after the shuffle and folded back in the same task, so a retried task cannot mix them up.
-    Copies of a text stay together only within one input partition.
-    """
-    dealt = rows.withColumn("_shard", F.hash(F.spark_partition_id(), "content"))
-    n_tasks = [runtime.core_count(rows.sparkSession)] if runtime.is_small(rows) else []
-    return Occurrences.of(with_row_no(featurizer.hashed(dealt.repartition(*n_tasks, "_shard"), ["_shard", *keep])))

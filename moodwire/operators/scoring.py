@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.functions.sentiment import DEFAULT_BAND, NeutralBand, is_polar, strength
 from moodwire.operators import idf
+from moodwire.operators.bucket_sums import bucket_vector, sum_over_buckets
 from moodwire.operators.features import Featurizer
 from moodwire.operators.idf import BatchSizes, FrozenIdf
-from moodwire.operators.occurrences import Occurrences, hash_once, text_occurrences
+from moodwire.operators.occurrences import Occurrences, hash_once
 from moodwire.operators.ordering import top_per_group
 
 WEIGHTS_SCHEMA = "bucket int, weight double"
@@ -98,11 +100,16 @@ class Classifier:
     def classify_table(self, texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted on all the given rows."""
         hashed = hash_once(texts, self.model.featurizer, keep)
-        return self.classify(FrozenIdf.fit(hashed).attach(Occurrences.of(hashed)))
+        return self.classify_hashed(hashed, FrozenIdf.fit(hashed))
 
     def classify_frozen(self, texts: DataFrame, frozen: FrozenIdf, keep: Sequence[str] = ()) -> DataFrame:
         """Classify with IDF fitted elsewhere, so that no text affects another."""
-        return self.classify(frozen.attach(text_occurrences(texts, self.model.featurizer, keep)))
+        return self.classify_hashed(self.model.featurizer.hashed(runtime.spread(texts), keep), frozen)
+
+    def classify_hashed(self, hashed: DataFrame, frozen: FrozenIdf) -> DataFrame:
+        """The same for rows that already have their ``buckets``. Each is scored where it is."""
+        score = sum_over_buckets(hashed.sparkSession, bucket_vector(self.model.weights, "weight") * frozen.vector())
+        return self._labelled(hashed.withColumn("score", score).drop("buckets", "row_no"))
 
     def explain_batches(self, posts: DataFrame, key: str, n_terms: int = 3) -> DataFrame:
         """For each polar post, the terms that contributed most to its score in ``classify_batches``."""

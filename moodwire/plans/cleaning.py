@@ -54,8 +54,8 @@ def drop_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post without its links."""
-    return _cleaned_posts(spark, data_dir, lambda raw: text.drop_tokens(raw, text.LINK_PREFIX))
+    """Every post without its links, in whichever case they are written."""
+    return _cleaned_posts(spark, data_dir, lambda raw: text.drop_tokens(raw, text.LINK_PREFIX, ignore_case=True))
 
 
 def strip_emoji(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ def _cleaned(expression: str) -> str:
 
 
 def _without_prefix(prefix: str) -> str:
-    kept = f"[piece FOR piece IN pieces IF NOT starts_with(piece, '{prefix}')]"
+    kept = f"[piece FOR piece IN pieces IF NOT starts_with(lower(piece), '{prefix}')]"
     return _cleaned(f"ltrim(coalesce(array_to_string({kept}, ' '), ''), ' ')")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from moodwire.functions.sentiment import DEFAULT_BAND, is_polar
 from moodwire.operators import diagnostics, scoring
 from moodwire.operators.idf import FrozenIdf
-from moodwire.operators.occurrences import Occurrences
 from moodwire.operators.scoring import Classifier
 from moodwire.operators.selection import TRAIN
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
@@ -42,9 +41,9 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_from_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label that the current neutral band gives each stored score."""
-    scored = read_table(spark, data_dir, "stored_posts").where(F.col("score").isNotNull())
-    return scored.select("post_key", DEFAULT_BAND.label(F.col("score")).alias("sentiment"))
+    """The label that the current neutral band gives each stored score. A missing score is zero."""
+    label = DEFAULT_BAND.label(F.coalesce("score", F.lit(0.0)))
+    return read_table(spark, data_dir, "stored_posts").select("post_key", label.alias("sentiment"))
 
 
 def classify_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +104,4 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier, training = Classifier(inputs.model()), inputs.hashed_examples(TRAIN)
     frozen = FrozenIdf.fit(training)
     live = classifier.classify_frozen(inputs.original_posts(), frozen, ["batch_no"])
-    return diagnostics.score_drift(live, baseline=classifier.classify(frozen.attach(Occurrences.of(training))))
+    return diagnostics.score_drift(live, baseline=classifier.classify_hashed(training, frozen))

@@ -31,7 +31,7 @@ SVM_SCORE = f"WITH {sql.SCORED_EXAMPLES} SELECT row_id, subset, label, score FRO
 ATTACH_SCORES = f"WITH {sql.SCORED_EXAMPLES} SELECT row_id, label, topic, author, content, score FROM scored"
 
 SENTIMENT_FROM_SCORE = f"""
-SELECT post_key, {sql.sentiment("score")} AS sentiment FROM stored_posts WHERE score IS NOT NULL"""
+SELECT post_key, {sql.sentiment("coalesce(score, 0)")} AS sentiment FROM stored_posts"""
 
 CLASSIFY_POSTS = f"WITH {sql.CLASSIFIED} SELECT post_id, batch_no, score, sentiment FROM classified"
 

@@ -12,7 +12,6 @@ from moodwire.operators import idf, svm, tuning
 from moodwire.operators.features import Featurizer
 from moodwire.operators.naive_bayes import NaiveBayes
 from moodwire.operators.negation_model import NegationModel
-from moodwire.operators.occurrences import Occurrences
 from moodwire.operators.scoring import LinearModel, margins
 from moodwire.operators.selection import TEST, TRAIN, in_subset
 from moodwire.operators.svm import SvmSettings
@@ -90,7 +89,7 @@ def naive_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test examples with a one-pass baseline, to see whether the SVM earns its cost."""
     hashed = Inputs(spark, data_dir).hashed_examples()
     model = NaiveBayes.fit(hashed.where(in_subset(TRAIN)))
-    predicted = model.predict(Occurrences.of(hashed.where(in_subset(TEST))))
+    predicted = model.predict(hashed.where(in_subset(TEST)))
     return predicted.select("row_id", "label", "log_odds", "predicted")
 
 

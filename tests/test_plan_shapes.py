@@ -56,3 +56,11 @@ def test_sharded_batches_are_shuffled_once_and_before_their_terms_are_exploded(p
     shuffles = re.findall(r"\) Exchange\nInput.*", plan_of("classify_posts"))
     assert len(shuffles) == 2 and "_shard" in shuffles[0]
     assert not [shuffle for shuffle in shuffles if "bucket#" in shuffle]
+
+
+@pytest.mark.parametrize(
+    "name", ["hashed_term_frequency", "tfidf_transform", "featurize_corpus", "classify_frozen_idf", "model_coverage"]
+)
+def test_work_within_a_row_shuffles_neither_texts_nor_their_terms_on_a_large_scan(plan_of, monkeypatch, name):
+    monkeypatch.setattr(runtime, "is_small", lambda frame: False)
+    assert not re.search(r"\) Exchange\nInput.*\b(content|text|row_id|row_no|post_id)#", plan_of(name))
