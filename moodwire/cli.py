@@ -19,7 +19,7 @@ from moodwire.session import build_session
 from moodwire.sources import models, streams, tables
 from moodwire.sources.results import ResultStore
 from moodwire.streaming.feed import FeedMonitor
-from moodwire.streaming.monitor import DeduplicatingMonitor, SentimentMonitor, WallClockMonitor
+from moodwire.streaming.monitor import DeduplicatingMonitor, RelayMonitor, SentimentMonitor, WallClockMonitor
 
 SHOWN_ROWS = 50
 
@@ -28,6 +28,7 @@ MONITORS = {
     "standard": (SentimentMonitor, "posts"),
     "wall-clock": (WallClockMonitor, "posts"),
     "count-once": (DeduplicatingMonitor, "posts"),
+    "relayed": (RelayMonitor, "relayed_posts"),
     "raw-feed": (FeedMonitor, "feed_lines"),
 }
 
@@ -83,15 +84,15 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify the files that appear in a folder and keep a result store up to date."""
     job_class, layout = MONITORS[args.kind]
-    job = job_class(spark, args.store, _classifier(spark, args), args.grace_batches)
+    job = job_class(spark, args.store, _classifier(spark, args), args.grace_batches, args.log_changes)
     job.follow(f"{args.kind} {args.format} {args.inbox.rstrip('/')}")
-    stream = streams.read_stream(spark, args.inbox, tables.SCHEMAS[layout], args.format, args.max_bytes_per_trigger)
+    if args.take_over:
+        recovery.take_over(job.store, recovery.read_backup(spark, args.take_over))
+    inbox = streams.Inbox(spark, args.inbox, tables.SCHEMAS[layout], args.format, args.max_bytes_per_trigger)
     if args.until is None:
-        job.start(stream).awaitTermination()
-        return
-    job.drain(stream)
-    if args.until == "end-of-feed":
-        job.flush()
+        job.start(inbox).awaitTermination()
+    else:
+        job.drain(inbox, streams.END_OF_FEED if args.until == "end-of-feed" else None)
 
 
 def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,6 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     monitoring.add_argument("--kind", default="standard", choices=MONITORS)
     monitoring.add_argument("--max-bytes-per-trigger", type=int, help="limits the intake while a backlog lasts")
     monitoring.add_argument("--grace-batches", type=int, default=0, help="how long to wait for slower receivers")
+    monitoring.add_argument("--log-changes", action="store_true", help="also log what a dashboard has to redraw")
+    monitoring.add_argument("--take-over", metavar="BACKUP", help="start a new store from this JSON backup")
     monitoring.add_argument(
         "--until",
         choices=["caught-up", "end-of-feed"],

@@ -40,6 +40,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under an entry."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._path(name))) as stream:
             return bytes(self._io.readFullyToByteArray(stream)).decode()

@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_SEAL = "_seal"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one JSON object, otherwise null.
@@ -26,6 +29,44 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.try_variant_get(F.get(sealed, 0), "$[0]", "variant"))
 
 
+def parse_members(text: Column, declared: T.StructType) -> Column:
+    """The declared members of a text that is exactly one JSON object, otherwise null.
+
+    A variant cannot exceed 128 MiB, so none is made of the whole text. A member that is declared as a map must be an
+    object, and becomes a map of one variant per entry; any other becomes one variant. Trailing text is detected as in
+    ``parse_object``.
+    """
+    members = T.StructType().add(_SEAL, "long")
+    for field in declared:
+        is_map = isinstance(field.dataType, T.MapType)
+        members.add(field.name, T.MapType(T.StringType(), T.VariantType()) if is_map else T.VariantType())
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(wrapped, T.StructType().add("values", T.ArrayType(members)).add("damaged", "string"), _STRICT)
+
+    def is_whole(found: Column) -> Column:
+        return found["damaged"].isNull() & (F.get(found["values"], 1)[_SEAL] == seal)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)["values"], 0)
+
+
+def typed_members(members: Column, declared: T.StructType) -> Column:
+    """The result of ``parse_members`` in the declared types, or null unless everything in it ``conforms``."""
+    checks, values = [members.isNotNull()], []
+    for field in declared:
+        value, kind = members[field.name], field.dataType
+        if isinstance(kind, T.MapType):
+            checks.append(F.coalesce(_all_conform(F.map_values(value), kind.valueType), F.lit(True)))
+        else:
+            checks.append(conforms(value, kind))
+        values.append(value.try_cast(kind).alias(field.name))
+    return F.when(reduce(operator.and_, checks), F.struct(*values))
+
+
+def _all_conform(values: Column, declared: T.DataType) -> Column:
+    return F.forall(values, lambda value: conforms(value, declared))
+
+
 def member(value: Column, path: str) -> Column:
     """The member at a dotted path, still as a variant; null if it is missing."""
     return F.try_variant_get(value, f"$.{path}", "variant")
@@ -59,7 +100,4 @@ def conforms(value: Column, declared: T.DataType) -> Column:
         is_object = F.try_variant_get(value, "$", "struct<>").isNotNull()
         members = (conforms(member(value, field.name), field.dataType) for field in declared.fields)
         return reduce(operator.and_, members, is_object) | is_absent(value)
-    if isinstance(declared, T.MapType):
-        entries = F.map_values(F.try_variant_get(value, "$", "map<string, variant>"))
-        return F.coalesce(F.forall(entries, lambda entry: conforms(entry, declared.valueType)), is_absent(value))
     return F.coalesce(F.schema_of_variant(value).rlike(_SCALAR_KINDS[declared]), F.lit(True))

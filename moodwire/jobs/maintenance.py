@@ -16,13 +16,13 @@ from moodwire.sources.results import ResultStore
 
 def apply_updates(store: ResultStore, updates: DataFrame) -> None:
     """Add count updates sent by monitors to the timeline and totals. An update that was applied before is skipped."""
-    applied = store.read("applied_updates")
-    fresh = runtime.materialize(counts.effective_updates(updates).join(applied, "update_id", "left_anti"))
+    unapplied = store.without_known(updates, "applied_updates", "update_id")
+    fresh = runtime.materialize(counts.effective_updates(unapplied))
     if fresh.isEmpty():
         return
     with store.transaction() as change:
         store.add_counts(change, fresh)
-        store.extend_ledger(change, "applied_updates", fresh)
+        change.append("applied_updates", fresh, key="update_id")
 
 
 def rebuild_timeline(store: ResultStore, posts: DataFrame, classifier: Classifier) -> DataFrame:

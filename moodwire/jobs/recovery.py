@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from moodwire import runtime
 from moodwire.functions.sentiment import COUNTS_SCHEMA
 from moodwire.operators import counts
 from moodwire.operators.ordering import top_per_group
-from moodwire.sources import backups, export
+from moodwire.sources import backups, export, json_fragments
 from moodwire.sources.results import TIMELINE_SCHEMA, ResultStore
 from moodwire.sources.store import TableStore
 from moodwire.sources.tables import SCHEMAS
@@ -23,27 +25,73 @@ RESTORED_TABLES = {
 }
 
 
+def export_results(posts: DataFrame, totals: DataFrame, timeline: DataFrame, path: str) -> None:
+    """Write the posts of the latest ``batch_no``, the totals and the whole timeline as one JSON file."""
+    latest = posts.where(F.col("batch_no").eqNullSafe(posts.agg(F.max("batch_no")).first()[0]))
+    export.write_export(latest, counts.totals(totals), timeline, path)
+
+
 def export_store(store: ResultStore, path: str) -> None:
-    """Write the posts of the latest batch, the totals and the whole timeline as one JSON file."""
-    posts = store.read("posts")
-    latest = posts.where(F.col("batch_no") == F.lit(posts.agg(F.max("batch_no")).first()[0]))
-    export.write_export(latest, counts.totals(store.read("totals")), store.read("timeline"), path)
+    export_results(store.read("posts"), store.read("totals"), store.read("timeline"), path)
+
+
+def read_backup(spark: SparkSession, path: str) -> DataFrame:
+    """One JSON file of any size and layout as parsed fragments. Damage anywhere in it is an error."""
+    parsed = _parse_pieces(json_fragments.pieces_of_file(spark, path))
+    if _readability(parsed) != {0: True}:
+        raise ValueError(f"{path} is not a readable backup")
+    return parsed
 
 
 def import_backup(store: ResultStore, path: str) -> None:
-    """Replace a store's results by those of one JSON file. The totals are recomputed from the file's hours.
+    """Replace a store's results by those of one JSON file, as they stand. An unreadable file changes nothing."""
+    _restore(store, read_backup(store.spark, path))
 
-    A file from ``export_store`` is read in parallel at any size. One in another layout has to be parsed whole.
-    """
-    if export.is_export(store.spark, path):
-        entries = export.read_export(store.spark, path)
-        posts, timeline = export.export_posts(entries), export.export_timeline(entries)
-    else:
-        parsed = runtime.materialize(backups.parse_backups(backups.read_backup_files(store.spark, path)))
-        if parsed.count() != 1 or backups.readable(parsed).isEmpty():
-            raise ValueError(f"{path} is not one readable backup")
-        posts, timeline = backups.backup_posts(parsed), backups.backup_timeline(parsed)
-    store.seed(timeline, posts.withColumn("saved_at", F.current_timestamp()))
+
+def import_chunked_backups(chunks: DataFrame, folder: str) -> dict[int, ResultStore | None]:
+    """Import the file of each ``store_id`` into the store ``<folder>/<store_id>``. An unreadable one gets none."""
+    parsed = _parse_pieces(json_fragments.pieces_of_chunks(chunks.withColumnRenamed("store_id", "document")))
+
+    def imported(store_id: int) -> ResultStore:
+        store = ResultStore(chunks.sparkSession, f"{folder}/{store_id}")
+        _restore(store, parsed.where(F.col("document") == store_id))
+        return store
+
+    readability = _readability(parsed)
+    sound = [store_id for store_id, is_readable in readability.items() if is_readable]
+    stores = runtime.run_together(chunks.sparkSession, [partial(imported, store_id) for store_id in sound])
+    return dict.fromkeys(readability) | dict(zip(sound, stores))
+
+
+def take_over(store: ResultStore, backup: DataFrame) -> None:
+    """Start a new store from a parsed backup. A store that exists is left alone, so a restart restores nothing."""
+    if store.version == 0:
+        _restore(store, backup)
+
+
+def newest_drifted(exports: DataFrame) -> DataFrame:
+    """The newest backup whose totals differ from the sums of its hours, parsed; no row if there is none."""
+    audit = backups.audit_totals(backups.parse_backups(runtime.spread(exports)), "exported_at", "export_id")
+    newest = F.max(F.when(F.col("status") == "drifted", F.struct("exported_at", "export_id")))
+    chosen = exports.where(F.col("export_id") == F.lit(audit.agg(newest["export_id"]).first()[0]))
+    return runtime.materialize(backups.parse_backups(chosen))
+
+
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Parsed fragments as a table, in which a reader of one ``document`` or section skips the others."""
+    parsed = backups.parse_backups(json_fragments.fragments(pieces)).drop("payload")
+    path = f"{runtime.scratch_folder(pieces.sparkSession, 'backups')}/fragments"
+    parsed.withColumn("is_readable", F.col("backup").isNotNull()).write.partitionBy("document").parquet(path)
+    return pieces.sparkSession.read.schema(parsed.schema.add("is_readable", "boolean")).parquet(path)
+
+
+def _readability(parsed: DataFrame) -> dict[int, bool]:
+    return dict(parsed.groupBy("document").agg(F.bool_and("is_readable")).collect())
+
+
+def _restore(store: ResultStore, parsed: DataFrame) -> None:
+    totals = counts.totals(backups.backup_totals(parsed))
+    store.restore(backups.backup_posts(parsed), totals, backups.backup_timeline(parsed))
 
 
 def open_restored(spark: SparkSession, root: str) -> TableStore:

@@ -67,7 +67,7 @@ def train_from_files(
     featurizer: Featurizer,
     settings: TrainerSettings,
 ) -> DataFrame:
-    """Run the trainer on headed CSV files, plain or gzipped. Rejected lines go to ``<model>/corpus/quarantine``."""
+    """Run the trainer on headed CSV files, plain or gzipped. All lines are kept, by status, in ``<model>/corpus``."""
     _refuse_to_replace(spark, settings)
     lines = corpus_csv.read_lines(spark, {TRAIN: training_files, TEST: test_files})
     examples, rejected = corpus_csv.ingest_lines(lines, f"{settings.model_path}/corpus")

@@ -158,16 +158,16 @@ def scored(source: str, weights: str, features: str | None = None) -> str:
         GROUP BY id) USING (id)"""
 
 
-def kept_rows(posts: str) -> str:
+def kept_rows(posts: str, batch_time: str = "received_at") -> str:
     return f"""kept AS MATERIALIZED (
-    SELECT row_number() OVER () AS id, *, coalesce(text, '') AS content, {period("received_at", 15)} AS batch_no,
+    SELECT row_number() OVER () AS id, *, coalesce(text, '') AS content, {period(batch_time, 15)} AS batch_no,
            {period("received_at", 3600)} AS epoch_hour, batch_no AS scope
     FROM {posts} WHERE lang = 'en' AND is_retweet IS NOT TRUE AND NOT starts_with(coalesce(text, ''), 'RT'))"""
 
 
-def classified_rows(posts: str) -> str:
+def classified_rows(posts: str, batch_time: str = "received_at") -> str:
     live = scored("kept", saved_weights("live"))
-    return f"{kept_rows(posts)},\n{features_of('kept')},\nclassified AS MATERIALIZED ({live})"
+    return f"{kept_rows(posts, batch_time)},\n{features_of('kept')},\nclassified AS MATERIALIZED ({live})"
 
 
 def descent(iterations: int = 100, tolerance: float = 0.001) -> str:

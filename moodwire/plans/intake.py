@@ -18,7 +18,7 @@ from moodwire.streaming.feed import FeedIngest
 def corpus_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV delivery into a typed table and a quarantine, and tell from those what became of each line."""
     lines = read_table(spark, data_dir, "corpus_lines")
-    examples, rejected = corpus_csv.ingest_lines(lines, runtime.scratch_folder(spark, "corpus"))
+    examples, rejected = corpus_csv.ingest_lines(lines, f"{runtime.scratch_folder(spark, 'corpus')}/lines")
     outcome = examples.withColumn("status", F.lit(corpus_csv.ACCEPTED)).unionByName(rejected, allowMissingColumns=True)
     return outcome.select("line_id", "subset", "status", "label", "content")
 
@@ -34,7 +34,7 @@ def post_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the post stream to a file sink, restarting for every delivery. Each row must arrive exactly once."""
     folder = runtime.scratch_folder(spark, "copy")
     for delivery in Inputs(spark, data_dir).replayed_posts():
-        posts = delivery.stream.select("post_id", clock.batch_no("received_at"), "lang", "is_retweet", "text")
+        posts = delivery.inbox.stream().select("post_id", clock.batch_no("received_at"), "lang", "is_retweet", "text")
         writer = posts.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/progress")
         writer.start(f"{folder}/posts", "parquet").awaitTermination()
     return spark.read.schema(posts.schema).parquet(f"{folder}/posts")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from itertools import islice
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions import clock
-from moodwire.functions.sentiment import DEFAULT_BAND
-from moodwire.jobs import trainer
-from moodwire.operators import dashboard, svm
+from moodwire.functions.sentiment import COUNTS, DEFAULT_BAND
+from moodwire.jobs import recovery, trainer
+from moodwire.operators import counts, dashboard, svm
 from moodwire.operators.scoring import Classifier
 from moodwire.operators.selection import TRAIN, in_subset
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
@@ -24,7 +25,7 @@ from moodwire.streaming.job import PostJob, stop_when
 from moodwire.streaming.monitor import SentimentMonitor
 
 MODEL_CHANGE_AT = datetime(2025, 3, 11, 18, 30, tzinfo=UTC)
-INTAKE_BYTES_PER_CORE = 32 << 20
+INTAKE_BYTES_PER_TRIGGER = 256 << 20
 
 Job = TypeVar("Job", bound=PostJob)
 
@@ -34,10 +35,11 @@ def _run(job: type[Job], spark: SparkSession, data_dir: str, *extra_columns: str
     return job(spark, inputs.scratch("store"), Classifier(inputs.model())).run(inputs.replayed_posts(*extra_columns))
 
 
-def _run_monitor(spark: SparkSession, data_dir: str) -> SentimentMonitor:
+def _run_monitor(spark: SparkSession, data_dir: str, log_changes: bool = False) -> SentimentMonitor:
     inputs = Inputs(spark, data_dir)
     classifier = Classifier(inputs.validated_model(), DEFAULT_BAND)
-    return SentimentMonitor(spark, inputs.scratch("store"), classifier).run(inputs.replayed_posts())
+    job = SentimentMonitor(spark, inputs.scratch("store"), classifier, log_changes=log_changes)
+    return job.run(inputs.replayed_posts())
 
 
 def stream_sentiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,51 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.panels(store.read("posts"), store.read("totals"), store.read("timeline"))
 
 
+def stream_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to posts, totals and timeline that the live job publishes for a subscribed dashboard."""
+    return _run_monitor(spark, data_dir, log_changes=True).store.read("changes")
+
+
+def _relay_monitor(inputs: Inputs) -> monitor.RelayMonitor:
+    return monitor.RelayMonitor(inputs.spark, inputs.scratch("store"), Classifier(inputs.validated_model()))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job on parallel, unevenly delayed receivers: the batch, hour and label of every kept delivery."""
+    inputs = Inputs(spark, data_dir)
+    job = _relay_monitor(inputs).run(streams.replay(inputs.table("relayed_posts"), "landed_at"))
+    return job.store.read("deliveries")
+
+
+def stream_timely_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the store at the midnight that ends each day of deliveries, while the live job is still running."""
+    inputs = Inputs(spark, data_dir)
+    job, relayed = _relay_monitor(inputs), inputs.table("relayed_posts")
+    midnights, closes = streams.midnights(relayed, "landed_at"), []
+    for delivery in islice(streams.replay(relayed, "landed_at", midnights), len(midnights)):
+        day = datetime.fromtimestamp(delivery.until // 1_000_000 - 1, UTC).date()
+        closes.append((day.isoformat(), *job.run([delivery]).status().first()))
+    return runtime.small_frame(spark, closes, f"utc_day string, {job.status().schema.toNullable().toDDL()}")
+
+
+def store_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the newest backup whose totals disagree with its hours, and count on; the store before and after."""
+    inputs = Inputs(spark, data_dir)
+    job = SentimentMonitor(spark, inputs.scratch("store"), Classifier(inputs.validated_model()))
+    backup = recovery.newest_drifted(inputs.table("store_exports"))
+    export_id = F.lit(backup.agg(F.max("export_id")).first()[0]).cast("bigint").alias("export_id")
+
+    def stored_counts(phase: str) -> DataFrame:
+        hours = job.store.read("timeline").select(F.col("epoch_hour").cast("string").alias("period"), *COUNTS)
+        periods = hours.unionByName(counts.totals(job.store.read("totals")).withColumn("period", F.lit("all")))
+        return runtime.materialize(periods.select(F.lit(phase).alias("phase"), "period", export_id, *COUNTS))
+
+    recovery.take_over(job.store, backup)
+    restored = stored_counts("restored")
+    job.run(inputs.replayed_posts())
+    return restored.union(stored_counts("resumed"))
+
+
 def stream_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polar posts of the latest batch that had any original post."""
     posts = _run(SentimentMonitor, spark, data_dir).store.read("posts")
@@ -71,14 +118,14 @@ class _PlannedStop(Exception):
     pass
 
 
-def _stop_before_progress_is_recorded(job: SentimentMonitor, stream: DataFrame) -> None:
+def _stop_before_progress_is_recorded(job: SentimentMonitor, delivery: streams.Delivery) -> None:
     """Stop at the worst moment: the store has a micro-batch, Spark does not know it, and will offer it again."""
 
     def stop() -> None:
         raise _PlannedStop
 
     try:
-        job.drain(stream, after_commit=stop)
+        job.drain(delivery.inbox, delivery.until, after_commit=stop)
     except StreamingQueryException as error:
         if _PlannedStop.__name__ not in str(error):
             raise
@@ -92,7 +139,7 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first_run, first_delivery = SentimentMonitor(spark, root, classifier), next(deliveries)
     first_run.store.seed(inputs.table("stored_hours"))
-    _stop_before_progress_is_recorded(first_run, first_delivery.stream)
+    _stop_before_progress_is_recorded(first_run, first_delivery)
 
     remaining = [first_delivery] if first_delivery.is_last else deliveries
     return SentimentMonitor(spark, root, classifier).run(remaining).store.read("timeline")
@@ -122,12 +169,14 @@ def stream_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(monitor.DeduplicatingMonitor, spark, data_dir).store.read("timeline")
 
 
-def stream_wall_clock_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wall_clock_monitor(
+    spark: SparkSession, data_dir: str, max_bytes_per_trigger: int = INTAKE_BYTES_PER_TRIGGER
+) -> DataFrame:
     """Run the endless job on its 15-second trigger until it has caught up; its timeline, by the hour on the clock."""
     inputs = Inputs(spark, data_dir)
     job = monitor.WallClockMonitor(spark, inputs.scratch("store"), Classifier(inputs.validated_model()))
     backlog = inputs.original_posts().count()
-    query = job.start(tables.stream_table(spark, data_dir, "posts", INTAKE_BYTES_PER_CORE * runtime.core_count(spark)))
+    query = job.start(tables.table_inbox(spark, data_dir, "posts", max_bytes_per_trigger))
     stop_when(query, lambda: job.n_classified >= backlog)
     return job.store.read("timeline")
 
@@ -182,9 +231,10 @@ def stream_timeline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline, counted by a windowed aggregation from a stream of posts that are already classified."""
     inputs = Inputs(spark, data_dir)
-    classified = runtime.materialize(inputs.classified_posts("received_at").select("received_at", "sentiment"))
-    job = windows.HourlyCounter(spark, inputs.scratch("store")).run(streams.replay(classified, "received_at"))
-    return job.store.read("timeline")
+    path = f"{inputs.scratch('classified')}/posts"
+    inputs.classified_posts("received_at").select("received_at", "sentiment").write.parquet(path)
+    deliveries = streams.replay(spark.read.parquet(path), "received_at")
+    return windows.HourlyCounter(spark, inputs.scratch("store")).run(deliveries).store.read("timeline")
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the jobs of ``live`` have stored when their stream ends, in DuckDB SQL over the whole tables."""
 
 from moodwire.plans import inputs_sql as sql
+from moodwire.plans.storage_sql import BACKUPS, EXPORT_TOTALS_AUDIT
 
 _LIVE = sql.saved_weights("live")
 _TIMELINE = f"SELECT epoch_hour, {sql.COUNT_SENTIMENTS} FROM classified GROUP BY ALL"
@@ -25,6 +26,57 @@ UNION ALL SELECT 'timeline', place::INTEGER, unnest(['Positive', 'Negative']), {
 UNION ALL SELECT 'posts', row_number() OVER (ORDER BY received_at, post_id)::INTEGER, sentiment, content, score
     FROM (FROM latest ORDER BY received_at DESC, post_id DESC LIMIT 5)"""
 
+_COUNTS = ("n_total", "n_positive", "n_negative", "n_neutral")
+_RUNNING_COUNTS = f"""batch_no, 1 AS place, if(row_number() OVER so_far = 1, 'added', 'changed') AS change_kind,
+    {", ".join(f"(sum({name}) OVER so_far)::BIGINT AS {name}" for name in _COUNTS)}"""
+
+STREAM_DASHBOARD_FEED = f"""WITH {_BATCHES},
+shown AS (
+    FROM classified WHERE sentiment <> 'Neutral'
+    QUALIFY row_number() OVER (PARTITION BY batch_no ORDER BY received_at DESC, post_id DESC) <= 5)
+SELECT batch_no, table_name, place, change_kind, epoch_hour, {", ".join(_COUNTS)}, content, sentiment, score FROM (
+    SELECT 'totals' AS table_name, {_RUNNING_COUNTS} FROM batches WINDOW so_far AS (ORDER BY batch_no)
+    UNION ALL BY NAME (
+        SELECT 'timeline' AS table_name, epoch_hour, {_RUNNING_COUNTS}
+        FROM batches WINDOW so_far AS (PARTITION BY epoch_hour ORDER BY batch_no))
+    UNION ALL BY NAME SELECT 'posts' AS table_name, batch_no, 'added' AS change_kind, content, sentiment, score,
+        row_number() OVER (PARTITION BY batch_no ORDER BY received_at, post_id)::INTEGER AS place FROM shown)"""
+
+_RELAYED = sql.classified_rows("relayed_posts", batch_time="greatest(received_at, landed_at)")
+
+STREAM_LATE_ARRIVALS = f"""WITH {_RELAYED}
+SELECT delivery_id, post_id,
+       CASE WHEN {sql.period("received_at", 15)} < batch_no THEN 'late'
+            WHEN {sql.period("landed_at", 15)} < batch_no THEN 'early' ELSE 'on_time' END AS timing,
+       batch_no, epoch_hour, score, sentiment
+FROM classified"""
+
+STREAM_TIMELY_RESULTS = f"""WITH {_RELAYED},
+days AS (SELECT DISTINCT {sql.period("landed_at", 86400)} AS epoch_day FROM relayed_posts),
+closes AS (
+    SELECT epoch_day, count(id) AS n_total, count(*) FILTER (sentiment = 'Positive') AS n_positive,
+           count(*) FILTER (sentiment = 'Negative') AS n_negative, count(*) FILTER (sentiment = 'Neutral') AS n_neutral,
+           count(DISTINCT epoch_hour) AS n_hours, max(batch_no) AS last_batch_no
+    FROM days LEFT JOIN classified ON (batch_no + 1) * 15 <= (epoch_day + 1) * 86400 GROUP BY epoch_day)
+SELECT {sql.day_text("epoch_day")} AS utc_day, * EXCLUDE (epoch_day),
+       (SELECT count(*) FROM classified WHERE batch_no = last_batch_no AND sentiment <> 'Neutral') AS n_stored_posts,
+       (SELECT count(*) FROM kept WHERE {sql.period("landed_at", 86400)} <= epoch_day) - n_total AS n_waiting
+FROM closes"""
+
+STORE_TAKEOVER = f"""WITH {sql.CLASSIFIED}, {BACKUPS},
+chosen AS (
+    SELECT export_id FROM store_exports JOIN ({EXPORT_TOTALS_AUDIT}) USING (export_id)
+    WHERE status = 'drifted' ORDER BY exported_at DESC, export_id DESC LIMIT 1),
+restored AS (
+    SELECT epoch_hour::VARCHAR AS period, * FROM hours SEMI JOIN chosen USING (export_id)
+    UNION ALL BY NAME SELECT 'all' AS period, * FROM readable SEMI JOIN chosen USING (export_id)
+    UNION ALL BY NAME SELECT 'all' AS period),
+added AS (SELECT unnest([epoch_hour::VARCHAR, 'all']) AS period, * FROM ({_TIMELINE}))
+SELECT phase, period, (FROM chosen) AS export_id, {sql.SUM_COUNTS}
+FROM (SELECT unnest(['restored', 'resumed']) AS phase, * FROM restored
+      UNION ALL BY NAME SELECT 'resumed' AS phase, * FROM added)
+GROUP BY phase, period"""
+
 STREAM_LATEST_BATCH = f"WITH {_LATEST} SELECT post_id, batch_no, content, sentiment, score FROM latest"
 
 LATEST_BATCH_SINK = f"""WITH {_LATEST}

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import runtime
-from moodwire.functions.sentiment import COUNTS, DEFAULT_BAND
+from moodwire.functions.sentiment import COUNTS, COUNTS_SCHEMA, DEFAULT_BAND
 from moodwire.jobs import maintenance, recovery
 from moodwire.operators import counts
 from moodwire.operators.scoring import Classifier
 from moodwire.plans.inputs import CANDIDATE, LIVE, Inputs
 from moodwire.sources import backups, export
 from moodwire.sources.archive import PostArchive
-from moodwire.sources.results import STORED_POST_FIELDS, ResultStore
+from moodwire.sources.results import STORED_POST_FIELDS, ResultStore, imported_posts
+
+_STORE_ROW = (
+    "store_id bigint, table_name string, entry_key string, content string, sentiment string, score double, "
+    f"{COUNTS_SCHEMA}"
+)
 
 
 def _filled_store(inputs: Inputs) -> ResultStore:
@@ -30,12 +35,11 @@ def _by_phase(**sizes: DataFrame) -> DataFrame:
 
 
 def merge_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the pending count updates into the stored timeline. They are delivered twice and applied once."""
+    """Upsert the pending count updates into the stored timeline. Each is applied once, however often it was sent."""
     inputs = Inputs(spark, data_dir)
     store, updates = inputs.new_store(), inputs.table("count_updates")
     store.seed(inputs.table("stored_hours"))
     maintenance.apply_updates(store, updates)
-    maintenance.apply_updates(store, updates)
     return store.read("timeline")
 
 
@@ -103,10 +107,27 @@ def store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the store as one JSON file and return every value that is read back from it."""
     inputs = Inputs(spark, data_dir)
     path = f"{inputs.scratch('export')}/backup.json"
-    recovery.export_store(_filled_store(inputs), path)
+    hours = inputs.table("stored_hours")
+    recovery.export_results(imported_posts(inputs.table("stored_posts")), counts.totals(hours), hours, path)
     return export.export_leaves(export.read_export(spark, path))
 
 
+def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import each chunked JSON backup into a store of its own; every row of those stores, or that it was unreadable."""
+    inputs = Inputs(spark, data_dir)
+    stores = recovery.import_chunked_backups(inputs.table("backup_chunks"), inputs.scratch("stores"))
+    keys = {"posts": F.col("post_key"), "totals": F.lit(""), "timeline": F.col("epoch_hour").cast("string")}
+    tables = (
+        store.read(table).withColumns({"store_id": F.lit(store_id), "table_name": F.lit(table), "entry_key": key})
+        for store_id, store in stores.items()
+        for table, key in keys.items()
+        if store is not None
+    )
+    unreadable = [(store_id, "unreadable", "") for store_id, store in stores.items() if store is None]
+    report = runtime.small_frame(spark, unreadable, _STORE_ROW)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables, report).select(*report.columns)
+
+
 def store_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore every installation from its newest readable backup and return the restored timelines."""
     inputs = Inputs(spark, data_dir)

@@ -31,7 +31,8 @@ def _entries(section: str) -> str:
     return f"SELECT export_id, unnest({entries}, max_depth := 2) FROM documents_of_exports"
 
 
-_BACKUPS = f"""documents_of_exports AS MATERIALIZED (SELECT *, {sql.JSON_OBJECT} AS document FROM store_exports),
+def _backups_of(exports: str) -> str:
+    return f"""documents_of_exports AS MATERIALIZED (SELECT *, {sql.JSON_OBJECT} AS document FROM {exports}),
 post_entries AS MATERIALIZED ({_entries("classifiedTweets")}),
 hour_entries AS MATERIALIZED ({_entries("classifiedTweetsTimelineStats")}),
 mistyped AS (
@@ -52,6 +53,9 @@ hours AS (
     SELECT export_id, TRY_CAST(key AS BIGINT) AS epoch_hour, {_counts_in("value", "$.stats")}
     FROM hour_entries SEMI JOIN readable USING (export_id))"""
 
+
+BACKUPS = _backups_of("store_exports")
+
 MERGE_HOURLY_STATS = f"WITH {sql.MERGED} SELECT * FROM merged"
 
 REBUILD_TIMELINE = f"""WITH {sql.CLASSIFIED}
@@ -98,20 +102,34 @@ UNION ALL SELECT path || '/stats/' || {_MEMBER_NAMES}, NULL, {_MEMBER_VALUES} FR
 UNION ALL SELECT 'classifiedTweetsStats/' || {_MEMBER_NAMES}, NULL, {_MEMBER_VALUES}
     FROM (SELECT {sql.SUM_COUNTS} FROM hours)"""
 
-STORE_RESTORE = f"""WITH {_BACKUPS},
+STORE_RESTORE = f"""WITH {BACKUPS},
 newest AS (
     SELECT store_id, export_id FROM readable
     QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY exported_at DESC, export_id DESC) = 1)
 SELECT store_id, epoch_hour, export_id, n_total, n_positive, n_negative, n_neutral
 FROM newest JOIN hours USING (export_id)"""
 
-EXPORT_POSTS_SCAN = f"""WITH {_BACKUPS}
-SELECT export_id, key AS post_key, store_id, coalesce(value ->> '$.content', '') AS content,
-       coalesce(value ->> '$.sentiment', 'Neutral') AS sentiment,
-       coalesce(TRY_CAST(value ->> '$.score' AS DOUBLE), 0) AS score
-FROM readable JOIN post_entries USING (export_id)"""
-
-EXPORT_COUNTS_SCAN = f"""WITH {_BACKUPS}
+_POST_FIELDS = """coalesce(value ->> '$.content', '') AS content,
+    coalesce(value ->> '$.sentiment', 'Neutral') AS sentiment,
+    coalesce(TRY_CAST(value ->> '$.score' AS DOUBLE), 0) AS score"""
+
+STORE_IMPORT = f"""
+WITH files AS (
+    SELECT store_id, store_id AS export_id, 0 AS exported_at, string_agg(chunk, '' ORDER BY chunk_no) AS payload
+    FROM backup_chunks GROUP BY store_id),
+{_backups_of("files")}
+SELECT store_id, 'posts' AS table_name, key AS entry_key, {_POST_FIELDS}
+    FROM readable JOIN post_entries USING (export_id)
+UNION ALL BY NAME SELECT 'totals' AS table_name, '' AS entry_key, * EXCLUDE (export_id, exported_at) FROM readable
+UNION ALL BY NAME SELECT export_id AS store_id, 'timeline' AS table_name, epoch_hour::VARCHAR AS entry_key,
+    * EXCLUDE (export_id, epoch_hour) FROM hours
+UNION ALL BY NAME SELECT store_id, 'unreadable' AS table_name, '' AS entry_key
+    FROM files ANTI JOIN readable USING (export_id)"""
+
+EXPORT_POSTS_SCAN = f"""WITH {BACKUPS}
+SELECT export_id, key AS post_key, store_id, {_POST_FIELDS} FROM readable JOIN post_entries USING (export_id)"""
+
+EXPORT_COUNTS_SCAN = f"""WITH {BACKUPS}
 SELECT * FROM hours UNION ALL BY NAME SELECT * EXCLUDE (store_id, exported_at) FROM readable"""
 
 _GAPS = ", ".join(
@@ -119,7 +137,7 @@ _GAPS = ", ".join(
     for name in _COUNT_MEMBERS
 )
 
-EXPORT_TOTALS_AUDIT = f"""WITH {_BACKUPS},
+EXPORT_TOTALS_AUDIT = f"""WITH {BACKUPS},
 gaps AS (
     SELECT export_id, count(epoch_hour) AS n_hours, {_GAPS}
     FROM readable r LEFT JOIN hours h USING (export_id) GROUP BY export_id)

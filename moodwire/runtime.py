@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ from moodwire.files import Folder
 # Room for the IDF of eight scopes.
 MAX_BROADCAST_ROWS = 1 << 21
 _SCAN_BYTES_PER_TASK = 32 << 20
+_MAX_ACTIONS_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers that see this checkout import it. Other machines get it through ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -52,10 +63,14 @@ def task_count(spark: SparkSession, n_rows: int, max_rows_per_task: int, min_row
     return max(1, min(core_count(spark), n_rows // min_rows_per_task), math.ceil(n_rows / max_rows_per_task))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Catalyst's estimate, which is dependable for scans only."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame is, by Catalyst's estimate, too small for its own splits to keep all cores busy."""
-    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes < core_count(frame.sparkSession) * _SCAN_BYTES_PER_TASK
+    """Whether a frame is too small for its own splits to keep all cores busy."""
+    return estimated_bytes(frame) < core_count(frame.sparkSession) * _SCAN_BYTES_PER_TASK
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -86,6 +101,6 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
     """Run independent Spark actions at the same time and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MAX_ACTIONS_AT_ONCE)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodwire.functions.sentiment import COUNTS
-from moodwire.functions.strict_json import conforms, parse_object
+from moodwire.functions.strict_json import parse_members, typed_members
 from moodwire.operators.dashboard import with_post_defaults
 
 # The member names of the backup format: its three sections, then the four counts.
@@ -32,28 +32,22 @@ BACKUP_TYPE = (
 )
 
 
-def read_backup_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per backup file, with its whole text as ``payload``."""
-    return spark.read.text(path, wholetext=True).select(F.col("value").alias("payload"))
-
-
 def parse_backups(exports: DataFrame) -> DataFrame:
     """Replace each readable ``payload`` by a typed ``backup``. Unreadable ones keep their payload instead.
 
     A payload is readable if it is one complete JSON object whose known members and hour keys have the declared
     types. Materialize the result before filtering it, or Catalyst repeats the parse inside the filter.
     """
-    document, backup = F.col("_document"), F.col("backup")
-    typed = F.when(conforms(document, BACKUP_TYPE), document.try_cast(BACKUP_TYPE))
+    backup = F.col("backup")
     has_bad_hour = F.exists(
         F.map_keys(backup[TIMELINE_SECTION]), lambda key: ~key.try_cast("bigint").cast("string").eqNullSafe(key)
     )
     return (
-        exports.withColumn("_document", parse_object(F.col("payload")))
-        .withColumn("backup", typed)
+        exports.withColumn("_members", parse_members(F.col("payload"), BACKUP_TYPE))
+        .withColumn("backup", typed_members(F.col("_members"), BACKUP_TYPE))
         .withColumn("backup", F.when(~has_bad_hour.eqNullSafe(True), backup))
         .withColumn("payload", F.when(backup.isNull(), F.col("payload")))
-        .drop("_document")
+        .drop("_members")
     )
 
 

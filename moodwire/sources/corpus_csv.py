@@ -102,17 +102,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Split a delivery into the new tables ``<folder>/examples`` and ``<folder>/quarantine`` and return both."""
-    spark = lines.sparkSession
+    """Write a delivery as one new table, partitioned by ``status``, and return its examples and its rejected lines."""
     is_accepted = F.col("status") == ACCEPTED
-    parsed = runtime.materialize(parse_lines(lines).withColumn("raw_line", F.when(~is_accepted, F.col("raw_line"))))
-    label = (F.col("sentiment") == str(POSITIVE_CODE)).cast("int").alias("label")
-    examples = parsed.where(is_accepted).select("line_id", "subset", label, "content")
-    rejected = parsed.where(~is_accepted).select("line_id", "subset", "file_name", "line_no", "status", "raw_line")
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    stored = runtime.run_together(spark, [lambda: store(examples, "examples"), lambda: store(rejected, "quarantine")])
-    return tuple(stored)
+    texts = {"content": F.when(is_accepted, F.col("content")), "raw_line": F.when(~is_accepted, F.col("raw_line"))}
+    label = F.when(is_accepted, F.col("sentiment") == str(POSITIVE_CODE)).cast("int")
+    parsed = parse_lines(lines).withColumns({**texts, "label": label}).drop("sentiment")
+    parsed.write.partitionBy("status").parquet(folder)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(folder)
+    examples = stored.where(is_accepted).select("line_id", "subset", "label", "content")
+    return examples, stored.where(~is_accepted).select("line_id", "subset", "file_name", "line_no", "status", "raw_line")

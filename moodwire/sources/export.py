@@ -65,12 +65,6 @@ def write_export(posts: DataFrame, totals: DataFrame, timeline: DataFrame, path:
         folder.discard_if_made_here(parts)
 
 
-def is_export(spark: SparkSession, path: str) -> bool:
-    """Whether a backup has the line layout of ``write_export``, down to its closing line."""
-    framing = spark.read.text(path).where(F.col("value").isin(*_FRAME))
-    return framing.distinct().count() == len(_FRAME)
-
-
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a file from ``write_export``: ``section``, ``key`` (null for the totals) and ``entry``."""
     as_object = F.concat(F.lit("{"), F.substr(F.col("value"), F.lit(2)), F.lit("}"))
@@ -86,16 +80,6 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def export_posts(entries: DataFrame) -> DataFrame:
-    posts = entries.where(F.col("section") == POSTS_SECTION)
-    return posts.select(F.col("key").alias("post_key"), "entry.content", "entry.sentiment", "entry.score")
-
-
-def export_timeline(entries: DataFrame) -> DataFrame:
-    hours = entries.where(F.col("section") == TIMELINE_SECTION)
-    return hours.select(F.col("entry.hour").alias("epoch_hour"), *backups.count_columns(F.col("entry.stats")))
-
-
 def export_leaves(entries: DataFrame) -> DataFrame:
     """Every string and number of an export under its slash-separated path, for comparing or searching backups."""
 

@@ -43,18 +43,32 @@ def imported_posts(stored: DataFrame) -> DataFrame:
 
 
 class ResultStore(TableStore):
-    """The three result tables. The totals are always derived from the timeline, so the two cannot drift apart."""
+    """The three result tables.
+
+    The totals are a counter of their own. They change together with the timeline and by the same amounts, so the two
+    differ only by what they differed in a backup that was restored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, more_tables: Mapping[str, str] | None = None):
         super().__init__(spark, root, {**RESULT_TABLES, **LEDGER_TABLES, **(more_tables or {})})
 
     def set_counts(self, change: Change, timeline: DataFrame) -> None:
+        """Replace the timeline, and set the totals to its sums."""
         change.replace("timeline", timeline)
         change.replace("totals", counts.totals(timeline))
 
     def add_counts(self, change: Change, hourly: DataFrame) -> None:
         """Upsert counts per ``epoch_hour`` into the timeline and the totals."""
-        self.set_counts(change, counts.add_counts(self.read("timeline"), hourly))
+        change.replace("timeline", counts.add_counts(self.read("timeline"), hourly))
+        change.replace("totals", counts.add_counts(self.read("totals"), hourly, key=[]))
+
+    def restore(self, posts: DataFrame, totals: DataFrame, timeline: DataFrame) -> None:
+        """Replace all three tables by those of a backup, as they stand. A backup does not say when a post was saved."""
+        with self.transaction() as change:
+            change.replace("posts", imported_posts(posts.withColumn("saved_at", F.lit(None).cast("timestamp"))))
+            change.replace("totals", totals)
+            change.replace("timeline", timeline)
+            change.clear("hour_models")
 
     def seed(self, timeline: DataFrame | None = None, posts: DataFrame | None = None) -> None:
         """Take over the timeline, the posts or both from an earlier installation."""

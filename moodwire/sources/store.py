@@ -13,12 +13,14 @@ Readers see a whole version or none of it. There is one writer at a time; a seco
 from __future__ import annotations
 
 import json
+import operator
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +31,19 @@ _VERSIONS = "_versions"
 
 # How long a replaced folder stays readable: an hour of 15-second batches.
 RETAINED_VERSIONS = 240
-MAX_LEDGER_PARTS = 240
+
+# So many small folders of the same age are folded into one, unless a change would have to rewrite more than this.
+FOLD_PARTS = 16
+MAX_FOLD_BYTES = 256 << 20
+
+
+class Part(NamedTuple):
+    """One folder of a table: how often its rows were folded and, if it was appended with a key, that key's range."""
+
+    path: str
+    level: int = 0
+    lowest: int = -(1 << 63)
+    highest: int = (1 << 63) - 1
 
 
 class Change:
@@ -40,7 +54,7 @@ class Change:
 
     def __init__(self):
         self.replaced: dict[str, DataFrame | None] = {}
-        self.appended: dict[str, DataFrame] = {}
+        self.appended: dict[str, tuple[DataFrame, str | None]] = {}
         self.notes: dict[str, object] = {}
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -49,8 +63,9 @@ class Change:
     def clear(self, table: str) -> None:
         self.replaced[table] = None
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self.appended[table] = rows
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add rows. With an integer ``key``, readers that ask for some keys can skip the folders of all others."""
+        self.appended[table] = rows, key
 
 
 class TableStore:
@@ -66,15 +81,36 @@ class TableStore:
         state = json.loads(self.folder.read_text(f"{_VERSIONS}/{published[-1]}")) if published else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, object] = state.get("notes", {})
-        self._parts: dict[str, list[str]] = state.get("tables", {})
+        self._parts: dict[str, list[Part]] = {
+            table: [Part(part) if isinstance(part, str) else Part(*part) for part in parts]
+            for table, parts in state.get("tables", {}).items()
+        }
         self._retained_versions = retained_versions
         self._outdated: deque[set[str]] = deque()
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. One that was cleared or never written is empty and still has its schema."""
-        paths = [f"{self.folder.location}/{part}" for part in self._parts.get(table, [])]
-        rows = self.spark.read.schema(self.schemas[table]).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return self._read(table, self._parts.get(table, []))
+
+    def read_between(self, table: str, key: str, lowest: int, highest: int) -> DataFrame:
+        """The rows whose key lies in a closed range, from only the folders that can hold them."""
+        parts = [part for part in self._parts.get(table, []) if part.lowest <= highest and lowest <= part.highest]
+        return self._read(table, parts).where(F.col(key).between(lowest, highest))
+
+    def without_known(self, rows: DataFrame, ledger: str, key: str) -> DataFrame:
+        """The rows whose key is not in a ledger.
+
+        Of each folder, only the stretch between the keys that fall into its range is read. So one old key among new
+        ones costs one look into the past, and not a scan of everything since.
+        """
+        parts, column = self._parts.get(ledger, []), F.col(key)
+        if not parts:
+            return rows
+        inside = (F.when(column.between(part.lowest, part.highest), column) for part in parts)
+        stretches = rows.agg(*(F.struct(F.min(keys), F.max(keys)) for keys in inside)).first()
+        touched = {part: column.between(*keys) for part, keys in zip(parts, stretches) if keys[0] is not None}
+        known = self._read(ledger, list(touched)).where(reduce(operator.or_, touched.values(), F.lit(False)))
+        return rows.join(known, key, "left_anti")
 
     def has_files(self, table: str) -> bool:
         return bool(self._parts.get(table))
@@ -87,39 +123,52 @@ class TableStore:
         if change.replaced or change.appended or change.notes:
             self._publish(change)
 
-    def extend_ledger(self, change: Change, table: str, rows: DataFrame) -> None:
-        """Append to a table that every transaction reads, and now and then fold it so that it stays quick to list."""
-        if len(self._parts.get(table, [])) < MAX_LEDGER_PARTS:
-            change.append(table, rows)
-        else:
-            change.replace(table, self.read(table).unionByName(rows.select(*self.schemas[table].names)))
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends into one folder."""
-        with self.transaction() as change:
-            change.replace(table, self.read(table))
+    def _read(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        paths = [f"{self.folder.location}/{part.path}" for part in parts]
+        rows = self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def _publish(self, change: Change) -> None:
-        writes = [item for item in (*change.replaced.items(), *change.appended.items()) if item[1] is not None]
-        new_parts = runtime.run_together(self.spark, [partial(self._write, *item) for item in writes])
-        parts = {table: [] if table in change.replaced else [*old] for table, old in self._parts.items()}
-        for (table, _), part in zip(writes, new_parts):
-            parts.setdefault(table, []).append(part)
+        writes = {table: partial(self._replace, table, rows) for table, rows in change.replaced.items()}
+        writes |= {table: partial(self._append, table, *added) for table, added in change.appended.items()}
+        parts = self._parts | dict(zip(writes, runtime.run_together(self.spark, list(writes.values()))))
 
         version, notes = self.version + 1, {**self.notes, **change.notes}
         state = {"version": version, "tables": parts, "notes": notes}
         self.folder.create_text(_version_file(version), json.dumps(state))
 
-        replaced = {part for table in change.replaced for part in self._parts.get(table, [])}
-        self._outdated.append({_version_file(self.version), *replaced})
+        dropped = {part.path for table in writes for part in {*self._parts.get(table, [])} - {*parts[table]}}
+        self._outdated.append({_version_file(self.version), *dropped})
         self.version, self.notes, self._parts = version, notes, parts
         self._expire()
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        part = self.folder.new_name(f"{table}/{self.version + 1:08d}")
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schemas[table]]
-        rows.select(*declared).write.parquet(f"{self.folder.location}/{part}")
-        return part
+    def _replace(self, table: str, rows: DataFrame | None) -> list[Part]:
+        return [] if rows is None else [self._write(table, self._as_declared(table, rows))]
+
+    def _append(self, table: str, rows: DataFrame, key: str | None) -> list[Part]:
+        """Add a folder. Like a carry in counting, it takes in the newest folders whenever their level is full."""
+        parts, rows = self._parts.get(table, []), self._as_declared(table, rows)
+        n_kept, level, n_bytes = len(parts), 0, 0
+        while n_kept >= FOLD_PARTS - 1 and parts[n_kept - FOLD_PARTS + 1].level == level:
+            n_bytes += sum(self.folder.size(part.path) for part in parts[n_kept - FOLD_PARTS + 1 : n_kept])
+            if n_bytes > MAX_FOLD_BYTES:
+                break
+            n_kept, level = n_kept - FOLD_PARTS + 1, level + 1
+        if level:
+            rows = self._read(table, parts[n_kept:]).unionByName(rows).hint("rebalance")
+        return [*parts[:n_kept], self._write(table, rows, level, key)]
+
+    def _as_declared(self, table: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schemas[table]))
+
+    def _write(self, table: str, rows: DataFrame, level: int = 0, key: str | None = None) -> Part:
+        path, keys = self.folder.new_name(f"{table}/{self.version + 1:08d}"), Observation()
+        if key:
+            # A folder without rows gets an empty range.
+            lowest, highest = F.coalesce(F.min(key), F.lit(0)), F.coalesce(F.max(key), F.lit(-1))
+            rows = rows.sortWithinPartitions(key).observe(keys, lowest.alias("lowest"), highest.alias("highest"))
+        rows.write.parquet(f"{self.folder.location}/{path}")
+        return Part(path, level, **(keys.get if key else {}))
 
     def _expire(self) -> None:
         """Remove long-replaced folders, but only those that this very object wrote."""

@@ -2,60 +2,115 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire import runtime
+from moodwire.functions import clock
 
+# The instant, in Unix microseconds, at which a feed that has ended stands.
+END_OF_FEED = (1 << 63) - 1
+REPLAY_STRETCH_BYTES = 16 << 30
 
-def read_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    max_bytes_per_trigger: int | None = None,
-) -> DataFrame:
+# Tells from which file a row came, where that matters.
+FILE_COLUMN = "_file"
+
+
+class Bookmark(NamedTuple):
+    """How far an inbox has been read: the newest modification time, and hashes of the files read that have it."""
+
+    modified: int
+    files: list[int]
+
+
+@dataclass(frozen=True)
+class Inbox:
     """The files that appear in a folder. With a byte limit, a backlog is worked off over several micro-batches."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.load(folder)
+
+    spark: SparkSession
+    folder: str
+    schema: StructType | str
+    file_format: str = "parquet"
+    max_bytes_per_trigger: int | None = None
+
+    @property
+    def is_limited(self) -> bool:
+        return self.max_bytes_per_trigger is not None
+
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).format(self.file_format)
+        if not self.is_limited:
+            return reader.load(self.folder)
+        return _with_file(reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger).load(self.folder))
+
+    def unread(self, bookmark: Bookmark | None, landed_by: int) -> DataFrame:
+        """The rows that were there at an instant and that the limit has held back. Spark reads old files first."""
+        rows = _with_file(self.spark.read.schema(self.schema).format(self.file_format).load(self.folder))
+        modified, file = F.col("_metadata.file_modification_time"), F.col(FILE_COLUMN)
+        rows = rows.where(F.unix_micros(modified) <= landed_by)
+        if bookmark is None:
+            return rows
+        return rows.where(F.unix_micros(modified) >= bookmark.modified).where(~file["hash"].isin(bookmark.files))
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    modified, path = F.unix_micros("_metadata.file_modification_time"), F.xxhash64("_metadata.file_path")
+    return rows.withColumn(FILE_COLUMN, F.struct(modified.alias("modified"), path.alias("hash")))
+
+
+def move_bookmark(bookmark: Bookmark | None, rows: DataFrame) -> Bookmark | None:
+    """The bookmark after a micro-batch from a limited inbox."""
+    files = rows.select(f"{FILE_COLUMN}.*").dropna().distinct().collect()
+    files += [(bookmark.modified, file) for file in bookmark.files] if bookmark else []
+    newest = max((modified for modified, _ in files), default=None)
+    return Bookmark(newest, [file for modified, file in files if modified == newest]) if files else None
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A stream to which one more stretch of time has just been added."""
+    """An inbox that now holds everything before the instant ``until``, in Unix microseconds."""
+
+    inbox: Inbox
+    until: int
 
-    stream: DataFrame
-    is_last: bool
+    @property
+    def is_last(self) -> bool:
+        return self.until == END_OF_FEED
 
 
 def even_cuts(rows: DataFrame, time_column: str, n_deliveries: int) -> list[int]:
-    """The instants, in Unix microseconds, that divide the rows' time span evenly. They fall anywhere in a batch."""
-    instant = F.unix_micros(time_column)
-    first, last = rows.agg(F.min(instant), F.max(instant)).first()
-    if first is None:
-        return []
-    return sorted({first + (last - first) * k // n_deliveries for k in range(1, n_deliveries)} - {first})
+    """The instants, in Unix microseconds, that divide the rows about evenly. They fall anywhere in a batch."""
+    shares = [k / n_deliveries for k in range(1, n_deliveries)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros(time_column), shares, 10 * n_deliveries)).first()[0]
+    return sorted(set(cuts or ()))
+
+
+def midnights(rows: DataFrame, time_column: str) -> list[int]:
+    """The instants, in Unix microseconds, that end the UTC days which have a row."""
+    days = rows.select(clock.period_number(time_column, clock.DAY_SECONDS)).dropna().distinct().collect()
+    return sorted((day + 1) * clock.DAY_SECONDS * 1_000_000 for (day,) in days)
 
 
 def replay(rows: DataFrame, time_column: str, cuts: Sequence[int] | None = None) -> Iterator[Delivery]:
     """Feed a table into a stream in time order, one stretch between ``cuts`` (Unix microseconds) per iteration.
 
     The next stretch is written only when the caller asks for it, so order never depends on file times. By default
-    the table is cut once, in the middle. Rows without a time cannot be placed and are left out.
+    there are two or more stretches of bounded size. Rows without a time cannot be placed and are left out.
     """
-    inbox = runtime.scratch_folder(rows.sparkSession, "inbox")
-    time = F.col(time_column)
-    cuts = even_cuts(rows, time_column, 2) if cuts is None else sorted(cuts)
-    edges = [None, *(F.timestamp_micros(F.lit(cut)) for cut in cuts), None]
-    for start, end in zip(edges, edges[1:]):
-        stretch = rows.where(time.isNotNull() if start is None else time >= start)
-        if end is not None:
-            stretch = stretch.where(time < end)
-        stretch.write.mode("append").parquet(inbox)
-        yield Delivery(read_stream(rows.sparkSession, inbox, rows.schema), is_last=end is None)
+    spark, time = rows.sparkSession, F.col(time_column)
+    inbox = Inbox(spark, runtime.scratch_folder(spark, "inbox"), rows.schema)
+    if cuts is None:
+        cuts = even_cuts(rows, time_column, max(2, math.ceil(runtime.estimated_bytes(rows) / REPLAY_STRETCH_BYTES)))
+    is_due = time.isNotNull()
+    for cut in sorted(cuts):
+        rows.where(is_due & (time < F.timestamp_micros(F.lit(cut)))).write.mode("append").parquet(inbox.folder)
+        yield Delivery(inbox, cut)
+        is_due = time >= F.timestamp_micros(F.lit(cut))
+    rows.where(is_due).write.mode("append").parquet(inbox.folder)
+    yield Delivery(inbox, END_OF_FEED)

@@ -6,13 +6,17 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.functions.sentiment import COUNTS_SCHEMA
-from moodwire.sources.streams import read_stream
+from moodwire.sources.streams import Inbox
 
 SCHEMAS = {
     "posts": (
         "post_id bigint, received_at timestamp, created_at timestamp, author_id bigint, lang string, "
         "is_retweet boolean, retweet_of bigint, text string"
     ),
+    "relayed_posts": (
+        "delivery_id bigint, post_id bigint, receiver_id bigint, received_at timestamp, landed_at timestamp, "
+        "lang string, is_retweet boolean, text string"
+    ),
     "feed_lines": "line_id bigint, received_at timestamp, payload string",
     "corpus": (
         "row_id bigint, subset string, sentiment int, post_id bigint, posted_at timestamp, topic string, "
@@ -27,27 +31,22 @@ SCHEMAS = {
     "count_updates": f"update_id bigint, sent_at timestamp, {COUNTS_SCHEMA}",
     "stored_posts": "post_key string, saved_at timestamp, content string, sentiment string, score double",
     "store_exports": "export_id bigint, store_id bigint, exported_at timestamp, payload string",
+    "backup_chunks": "chunk_id bigint, store_id bigint, chunk_no bigint, chunk string",
 }
 
-MAX_STOP_WORDS = 10_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+def table_inbox(spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int | None = None) -> Inbox:
     """A table's files as a stream, in no particular order. A pattern, unlike a path, may match a single file."""
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return read_stream(spark, pattern, SCHEMAS[name], max_bytes_per_trigger=max_bytes_per_trigger)
+    return Inbox(spark, f"{data_dir}/{{{name}}}.parquet", SCHEMAS[name], max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def stop_word_list(words: DataFrame) -> tuple[str, ...]:
-    """The words of a one-column table. They are compiled into the plan, so an implausibly long list is refused."""
-    rows = words.dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop word list may hold at most {MAX_STOP_WORDS} words")
-    return tuple(sorted({row[0] for row in rows}))
+    """The words of a one-column table. They are a setting of the model, and are compiled into its plans."""
+    return tuple(sorted({word for (word,) in words.dropna().collect()}))
 
 
 def english_stop_words() -> tuple[str, ...]:

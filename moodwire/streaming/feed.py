@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import runtime
-from moodwire.operators.selection import original_posts
+from moodwire.functions import clock
+from moodwire.operators.selection import is_original
 from moodwire.sources import feed
 from moodwire.sources.results import POSTS_SCHEMA, STORED_POST_FIELDS, keyed_polar_posts
 from moodwire.sources.store import Change
+from moodwire.sources.streams import Inbox
 from moodwire.streaming.job import Slots, StoreJob
 from moodwire.streaming.monitor import SentimentMonitor
 
@@ -19,7 +21,7 @@ _QUARANTINE = f"{_LINE}, payload string"
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Parsed lines, of which only the malformed ones keep their payload."""
-    parsed = feed.parse_feed(runtime.spread(lines))
+    parsed = feed.parse_feed(lines)
     return parsed.withColumn("payload", F.when(F.col("kind") == feed.MALFORMED, F.col("payload")))
 
 
@@ -36,11 +38,13 @@ class FeedIngest(StoreJob):
         "skipped": f"{_LINE}, kind string",
     }
 
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        parsed = runtime.materialize(_parse(rows))
-        change.append("posts", _of_kind(parsed, feed.POST))
-        change.append("quarantine", _of_kind(parsed, feed.MALFORMED))
-        change.append("skipped", _of_kind(parsed, feed.BLANK, feed.OTHER))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _parse(stream)
+
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
+        change.append("posts", _of_kind(rows, feed.POST))
+        change.append("quarantine", _of_kind(rows, feed.MALFORMED))
+        change.append("skipped", _of_kind(rows, feed.BLANK, feed.OTHER))
 
     def all_lines(self) -> DataFrame:
         """Every stored line with its ``kind``, and the post fields where it is a post."""
@@ -53,19 +57,22 @@ class FeedMonitor(SentimentMonitor):
     """The live job straight from the wire. It also keeps every polar post in ``archive``, and a ``quarantine``."""
 
     tables = {
+        **SentimentMonitor.tables,
         "pending": f"{SentimentMonitor.tables['pending']}, line_id bigint",
         "archive": f"line_id bigint, {POSTS_SCHEMA}",
         "quarantine": _QUARANTINE,
     }
+    intake_columns = ("kind", "payload")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Lines cannot be filtered before they are parsed."""
-        return stream
-
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        parsed = runtime.materialize(_parse(rows).drop("created_unix", "author_id"))
-        change.append("quarantine", _of_kind(parsed, feed.MALFORMED))
-        super().apply(original_posts(_of_kind(parsed, feed.POST)), change, ends_feed)
+        """Only original posts get a batch. A filter here would make Catalyst parse every line twice."""
+        is_kept = (F.col("kind") == feed.POST) & is_original()
+        post = {"batch_no": clock.batch_no("received_at"), "content": F.col("text")}
+        return _parse(stream).withColumns({name: F.when(is_kept, value) for name, value in post.items()})
+
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
+        super().apply(rows, change, inbox)
+        change.append("quarantine", _of_kind(rows, feed.MALFORMED))
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
         classified = runtime.materialize(self.classify(slots, ["line_id", *STORED_POST_FIELDS]))

@@ -9,21 +9,23 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire.functions.clock import BATCH_SECONDS
+from moodwire.functions import clock
 from moodwire.operators.idf import BatchSizes
 from moodwire.operators.scoring import Classifier
 from moodwire.operators.selection import original_posts
 from moodwire.sources.store import Change, TableStore
-from moodwire.sources.streams import Delivery
+from moodwire.sources.streams import END_OF_FEED, FILE_COLUMN, Bookmark, Delivery, Inbox, move_bookmark
+
+# On every row of a micro-batch: the instant, in Unix microseconds, up to which the input has been offered to the job.
+CLOCK_COLUMN = "_clock"
 
-MAX_GRACE_SLOTS = 10_000
-MAX_MEASURED_SLOTS = 2 * MAX_GRACE_SLOTS
 _POLL_SECONDS = 0.05
 _PROGRESS = "_progress"
+_BEFORE_ALL_SLOTS = -(1 << 62)
 
 _log = logging.getLogger(__name__)
 
@@ -39,8 +41,13 @@ def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
         query.stop()
 
 
+def _trigger_time() -> Column:
+    """Spark logs this instant with a micro-batch's offsets, so a micro-batch that is run again keeps it."""
+    return F.unix_micros(F.current_timestamp())
+
+
 class StoreJob(ABC):
-    """A streaming query that turns each micro-batch into one transaction on a store.
+    """A streaming query that turns each micro-batch into one transaction on a store, reading it once.
 
     Spark offers a micro-batch again if the job died before recording its progress. The micro-batch's number is
     published with the tables, so a repeat is recognised and skipped. Spark's progress lives inside the store, which
@@ -53,7 +60,7 @@ class StoreJob(ABC):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = self.store_class(spark, root, self.tables)
+        self.store = self.store_class(spark, root, self._all_tables())
         self._source: str | None = self.store.notes.get("source")
         if "micro_batch" in self.store.notes and not self.store.folder.exists(_PROGRESS):
             raise FileNotFoundError(f"{root}/{_PROGRESS} is gone, so new input could not be told from old")
@@ -69,31 +76,43 @@ class StoreJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
         """Describe what one micro-batch of prepared rows does to the store."""
 
-    def start(self, stream: DataFrame, interval_seconds: float = BATCH_SECONDS) -> StreamingQuery:
+    def start(self, inbox: Inbox, interval_seconds: float = clock.BATCH_SECONDS) -> StreamingQuery:
         """Run without end, on a wall-clock trigger."""
-        return self._start(stream, {"processingTime": f"{interval_seconds} seconds"})
+        return self._start(inbox, self._timed(inbox, _trigger_time()), {"processingTime": f"{interval_seconds} seconds"})
 
-    def drain(
-        self, stream: DataFrame, ends_feed: bool = False, after_commit: Callable[[], None] | None = None
-    ) -> None:
-        """Process what is available now and stop.
+    def drain(self, inbox: Inbox, until: int | None = None, after_commit: Callable[[], None] | None = None) -> None:
+        """Process what is in the inbox now and stop.
 
-        ``ends_feed`` promises that nothing will follow and that what is left comes as one micro-batch, so that
-        nothing needs to be held back. ``after_commit`` runs whenever the store has changed.
+        ``until`` promises that this is everything before that instant, in Unix microseconds; by default it is the
+        present. ``after_commit`` runs after each micro-batch that has changed the store.
         """
-        self._start(stream, {"availableNow": True}, ends_feed, after_commit).awaitTermination()
+        now = time.time_ns() // 1_000_000 * 1_000
+        until = now if until is None else until
+        # The promise does not hold for a micro-batch that an earlier run planned and could not finish.
+        stream = self._timed(inbox, F.when(_trigger_time() >= now, F.lit(until).cast("bigint")))
+        self._start(inbox, stream, {"availableNow": True}, after_commit).awaitTermination()
+        self.advance(until)
 
     def run(self, deliveries: Iterable[Delivery]) -> Self:
-        """Work through a replay to its end."""
+        """Work through the deliveries of a replay."""
         for delivery in deliveries:
-            self.drain(delivery.stream, ends_feed=delivery.is_last)
+            self.drain(delivery.inbox, delivery.until)
         return self
 
+    def advance(self, instant: int) -> None:
+        """Let time pass, without input, while no query is running. It means nothing to a job that holds no rows."""
+
+    def _all_tables(self) -> dict[str, str]:
+        return self.tables
+
+    def _timed(self, inbox: Inbox, instant: Column) -> DataFrame:
+        return self.prepare(inbox.stream())
+
     def _start(
-        self, stream: DataFrame, trigger: dict, ends_feed: bool = False, after_commit: Callable[[], None] | None = None
+        self, inbox: Inbox, stream: DataFrame, trigger: dict, after_commit: Callable[[], None] | None = None
     ) -> StreamingQuery:
         def commit(rows: DataFrame, number: int) -> None:
             if number <= self.store.notes.get("micro_batch", -1):
@@ -101,42 +120,57 @@ class StoreJob(ABC):
                 # A stateful plan still has to run, or its state would lack this micro-batch.
                 rows.write.format("noop").mode("append").save()
                 return
-            with self.store.transaction() as change:
-                self.apply(rows, change, ends_feed)
-                change.notes.update(micro_batch=number, source=self._source)
+            try:
+                with self.store.transaction() as change:
+                    self.apply(rows.persist(), change, inbox)
+                    change.notes.update(micro_batch=number, source=self._source)
+            finally:
+                rows.unpersist()
             _log.info("micro-batch %d stored as version %d", number, self.store.version)
             if after_commit:
                 after_commit()
 
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(commit)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(commit)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.store.folder.location}/{_PROGRESS}")
 
 
 @dataclass(frozen=True)
 class Slots:
-    """The rows of one or more complete slots, the greatest of those slots, and their sizes if they are known."""
+    """The rows of one or more complete slots, the greatest of those slots, and their sizes."""
 
     rows: DataFrame
     last: int
-    sizes: BatchSizes | None
+    sizes: BatchSizes
+
+    @classmethod
+    def of(cls, rows: DataFrame, slot_column: str) -> Slots | None:
+        """Measure rows, if there are any."""
+        slots = rows.groupBy(slot_column).count()
+        last, n_rows, largest = slots.agg(F.max(slot_column), F.sum("count"), F.max("count")).first()
+        return cls(rows, last, BatchSizes(n_rows, largest)) if n_rows else None
 
 
 class SlotJob(StoreJob):
-    """A job that works on whole slots of time, however the stream is cut into micro-batches.
+    """A job that works on whole slots of time, each once and in order, however the stream is cut into micro-batches.
 
-    A slot is complete once a row of a later one has arrived. Until then its rows wait in the table ``pending``. If
-    several receivers feed the stream and run a little apart, ``grace_slots`` makes every slot wait that much longer.
+    A slot is complete when the job's clock has passed its end by ``grace_slots``, and no file that a byte limit has held
+    back has a row of it. The clock is the trigger's time, or in a replay the end of the delivery. No row can move it, so
+    neither silence nor a wrong timestamp holds up a result.
 
-    Each slot is handed on exactly once and in ascending order. A row that arrives after its slot was handed on is
-    not lost: it joins the earliest slot that has not been handed on.
+    Rows wait in ``pending``, or apart in ``future`` if their slot is far ahead. A row whose slot is already complete
+    joins the earliest open one, and is recorded in ``stragglers`` with the time at which it landed.
     """
 
     slot_column: ClassVar[str]
+    slot_seconds: ClassVar[int]
     slots_per_release: ClassVar[int] = 1
+    far_ahead_slots: ClassVar[int] = 240
+    # What ``apply`` needs of a prepared row besides the columns of ``pending``.
+    intake_columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str, grace_slots: int = 0):
-        if not 0 <= grace_slots <= MAX_GRACE_SLOTS:
-            raise ValueError(f"the grace must be between 0 and {MAX_GRACE_SLOTS} slots")
+        if grace_slots < 0:
+            raise ValueError("the grace cannot be negative")
         super().__init__(spark, root)
         self.grace_slots = grace_slots
 
@@ -144,48 +178,93 @@ class SlotJob(StoreJob):
     def apply_slots(self, slots: Slots, change: Change) -> None:
         """Describe what one or more complete slots do to the store."""
 
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        slot, span = F.col(self.slot_column), self.slots_per_release
-        pending = self.store.read("pending")
-        first_open = F.lit(self.store.notes.get("first_open_slot"))
-        arrived = rows.withColumn(self.slot_column, F.greatest(slot, first_open)).select(*pending.columns)
-        waiting = pending.unionByName(arrived)
-
-        newest = dict(waiting.groupBy(slot).count().orderBy(slot.desc()).take(MAX_MEASURED_SLOTS))
-        if not newest:
-            return
-        boundary = (max(newest) + (span if ends_feed else -self.grace_slots)) // span * span
-        complete = {number: size for number, size in newest.items() if number < boundary}
-        if not complete:
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
+        own_slot, has_landing_times = F.col(self.slot_column), "landed_at" in rows.columns
+        open_slot = F.lit(self._first_open)
+        if has_landing_times:
+            open_slot = F.greatest(open_slot, clock.period_number("landed_at", self.slot_seconds) - self.grace_slots)
+        instant, newest, n_late = rows.agg(F.max(CLOCK_COLUMN), F.max(own_slot), F.count_if(own_slot < open_slot)).first()
+
+        if n_late:
+            late = rows.where(own_slot < open_slot).withColumn(self.slot_column, open_slot)
+            change.append("stragglers", late if has_landing_times else late.withColumn("landed_at", F.now()))
+        first_unread = self._first_unread_slot(rows, change, inbox, instant) if inbox.is_limited else None
+        arrived = rows.where(own_slot.isNotNull()).withColumn(self.slot_column, F.greatest(own_slot, open_slot))
+        if instant is not None and (newest or 0) > (horizon := self._slot_at(instant) + self.far_ahead_slots):
+            change.append("future", arrived.where(own_slot > horizon), key=self.slot_column)
+            arrived = arrived.where(own_slot <= horizon)
+        self._release(self._boundary(instant, first_unread), None if newest is None else arrived, change)
+
+    def advance(self, instant: int) -> None:
+        if (boundary := self._boundary(instant)) > self._first_open:
+            with self.store.transaction() as change:
+                self._release(boundary, None, change)
+
+    def waiting(self) -> DataFrame:
+        """The rows that have been read and whose slots are not complete."""
+        return self.store.read("pending").unionByName(self._future_before(END_OF_FEED))
+
+    @property
+    def _first_open(self) -> int:
+        return self.store.notes.get("first_open_slot", _BEFORE_ALL_SLOTS)
+
+    def _all_tables(self) -> dict[str, str]:
+        row = self.tables["pending"]
+        return {**self.tables, "future": row, "stragglers": row if "landed_at" in row else f"{row}, landed_at timestamp"}
+
+    def _timed(self, inbox: Inbox, instant: Column) -> DataFrame:
+        """Spark skips a trigger without input, so each also gets one row that has nothing but the time."""
+        needed = [*self.store.schemas["pending"].names, *self.intake_columns, *([FILE_COLUMN] * inbox.is_limited)]
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        rows = self.prepare(inbox.stream()).select(*needed, instant.alias(CLOCK_COLUMN))
+        return rows.unionByName(ticks.select(instant.alias(CLOCK_COLUMN)), allowMissingColumns=True)
+
+    def _slot_at(self, instant: int) -> int:
+        return instant // (self.slot_seconds * 1_000_000)
+
+    def _boundary(self, instant: int | None, first_unread: int | None = None) -> int:
+        """The first slot that is not complete."""
+        boundary = self._first_open if instant is None else self._slot_at(instant) - self.grace_slots
+        boundary = boundary if first_unread is None else min(boundary, first_unread)
+        return max(self._first_open, boundary - boundary % self.slots_per_release)
+
+    def _first_unread_slot(self, rows: DataFrame, change: Change, inbox: Inbox, instant: int | None) -> int | None:
+        before = self.store.notes.get("bookmark")
+        bookmark = change.notes["bookmark"] = move_bookmark(before and Bookmark(*before), rows)
+        unread = inbox.unread(bookmark, landed_by=max(instant or 0, bookmark.modified if bookmark else 0))
+        return self.prepare(unread).agg(F.min(self.slot_column)).first()[0]
+
+    def _future_before(self, boundary: int) -> DataFrame:
+        return self.store.read_between("future", self.slot_column, self._first_open, boundary - 1)
+
+    def _release(self, boundary: int, arrived: DataFrame | None, change: Change) -> None:
+        """Hand on the slots before the boundary, and leave the other rows pending."""
+        slot, rows, complete = F.col(self.slot_column), self.store.read("pending"), None
+        if self.store.has_files("future"):
+            rows = rows.unionByName(self._future_before(boundary))
+        if arrived is not None:
+            rows = rows.unionByName(arrived.select(*rows.columns))
+        if boundary > self._first_open and (arrived is not None or rows.inputFiles()):
+            complete = Slots.of(rows.where(slot < boundary), self.slot_column)
+
+        if complete:
+            self.apply_slots(complete, change)
+            change.replace("pending", rows.where(slot >= boundary))
+        elif arrived is not None:
             change.append("pending", arrived)
-            return
-
-        if ends_feed:
+        if boundary < self._boundary(END_OF_FEED):
+            change.notes["first_open_slot"] = boundary
+        elif complete:
+            # Should the feed be taken up again, the slots after its last one are still open.
             change.clear("pending")
-        else:
-            change.replace("pending", waiting.where(slot >= boundary))
-        change.notes["first_open_slot"] = (max(complete) // span + 1) * span
-        sizes = BatchSizes(sum(complete.values()), max(complete.values())) if len(newest) < MAX_MEASURED_SLOTS else None
-        self.apply_slots(Slots(waiting.where(slot < boundary), max(complete), sizes), change)
-
-    def flush(self) -> None:
-        """Complete the last slot, because the feed has ended. Call this only while no query is running."""
-        if self.store.has_files("pending"):
-            with self.store.transaction() as change:
-                SlotJob.apply(self, self.store.read("pending").limit(0), change, ends_feed=True)
-
-    def drain(
-        self, stream: DataFrame, ends_feed: bool = False, after_commit: Callable[[], None] | None = None
-    ) -> None:
-        super().drain(stream, ends_feed, after_commit)
-        if ends_feed:
-            self.flush()
+            change.notes["first_open_slot"] = (complete.last // self.slots_per_release + 1) * self.slots_per_release
 
 
 class PostJob(SlotJob):
     """A job over the original English posts of a stream, whose slots are the 15-second batches of arrival."""
 
     slot_column = "batch_no"
+    slot_seconds = clock.BATCH_SECONDS
     tables = {"pending": "post_id bigint, received_at timestamp, batch_no bigint, content string"}
 
     def __init__(self, spark: SparkSession, root: str, classifier: Classifier, grace_slots: int = 0):
@@ -195,7 +274,7 @@ class PostJob(SlotJob):
         self.classifier = classifier
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return original_posts(stream).select(*self.store.schemas["pending"].names)
+        return original_posts(stream)
 
     def classify(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:
         return self.classifier.classify_batches(slots.rows, keep, slots.sizes)

@@ -48,6 +48,8 @@ class OnlineSvm(SlotJob):
     """
 
     slot_column = "epoch_day"
+    slot_seconds = clock.DAY_SECONDS
+    far_ahead_slots = 1
     tables = {
         "pending": "epoch_day bigint, label int, content string",
         "weights": WEIGHTS_SCHEMA,
@@ -60,8 +62,7 @@ class OnlineSvm(SlotJob):
         self.penalty = penalty
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = clock.period_number("posted_at", clock.DAY_SECONDS).alias("epoch_day")
-        return labelled_examples(stream).where(F.col("posted_at").isNotNull()).select(day, "label", "content")
+        return labelled_examples(stream).withColumn("epoch_day", clock.period_number("posted_at", self.slot_seconds))
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
         hashed = hash_once(slots.rows, self.featurizer, ["epoch_day", "label"])

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions import clock
-from moodwire.functions.sentiment import COUNTS, COUNTS_SCHEMA
+from moodwire.functions.sentiment import COUNTS, COUNTS_SCHEMA, count_sentiments
 from moodwire.operators import counts
+from moodwire.operators.changes import timeline_changes
 from moodwire.operators.ordering import running_sums
 from moodwire.sources.results import POSTS_SCHEMA, STORED_POST_FIELDS, TIMELINE_SCHEMA, keyed_polar_posts
 from moodwire.sources.store import Change
@@ -69,19 +69,8 @@ class TimelineChanges(PostJob):
     }
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
-        batches = counts.batch_counts(self.classify(slots))
-        batches = runtime.materialize(batches.withColumn("epoch_hour", clock.hour_of_batch()))
-        timeline = self.store.read("timeline")
-        stored = timeline.select("epoch_hour", F.struct(*COUNTS).alias("stored"))
-
-        hour_so_far = Window.partitionBy("epoch_hour").orderBy("batch_no")
-        opens_hour = F.col("stored").isNull() & (F.row_number().over(hour_so_far) == 1)
-        bars = [
-            (F.coalesce(F.col("stored")[name], F.lit(0)) + F.sum(name).over(hour_so_far)).alias(name)
-            for name in ("n_positive", "n_negative")
-        ]
-        kind = F.when(opens_hour, "added").otherwise("changed").alias("change_kind")
-        label = clock.hour_label(F.col("epoch_hour"))
-        joined = batches.join(stored, "epoch_hour", "left")
-        change.append("changes", joined.select("batch_no", "epoch_hour", label, kind, *bars))
-        change.replace("timeline", counts.add_counts(timeline, batches))
+        hours = self.classify(slots, ["received_at"]).groupBy("batch_no", clock.epoch_hour("received_at"))
+        counted, timeline = runtime.materialize(hours.agg(*count_sentiments())), self.store.read("timeline")
+        changes = timeline_changes(counted, timeline).select("*", clock.hour_label(F.col("epoch_hour")))
+        change.append("changes", changes, key="batch_no")
+        change.replace("timeline", counts.add_counts(timeline, counted))

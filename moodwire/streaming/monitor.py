@@ -5,58 +5,136 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire import runtime
 from moodwire.functions import clock
-from moodwire.functions.sentiment import COUNTS_SCHEMA, count_sentiments
+from moodwire.functions.sentiment import COUNTS_SCHEMA, count_sentiments, is_polar
 from moodwire.functions.text import or_empty
 from moodwire.operators import counts
+from moodwire.operators.changes import CHANGES_SCHEMA, dashboard_changes
 from moodwire.operators.idf import BatchSizes
 from moodwire.operators.ordering import top_per_group
 from moodwire.operators.scoring import Classifier, LinearModel, score_batches
 from moodwire.operators.selection import is_original
-from moodwire.sources.results import ResultStore, keyed_polar_posts
+from moodwire.sources.results import STORED_POST_FIELDS, ResultStore, keyed_polar_posts
 from moodwire.sources.store import Change
+from moodwire.sources.streams import Inbox
 from moodwire.streaming.job import PostJob, Slots
 
 
 class SentimentMonitor(PostJob):
     """Classifies each batch, adds it to the totals and the timeline, and shows its polar posts.
 
-    A batch without original posts changes nothing. An all-neutral batch is counted and empties the stored posts.
+    A batch without original posts changes nothing. An all-neutral batch is counted and empties the stored posts. A post
+    counts in the hour of its ``received_at``, also when it came too late for its own batch. With ``log_changes``, the
+    same pass appends to ``changes`` whatever a subscribed dashboard has to redraw.
     """
 
     store_class = ResultStore
+    tables = {**PostJob.tables, "changes": CHANGES_SCHEMA}
+    # Columns that ``record`` counts by, besides batch and hour.
+    counted_by: ClassVar[tuple[str, ...]] = ()
+
+    def __init__(
+        self, spark: SparkSession, root: str, classifier: Classifier, grace_slots: int = 0, log_changes: bool = False
+    ):
+        super().__init__(spark, root, classifier, grace_slots)
+        self.log_changes = log_changes
 
     def apply_slots(self, slots: Slots, change: Change) -> None:
-        # Only the newest batch is shown, so the texts of the others need not be carried through the scoring.
-        shown = slots.rows.withColumn("shown", F.when(F.col("batch_no") == slots.last, F.col("content")))
-        classified = self.classify(replace(slots, rows=shown), ["post_id", "received_at", "shown"])
-        self.record(runtime.materialize(classified.withColumnRenamed("shown", "content")), change, slots.last)
+        self.record(self.classify_for_store(slots), change, slots.last)
+
+    def classify_for_store(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:
+        """Classify, carrying only those texts through the scoring that can be shown."""
+        shown = slots.rows.withColumn("shown", F.when(self._is_shown(slots.last), F.col("content")))
+        classified = self.classify(replace(slots, rows=shown), ["post_id", "received_at", "shown", *keep])
+        return classified.withColumnRenamed("shown", "content")
+
+    def record(self, classified: DataFrame, change: Change, last_batch: int) -> DataFrame:
+        """Update the tables from one reading of the classified posts, and return their counts.
 
-    def record(self, classified: DataFrame, change: Change, last_batch: int) -> None:
-        change.replace("posts", keyed_polar_posts(classified.where(F.col("batch_no") == last_batch)))
-        self.store.add_counts(change, counts.hourly_counts(classified))
+        A post that is shown is a group of its own. All others are reduced to counts before anything is kept.
+        """
+        post = F.when(self._is_shown(last_batch) & is_polar(), F.struct(*STORED_POST_FIELDS, "sentiment", "score"))
+        groups = classified.groupBy("batch_no", clock.epoch_hour("received_at"), *self.counted_by, post.alias("post"))
+        counted = runtime.materialize(groups.agg(*count_sentiments()))
+        copies = F.inline(F.array_repeat("post", F.col("n_total").cast("int")))
+        shown = counted.where(F.col("post").isNotNull()).select("batch_no", copies)
+
+        change.replace("posts", keyed_polar_posts(shown.where(F.col("batch_no") == last_batch)))
+        self.store.add_counts(change, counted)
+        if self.log_changes:
+            before = self.store.read("totals"), self.store.read("timeline")
+            change.append("changes", dashboard_changes(counted, shown, *before), key="batch_no")
+        return counted
+
+    def _is_shown(self, last_batch: int) -> Column:
+        return F.lit(self.log_changes) | (F.col("batch_no") == last_batch)
+
+
+class RelayMonitor(SentimentMonitor):
+    """For parallel receivers whose deliveries carry ``landed_at``, the time at which they reached the job.
+
+    A delivery that landed after its own batch had ended joins the batch in which it landed, whenever it is read. Each
+    one is logged in ``deliveries`` with its label and its ``timing``: 'on_time', 'late' or 'early'.
+    """
+
+    tables = {
+        **SentimentMonitor.tables,
+        "pending": f"{PostJob.tables['pending']}, delivery_id bigint, landed_at timestamp",
+        "deliveries": (
+            "delivery_id bigint, post_id bigint, timing string, batch_no bigint, epoch_hour bigint, score double, "
+            "sentiment string"
+        ),
+    }
+
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        classified = runtime.materialize(self.classify_for_store(slots, ["delivery_id", "landed_at"]))
+        delay = clock.batch_no("landed_at") - clock.batch_no("received_at")
+        timing = F.when(delay > 0, "late").when(delay < 0, "early").otherwise("on_time")
+        change.append("deliveries", classified.select("*", timing.alias("timing"), clock.epoch_hour("received_at")))
+        change.notes["last_batch_no"] = slots.last
+        self.record(classified, change, slots.last)
+
+    def status(self) -> DataFrame:
+        """One row on the store as it stands: its totals, its hours, its newest batch, and the rows that still wait."""
+
+        def size(rows: DataFrame, name: str) -> Column:
+            return rows.agg(F.count("*")).scalar().alias(name)
+
+        return counts.totals(self.store.read("totals")).select(
+            "*",
+            size(self.store.read("timeline"), "n_hours"),
+            F.lit(self.store.notes.get("last_batch_no")).cast("bigint").alias("last_batch_no"),
+            size(self.store.read("posts"), "n_stored_posts"),
+            size(self.waiting(), "n_waiting"),
+        )
 
 
 class WallClockMonitor(SentimentMonitor):
     """For feeds without a trustworthy arrival time: each trigger is one batch, counted in the hour it ran in.
 
-    Spark logs a micro-batch's timestamp with its offsets, so a micro-batch that is run again keeps its hour.
+    Spark logs a micro-batch's timestamp with its offsets, so a micro-batch that is run again keeps its hour. A limit on
+    the intake decides which posts share a batch, and with that their IDF.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.withColumn("received_at", F.current_timestamp()))
 
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        n_posts, batch_no = rows.agg(F.count("*"), F.max("batch_no")).first()
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
+        posts = rows.where(F.col("batch_no").isNotNull())
+        n_posts, batch_no = posts.agg(F.count("*"), F.max("batch_no")).first()
         if n_posts:
-            self.apply_slots(Slots(rows, batch_no, BatchSizes(n_posts, n_posts)), change)
+            self.apply_slots(Slots(posts, batch_no, BatchSizes(n_posts, n_posts)), change)
             change.notes["n_classified"] = self.n_classified + n_posts
 
+    def advance(self, instant: int) -> None:
+        """No post ever waits here."""
+
     @property
     def n_classified(self) -> int:
         """How many posts this job has stored counts for, over all its runs."""
@@ -66,26 +144,23 @@ class WallClockMonitor(SentimentMonitor):
 class DeduplicatingMonitor(SentimentMonitor):
     """Counts each post id once, at its earliest delivery, however much later it is delivered again.
 
-    ``dropDuplicates`` would keep an arbitrary delivery out of a micro-batch, so the ids seen so far are a table.
+    ``dropDuplicates`` would keep an arbitrary delivery out of a micro-batch, so the ids seen so far are a table. Repeats
+    are told when their batch completes, so the order in which files are read does not matter.
     """
 
     tables = {**SentimentMonitor.tables, "seen": "post_id bigint"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A first delivery that the filters drop still makes the later ones repeats. It goes on without its text.
-        content = F.when(is_original(), or_empty("text")).alias("content")
-        return stream.select("post_id", "received_at", clock.batch_no("received_at"), content)
+        content = F.when(is_original(), or_empty("text"))
+        return stream.withColumns({"batch_no": clock.batch_no("received_at"), "content": content})
 
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
-        first = top_per_group(rows, ["post_id"], ["received_at"], 1)
-        if self.store.has_files("seen"):
-            # Ids grow with time, so this range lets Parquet statistics skip most of the history.
-            lowest, highest = rows.agg(F.min("post_id"), F.max("post_id")).first()
-            seen = self.store.read("seen").where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
-            first = first.join(seen, "post_id", "left_anti")
-        first = runtime.materialize(first)
-        self.store.extend_ledger(change, "seen", first)
-        super().apply(first.where(F.col("content").isNotNull()), change, ends_feed)
+    def apply_slots(self, slots: Slots, change: Change) -> None:
+        unseen = self.store.without_known(slots.rows, "seen", "post_id")
+        first = runtime.materialize(top_per_group(unseen, ["post_id"], ["received_at"], 1))
+        change.append("seen", first, key="post_id")
+        if kept := Slots.of(first.where(F.col("content").isNotNull()), self.slot_column):
+            super().apply_slots(kept, change)
 
 
 @dataclass(frozen=True)
@@ -103,6 +178,7 @@ class SwappingMonitor(SentimentMonitor):
     """
 
     tables = {**SentimentMonitor.tables, "model_hours": f"epoch_hour bigint, model_name string, {COUNTS_SCHEMA}"}
+    counted_by = ("model_name",)
 
     def __init__(
         self,
@@ -111,8 +187,9 @@ class SwappingMonitor(SentimentMonitor):
         classifier: Classifier,
         successor: ModelChange | None = None,
         grace_slots: int = 0,
+        log_changes: bool = False,
     ):
-        super().__init__(spark, root, classifier, grace_slots)
+        super().__init__(spark, root, classifier, grace_slots, log_changes)
         self.successor = successor
 
     def classify(self, slots: Slots, keep: Sequence[str] = ()) -> DataFrame:
@@ -125,8 +202,7 @@ class SwappingMonitor(SentimentMonitor):
         name = F.when(is_new, self.successor.model.name).otherwise(current.name)
         return scored.withColumns({"score": score, "sentiment": self.classifier.band.label(score), "model_name": name})
 
-    def record(self, classified: DataFrame, change: Change, last_batch: int) -> None:
-        super().record(classified, change, last_batch)
-        added = classified.groupBy(clock.hour_of_batch(), "model_name").agg(*count_sentiments())
-        stored = self.store.read("model_hours")
-        change.replace("model_hours", counts.add_counts(stored, added, key=["epoch_hour", "model_name"]))
+    def record(self, classified: DataFrame, change: Change, last_batch: int) -> DataFrame:
+        counted, stored = super().record(classified, change, last_batch), self.store.read("model_hours")
+        change.replace("model_hours", counts.add_counts(stored, counted, key=["epoch_hour", "model_name"]))
+        return counted

@@ -12,6 +12,7 @@ from moodwire.operators import counts
 from moodwire.operators.ordering import running_sums
 from moodwire.sources.results import TIMELINE_SCHEMA
 from moodwire.sources.store import Change
+from moodwire.sources.streams import Inbox
 from moodwire.streaming.job import PostJob, Slots, StoreJob
 
 
@@ -51,8 +52,8 @@ class SlidingSentiment(PostJob):
     def apply_slots(self, slots: Slots, change: Change) -> None:
         window = F.window(F.timestamp_seconds(F.col("batch_no") * clock.BATCH_SECONDS), self.length, self.slide)
         added = (
-            self.classify(slots)
-            .groupBy("batch_no")
+            self.classify(slots, ["received_at"])
+            .groupBy(clock.batch_no("received_at"))
             .agg(*count_sentiments(), F.sum("score").alias("score_sum"))
             .withColumn("window", window)
             .withColumn("window_start", F.unix_seconds("window.start"))
@@ -116,7 +117,7 @@ class HourlyCounter(StoreJob):
         hours = stream.groupBy(F.window("received_at", "1 hour")).agg(*count_sentiments())
         return hours.select(clock.epoch_hour("window.start"), *COUNTS)
 
-    def apply(self, rows: DataFrame, change: Change, ends_feed: bool) -> None:
+    def apply(self, rows: DataFrame, change: Change, inbox: Inbox) -> None:
         versions = self.store.read("timeline").withColumn("is_new", F.lit(False))
         versions = versions.unionByName(rows.withColumn("is_new", F.lit(True)))
         newest = [F.max_by(name, "is_new").alias(name) for name in COUNTS]

@@ -142,6 +142,12 @@ def _store_exports() -> list[tuple]:
     return rows + [(-101 - k, -1 - k, at(k % 2), payloads[0]) for k in range(len(payloads))]
 
 
+def _backup_chunks() -> list[tuple]:
+    files = [(store_id, payload) for export_id, store_id, _, payload in _store_exports() if export_id == store_id]
+    rows = [(store_id, 50 * at - 700, text[at : at + 5]) for store_id, text in files for at in range(0, len(text) + 1, 5)]
+    return [(-1 - k, *row) for k, row in enumerate(rows)]
+
+
 def _stored_posts() -> list[tuple]:
     scores = [None, math.nan, math.inf, -math.inf, 0.3, -0.2, 0.300_001, 1e-300]
     labels = [None, "Positive", "Negative"]
@@ -163,6 +169,7 @@ def _odd_rows() -> dict[str, list[tuple]]:
         "count_updates": _count_updates(),
         "stored_posts": _stored_posts(),
         "store_exports": _store_exports(),
+        "backup_chunks": _backup_chunks(),
     }
 
 

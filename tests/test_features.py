@@ -30,9 +30,9 @@ def test_kept_terms_line_up_with_their_buckets(frame):
     assert row.buckets == [brute_force.bucket(term) for term in row.terms]
 
 
-def test_an_overlong_stop_word_list_is_refused(spark):
-    with pytest.raises(ValueError):
-        tables.stop_word_list(spark.range(tables.MAX_STOP_WORDS + 1).selectExpr("string(id)"))
+def test_a_very_long_stop_word_list_is_applied_whole(spark, frame):
+    featurizer = Featurizer(tables.stop_word_list(spark.range(12_346).selectExpr("string(id)")))
+    assert featurizer.with_terms(frame([("0 12345 12346",)], "content string")).first().terms == ["12346"]
 
 
 def test_tfidf_agrees_with_mllib(spark, frame):

@@ -41,7 +41,10 @@ MEANINGFUL_WITHOUT_ROWS = (
     "neutral_band_tuning",
     "sentiment_shares",
     "store_export",
+    "store_import",
     "store_reset",
+    "store_takeover",
+    "stream_timely_results",
     "svm_cross_validation",
     "svm_feature_variants",
     "svm_train",

@@ -6,9 +6,11 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.jobs import recovery
-from moodwire.sources import backups
+from moodwire.plans import storage
+from moodwire.sources import backups, json_fragments
 from moodwire.sources.results import TIMELINE_SCHEMA, ResultStore
 from moodwire.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows
@@ -26,9 +28,10 @@ def counts(total, positive, negative, neutral):
     }
 
 
+# Its total is not the sum of its hours, and has to stay as it is.
 DOCUMENT = {
     "classifiedTweets": {'k"1': {"content": CONTENT, "score": 0.1 + 0.2, "sentiment": "Positive"}},
-    "classifiedTweetsStats": counts(9, 3, 2, 4),
+    "classifiedTweetsStats": counts(100, 3, 2, 4),
     "classifiedTweetsTimelineStats": {
         "99": {"hour": 99, "stats": counts(3, 1, 1, 1)},
         "100": {"hour": 100, "stats": counts(6, 2, 1, 3)},
@@ -79,7 +82,9 @@ def test_a_cut_off_backup_is_not_imported_in_either_layout(spark, frame, tmp_pat
     recovery.export_store(store, str(tmp_path / "whole.json"))
     (tmp_path / "own.json").write_text("".join((tmp_path / "whole.json").read_text().splitlines(True)[:-2]))
     (tmp_path / "foreign.json").write_text(json.dumps(DOCUMENT)[:-1])
-    for name in ("own.json", "foreign.json"):
+    (tmp_path / "comma.json").write_text(json.dumps(DOCUMENT) + ",")
+    (tmp_path / "empty.json").write_text("")
+    for name in ("own.json", "foreign.json", "comma.json", "empty.json"):
         with pytest.raises(ValueError):
             recovery.import_backup(store, str(tmp_path / name))
     assert_same_rows(store.read("timeline"), hours)
@@ -99,6 +104,58 @@ def test_restore_takes_the_newest_readable_backup_and_can_be_repeated(spark, fra
     for _ in range(2):
         recovery.restore_newest(restored, frame(exports, SCHEMAS["store_exports"]))
         assert_same_rows(restored.read("posts"), [(1, 1, 'k"1', CONTENT, "Positive", 0.1 + 0.2)])
-        assert_same_rows(restored.read("totals"), [(1, 1, 9, 3, 2, 4), (2, 4, 0, 0, 0, 0)])
+        assert_same_rows(restored.read("totals"), [(1, 1, 100, 3, 2, 4), (2, 4, 0, 0, 0, 0)])
         assert_same_rows(restored.read("timeline"), [(1, 1, 99, 3, 1, 1, 1), (1, 1, 100, 6, 2, 1, 3)])
         assert_same_rows(restored.read("quarantine"), [exports[1]])
+
+
+def test_a_store_is_taken_over_only_once(spark, frame, tmp_path):
+    backup = backups.parse_backups(frame([(json.dumps(DOCUMENT),)], "payload string"))
+    for _ in range(2):
+        store = ResultStore(spark, str(tmp_path))
+        recovery.take_over(store, backup)
+        with store.transaction() as change:
+            store.add_counts(change, frame([(100, 1, 1, 0, 0)], TIMELINE_SCHEMA))
+    assert_same_rows(store.read("totals"), [(102, 5, 2, 4)])
+    assert_same_rows(store.read("timeline"), [(99, 3, 1, 1, 1), (100, 8, 4, 1, 3)])
+
+
+def test_fragments_hold_every_entry_and_any_damage_wherever_the_text_is_cut(frame):
+    texts = ['"}, "x": {', "\\", '\\"}, "', "[{😀", 'null, "']
+    posts = {f"k{n}{text}": {"content": text, "more": [{}, "x"]} for n, text in enumerate(texts * 3)}
+    document = {"list": [{}, "a", {}, "b"], **DOCUMENT, "classifiedTweets": {"none": None, **posts}}
+    sound = json.dumps(document).replace("classifiedTweets", "classified\\u0054weets")
+    damaged = [sound[:-1], sound + "{}", sound.replace('}, "k9', '},, "k9'), sound.replace('}, "k9', '}}, "k9')]
+    sizes = (1, 7, 11, 29, 64, 10_000)
+    pieces = [
+        (len(sizes) * kind + k, start, text[start : start + size])
+        for kind, text in enumerate([sound, *damaged])
+        for k, size in enumerate(sizes)
+        for start in range(0, len(text), size)
+    ]
+    fragments = json_fragments.fragments(frame(pieces, "document bigint, piece_no bigint, text string"))
+    parsed = backups.parse_backups(fragments).checkpoint()
+    assert {row.document for row in backups.unreadable(parsed).collect()} == set(range(len(sizes), 5 * len(sizes)))
+    assert parsed.where("document = 3").count() > 10
+
+    found = backups.backup_posts(parsed.where(F.col("document") < len(sizes))).select("post_key", "content")
+    assert_same_rows(found, [("none", ""), *((key, own["content"]) for key, own in posts.items())] * len(sizes))
+    assert backups.backup_timeline(parsed.where(F.col("document") < len(sizes))).count() == 2 * len(sizes)
+
+
+def test_a_backup_beyond_the_size_of_a_variant_is_read_whole(spark, tmp_path):
+    n_posts = 70_000
+    posts = {f"key{n}": {"content": "a long post, " + "la " * 660} for n in range(n_posts)}
+    (tmp_path / "large.json").write_text(json.dumps({**DOCUMENT, "classifiedTweets": posts}))
+    assert (tmp_path / "large.json").stat().st_size > 128 << 20
+
+    store = ResultStore(spark, str(tmp_path / "store"))
+    recovery.import_backup(store, str(tmp_path / "large.json"))
+    assert (store.read("posts").count(), store.read("timeline").count()) == (n_posts, 2)
+
+    payload = spark.read.text(str(tmp_path / "large.json"), wholetext=True).selectExpr("1L", "2L", "now()", "value")
+    payload.toDF("export_id", "store_id", "exported_at", "payload").write.parquet(f"{tmp_path}/store_exports.parquet")
+    assert_same_rows(storage.export_totals_audit(spark, str(tmp_path)), [(1, 2, "drifted", 2, 91, 0, 0, 0)])
+    assert storage.export_posts_scan(spark, str(tmp_path)).count() == n_posts
+    assert storage.export_counts_scan(spark, str(tmp_path)).count() == 3
+    assert storage.store_restore(spark, str(tmp_path)).count() == 2

@@ -26,7 +26,6 @@ def test_changes_are_there_after_reopening(spark, tmp_path):
     assert store.read("log").columns == ["id"] and ids(store, "log") == []
     record(store, 1)
     record(store, 2)
-    store.compact("log")
     reopened = TableStore(spark, str(tmp_path), TABLES)
     assert (ids(reopened, "log"), ids(reopened, "latest"), reopened.notes) == ([1, 2], [2], {"number": 2})
 
@@ -60,11 +59,35 @@ def test_a_run_expires_its_own_replaced_folders_and_no_others(spark, tmp_path):
     assert ids(TableStore(spark, str(tmp_path), TABLES), "log") == [1, 2, 3, 4, 5, 6]
 
 
-def test_a_ledger_keeps_every_row_in_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("moodwire.sources.store.MAX_LEDGER_PARTS", 2)
+def folders(rows):
+    return {path.rpartition("/")[0] for path in rows.inputFiles()}
+
+
+def append_ids(store, first, last):
+    with store.transaction() as change:
+        change.append("log", store.spark.range(first, last), key="id")
+
+
+def test_small_appends_are_folded_and_old_folders_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodwire.sources.store.FOLD_PARTS", 3)
+    store, history = TableStore(spark, str(tmp_path), TABLES), []
+    for number in range(13):
+        append_ids(store, number, number + 1)
+        history.append(folders(store.read("log")))
+    assert ids(store, "log") == list(range(13))
+    assert list(map(len, history)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3] and history[8] <= history[-1]
+
+    monkeypatch.setattr("moodwire.sources.store.MAX_FOLD_BYTES", 0)
+    for number in (13, 14):
+        append_ids(store, number, number + 1)
+    assert history[-1] <= folders(store.read("log"))
+
+
+def test_a_ledger_is_read_only_where_the_new_keys_fall(spark, frame, tmp_path):
+    for first, last in (0, 10), (10, 20), (20, 20), (20, 30), (30, 40):
+        append_ids(TableStore(spark, str(tmp_path), TABLES), first, last)
     store = TableStore(spark, str(tmp_path), TABLES)
-    for number in range(5):
-        with store.transaction() as change:
-            store.extend_ledger(change, "log", spark.range(number, number + 1))
-    assert ids(store, "log") == [0, 1, 2, 3, 4]
-    assert len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}) <= 2
+    unknown = store.without_known(frame([(3,), (39,), (40,)], "id bigint"), "log", "id")
+    assert [row.id for row in unknown.collect()] == [40] and len(folders(unknown)) == 2
+    assert store.without_known(spark.range(50, 52), "log", "id").count() == 2
+    assert len(folders(store.read_between("log", "id", 19, 20))) == 2

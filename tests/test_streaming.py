@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.operators.features import Featurizer
 from moodwire.sources import streams
 from moodwire.sources.tables import SCHEMAS
@@ -44,16 +48,25 @@ def run_with_restarts(new_job, deliveries):
         job = new_job()
         if number == 0:
             with pytest.raises(StreamingQueryException, match="Crash"):
-                job.drain(delivery.stream, after_commit=crash)
+                job.drain(delivery.inbox, delivery.until, after_commit=crash)
         else:
             job.run([delivery])
     return job
 
 
+def swapping_monitor(spark, root, classifier):
+    cheerful = replace(classifier.model, name="new", weights=classifier.model.weights.withColumn("weight", F.lit(1.0)))
+    return monitor.SwappingMonitor(spark, root, classifier, monitor.ModelChange(cheerful, at(3003)))
+
+
 @pytest.mark.parametrize(
     ("job_class", "tables"),
     [
         (monitor.DeduplicatingMonitor, ["timeline", "totals", "seen"]),
+        (partial(SentimentMonitor, log_changes=True), ["changes", "timeline", "totals", "posts"]),
+        (swapping_monitor, ["model_hours", "timeline"]),
+        (logs.PolarPostLog, ["archive"]),
+        (windows.SlidingSentiment, ["windows"]),
         (logs.RunningTotals, ["batches", "totals"]),
         (logs.TimelineChanges, ["changes", "timeline"]),
         (windows.NegativeEpisodes, ["alerts"]),
@@ -68,12 +81,19 @@ def test_an_interrupted_run_equals_an_uninterrupted_one(spark, frame, classifier
     )
     for table in tables:
         assert not whole.store.read(table).isEmpty()
-        assert_same_rows(pieced.store.read(table), whole.store.read(table))
+        assert_same_rows(pieced.store.read(table).drop("post_key"), whole.store.read(table).drop("post_key"))
+
+
+def test_windowed_state_is_rebuilt_for_a_micro_batch_that_was_already_stored(spark, frame, tmp_path):
+    labels = frame([(at(n), "Positive") for n in (0, 1, 2, 3600)], "received_at timestamp, sentiment string")
+    deliveries = streams.replay(labels, "received_at", [micros(2)])
+    job = run_with_restarts(lambda: windows.HourlyCounter(spark, str(tmp_path)), deliveries)
+    assert_same_rows(job.store.read("timeline"), [(FIRST_HOUR, 3, 3, 0, 0), (FIRST_HOUR + 1, 1, 1, 0, 0)])
 
 
 def test_the_monitor_survives_a_crash_before_and_after_its_commit(spark, frame, classifier, tmp_path, monkeypatch):
     deliveries = streams.replay(frame(GLOOMY_POSTS, POSTS), "received_at", CUTS[:1])
-    stream = next(deliveries).stream
+    first = next(deliveries)
 
     def new_job():
         return SentimentMonitor(spark, str(tmp_path), classifier)
@@ -81,11 +101,11 @@ def test_the_monitor_survives_a_crash_before_and_after_its_commit(spark, frame,
     unlucky = new_job()
     monkeypatch.setattr(unlucky.store.folder, "create_text", crash)
     with pytest.raises(StreamingQueryException, match="Crash"):
-        unlucky.drain(stream)
+        unlucky.run([first])
     assert new_job().store.read("timeline").isEmpty()
 
     with pytest.raises(StreamingQueryException, match="Crash"):
-        new_job().drain(stream, after_commit=crash)
+        new_job().drain(first.inbox, first.until, after_commit=crash)
     assert_same_rows(new_job().store.read("timeline"), examples.timeline(GLOOMY_POSTS[: len(TEXTS)]))
 
     last = next(deliveries)
@@ -106,29 +126,34 @@ def test_an_empty_batch_keeps_the_stored_posts_and_a_neutral_one_clears_them(spa
     posts = [post(1, 0, "lovely"), post(2, 1, "awful"), post(3, 15, "nice", lang="fr"), post(4, 30, "pier")]
     job, seen = SentimentMonitor(spark, str(tmp_path), classifier), []
     for delivery in streams.replay(frame(posts, POSTS), "received_at", [micros(15), micros(30)]):
-        job.drain(delivery.stream)
-        job.flush()
+        job.run([delivery])
         stored = sorted(row.post_id for row in job.store.read("posts").collect())
         seen.append((stored, job.store.read("totals").first().n_total))
     assert seen == [([1, 2], 2), ([1, 2], 2), ([], 3)]
 
 
-@pytest.mark.parametrize(("grace", "batch_no"), [(0, FIRST_BATCH + 1), (3, FIRST_BATCH + 1), (4, FIRST_BATCH)])
+@pytest.mark.parametrize(("grace", "batch_no"), [(0, FIRST_BATCH + 4), (3, FIRST_BATCH + 1), (4, FIRST_BATCH)])
 def test_a_straggler_keeps_its_batch_only_within_the_grace(spark, frame, classifier, tmp_path, grace, batch_no):
     inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier, grace)
     for arrivals in ([post(1, 0, "nice"), post(2, 60, "nice")], [post(3, 1, "grim")]):
         frame(arrivals, POSTS).write.mode("append").parquet(inbox)
-        job.drain(streams.read_stream(spark, inbox, POSTS))
-    job.flush()
+        job.drain(streams.Inbox(spark, inbox, POSTS), until=micros(61))
+    job.advance(streams.END_OF_FEED)
     expected = [(1, FIRST_BATCH), (2, FIRST_BATCH + 4), (3, batch_no)]
     assert_same_rows(job.store.read("scores").select("post_id", "batch_no"), expected)
 
 
-def test_a_backlog_of_more_slots_than_are_measured_is_scored_whole(spark, frame, classifier, tmp_path, monkeypatch):
-    monkeypatch.setattr("moodwire.streaming.job.MAX_MEASURED_SLOTS", 2)
-    job = logs.ScoreLog(spark, str(tmp_path), classifier)
-    job.run(streams.replay(frame(GLOOMY_POSTS, POSTS), "received_at", []))
-    assert_same_rows(job.store.read("scores"), examples.classified(GLOOMY_POSTS))
+def test_a_backlog_of_very_many_slots_is_scored_whole(spark, frame, classifier, tmp_path):
+    posts = [*GLOOMY_POSTS, *(post(n, 15 * n, "nice") for n in range(1000, 26_000))]
+    job = logs.ScoreLog(spark, str(tmp_path), classifier).run(streams.replay(frame(posts, POSTS), "received_at", []))
+    assert_same_rows(job.store.read("scores"), examples.classified(posts))
+
+
+def test_a_large_table_is_replayed_in_many_even_stretches(spark, data_dir, monkeypatch):
+    posts = spark.read.parquet(f"{data_dir}/posts.parquet")
+    monkeypatch.setattr(streams, "REPLAY_STRETCH_BYTES", runtime.estimated_bytes(posts) // 5 + 1)
+    sizes = [spark.read.parquet(delivery.inbox.folder).count() for delivery in streams.replay(posts, "received_at")]
+    assert sizes[-1] == posts.count() and sizes == pytest.approx([k * sizes[-1] / 5 for k in range(1, 6)], rel=0.15)
 
 
 def test_running_idf_is_the_same_when_it_is_too_large_to_broadcast(spark, frame, classifier, tmp_path, monkeypatch):
@@ -141,14 +166,6 @@ def test_running_idf_is_the_same_when_it_is_too_large_to_broadcast(spark, frame,
     assert_same_rows(scores("sharded"), broadcast)
 
 
-def test_one_post_stamped_far_ahead_does_not_stall_the_stream(spark, frame, classifier, tmp_path):
-    inbox, job = str(tmp_path / "inbox"), logs.ScoreLog(spark, str(tmp_path / "store"), classifier)
-    for arrivals in ([post(1, 0, "nice"), post(2, 10**8, "nice")], [post(3, 60, "grim")]):
-        frame(arrivals, POSTS).write.mode("append").parquet(inbox)
-        job.drain(streams.read_stream(spark, inbox, POSTS))
-    assert_same_rows(job.store.read("scores").select("post_id", "batch_no"), [(1, FIRST_BATCH), (3, FIRST_BATCH + 4)])
-
-
 def test_late_posts_are_set_aside_and_timely_ones_update_earlier_hours(spark, frame, classifier, tmp_path):
     posts = [post(1, 5, ""), post(2, 3600, "", created_at=at(0)), post(3, 3600.5, "", created_at=at(0))]
     job = windows.EventTimeCounts(spark, str(tmp_path), classifier)
@@ -161,7 +178,7 @@ def test_the_wall_clock_monitor_works_off_a_backlog_in_limited_batches(spark, fr
     inbox = str(tmp_path / "inbox")
     frame(GLOOMY_POSTS, POSTS).repartition(2).write.parquet(inbox)
     job = monitor.WallClockMonitor(spark, str(tmp_path / "store"), classifier)
-    query = job.start(streams.read_stream(spark, inbox, POSTS, max_bytes_per_trigger=1), interval_seconds=0.2)
+    query = job.start(streams.Inbox(spark, inbox, POSTS, max_bytes_per_trigger=1), interval_seconds=0.2)
     stop_when(query, lambda: job.n_classified >= len(GLOOMY_POSTS))
     assert job.store.notes["micro_batch"] == 1
     assert job.store.read("totals").first().n_total == len(GLOOMY_POSTS)
