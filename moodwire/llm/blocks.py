@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +21,6 @@ _ROW_OVERHEAD_BYTES = 256
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers that see this checkout import it. Other machines get it through ``--py-files``."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
-
-
 def valid_text(text: Column | str) -> Column:
     """The text with null as empty, and with broken UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -46,7 +36,7 @@ def _block_slices(texts: pa.Array) -> Iterator[slice]:
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from one block of texts at a time. It never sees a null."""
-    share_library(SparkSession.active())
+    runtime.share_library(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_blocks(texts: pa.Array) -> pa.Array:
@@ -59,7 +49,7 @@ def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """What ``function`` makes of each block of rows. Blocks are sized by the column ``text``, which has no nulls."""
-    share_library(rows.sparkSession)
+    runtime.share_library(rows.sparkSession)
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import runtime
-from moodwire.llm import blocks
 
 LINKS_PER_TASK = 1_000_000
 
@@ -23,7 +22,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     jumps to the root of its root, and all links of a node meet in one task. Links are never grouped by root, so a giant
     component is no hot key, and a contracted node has at most one link from each task.
     """
-    blocks.share_library(links.sparkSession)
+    runtime.share_library(links.sparkSession)
     links = runtime.materialize(links.toDF("node", "root"))
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     stars = _contract(links.repartition(n_tasks))

@@ -1,13 +1,15 @@
 """Learning the insults of any language from documents that are labelled toxic or not.
 
-Candidates are the words and word stems that occur almost only in toxic documents. Many of them merely keep company with
-an insult, such as the rare words of a toxic page that was copied. So they are chosen greedily by the toxic documents
-that they explain, and a document counts for less with every chosen entry that it holds.
+Candidates are the words and word stems that make a document much likelier to be toxic. Many do so by chance, or merely
+keep company with an insult, such as the rare words of a toxic page that was copied. So a candidate must either explain a
+few documents that nothing else does, or be frequent without following any one insult.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,11 @@ MAX_CANDIDATES = 20_000
 
 _STEM_LENGTHS = range(3, 10)
 _ANY_ENDING = "*"
-_MIN_TOXIC_DOCS = 3
-_MIN_PRECISION = 0.8
-# What is left of a toxic document's weight after each entry that explains it, and what a clean one costs.
-_EXPLAINED, _CLEAN_COST = 0.4, 2.0
-_MIN_GAIN = 2.5
+# A candidate must multiply the odds of being toxic by this much. Its support is the number of its toxic documents
+# beyond those that half this ratio would lead one to expect.
+_MIN_ODDS_RATIO = 8
+_MIN_UNEXPLAINED_SUPPORT, _MIN_SUPPORT = 3, 6
+_MAX_COMPANY = 0.8
 
 
 def learn_lexicon(examples: DataFrame, max_candidates: int = MAX_CANDIDATES) -> Lexicon:
@@ -36,14 +38,16 @@ def learn_lexicon(examples: DataFrame, max_candidates: int = MAX_CANDIDATES) ->
     Counting is distributed. The ``max_candidates`` most frequent candidates, and which of them each toxic example
     holds, are gathered for the greedy choice, so the examples should be a bounded sample.
     """
-    candidates = _candidates(examples, max_candidates)
+    n_by_label = dict(examples.groupBy("toxic").count().collect())
+    min_odds = _MIN_ODDS_RATIO * (n_by_label.get(True, 0) + 1) / (n_by_label.get(False, 0) + 1)
+    candidates = _candidates(examples, min_odds, max_candidates)
     entries, n_toxic, n_clean = candidates["entry"].combine_chunks(), *(candidates[n].to_numpy() for n in (1, 2))
     held = blocks.map_texts("text", lambda texts: _held_entries(texts, entries), "array<int>")
     holdings = examples.where("toxic").select(held).toArrow()[0].combine_chunks()
     is_seed = pc.is_in(entries, pa.array(SEED_INSULTS)).to_numpy(zero_copy_only=False)
 
     words, stems = dict(Lexicon().words), {}
-    for number in _choose(holdings, n_clean, np.flatnonzero(is_seed)):
+    for number in _choose(holdings, (n_clean * min_odds / 2).tolist(), np.flatnonzero(is_seed).tolist()):
         entry = entries[number].as_py()
         weights = stems if entry.endswith(_ANY_ENDING) else words
         n_for, n_against = n_toxic[number] + 1, n_clean[number] + (0 if is_seed[number] else 1)
@@ -71,7 +75,7 @@ def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _candidates(examples: DataFrame, max_candidates: int) -> pa.Table:
+def _candidates(examples: DataFrame, min_odds: float, max_candidates: int) -> pa.Table:
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)
         for entries, owners, codes in _postings(block["text"]):
@@ -81,7 +85,7 @@ def _candidates(examples: DataFrame, max_candidates: int) -> pa.Table:
     counts = blocks.map_blocks(examples, count_block, "entry string, n_toxic bigint, n_clean bigint")
     counts = counts.groupBy("entry").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     n_toxic, is_seed = F.col("n_toxic"), F.col("entry").isin(*SEED_INSULTS)
-    is_telling = (n_toxic >= _MIN_TOXIC_DOCS) & (n_toxic >= _MIN_PRECISION * (n_toxic + F.col("n_clean")))
+    is_telling = (n_toxic >= _MIN_UNEXPLAINED_SUPPORT) & (n_toxic >= min_odds * (F.col("n_clean") + 1))
     # Of stems that explain the same documents, the longest comes first and wins: it is the least likely to overreach.
     order = is_seed.desc(), n_toxic.desc(), F.length("entry").desc(), "entry"
     return counts.where(is_seed | is_telling).orderBy(*order).limit(max_candidates).toArrow()
@@ -97,17 +101,24 @@ def _held_entries(texts: pa.Array, candidates: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
 
 
-def _choose(holdings: pa.ListArray, n_clean: np.ndarray, seeds: np.ndarray) -> list[int]:
-    docs, held = holdings.value_parent_indices().to_numpy(), holdings.flatten().to_numpy()
-    unexplained, costs, chosen = np.ones(len(holdings)), _CLEAN_COST * n_clean, []
+def _choose(holdings: pa.ListArray, expected: list[float], seeds: list[int]) -> list[int]:
+    """The numbers of the chosen candidates. Each candidate's toxic documents are the bits of one integer."""
+    holders = [0] * len(expected)
+    for doc, numbers in enumerate(holdings.to_pylist()):
+        for number in numbers:
+            holders[number] |= 1 << doc
 
-    def take(number: int) -> None:
-        chosen.append(number)
-        unexplained[docs[held == number]] *= _EXPLAINED
-        costs[number] = np.inf
+    def support(number: int, among: int = -1) -> int:
+        return (holders[number] & among).bit_count() - expected[number]
 
-    for number in seeds:
-        take(number)
-    while (gains := np.bincount(held, unexplained[docs], len(costs)).round(9) - costs).max(initial=0) >= _MIN_GAIN:
-        take(gains.argmax())
+    chosen, hopeful = list(seeds), range(len(holders))
+    unexplained = ~reduce(operator.or_, (holders[number] for number in seeds), 0)
+    while hopeful := [number for number in hopeful if support(number, unexplained) >= _MIN_UNEXPLAINED_SUPPORT]:
+        chosen.append(max(hopeful, key=partial(support, among=unexplained)))
+        unexplained &= ~holders[chosen[-1]]
+
+    for number in sorted(range(len(holders)), key=support, reverse=True):
+        company = max(((holders[number] & holders[other]).bit_count() for other in chosen), default=0)
+        if support(number) >= _MIN_SUPPORT and company < _MAX_COMPANY * holders[number].bit_count():
+            chosen.append(number)
     return chosen

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire import runtime
-from moodwire.llm import arrays, blocks
+from moodwire.llm import arrays
 from moodwire.llm.quantised_tiles import Quantised, first_copies, nearest_in_block
 
 BLOCK_COMPONENTS = 2 << 20
@@ -46,7 +46,7 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
     spark = queries.sparkSession
-    blocks.share_library(spark)
+    runtime.share_library(spark)
     queries, candidates = _usable(queries), _usable(candidates)
     n_rows = _block_count(queries, block_components)
     n_columns = max(_block_count(candidates, block_components), math.ceil(runtime.core_count(spark) / n_rows))
