@@ -1,4 +1,4 @@
-"""How the operators run on Spark: texts in blocks of bounded size, evenly dealt buckets, and staged tables."""
+"""How the operators run on Spark: texts in blocks of bounded size, and staged tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from moodwire import runtime
 from moodwire.llm.arrays import offsets_of, run_edges
@@ -26,6 +25,11 @@ def valid_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def joined_bytes(parts: Column) -> Column:
+    """An array of binary values as one, in linear time. The casts neither check nor change any byte."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
 def _block_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole rows that hold about ``BLOCK_BYTES``, plus at most one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
@@ -69,21 +73,6 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def bucket_count(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> int:
-    """Enough buckets to keep each below its size, and equally many for every shuffle partition."""
-    n_partitions = _shuffle_partitions(spark)
-    return n_partitions * max(1, math.ceil(n_bytes / bucket_bytes / n_partitions))
-
-
-def by_bucket(parcels: DataFrame) -> GroupedData:
-    """Group rows by their ``bucket`` number. Buckets are dealt out in turn, since hashing so few keys is uneven."""
-    return parcels.repartitionById(_shuffle_partitions(parcels.sparkSession), "bucket").groupBy("bucket")
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write rows as a table in the shared folder, which outlives any executor, and free the shuffles behind them.
 

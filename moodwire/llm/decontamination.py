@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -28,7 +29,7 @@ from moodwire.llm.words import letter_words
 ERROR_RATE = 0.2
 
 # A shard's vocabulary must fit the million code points in which words are spelled, with room for uneven shards.
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 3 << 20
 
 _MATCHES = "array<struct<edits: int, item_id: bigint>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
@@ -95,38 +96,54 @@ class PieceIndex:
                 yield edits, item_id
 
 
-def benchmark_matches(
-    text: Column | str, benchmark: DataFrame, error_rate: float = ERROR_RATE, shard_bytes: int = SHARD_BYTES
-) -> Column:
-    """The ``edits`` and ``item_id`` of every item that a text holds with at most that share of edits, closest first.
+def contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """Per row of ``doc_id`` and ``text``: whether it is ``contaminated``, and its ``matches``, closest first.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is measured and broadcast in shards of about ``shard_bytes``, so the
-    corpus is never shuffled. Items without words match nothing, and a repeated item is reported once.
+    ``benchmark`` has ``item_id`` and ``text``. A match is the ``edits`` and ``item_id`` of an item that the text holds
+    with at most ``error_rate`` edits per word. Items without words match nothing, and a repeated item is reported once.
+    A null or empty text is clean. Repeated rows and rows without an id are judged like any other.
     """
+    texts, searches = runtime.spread(docs.select("doc_id", "text")), _searches(benchmark, error_rate)
+    if len(searches) == 1:
+        found = texts.withColumn("matches", searches[0])
+    else:
+        hits = _hits(texts, searches)
+        found = texts.join(hits, _digest(texts["text"]) == hits["digest"], "left")
+    matches = F.sort_array(F.coalesce("matches", F.array()))
+    return found.select("doc_id", (F.size(matches) > 0).alias("contaminated"), matches.alias("matches"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """The rows that ``contamination`` finds clean, with all their columns."""
+    searches = _searches(benchmark, error_rate)
+    if len(searches) == 1:
+        return docs.where(F.size(searches[0]) == 0)
+    hits = _hits(docs, searches)
+    return docs.join(hits, _digest(docs["text"]) == hits["digest"], "left_anti")
+
+
+def _searches(benchmark: DataFrame, error_rate: float) -> list[Column]:
+    """The matches of ``text``, once for each shard of the benchmark. Only a shard of checked size is ever broadcast."""
     if not 0 <= error_rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), blocks.valid_text("text").alias("text"))
-    n_shards = max(1, math.ceil(blocks.text_bytes(items) / shard_bytes))
+    n_shards = max(1, math.ceil(blocks.text_bytes(items) / SHARD_BYTES))
 
-    def matches_of_shard(number: int) -> Column:
+    def search(number: int) -> Column:
         shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == number).distinct().toArrow()
         index = PieceIndex(shard["item_id"].to_pylist(), shard["text"].combine_chunks(), error_rate)
         shared = benchmark.sparkSession.sparkContext.broadcast(index)
-        return blocks.map_texts(text, lambda texts: shared.value.search(texts), _MATCHES)
-
-    return F.sort_array(F.concat(*map(matches_of_shard, range(n_shards))))
+        return blocks.map_texts("text", lambda texts: shared.value.search(texts), _MATCHES)
 
+    return list(map(search, range(n_shards)))
 
-def contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """Per row of ``doc_id`` and ``text``: whether it is ``contaminated``, and its ``matches``.
 
-    A null or empty text is clean. Repeated rows and rows without an id are judged like any other.
-    """
-    matches = benchmark_matches("text", benchmark, error_rate).alias("matches")
-    found = runtime.spread(docs.select("doc_id", "text")).select("doc_id", matches)
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+def _digest(text: Column | str) -> Column:
+    return F.sha2(text, 256)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows whose ``text`` holds no benchmark item."""
-    return docs.where(F.size(benchmark_matches("text", benchmark, error_rate)) == 0)
+def _hits(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """The ``matches`` per ``digest`` of a contaminated text, from one scan per shard, so that no task holds two."""
+    scans = (docs.select(_digest("text").alias("digest"), F.explode_outer(found).alias("match")) for found in searches)
+    hits = reduce(DataFrame.union, scans).dropna().groupBy("digest").agg(F.collect_set("match").alias("matches"))
+    return runtime.materialize(hits)

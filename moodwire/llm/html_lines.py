@@ -140,10 +140,6 @@ class _LineReader(HTMLParser):
         """Browsers take ``<![...`` for a comment, whereas the inherited method rejects keywords that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def updatepos(self, i: int, j: int) -> int:
-        """Source positions are not needed, and tracking them is a good part of the parser's time."""
-        return j
-
     def close(self) -> None:
         super().close()
         self._end_line()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from moodwire import runtime
 from moodwire.llm import arrays
 from moodwire.llm.quantised_tiles import Quantised, first_copies, nearest_in_block
+from moodwire.llm.routes import by_bucket
 
 BLOCK_COMPONENTS = 2 << 20
 
@@ -53,7 +54,7 @@ def nearest_neighbours(
 
     query_side = _to_cells(queries, n_rows, n_columns, n_columns, 1).withColumn("is_query", F.lit(True))
     candidate_side = _to_cells(candidates, n_columns, 1, n_rows, n_columns).withColumn("is_query", F.lit(False))
-    cells = query_side.unionByName(candidate_side).repartitionById(n_rows * n_columns, "cell").groupBy("cell")
+    cells = by_bucket(query_side.unionByName(candidate_side))
     lists = cells.applyInArrow(lambda cell: _search_cell(cell, k), _LISTS)
     by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
     return by_query.mapInArrow(lambda batches: _merge_lists(batches, k), _NEIGHBOURS)
@@ -75,7 +76,7 @@ def _to_cells(vectors: DataFrame, n_own: int, own_stride: int, n_other: int, oth
     """Send each vector to the cells in which its block meets every block of the other side."""
     first = F.pmod(F.hash("vec_id"), F.lit(n_own)) * own_stride
     cells = F.sequence(first, first + (n_other - 1) * other_stride, F.lit(other_stride))
-    return vectors.withColumn("cell", F.explode(cells))
+    return vectors.withColumn("bucket", F.explode(cells))
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:

@@ -61,7 +61,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids")
+    ids = blocks.joined_bytes(F.col("pieces.ids")).alias("ids")
     places = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
     return sequences.select("sequence_id", "length", ids, *places)
 

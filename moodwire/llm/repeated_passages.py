@@ -12,7 +12,7 @@ Hashes only decide where a suffix is sorted. Whether two windows are equal is al
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm import arrays, blocks
+from moodwire.llm.routes import Hop, by_bucket, plan_route
 from moodwire.llm.segments import ANCHOR_BYTES, Segments, padded
 
 WINDOW_BYTES = 50
@@ -34,8 +35,11 @@ _ARROW_PARCEL = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for nam
 _CROWDS_PER_BUCKET = 4
 _SIGHTINGS = 32
 _MIN_CROWD = 1_000
+MAX_CROWDED_ANCHORS = 1 << 22
 
+# Document ids, positions and sizes.
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_SPANS: Spans = (np.zeros(0, np.int64),) * 3
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -47,12 +51,20 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: in
     if window < ANCHOR_BYTES:
         raise ValueError(f"the window must have at least {ANCHOR_BYTES} bytes")
     spark, n_bytes = docs.sparkSession, blocks.text_bytes(docs)
-    n_buckets = blocks.bucket_count(spark, n_bytes, bucket_bytes)
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(docs, window, n_bytes, n_buckets))
-    texts = blocks.repeatable_texts(docs, _utf8("text"))
-    parcels = blocks.map_blocks(texts, lambda block: _deal(block, window, n_buckets, crowded.value), _PARCEL)
-    found = blocks.by_bucket(parcels).applyInArrow(
-        lambda bucket: _sort_bucket(bucket, window), "doc_id bigint, start int, end int"
+    route = plan_route(spark, n_bytes, bucket_bytes)
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(docs, window, n_bytes, route[-1].n_ranges))
+
+    def deal_block(block: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return _deal(_cut(block, window), _NO_SPANS, block["doc_id"][0].as_py(), route[0], crowded.value).to_batches()
+
+    def forward(parcels: DataFrame, hop: Hop) -> DataFrame:
+        return by_bucket(parcels).applyInArrow(
+            lambda bucket: _deal(*_open(bucket, window), bucket["bucket"][0].as_py(), hop, crowded.value), _PARCEL
+        )
+
+    parcels = blocks.map_blocks(blocks.repeatable_texts(docs, _utf8("text")), deal_block, _PARCEL)
+    found = by_bucket(reduce(forward, route[1:], parcels)).applyInArrow(
+        lambda bucket: _sort_bucket(*_open(bucket, window)), "doc_id bigint, start int, end int"
     )
     in_order = found.repartition("doc_id").sortWithinPartitions("doc_id")
     spans = in_order.mapInArrow(_gather_documents, "doc_id bigint, spans array<struct<start: int, end: int>>")
@@ -73,7 +85,7 @@ def remove_repeated_passages(
     removed, n_bytes = F.coalesce("spans", F.array()), F.octet_length("text")
     starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], n_bytes)
     pieces = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start))
-    kept = F.aggregate(pieces, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    kept = blocks.joined_bytes(pieces)
     return joined.select("doc_id", n_bytes.cast("bigint").alias("n_bytes"), removed.alias("spans"), kept.alias("kept"))
 
 
@@ -86,7 +98,7 @@ def _cut(block: pa.RecordBatch, window: int) -> Segments:
 
 
 def _crowded_anchors(docs: DataFrame, window: int, n_bytes: int, n_buckets: int) -> np.ndarray:
-    """The hashes of the most frequent anchors, a few per bucket at most. They only balance the load."""
+    """The ascending hashes of the most frequent anchors of a sample. They only balance the load."""
     n_segments = 2 * n_bytes / (window - ANCHOR_BYTES + 2)
     crowd = max(n_segments / n_buckets / _CROWDS_PER_BUCKET, _MIN_CROWD)
 
@@ -96,8 +108,7 @@ def _crowded_anchors(docs: DataFrame, window: int, n_bytes: int, n_buckets: int)
     sample = blocks.repeatable_texts(docs.sample(_SIGHTINGS / crowd, seed=0), _utf8("text"))
     counts = blocks.map_blocks(sample, anchors_of, "anchor bigint").groupBy("anchor").count()
     frequent = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"), "anchor")
-    rows = frequent.take(2 * _CROWDS_PER_BUCKET * n_buckets)
-    return np.array([row.anchor for row in rows], dtype=np.int64).view(np.uint64)
+    return np.sort(frequent.limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy().view(np.uint64))
 
 
 def _spans_of(segments: Segments) -> Spans:
@@ -105,7 +116,7 @@ def _spans_of(segments: Segments) -> Spans:
 
 
 def _merged(parts: Iterable[Spans]) -> Spans:
-    """Spans as document id, position and size, in order and with those that touch made one."""
+    """All spans, in order and with those that touch made one."""
     doc_id, position, size = map(np.concatenate, zip(*parts))
     doc_ids, numbers = np.unique(doc_id, return_inverse=True)
     starts, ends = arrays.merge_intervals((numbers << 32) + position, (numbers << 32) + position + size)
@@ -115,7 +126,7 @@ def _merged(parts: Iterable[Spans]) -> Spans:
 def _parcel(bucket: int, spans: Spans) -> dict:
     doc_id, position, size = spans
     packed = {"doc_id": arrays.pack(doc_id, ascending=True), "position": arrays.pack(position)}
-    return {"bucket": int(bucket), "size": arrays.pack(size), **packed}
+    return {"bucket": bucket, "size": arrays.pack(size), **packed}
 
 
 def _unpacked_spans(parcels: pa.Table) -> Spans:
@@ -123,36 +134,36 @@ def _unpacked_spans(parcels: pa.Table) -> Spans:
     return doc_id, arrays.unpack_all(parcels["position"]), arrays.unpack_all(parcels["size"])
 
 
-def _deal(block: pa.RecordBatch, window: int, n_buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    originals, copies = _cut(block, window).split_off_copies()
+def _deal(segments: Segments, settled: Spans, sender: int, hop: Hop, crowded: np.ndarray) -> pa.Table:
+    originals, copies = segments.split_off_copies()
     anchors = originals.anchor_hashes()
-    is_crowded = np.isin(anchors, crowded)
+    is_crowded = np.searchsorted(crowded, anchors) < np.searchsorted(crowded, anchors, side="right")
     windows, window_copies = originals[is_crowded].windows().split_off_copies()
-    any_bucket = arrays.mix(block["doc_id"].to_numpy())[0] % n_buckets
-    parcels = [_parcel(any_bucket, _merged([_spans_of(copies), _spans_of(window_copies)]))]
-    for segments, hashes in (originals[~is_crowded], anchors[~is_crowded]), (windows, windows.first_window_hashes()):
-        buckets = hashes % np.uint64(n_buckets)
-        order = np.argsort(buckets, kind="stable")
-        for first, last in pairwise(arrays.run_edges(buckets[order])):
-            part = segments[order[first:last]]
+    parcels = [_parcel(hop.any_bucket(sender), _merged([settled, _spans_of(copies), _spans_of(window_copies)]))]
+    for dealt, hashes in (originals[~is_crowded], anchors[~is_crowded]), (windows, windows.first_window_hashes()):
+        for bucket, rows in hop.deal(hashes, sender):
+            part = dealt[rows]
             contents = {"anchor": arrays.pack(part.anchor), "content": arrays.compress(part.content())}
-            parcels.append(_parcel(buckets[order[first]], _spans_of(part)) | contents)
-    yield pa.RecordBatch.from_pylist(parcels, _ARROW_PARCEL)
+            parcels.append(_parcel(bucket, _spans_of(part)) | contents)
+    return pa.Table.from_pylist(parcels, _ARROW_PARCEL)
 
 
-def _sort_bucket(parcels: pa.Table, window: int) -> pa.Table:
+def _open(parcels: pa.Table, window: int) -> tuple[Segments, Spans]:
     settled, unsettled = parcels.filter(parcels["content"].is_null()), parcels.drop_null()
     doc_id, position, size = _unpacked_spans(unsettled)
     text = padded([arrays.decompress(content.as_py()) for content in unsettled["content"]], window)
-    anchor = arrays.unpack_all(unsettled["anchor"])
-    segments = Segments(text, window, arrays.offsets_of(size)[:-1], size, anchor, doc_id, position)
-    doc_id, start, size = _merged([_unpacked_spans(settled), *map(_spans_of, segments.repeats())])
+    start, anchor = arrays.offsets_of(size)[:-1], arrays.unpack_all(unsettled["anchor"])
+    return Segments(text, window, start, size, anchor, doc_id, position), _unpacked_spans(settled)
+
+
+def _sort_bucket(segments: Segments, settled: Spans) -> pa.Table:
+    doc_id, start, size = _merged([settled, *map(_spans_of, segments.repeats())])
     return pa.table({"doc_id": doc_id, "start": start.astype(np.int32), "end": (start + size).astype(np.int32)})
 
 
 def _gather_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of merged spans per document, from spans in order of their documents."""
-    unfinished: Spans = (np.zeros(0, np.int64),) * 3
+    unfinished = _NO_SPANS
     for batch in batches:
         doc_id, start, end = (column.to_numpy() for column in batch.columns)
         spans = _merged([unfinished, (doc_id, start, end - start)])

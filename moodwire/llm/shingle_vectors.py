@@ -2,7 +2,8 @@
 
 Each block of documents reports every distinct shingle once, with its count, to the bucket that owns it. So even a
 shingle that all documents hold costs one entry per block. Buckets answer only for shingles that several documents
-share. The others can never be part of an overlap, and a vector needs nothing but their total weight.
+share. The others can never be part of an overlap, and a vector needs nothing but their total weight. On a route of
+several hops, each bucket on the way sums what it gets, reports on like a block, and passes the answers back.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm import arrays, blocks
+from moodwire.llm.routes import Hop, by_bucket, plan_route
 from moodwire.llm.weighted_minhash import WeightedMinHash
 from moodwire.llm.words import lower_words
 
@@ -55,9 +57,7 @@ def idf(doc_frequency: np.ndarray, n_docs: int) -> np.ndarray:
     return 1 - (1 - IDF_FLOOR) * np.log(doc_frequency) / np.log(max(n_docs, 2))
 
 
-def shingle_vectors(
-    docs: DataFrame, shingle_words: int, min_shared: float, minhash: WeightedMinHash, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def shingle_vectors(docs: DataFrame, shingle_words: int, min_shared: float, minhash: WeightedMinHash) -> DataFrame:
     """The vectors of the documents that have at least ``min_shared`` of their weight on shingles that others hold too.
 
     No other document can be that similar to anything. A vector has a unique ``vector_id``, its ``total`` and ``shared``
@@ -66,14 +66,24 @@ def shingle_vectors(
     ``vector_id`` is sure to have the other columns.
     """
     n_docs, n_bytes = docs.agg(F.count("doc_id"), F.sum(F.octet_length("text"))).first()
-    n_buckets = blocks.bucket_count(docs.sparkSession, n_bytes or 0, bucket_bytes)
+    route = plan_route(docs.sparkSession, n_bytes or 0, BUCKET_BYTES)
     texts = blocks.repeatable_texts(docs, blocks.valid_text("text")).withColumn("row", F.monotonically_increasing_id())
-    reports = blocks.map_blocks(texts, lambda block: _report(block, shingle_words, n_buckets), _MESSAGE)
-    answers = blocks.by_bucket(reports).applyInArrow(_answer, _MESSAGE)
+    reports = blocks.map_blocks(texts, lambda block: _report(block, shingle_words, route[0]), _MESSAGE)
+    answers = _answers(reports, route[1:])
     vectors = answers.groupBy("block").applyInArrow(lambda mail: _assemble(mail, n_docs, min_shared, minhash), _VECTOR)
     return blocks.stage(vectors.withColumn("vector_id", F.monotonically_increasing_id()), "shingle-vectors")
 
 
+def _answers(reports: DataFrame, further_hops: list[Hop]) -> DataFrame:
+    """The answers to the reports, and the postings that travel with them."""
+    if further_hops:
+        reports = blocks.stage(reports, "shingle-reports")
+        sums = by_bucket(reports).applyInArrow(lambda mail: _report_on(mail, further_hops[0]), _MESSAGE)
+        address = {"bucket": F.col("block").cast("int"), "block": F.lit(None).cast("bigint")}
+        reports = reports.unionByName(_answers(sums, further_hops[1:]).withColumns(address))
+    return by_bucket(reports).applyInArrow(_answer, _MESSAGE)
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle and the number of its text. A text that is too short is one shingle."""
     words = lower_words(texts)
@@ -93,36 +103,50 @@ def _packed(shingles: np.ndarray, counts: np.ndarray, places: np.ndarray) -> dic
     return {"counts": arrays.pack(counts), **ascending}
 
 
-def _report(block: pa.RecordBatch, shingle_words: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _reports(shingles: np.ndarray, counts: np.ndarray, sender: int, hop: Hop) -> Iterator[dict]:
+    for bucket, places in hop.deal(shingles, sender):
+        yield {"bucket": bucket, "block": sender, **_packed(shingles[places], counts[places], places)}
+
+
+def _report(block: pa.RecordBatch, shingle_words: int, hop: Hop) -> Iterator[pa.RecordBatch]:
     hashes, owners = _shingles(block["text"], shingle_words)
     shingles, places = np.unique(hashes, return_inverse=True)
     postings, repeats = np.unique(places << 32 | owners, return_counts=True)
     counts, block_id = np.bincount(postings >> 32), block["row"][0].as_py()
     own = {
-        "bucket": int(arrays.mix(np.array([block_id]))[0] % n_buckets),
+        "bucket": hop.any_bucket(block_id),
+        "block": block_id,
         "counts": arrays.pack(counts),
         "doc_ids": arrays.pack(block["doc_id"].to_numpy(), ascending=True),
         "holders": arrays.pack(postings & 0xFFFFFFFF),
         "repeats": arrays.pack(repeats),
     }
-    buckets = (shingles >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    reports = (
-        {"bucket": int(buckets[first]), **_packed(shingles[first:last], counts[first:last], np.arange(first, last))}
-        for first, last in pairwise(arrays.run_edges(buckets))
-    )
-    yield pa.RecordBatch.from_pylist([{"block": block_id, **message} for message in (own, *reports)], _ARROW_MESSAGE)
+    yield pa.RecordBatch.from_pylist([own, *_reports(shingles, counts, block_id, hop)], _ARROW_MESSAGE)
+
+
+def _having(mail: pa.Table, column: str) -> tuple[pa.Table, pa.Table]:
+    """The messages that have a value in the column, and the others."""
+    return mail.filter(mail[column].is_valid()), mail.filter(mail[column].is_null())
+
+
+def _summed(reports: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of some reports, their summed counts, and the number of each reported one among them."""
+    shingles, numbers = np.unique(arrays.unpack_all(reports["shingles"], ascending=True), return_inverse=True)
+    return shingles, np.bincount(numbers, arrays.unpack_all(reports["counts"])), numbers
 
 
-def _postings_and_rest(mail: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return mail.filter(mail["shingles"].is_null()), mail.filter(mail["shingles"].is_valid())
+def _report_on(mail: pa.Table, hop: Hop) -> pa.Table:
+    shingles, counts, _ = _summed(_having(mail, "shingles")[0])
+    return pa.Table.from_pylist(list(_reports(shingles, counts, mail["bucket"][0].as_py(), hop)), _ARROW_MESSAGE)
 
 
 def _answer(mail: pa.Table) -> pa.Table:
-    """Sum the counts of one bucket, and tell each block the frequencies of its shared shingles."""
-    postings, reports = _postings_and_rest(mail)
-    shingles = arrays.unpack_all(reports["shingles"], ascending=True)
-    numbers = np.unique(shingles, return_inverse=True)[1]
-    frequencies = np.bincount(numbers, arrays.unpack_all(reports["counts"]))[numbers]
+    """Tell each sender the frequencies of its shared shingles: the bucket's sums, or what the next hop has answered."""
+    counted, postings = _having(mail, "shingles")
+    reports, answered = _having(counted, "block")
+    shingles, frequencies, numbers = _summed(reports)
+    frequencies[arrays.unpack_all(answered["places"], ascending=True)] = arrays.unpack_all(answered["counts"])
+    shingles, frequencies = shingles[numbers], frequencies[numbers]
     answers, first = [], 0
     for block_id, packed_places in zip(reports["block"].to_pylist(), reports["places"].to_pylist()):
         places = arrays.unpack(packed_places, ascending=True)
@@ -136,7 +160,7 @@ def _answer(mail: pa.Table) -> pa.Table:
 
 def _assemble(mail: pa.Table, n_docs: int, min_shared: float, minhash: WeightedMinHash) -> pa.Table:
     """The vectors of one block, from its postings and the answers of all buckets."""
-    postings, answers = _postings_and_rest(mail)
+    answers, postings = _having(mail, "shingles")
     counts, holders, repeats = (arrays.unpack_all(postings[name]) for name in ("counts", "holders", "repeats"))
     doc_ids = arrays.unpack_all(postings["doc_ids"], ascending=True)
     answered = arrays.unpack_all(answers["places"], ascending=True)

@@ -18,6 +18,8 @@ ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "action string, host string, path string"
 PREFIX_BYTES = 4
 
+# The limit for broadcasts is in rows of about this size, so a long rule counts as several.
+_NARROW_ROW_BYTES = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -55,15 +57,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         raise ValueError("a hash prefix must have 1 to 7 bytes")
     rules = runtime.materialize(_hashed_rules(rules, prefix_bytes))
     path_shape = F.struct(F.length("rule_path").alias("length"), F.col("rule_path").endswith("/").alias("is_folder"))
-    n_rules, label_counts, path_shapes = rules.agg(
-        F.count("*"), F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(path_shape)
+    narrow_rows = F.sum(F.ceil(F.octet_length(F.concat("rule_host", "rule_path")) / _NARROW_ROW_BYTES) + 1)
+    n_narrow_rows, label_counts, path_shapes = rules.agg(
+        narrow_rows, F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(path_shape)
     ).first()
 
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     digests = _expression_digests(sorted(label_counts), sorted(path_shapes))
     expressions = urls.select("*", F.posexplode_outer(digests).alias("place", "digest"))
     expressions = expressions.withColumn("prefix", _hash_prefix("digest", prefix_bytes))
-    candidates = expressions.join(runtime.broadcast_if_small(rules, n_rules), "prefix", "left")
+    candidates = expressions.join(runtime.broadcast_if_small(rules, n_narrow_rows or 0), "prefix", "left")
 
     rule = F.concat("rule_host", "rule_path")
     precedence = F.struct(F.length(rule), F.length("rule_host"), F.col("action"), rule.alias("rule"))

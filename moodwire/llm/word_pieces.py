@@ -19,11 +19,10 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from moodwire import runtime
-from moodwire.llm import arrays, blocks
+from moodwire.llm import blocks
 from moodwire.llm.words import spaced_words, split_further
 
 _UNMATCHED, _WORD_START, _INSIDE_WORD = 0, 1, 2
-_CODE_POINT_BITS = 21
 
 # How vocabulary formats mark the pieces that start a word, or those that continue one.
 _SENTENCEPIECE_START, _WORDPIECE_CONTINUATION = "▁", "##"
@@ -31,27 +30,20 @@ _COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 
 class PieceAutomaton:
-    """The trie of a vocabulary with its failure links and popped-piece counts, as flat arrays."""
+    """The trie of a vocabulary, with the failure link and the number of popped pieces of every node."""
 
     def __init__(self, first_pieces: Iterable[str], later_pieces: Iterable[str]):
-        children: list[dict[str, int]] = [{}, {}, {}]
+        self.children: list[dict[str, int]] = [{}, {}, {}]
         ends_piece = set()
         for root, pieces in (_WORD_START, first_pieces), (_INSIDE_WORD, later_pieces):
             for piece in filter(None, pieces):
                 node = root
                 for character in piece:
-                    node = children[node].setdefault(character, len(children))
-                    if node == len(children):
-                        children.append({})
+                    node = self.children[node].setdefault(character, len(self.children))
+                    if node == len(self.children):
+                        self.children.append({})
                 ends_piece.add(node)
-
-        self.failure, self.popped = _failure_links(children, ends_piece)
-        edges = sorted(
-            (node << _CODE_POINT_BITS | ord(character), child)
-            for node, branches in enumerate(children)
-            for character, child in branches.items()
-        )
-        self.edge_keys, self.edge_targets = np.array([*edges, (np.iinfo(np.int64).max, _UNMATCHED)]).T.copy()
+        self.failure, self.popped = _failure_links(self.children, ends_piece)
 
     @classmethod
     def from_file(cls, path: str) -> PieceAutomaton:
@@ -66,30 +58,26 @@ class PieceAutomaton:
         later, first = _marked_and_plain(pieces, _WORDPIECE_CONTINUATION)
         return cls(first, later)
 
-    def count(self, words: pa.Array) -> np.ndarray:
-        """The number of pieces of each non-empty word, or 0 if it cannot be split. All words advance in step."""
-        ends = arrays.offsets_of(pc.utf8_length(words).to_numpy() + 1)
-        # The space after each word fits no edge, which pops the word's last pieces.
-        characters = np.frombuffer(" ".join([*words.to_pylist(), ""]).encode("utf-32-le"), dtype="<u4")
-        counts = np.zeros(len(words), dtype=np.int64)
-        active, cursors, nodes = np.arange(len(words)), ends[:-1], np.full(len(words), _WORD_START)
-        while len(active):
-            keys = nodes << _CODE_POINT_BITS | characters[cursors]
-            edges = np.searchsorted(self.edge_keys, keys)
-            fits = self.edge_keys[edges] == keys
-            counts[active] += np.where(fits, 0, self.popped[nodes])
-            cursors, nodes = cursors + fits, np.where(fits, self.edge_targets[edges], self.failure[nodes])
-            counts[active[nodes == _UNMATCHED]] = 0
-            goes_on = (nodes != _UNMATCHED) & ((nodes != _INSIDE_WORD) | (characters[cursors] != ord(" ")))
-            active, cursors, nodes = active[goes_on], cursors[goes_on], nodes[goes_on]
-        return counts
+    def count(self, word: str) -> int:
+        """The number of pieces of a word, or 0 if it cannot be split."""
+        children, node, n_pieces = self.children, _WORD_START, 0
+        for character in word:
+            while character not in children[node]:
+                if node == _UNMATCHED:
+                    return 0
+                node, n_pieces = self.failure[node], n_pieces + self.popped[node]
+            node = children[node][character]
+        while node not in (_INSIDE_WORD, _UNMATCHED):
+            node, n_pieces = self.failure[node], n_pieces + self.popped[node]
+        return n_pieces if node == _INSIDE_WORD else 0
 
     def count_texts(self, texts: pa.Array) -> pa.StructArray:
         words = spaced_words(texts)
         spaced_marks = pc.replace_substring_regex(words.vocabulary, r"([\pP\pS\p{Han}])", r" \1 ")
         words = split_further(words, pc.utf8_split_whitespace(spaced_marks))
-        counts = self.count(words.vocabulary)
-        return pa.StructArray.from_arrays([words.sizes, words.sums(np.maximum(counts, 1)), words.sums(counts == 0)], _COUNTS)
+        counts = np.fromiter(map(self.count, words.vocabulary.to_pylist()), np.int64)
+        columns = words.sizes, words.sums(np.maximum(counts, 1)), words.sums(counts == 0)
+        return pa.StructArray.from_arrays(columns, _COUNTS)
 
 
 def _marked_and_plain(pieces: list[str], mark: str) -> tuple[list[str], list[str]]:
@@ -97,7 +85,7 @@ def _marked_and_plain(pieces: list[str], mark: str) -> tuple[list[str], list[str
     return marked, [piece for piece in pieces if not piece.startswith(mark)]
 
 
-def _failure_links(children: list[dict[str, int]], ends_piece: set[int]) -> tuple[np.ndarray, np.ndarray]:
+def _failure_links(children: list[dict[str, int]], ends_piece: set[int]) -> tuple[list[int], list[int]]:
     """Breadth first: a node that ends a piece pops it; any other pops what its parent must until its character fits."""
     failure, popped = [_UNMATCHED] * len(children), [0] * len(children)
     waiting = deque([_WORD_START, _INSIDE_WORD])
@@ -112,7 +100,7 @@ def _failure_links(children: list[dict[str, int]], ends_piece: set[int]) -> tupl
             while fallback != _UNMATCHED and character not in children[fallback]:
                 fallback, popped[node] = failure[fallback], popped[node] + popped[fallback]
             failure[node] = children[fallback].get(character, _UNMATCHED)
-    return np.array(failure), np.array(popped)
+    return failure, popped
 
 
 def piece_counts(text: Column | str, automaton: PieceAutomaton) -> Column:

@@ -43,18 +43,20 @@ def test_pieces_miss_no_occurrence_within_the_budget(error_rate):
 
 
 @pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 150])
-def test_reformatted_and_edited_items_are_found_in_any_number_of_shards(documents, wide_frame, shard_bytes):
+def test_edited_items_are_found_in_any_number_of_shards(documents, wide_frame, monkeypatch, shard_bytes):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     item = prose.words(1, 20)
     items = [(7, " ".join(item)), (7, " ".join(item)), (8, None), (9, "?!"), (None, "今天天气很好")]
     texts = [
-        f"{prose.text(2, 40)} {',\n'.join(item).upper()}!",
+        ",\n".join([prose.text(2, 40), *item]).upper(),
         " ".join([*item[:3], "new", *item[3:9], *item[10:14], "other", "words", *item[16:]]),
         " ".join("changed" if place % 4 == 2 else word for place, word in enumerate(item)),
         "他说今天天气真好啊",
     ]
-    matches = decontamination.benchmark_matches("text", wide_frame(items, BENCHMARK), shard_bytes=shard_bytes)
-    found = dict(documents(enumerate(texts)).select("doc_id", matches).collect())
-    assert found == {0: [(0, 7)], 1: [(4, 7)], 2: [], 3: [(1, None)]}
+    docs, benchmark = documents([*enumerate(texts), (4, None)] * 2), wide_frame(items, BENCHMARK)
+    found = decontamination.contamination(docs, benchmark).select("doc_id", "matches").collect()
+    assert sorted(found) == sorted([*enumerate([[(0, 7)], [(4, 7)], [], [(1, None)], []])] * 2)
+    assert_same_rows(decontamination.drop_contaminated(docs, benchmark), docs.where("doc_id IN (2, 4)"))
 
 
 def test_awkward_rows_and_empty_tables(documents, wide_frame):

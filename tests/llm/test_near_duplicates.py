@@ -68,7 +68,9 @@ def test_components_that_span_many_tasks(frame):
     assert_same_rows(connected_components(frame(links, "a bigint, b bigint"), links_per_task=60), expected)
 
 
-def test_no_link_is_lost_in_a_large_group_that_straddles_the_threshold(documents, monkeypatch):
+@pytest.mark.parametrize("max_fan_out", [100, 2], ids=["one hop", "three hops"])
+def test_no_link_is_lost_in_a_large_group_that_straddles_the_threshold(documents, monkeypatch, max_fan_out):
+    monkeypatch.setattr("moodwire.llm.routes.MAX_FAN_OUT", max_fan_out)
     monkeypatch.setattr("moodwire.llm.near_duplicates.TILE_SHINGLES", 3000)
     base, drifting = prose.words(0, 150), prose.words(1, 400)
     texts = [mutated(base, n, n % 6, ["one", "two"]) for n in range(260)]

@@ -55,8 +55,9 @@ def test_edges_of_the_window_and_awkward_rows(documents):
     assert remove_repeated_passages(documents([])).collect() == []
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(50, 1 << 20), (20, 10_000)])
-def test_a_phrase_in_thousands_of_contexts_is_dealt_out_without_loss(documents, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(50, 1 << 20), (20, 2_000)], ids=["one hop", "three hops"])
+def test_a_phrase_in_thousands_of_contexts_is_dealt_out_without_loss(documents, monkeypatch, window, bucket_bytes):
+    monkeypatch.setattr("moodwire.llm.routes.MAX_FAN_OUT", 8)
     draw = random.Random(window)
 
     def context():

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import pyarrow as pa
 import regex
 import sentencepiece
 from hypothesis import given
@@ -43,8 +42,11 @@ def library_counts(rows):
 def test_the_automaton_counts_what_greedy_matching_builds(first, later, can_spell, words):
     if can_spell:
         first, later = first | set("ab"), later | set("ab😀")
-    counts = PieceAutomaton(first, later).count(pa.array(words, pa.string()))
-    assert counts.tolist() == [greedy_count(word, first, later) for word in words]
+    assert list(map(PieceAutomaton(first, later).count, words)) == [greedy_count(word, first, later) for word in words]
+
+
+def test_a_word_that_makes_greedy_matching_quadratic_is_counted_in_one_reading():
+    assert PieceAutomaton(["a"], ["a", "a" * 5000 + "b"]).count("a" * 2_000_000) == 2_000_000
 
 
 def test_both_word_piece_file_formats_are_read(tmp_path):
@@ -53,7 +55,7 @@ def test_both_word_piece_file_formats_are_read(tmp_path):
     Tokenizer(WordPiece({piece: n for n, piece in enumerate(pieces)})).save(str(tmp_path / "tokenizer.json"))
     for name in ("vocab.txt", "tokenizer.json"):
         automaton = PieceAutomaton.from_file(str(tmp_path / name))
-        assert automaton.count(pa.array(["unbelievable", "able", "ableun"])).tolist() == [3, 1, 0]
+        assert list(map(automaton.count, ["unbelievable", "able", "ableun"])) == [3, 1, 0]
 
 
 def test_awkward_rows_and_an_empty_table(documents):
