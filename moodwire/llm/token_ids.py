@@ -16,8 +16,10 @@ from moodwire.llm.words import spaced_words
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 2048
-_PROBE = "One  two\tthree's,\n\nfour! 55\r\nsix\x0bé\x0c."
+_PROBE = "One  two\tthree's,\n\nfour! 55\r\nsIx?!\x0bÉté\x0c."
+# The Latin letters, and the marks that can follow a word in a sentence.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_CLOSING_MARKS = ".,;:!?"
 
 
 class TokenEncoder:
@@ -25,13 +27,19 @@ class TokenEncoder:
 
     A tokenizer that drops white space encodes a text as its words one after the other. Then the ids of each word are
     remembered, up to a bound, and most of a block needs no tokenizer at all. Any other tokenizer gets whole texts.
+
+    Normalizing and splitting a word takes longer than the vocabulary lookup itself. So the tokenizer is asked once how
+    it spells each Latin letter, and a word made of those goes straight to its model.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.is_word_wise = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+        self._ids_of_marks = lru_cache(maxsize=1024)(self._ids)
+        self._spellings = self._letter_spellings()
+        self._plain_letters = frozenset(map(chr, self._spellings))
+        self.is_word_wise = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids_of_word, _PROBE.split())))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,12 +49,33 @@ class TokenEncoder:
             return np.concatenate(ids), arrays.offsets_of(list(map(len, ids)))
         words = spaced_words(texts)
         numbers = self._remember(words.vocabulary)
-        starts, sizes = self._offsets[numbers], np.diff(self._offsets)[numbers]
+        starts, sizes = self._offsets[numbers], self._offsets[numbers + 1] - self._offsets[numbers]
         return words.expand(self._word_ids[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _ids_of_word(self, word: str) -> list[int]:
+        letters = word.rstrip(_CLOSING_MARKS)
+        if not letters or not self._plain_letters.issuperset(letters):
+            return self._ids(word)
+        tokens = self.tokenizer.model.tokenize(letters.translate(self._spellings))
+        return [token.id for token in tokens] + self._ids_of_marks(word[len(letters) :])
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model gets to see of each letter that never splits a word. Added tokens of letters rule that out."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or not all(token.content.strip(_LETTERS + _CLOSING_MARKS) for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normalized = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {ord(letter): own for letter, own in alone.items() if own and pieces(f"a{letter}a") == [f"a{own}a"]}
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), np.zeros(0, dtype=ID_TYPE)
         self._offsets = np.zeros(1, dtype=np.int64)
@@ -61,14 +90,11 @@ class TokenEncoder:
         new = np.flatnonzero(numbers < 0)
         numbers[new] = len(self._words) + np.arange(len(new))
 
-        new_words, ids, sizes = vocabulary.take(new), [self._word_ids], [np.diff(self._offsets)]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            batch = new_words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self.tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, dtype=ID_TYPE))
-            sizes.append(np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(batch)))
-        self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), np.concatenate(ids)
-        self._offsets = arrays.offsets_of(np.concatenate(sizes))
+        new_words = vocabulary.take(new)
+        ids = list(map(self._ids_of_word, new_words.to_pylist()))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = np.append(self._word_ids, np.fromiter(chain.from_iterable(ids), ID_TYPE))
+        self._offsets = np.append(self._offsets[:-1], self._offsets[-1] + arrays.offsets_of(list(map(len, ids))))
         return numbers
 
 

@@ -21,7 +21,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import prose
 
 TOKENIZER = tokenizer_file(queries.PACKING_TOKENIZER)
-ODD_PARTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'s", "'", "ΟΣ", "İ", "Ǆß", "Word", ".", "?!", "<|endoftext|>"]
+ODD_PARTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", *"'s ' ΟΣ İ Ǆß Word . ?! <|endoftext|>".split()]
 
 
 def ids_of(texts):
