@@ -74,8 +74,9 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work. A large one is left as it is."""
-    return frame.repartition(core_count(frame.sparkSession)) if is_small(frame) else frame
+    """Deal a small scan of few files out to all cores ahead of costly per-row work. Any other is left as it is."""
+    cores = core_count(frame.sparkSession)
+    return frame.repartition(cores) if is_small(frame) and len(frame.inputFiles()) < cores else frame
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
