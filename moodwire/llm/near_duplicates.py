@@ -5,9 +5,9 @@ weights over the sum of the larger ones, reaches the threshold. Classes are the
 but a bucket's pairs are never listed:
 
 1. Equal vectors are reduced to one before any bucket is formed.
-2. Every member of a bucket is compared with its pivot, the member with the most ordinary shingles. That connects most
-   of a group of copies in linear work.
-3. Members that are then outside their bucket's largest class are compared with all the others, tile by tile.
+2. A bucket's pivot is its member with the most ordinary shingles, and the buckets of one pivot make up its circle. The
+   pivot is compared with its whole circle, which connects most of a group of copies in linear work.
+3. Members that are then outside their circle's largest class are compared with all the others, tile by tile.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TILE_SHINGLES = 200_000
 
-_VECTOR_OVERHEAD_SHINGLES = 32
+# However short its documents are, a tile holds about this many at most.
+_TILE_VECTORS = 100
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
@@ -80,9 +81,9 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, minhash: Wei
     first = F.min(F.struct("doc_id", "vector_id", "total", "shared", "rarity", "n_shared", "bands")).alias("first")
     distinct = runtime.materialize(vectors.groupBy("digest").agg(first).select("digest", "first.*"))
 
-    members = runtime.materialize(_bucket_members(distinct, threshold))
-    roots = connected_components(_verified_links(_pivot_cells(members), vectors, threshold))
-    more_links = _verified_links(_straggler_cells(members, roots), vectors, threshold)
+    circles = runtime.materialize(_circles(distinct, threshold))
+    roots = connected_components(_verified_links(_pivot_cells(circles), vectors, threshold))
+    more_links = _verified_links(_straggler_cells(circles, roots), vectors, threshold)
     roots = connected_components(roots.unionByName(more_links))
 
     classes = _with_class(distinct.select("digest", "doc_id"), roots).select("digest", "class_id")
@@ -108,58 +109,64 @@ def _tile(n_tiles: Column | str) -> Column:
     return F.pmod(F.xxhash64("vector_id"), n_tiles)
 
 
-def _bucket_members(distinct: DataFrame, threshold: float) -> DataFrame:
-    """One row per bucket and member other than its pivot, unless it shares too little to match even the lightest."""
-    load = (F.col("n_shared") + _VECTOR_OVERHEAD_SHINGLES).alias("load")
-    bands = F.posexplode("bands").alias("band", "bucket")
-    members = distinct.select("doc_id", "vector_id", "total", "shared", "rarity", load, bands)
-    buckets = members.groupBy("bucket").agg(
+def _circles(distinct: DataFrame, threshold: float) -> DataFrame:
+    """One row per pivot and other member of its buckets, unless that shares too little to match even their lightest."""
+    load = F.greatest("n_shared", F.lit(TILE_SHINGLES // _TILE_VECTORS)).alias("load")
+    band = F.explode("bands").alias("band")
+    members = distinct.select("doc_id", "vector_id", "total", "shared", "rarity", load, band)
+    buckets = members.groupBy("band").agg(
         F.min(F.struct("rarity", "doc_id", "vector_id")).alias("pivot"),
         F.min("total").alias("lightest"),
-        _tile_count(F.sum("load")).alias("n_tiles"),
         F.count("*").alias("n_members"),
     )
-    joined = members.join(buckets.where(F.col("n_members") > 1).hint("rebalance"), "bucket")
+    joined = _join_summary(members, buckets.where(F.col("n_members") > 1), "band")
     can_match = _is_enough(F.col("shared"), F.col("total"), F.col("lightest"), threshold)
     others = joined.where(can_match & (F.col("vector_id") != F.col("pivot.vector_id")))
-    return others.select("bucket", "band", "doc_id", "vector_id", "load", "pivot", "n_tiles")
+    pivot = F.col("pivot.vector_id").alias("circle"), F.col("pivot.doc_id").alias("pivot_doc_id")
+    return others.select(*pivot, "doc_id", "vector_id", "load").distinct()
 
 
-def _pivot_cells(members: DataFrame) -> DataFrame:
-    """Cells in which a pivot probes a tile of the members of its buckets."""
-    pairs = members.groupBy("pivot", "doc_id", "vector_id").agg(F.max("n_tiles").alias("n_tiles"))
-    cell = F.array("pivot.vector_id", _tile("n_tiles")).alias("cell")
-    seats = F.array(
-        F.struct("pivot.vector_id", F.col("pivot.doc_id").alias("class_id"), F.lit(True).alias("is_probe")),
-        F.struct("vector_id", F.col("doc_id").alias("class_id"), F.lit(False).alias("is_probe")),
-    )
-    seated = pairs.select(cell, F.inline(seats)).distinct()
-    return seated.withColumns({"is_target": ~F.col("is_probe"), "band": F.lit(0)})
+def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Spark splits a hot key of a join only if both sides come straight from a shuffle, not from an aggregate."""
+    return rows.join(summary.hint("rebalance"), key)
+
+
+def _pivot_cells(circles: DataFrame) -> DataFrame:
+    """Cells in which a pivot probes one tile of its circle."""
+    sizes = circles.groupBy("circle").agg(_tile_count(F.sum("load")).alias("n_tiles"))
+    seats = F.array(_seat("circle", "pivot_doc_id", is_probe=True), _seat("vector_id", "doc_id", is_probe=False))
+    cell = F.array("circle", _tile("n_tiles")).alias("cell")
+    return _join_summary(circles, sizes, "circle").select(cell, F.inline(seats)).distinct()
+
+
+def _seat(vector_id: str, class_id: str, is_probe: bool) -> Column:
+    roles = F.lit(is_probe).alias("is_probe"), F.lit(not is_probe).alias("is_target")
+    return F.struct(F.col(vector_id).alias("vector_id"), F.col(class_id).alias("class_id"), *roles)
 
 
-def _straggler_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Cells in which a tile of the members outside a bucket's largest class probes a tile of all its members."""
-    members = _with_class(members.select("bucket", "band", "doc_id", "vector_id", "load"), roots)
-    loads = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    grids = loads.groupBy("bucket").agg(
+def _straggler_cells(circles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Cells in which a tile of the members outside a circle's largest class probes a tile of all its members."""
+    members = _with_class(circles, roots)
+    loads = members.groupBy("circle", "class_id").agg(F.sum("load").alias("load"))
+    grids = loads.groupBy("circle").agg(
         F.max(F.struct("load", "class_id"))["class_id"].alias("largest_class"),
         _tile_count(F.sum("load") - F.max("load")).alias("n_probe_tiles"),
         _tile_count(F.sum("load")).alias("n_target_tiles"),
     )
-    open_members = members.join(grids.where(F.col("n_probe_tiles") > 0).hint("rebalance"), "bucket")
+    open_members = _join_summary(members, grids.where(F.col("n_probe_tiles") > 0), "circle")
 
     def cells_along(n_tiles: str, cell_at) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(n_tiles) - 1), cell_at)
 
     is_straggler = F.col("class_id") != F.col("largest_class")
     probe_tile, target_tile = _tile("n_probe_tiles"), _tile("n_target_tiles")
-    as_target = cells_along("n_probe_tiles", lambda tile: F.array("bucket", tile, target_tile))
-    as_probe = cells_along("n_target_tiles", lambda tile: F.array("bucket", probe_tile, tile))
+    as_target = cells_along("n_probe_tiles", lambda tile: F.array("circle", tile, target_tile))
+    as_probe = cells_along("n_target_tiles", lambda tile: F.array("circle", probe_tile, tile))
     cells = F.when(is_straggler, F.array_union(as_target, as_probe)).otherwise(as_target)
     is_probe = (is_straggler & (F.col("cell")[1] == probe_tile)).alias("is_probe")
     is_target = (F.col("cell")[2] == target_tile).alias("is_target")
     seated = open_members.withColumn("cell", F.explode(cells))
-    return seated.select("cell", "band", "vector_id", "class_id", is_probe, is_target)
+    return seated.select("cell", "vector_id", "class_id", is_probe, is_target)
 
 
 def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -170,11 +177,11 @@ def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float) -> D
 def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     """Compare the probes of a cell with its targets, and return one link per merger of two classes.
 
-    A pair is skipped if it is connected already, cannot overlap enough, or is dealt with in an earlier band.
+    A pair is skipped if it is connected already, cannot overlap enough, or shares no band.
     """
     total, shared, sizes, is_target = (cell[name].to_numpy() for name in ("total", "shared", "n_shared", "is_target"))
     classes, offsets = cell["class_id"].to_numpy().copy(), arrays.offsets_of(sizes)
-    earlier_bands = pc.list_flatten(cell["bands"]).to_numpy().reshape(len(cell), -1)[:, : cell["band"][0].as_py()]
+    bands = pc.list_flatten(cell["bands"]).to_numpy().reshape(len(cell), -1)
     weights = np.frombuffer(b"".join(cell["weights"].to_pylist()), dtype=np.float32)
     shingles, codes = np.unique(np.frombuffer(b"".join(cell["shingles"].to_pylist()), np.uint64), return_inverse=True)
 
@@ -182,7 +189,7 @@ def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     for probe in np.flatnonzero(cell["is_probe"].to_numpy()):
         can_match = _is_enough(np.minimum(shared, shared[probe]), total, total[probe], threshold)
         targets = np.flatnonzero(is_target & can_match & (classes != classes[probe]))
-        targets = targets[(earlier_bands[targets] != earlier_bands[probe]).all(axis=1)]
+        targets = targets[(bands[targets] == bands[probe]).any(axis=1)]
         if not len(targets):
             continue
         own, theirs = slice(offsets[probe], offsets[probe + 1]), arrays.ranges(offsets[targets], sizes[targets])
