@@ -7,15 +7,18 @@ passes through as an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.llm import blocks, decontamination, near_duplicates, queries, secret_scan, toxicity
 from moodwire.llm.tables import read_table
+from moodwire.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the abuse grammar rejects. Its insults are learned from the folder's labelled documents."""
+    """Drop the documents that the abuse grammar rejects. It learns its insults from the folder's labels."""
     model = queries.fit_toxicity(spark, read_table(spark, sf_dir, "documents"), sf_dir)
     return toxicity.drop_toxic(docs, model)
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply_stage in STAGES:
         docs = blocks.stage(apply_stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the new Parquet table of pieces")
+    args = parser.parse_args()
+    run(build_session("moodwire-corpus"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
