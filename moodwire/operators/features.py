@@ -82,7 +82,7 @@ class Featurizer:
 
 
 def with_run_lengths(hashed: DataFrame) -> DataFrame:
-    """Add ``run_lengths``: how often each different bucket of a row occurs. They are sorted, so no shuffle is needed."""
+    """Add ``run_lengths``: how often each different bucket of a row occurs. They are sorted, which saves a shuffle."""
     ends = F.transform("buckets", lambda bucket, at: F.when(~bucket.eqNullSafe(F.get("buckets", at + 1)), at + 1))
     lengths = F.transform("_ends", lambda end, at: (end - F.coalesce(F.get("_ends", at - 1), F.lit(0))).cast("bigint"))
     return hashed.withColumn("_ends", F.array_compact(ends)).withColumn("run_lengths", lengths).drop("_ends")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 import os
 import tempfile
@@ -11,7 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from moodwire.files import Folder
 
 # Room for the IDF of eight scopes.
 MAX_BROADCAST_ROWS = 1 << 21
+_NARROW_ROW_BYTES = 32
 _SCAN_BYTES_PER_TASK = 32 << 20
 _MAX_ACTIONS_AT_ONCE = 8
 
@@ -31,10 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="moodwire-"))
+        context.setCheckpointDir(configured or _local_folder())
     return configured or context.getCheckpointDir()
 
 
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="moodwire-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared one that lasts as long as the application."""
     return Folder(spark, shared_folder(spark)).new_temporary_folder(f"moodwire-{label}")
@@ -80,17 +88,24 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it is small enough.
+    """Mark a lookup table for broadcast if it is small enough.
 
-    ``max_rows`` is a bound that the caller can prove; without one the rows are counted. A larger table is joined
-    by a shuffle, in which Spark splits skewed partitions.
+    ``max_rows`` is a bound on narrow rows that the caller can prove; without one the table is measured. A larger table
+    is joined by a shuffle, in which Spark splits skewed partitions.
     """
     if max_rows is None:
         frame = materialize(frame)
-        max_rows = frame.count()
+        max_rows = frame.agg(size_in_narrow_rows(frame)).first()[0]
     return F.broadcast(frame) if max_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def size_in_narrow_rows(frame: DataFrame) -> Column:
+    """The aggregate that counts rows, of which those with long texts count as several."""
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
+    n_bytes = sum((F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts), F.lit(0))
+    return F.count("*") + F.floor(n_bytes / _NARROW_ROW_BYTES)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a frame. Handing them over as Arrow spares every later action a Python task."""
     declared = StructType.fromDDL(schema)

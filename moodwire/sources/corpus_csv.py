@@ -110,4 +110,5 @@ def ingest_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     parsed.write.partitionBy("status").parquet(folder)
     stored = lines.sparkSession.read.schema(parsed.schema).parquet(folder)
     examples = stored.where(is_accepted).select("line_id", "subset", "label", "content")
-    return examples, stored.where(~is_accepted).select("line_id", "subset", "file_name", "line_no", "status", "raw_line")
+    rejected = stored.where(~is_accepted).select("line_id", "subset", "file_name", "line_no", "status", "raw_line")
+    return examples, rejected

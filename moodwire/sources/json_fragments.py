@@ -45,7 +45,7 @@ def pieces_of_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def pieces_of_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file as the pieces of document 0. It is read in parallel even if it is a single line, by ending rows at commas."""
+    """One file as the pieces of document 0. Rows end at commas, so even a single line is read in parallel."""
     rows = spark.read.text(path, lineSep=",")
     if len(rows.inputFiles()) != 1:
         raise ValueError(f"{path} is not one file")
@@ -63,7 +63,7 @@ def pieces_of_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fragments(pieces: DataFrame) -> DataFrame:
-    """``document`` and ``payload`` of the fragments of pieces with ``document``, an ordered ``piece_no`` and ``text``."""
+    """The ``document`` and ``payload`` of each fragment, from ``document``, an ordered ``piece_no`` and ``text``."""
     runtime.share_library(pieces.sparkSession)
     key, earlier = ["document", "piece_no"], Window.partitionBy("document").orderBy("piece_no")
     key_schema = f"document bigint, piece_no {pieces.schema['piece_no'].dataType.simpleString()}"
@@ -123,7 +123,8 @@ def _entry_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             states.append(state)
             depths.append(depth)
             state, depth = effects[state][0], depth + effects[state][1]
-        yield batch.drop_columns("effects").append_column("state", pa.array(states)).append_column("depth", pa.array(depths))
+        keys = {name: batch[name] for name in ("document", "piece_no")}
+        yield pa.record_batch({**keys, "state": states, "depth": depths})
 
 
 def _first_cuts(texts: pa.Array, states: pa.Array, start_depths: pa.Array) -> pa.Array:

@@ -41,6 +41,11 @@ def stop_when(query: StreamingQuery, is_done: Callable[[], bool]) -> None:
         query.stop()
 
 
+def _now() -> int:
+    """Unix microseconds, cut to whole milliseconds like the time of a trigger."""
+    return time.time_ns() // 1_000_000 * 1_000
+
+
 def _trigger_time() -> Column:
     """Spark logs this instant with a micro-batch's offsets, so a micro-batch that is run again keeps it."""
     return F.unix_micros(F.current_timestamp())
@@ -81,7 +86,8 @@ class StoreJob(ABC):
 
     def start(self, inbox: Inbox, interval_seconds: float = clock.BATCH_SECONDS) -> StreamingQuery:
         """Run without end, on a wall-clock trigger."""
-        return self._start(inbox, self._timed(inbox, _trigger_time()), {"processingTime": f"{interval_seconds} seconds"})
+        trigger = {"processingTime": f"{interval_seconds} seconds"}
+        return self._start(inbox, self._timed(inbox, _trigger_time()), trigger)
 
     def drain(self, inbox: Inbox, until: int | None = None, after_commit: Callable[[], None] | None = None) -> None:
         """Process what is in the inbox now and stop.
@@ -89,7 +95,7 @@ class StoreJob(ABC):
         ``until`` promises that this is everything before that instant, in Unix microseconds; by default it is the
         present. ``after_commit`` runs after each micro-batch that has changed the store.
         """
-        now = time.time_ns() // 1_000_000 * 1_000
+        now = _now()
         until = now if until is None else until
         # The promise does not hold for a micro-batch that an earlier run planned and could not finish.
         stream = self._timed(inbox, F.when(_trigger_time() >= now, F.lit(until).cast("bigint")))
@@ -153,9 +159,9 @@ class Slots:
 class SlotJob(StoreJob):
     """A job that works on whole slots of time, each once and in order, however the stream is cut into micro-batches.
 
-    A slot is complete when the job's clock has passed its end by ``grace_slots``, and no file that a byte limit has held
-    back has a row of it. The clock is the trigger's time, or in a replay the end of the delivery. No row can move it, so
-    neither silence nor a wrong timestamp holds up a result.
+    A slot is complete when the job's clock has passed its end by ``grace_slots``, and no file that a byte limit has
+    held back has a row of it. The clock is the trigger's time, or in a replay the end of the delivery. No row can move
+    it, so neither silence nor a wrong timestamp holds up a result.
 
     Rows wait in ``pending``, or apart in ``future`` if their slot is far ahead. A row whose slot is already complete
     joins the earliest open one, and is recorded in ``stragglers`` with the time at which it landed.
@@ -183,10 +189,11 @@ class SlotJob(StoreJob):
         open_slot = F.lit(self._first_open)
         if has_landing_times:
             open_slot = F.greatest(open_slot, clock.period_number("landed_at", self.slot_seconds) - self.grace_slots)
-        instant, newest, n_late = rows.agg(F.max(CLOCK_COLUMN), F.max(own_slot), F.count_if(own_slot < open_slot)).first()
+        is_late = own_slot < open_slot
+        instant, newest, n_late = rows.agg(F.max(CLOCK_COLUMN), F.max(own_slot), F.count_if(is_late)).first()
 
         if n_late:
-            late = rows.where(own_slot < open_slot).withColumn(self.slot_column, open_slot)
+            late = rows.where(is_late).withColumn(self.slot_column, open_slot)
             change.append("stragglers", late if has_landing_times else late.withColumn("landed_at", F.now()))
         first_unread = self._first_unread_slot(rows, change, inbox, instant) if inbox.is_limited else None
         arrived = rows.where(own_slot.isNotNull()).withColumn(self.slot_column, F.greatest(own_slot, open_slot))
@@ -210,7 +217,8 @@ class SlotJob(StoreJob):
 
     def _all_tables(self) -> dict[str, str]:
         row = self.tables["pending"]
-        return {**self.tables, "future": row, "stragglers": row if "landed_at" in row else f"{row}, landed_at timestamp"}
+        landed_row = row if "landed_at" in row else f"{row}, landed_at timestamp"
+        return {**self.tables, "future": row, "stragglers": landed_row}
 
     def _timed(self, inbox: Inbox, instant: Column) -> DataFrame:
         """Spark skips a trigger without input, so each also gets one row that has nothing but the time."""
@@ -255,9 +263,11 @@ class SlotJob(StoreJob):
         if boundary < self._boundary(END_OF_FEED):
             change.notes["first_open_slot"] = boundary
         elif complete:
-            # Should the feed be taken up again, the slots after its last one are still open.
+            # The feed may be taken up again, so slots that were completed before their time must not block the present.
+            span, present = self.slots_per_release, self._boundary(_now())
+            change.notes["first_open_slot"] = min((complete.last // span + 1) * span, present)
             change.clear("pending")
-            change.notes["first_open_slot"] = (complete.last // self.slots_per_release + 1) * self.slots_per_release
+            change.clear("future")
 
 
 class PostJob(SlotJob):

@@ -144,8 +144,8 @@ class WallClockMonitor(SentimentMonitor):
 class DeduplicatingMonitor(SentimentMonitor):
     """Counts each post id once, at its earliest delivery, however much later it is delivered again.
 
-    ``dropDuplicates`` would keep an arbitrary delivery out of a micro-batch, so the ids seen so far are a table. Repeats
-    are told when their batch completes, so the order in which files are read does not matter.
+    ``dropDuplicates`` would keep an arbitrary delivery out of a micro-batch, so the ids seen so far are a table.
+    Repeats are told when their batch completes, so the order in which files are read does not matter.
     """
 
     tables = {**SentimentMonitor.tables, "seen": "post_id bigint"}

@@ -144,7 +144,7 @@ def _store_exports() -> list[tuple]:
 
 def _backup_chunks() -> list[tuple]:
     files = [(store_id, payload) for export_id, store_id, _, payload in _store_exports() if export_id == store_id]
-    rows = [(store_id, 50 * at - 700, text[at : at + 5]) for store_id, text in files for at in range(0, len(text) + 1, 5)]
+    rows = [(store, 50 * at - 700, text[at : at + 5]) for store, text in files for at in range(0, len(text) + 1, 5)]
     return [(-1 - k, *row) for k, row in enumerate(rows)]
 
 

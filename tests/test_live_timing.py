@@ -1,4 +1,4 @@
-"""When the live job publishes, and what it does with input that is not in time order. No test ends the feed."""
+"""When the live job publishes, and what it does with input that is not in time order."""
 
 from __future__ import annotations
 
@@ -114,6 +114,14 @@ def test_posts_stamped_far_ahead_wait_apart_and_hold_up_nothing(job, inbox, land
     assert (n_counted(job), job.waiting().count()) == (3, 1)
 
 
+def test_a_feed_that_was_declared_ended_can_be_taken_up_again_despite_a_post_from_the_future(job, inbox, land):
+    now = time.time() - START.timestamp()
+    for until, second in (streams.END_OF_FEED, 10**9), (micros(now + 3600), now):
+        land([post(1, second, "nice")])
+        job.drain(inbox, until)
+    assert n_counted(job) == 2
+
+
 def test_a_micro_batch_left_by_a_crash_does_not_close_what_has_arrived_since(job, inbox, land, monkeypatch):
     land(THREE_HOURS[::2])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -139,5 +147,6 @@ def test_relayed_posts_join_the_later_of_their_own_batch_and_the_one_they_land_i
             (3, "late", FIRST_BATCH + 1, FIRST_HOUR - 1, "Negative"),
         ],
     )
-    assert_same_rows(job.store.read("stragglers").select("received_at", "landed_at"), [(at(1), at(15)), (at(-3600), at(16))])
+    stragglers = job.store.read("stragglers").select("received_at", "landed_at")
+    assert_same_rows(stragglers, [(at(1), at(15)), (at(-3600), at(16))])
     assert_same_rows(job.status(), [(4, 1, 2, 1, 2, FIRST_BATCH + 1, 3, 1)])

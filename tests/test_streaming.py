@@ -104,8 +104,11 @@ def test_the_monitor_survives_a_crash_before_and_after_its_commit(spark, frame,
         unlucky.run([first])
     assert new_job().store.read("timeline").isEmpty()
 
-    with pytest.raises(StreamingQueryException, match="Crash"):
-        new_job().drain(first.inbox, first.until, after_commit=crash)
+    # The micro-batch that is run again only stores its rows. The next one, which knows the time, publishes them.
+    for n_waiting in (len(TEXTS) + 2, 2):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            new_job().drain(first.inbox, first.until, after_commit=crash)
+        assert new_job().waiting().count() == n_waiting
     assert_same_rows(new_job().store.read("timeline"), examples.timeline(GLOOMY_POSTS[: len(TEXTS)]))
 
     last = next(deliveries)

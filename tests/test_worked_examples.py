@@ -78,7 +78,11 @@ def band(low, high):
 
 
 EXPECTED = {
-    "feed_outages": [(BATCH + 5, BATCH + 8, 60, 3), (BATCH + 10, BATCH + 239, 3450, 3), (BATCH + 241, BATCH + 5999, 86_385, 1)],
+    "feed_outages": [
+        (BATCH + 5, BATCH + 8, 60, 3),
+        (BATCH + 10, BATCH + 239, 3450, 3),
+        (BATCH + 241, BATCH + 5999, 86_385, 1),
+    ],
     "filter_funnel": [(HOUR, 6, 1, 2, 1, 2), (HOUR + 1, 3, 0, 0, 0, 3), (HOUR + 25, 2, 0, 0, 0, 2)],
     "sentiment_spikes": [
         (HOUR, 2, 0.5, None, None, False),
@@ -102,7 +106,11 @@ EXPECTED = {
         (HOUR + 1, POSITIVE, 1, "tide", 2, 0),
         (HOUR + 1, POSITIVE, 2, "nice", 2, 1),
     ],
-    "model_coverage": [(HOUR, 2, 3, 1, 0, 0, 1 / 3), (HOUR + 1, 3, 6, 2, 1, 0, 1 / 3), (HOUR + 25, 2, 3, 2, 0, 1, 2 / 3)],
+    "model_coverage": [
+        (HOUR, 2, 3, 1, 0, 0, 1 / 3),
+        (HOUR + 1, 3, 6, 2, 1, 0, 1 / 3),
+        (HOUR + 25, 2, 3, 2, 0, 1, 2 / 3),
+    ],
     "compare_models": all_pairs(
         {
             (POSITIVE, NEGATIVE): (3, -(2 * ONE_OF_TWO + 8 * TWO_OF_THREE) / 3),
@@ -182,7 +190,8 @@ def test_the_first_training_step_moves_each_weight_by_half_its_idf(run):
 
 
 def test_a_spike_starts_at_exactly_three_standard_errors(frame):
-    hours = frame([(0, 2, 1), (24, 9, 9), (100, 2, 1), (101, 8, 8)], "epoch_hour bigint, n_total bigint, n_negative bigint")
+    schema = "epoch_hour bigint, n_total bigint, n_negative bigint"
+    hours = frame([(0, 2, 1), (24, 9, 9), (100, 2, 1), (101, 8, 8)], schema)
     spikes = traffic.sentiment_spikes(hours).dropna().select("epoch_hour", "z_score", "is_spike")
     assert_same_rows(spikes, [(24, 3.0, True), (101, sqrt(8), False)])
 
@@ -191,7 +200,8 @@ def test_the_report_of_the_trainer_after_one_step(spark, tmp_path):
     for name, rows in ("train.csv", TRAINING), ("test.csv", TESTING):
         (tmp_path / name).write_text("sentiment,content\n" + "".join(f"{code},{text or ''}\n" for code, text in rows))
     settings = trainer.TrainerSettings(1, str(tmp_path), "model")
-    report = trainer.train_from_files(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", Featurizer(("the",)), settings)
+    files = f"{tmp_path}/train.csv", f"{tmp_path}/test.csv"
+    report = trainer.train_from_files(spark, *files, Featurizer(("the",)), settings)
     weight = TRAINED / 2
     assert_same_rows(
         report,
