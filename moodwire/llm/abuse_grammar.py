@@ -92,7 +92,9 @@ def _negation(reach: int, role: int) -> Arc:
     """A negator all but cancels the attacks in its reach, and a second negator cancels the first."""
     if role == Role.NEGATOR:
         return Arc(0 if reach else _NEGATION_REACH, role)
-    return Arc(0 if role == Role.ATTACK else _fade(reach, role), role, _NEGATED if reach and role == Role.ATTACK else 1.0)
+    if role == Role.ATTACK:
+        return Arc(0, role, _NEGATED if reach else 1.0)
+    return Arc(_fade(reach, role), role)
 
 
 def _reported_speech(state: tuple[int, bool], role: int) -> Arc:

@@ -39,8 +39,8 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The key of each run of token ids.
 
     The ids are counted in hash buckets, and the square roots of the counts are centred and projected on a few random
-    directions. Those coordinates are about normal, so their distribution function spreads them evenly over the grid. The
-    weights are whole numbers, which makes the sums exact and a key independent of the other documents of the block.
+    directions. Those coordinates are about normal, so their distribution function spreads them evenly over the grid.
+    The weights are whole numbers, which makes the sums exact and a key independent of the rest of its block.
     """
     n_docs = len(offsets) - 1
     bucket_of_id = (arrays.mix(np.arange(ids.max(initial=0) + 1)) % np.uint64(HASH_BUCKETS)).astype(np.int64)

@@ -30,7 +30,9 @@ _ENDED_BY_SIBLING = {
 }
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
-_FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search")
+_FURNITURE_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
+)
 _COMMENT_WORDS = _names("comment comments commentlist disqus replies reply respond")
 _FURNITURE_WORDS = _COMMENT_WORDS | _names(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies "
@@ -137,7 +139,7 @@ class _LineReader(HTMLParser):
                 self._n_link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...`` for a comment, whereas the inherited method rejects keywords that it does not know."""
+        """Browsers take ``<![...`` for a comment, whereas the inherited method rejects unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:

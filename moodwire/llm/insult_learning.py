@@ -1,8 +1,8 @@
 """Learning the insults of any language from documents that are labelled toxic or not.
 
 Candidates are the words and word stems that make a document much likelier to be toxic. Many do so by chance, or merely
-keep company with an insult, such as the rare words of a toxic page that was copied. So a candidate must either explain a
-few documents that nothing else does, or be frequent without following any one insult.
+keep company with an insult, such as the rare words of a toxic page that was copied. So a candidate must either explain
+a few documents that nothing else does, or be frequent without following any one insult.
 """
 
 from __future__ import annotations

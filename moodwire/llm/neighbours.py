@@ -39,9 +39,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the inner product in double precision, and ties go to the
-    smaller id. A query is not its own neighbour. Rows without an id take no part, nor do vectors that are null or zero
-    or have a null or non-finite component. Shorter vectors count as padded with zeros. An id names one vector, and
+    Both inputs have ``vec_id`` and ``embedding``. The score is the inner product in double precision, and ties go to
+    the smaller id. A query is not its own neighbour. Rows without an id take no part, nor do vectors that are null or
+    zero or have a null or non-finite component. Shorter vectors count as padded with zeros. An id names one vector, and
     repeated rows count once. ``block_components`` bounds the numbers per block and does not affect the result.
     """
     if k < 1:

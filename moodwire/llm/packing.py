@@ -78,7 +78,8 @@ def _tokenize(docs: DataFrame, tokenizer_definition: str, separator_id: int) ->
 
     tokens = blocks.map_texts("text", tokenize_block, "curve_key bigint, doc_tokens bigint, ids binary")
     tokenized = runtime.spread(docs.select("doc_id", "text")).select("doc_id", tokens.alias("tokens"))
-    return blocks.stage(tokenized.select(F.monotonically_increasing_id().alias("row"), "doc_id", "tokens.*"), "token-ids")
+    numbered = tokenized.select(F.monotonically_increasing_id().alias("row"), "doc_id", "tokens.*")
+    return blocks.stage(numbered, "token-ids")
 
 
 def _stream_positions(tokenized: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxicit
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of ``pack_documents``, with a checksum ahead of their ids."""
     pieces = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), SEPARATOR_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("sequence_id", "offset", "curve_key")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

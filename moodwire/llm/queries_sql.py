@@ -6,7 +6,7 @@ WITH rules(action, rule_host, rule_path) AS (
            ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), rests AS (
     SELECT page_id, split_part(split_part(rest, '?', 1), '#', 1) AS rest
-    FROM (SELECT page_id, CASE WHEN instr(url, '://') > 0 THEN url[instr(url, '://') + 3:] ELSE '' END AS rest FROM pages)
+    FROM (SELECT page_id, if(instr(url, '://') > 0, url[instr(url, '://') + 3:], '') AS rest FROM pages)
 ), urls AS (
     SELECT page_id,
            translate(split_part(rest, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,

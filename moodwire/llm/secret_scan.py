@@ -60,7 +60,8 @@ _DESCRIBING_WORDS = frozenset(
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLACEHOLDER = re.compile(
-    r"^(?:<.*>|\[.*\]|none|null|nil|true|false|undefined)$|change.?me|example|placeholder|redacted|your[ _-]|xxx|\*\*\*",
+    r"^(?:<.*>|\[.*\]|none|null|nil|true|false|undefined)$"
+    r"|change.?me|example|placeholder|redacted|your[ _-]|xxx|\*\*\*",
     re.IGNORECASE,
 )
 # A literal with this much information counts fully.
@@ -92,7 +93,7 @@ def name_sensitivity(name: str) -> float:
 
 
 def literal_plausibility(literal: Token) -> float:
-    """From 0 for a placeholder to 1 for a random string. Phrases and unquoted plain words are probably prose or code."""
+    """From 0 for a placeholder to 1 for a random string. Phrases and unquoted plain words are mostly prose or code."""
     text = literal.text
     if _PLACEHOLDER.search(text):
         return 0.0
@@ -125,7 +126,11 @@ def _findings_of_block(texts: pa.Array, min_score: float) -> list[list[Finding]]
 
 def secret_findings(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """The ``Finding`` list of a text. Findings of different kinds may overlap."""
-    return blocks.map_texts(text, lambda texts: pa.array(_findings_of_block(texts, min_score), _ARROW_FINDINGS), _FINDINGS)
+
+    def scan_block(texts: pa.Array) -> pa.Array:
+        return pa.array(_findings_of_block(texts, min_score), _ARROW_FINDINGS)
+
+    return blocks.map_texts(text, scan_block, _FINDINGS)
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -146,6 +151,6 @@ def masked_text(text: Column | str, min_score: float = MIN_SCORE, mask: str = MA
 
     def mask_block(texts: pa.Array) -> pa.Array:
         found = zip(texts, _findings_of_block(texts, min_score))
-        return pa.array([without(text.as_py(), findings) if findings else None for text, findings in found], pa.string())
+        return pa.array([without(text.as_py(), own) if own else None for text, own in found], pa.string())
 
     return blocks.map_texts(text, mask_block, "string")

@@ -18,8 +18,6 @@ ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "action string, host string, path string"
 PREFIX_BYTES = 4
 
-# The limit for broadcasts is in rows of about this size, so a long rule counts as several.
-_NARROW_ROW_BYTES = 32
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -48,25 +46,26 @@ def _hash_prefix(digest: str, n_bytes: int) -> Column:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """Per row of ``page_id`` and ``url``: its ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
-    A rule (``RULES_SCHEMA``) fits its host and all subdomains if the path starts with the rule's. The longest rule wins,
-    then the one with the longer host, then blocking. Where none fits, as for a null URL, the rule is null and the
-    verdict is ``default``. Rules without a host or a known action are ignored, and a null path fits every path. Repeated
-    rows and rows without an id are judged like any other.
+    A rule (``RULES_SCHEMA``) fits its host and all subdomains if the path starts with the rule's. The longest rule
+    wins, then the one with the longer host, then blocking. Where none fits, as for a null URL, the rule is null and the
+    verdict is ``default``. Rules without a host or a known action are ignored, and a null path fits every path.
+    Repeated rows and rows without an id are judged like any other.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("a hash prefix must have 1 to 7 bytes")
     rules = runtime.materialize(_hashed_rules(rules, prefix_bytes))
     path_shape = F.struct(F.length("rule_path").alias("length"), F.col("rule_path").endswith("/").alias("is_folder"))
-    narrow_rows = F.sum(F.ceil(F.octet_length(F.concat("rule_host", "rule_path")) / _NARROW_ROW_BYTES) + 1)
     n_narrow_rows, label_counts, path_shapes = rules.agg(
-        narrow_rows, F.collect_set(F.size(F.split("rule_host", r"\."))), F.collect_set(path_shape)
+        runtime.size_in_narrow_rows(rules),
+        F.collect_set(F.size(F.split("rule_host", r"\."))),
+        F.collect_set(path_shape),
     ).first()
 
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     digests = _expression_digests(sorted(label_counts), sorted(path_shapes))
     expressions = urls.select("*", F.posexplode_outer(digests).alias("place", "digest"))
     expressions = expressions.withColumn("prefix", _hash_prefix("digest", prefix_bytes))
-    candidates = expressions.join(runtime.broadcast_if_small(rules, n_narrow_rows or 0), "prefix", "left")
+    candidates = expressions.join(runtime.broadcast_if_small(rules, n_narrow_rows), "prefix", "left")
 
     rule = F.concat("rule_host", "rule_path")
     precedence = F.struct(F.length(rule), F.length("rule_host"), F.col("action"), rule.alias("rule"))
@@ -91,13 +90,14 @@ def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 def _expression_digests(label_counts: list[int], path_shapes: list[tuple[int, bool]]) -> Column:
     """Only suffixes and prefixes of a shape that some rule has are formed, so no URL can blow up the join."""
-    host, path = F.col("host"), F.col("path")
-    suffixes = [F.substring_index(host, ".", -n_labels) for n_labels in label_counts]
-    prefixes = [
-        F.when(F.substring(path, length, 1) == "/" if is_folder else F.length(path) >= length, F.left(path, F.lit(length)))
-        for length, is_folder in path_shapes
-    ]
-    suffixes, prefixes = (
-        F.array_distinct(F.array_compact(F.array(*parts).cast("array<string>"))) for parts in (suffixes, prefixes)
-    )
-    return F.flatten(F.transform(suffixes, lambda suffix: F.transform(prefixes, lambda prefix: _digest(suffix, prefix))))
+
+    def path_prefix(length: int, is_folder: bool) -> Column:
+        has_shape = F.substring("path", length, 1) == "/" if is_folder else F.length("path") >= length
+        return F.when(has_shape, F.left("path", F.lit(length)))
+
+    def different(parts: list[Column]) -> Column:
+        return F.array_distinct(F.array_compact(F.array(*parts).cast("array<string>")))
+
+    hosts = different([F.substring_index("host", ".", -n_labels) for n_labels in label_counts])
+    paths = different([path_prefix(*shape) for shape in path_shapes])
+    return F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: _digest(host, path))))

@@ -32,7 +32,7 @@ def folder(frame, tmp_path_factory):
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, wide_frame, folder):
     def table(rows):
-        return wide_frame([(n, text, None, "web", text and len(text) or None) for n, text in rows], SCHEMAS["documents"])
+        return wide_frame([(n, text, None, "web", len(text or "") or None) for n, text in rows], SCHEMAS["documents"])
 
     rows = [*TEXTS.items(), *prose.awkward_documents()]
     docs, clean = table(rows), {row for row in rows if row[0] not in (1, 3, 4, 5, 9001, 9002)}

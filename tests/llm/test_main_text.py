@@ -17,6 +17,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import prose
 
 FIRST, SECOND, OTHER = prose.text(1, 60), prose.text(2, 50), prose.text(3, 70)
+SOUP = "<p> </p> <div> </div> <article> <a> <li> <td> <![x <!-- <script> &# <br/> < a".split()
 MENU = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose.words(4, 8))
 
 
@@ -77,7 +78,7 @@ def test_smoothing_keeps_the_mass_and_clustering_splits_at_the_gap():
     assert cluster_threshold(np.array([5.0, 6, 7])) == 3
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <a> <li> <td> <![x <!-- <script> &# <br/> < a".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_breaks_the_reader(parts):
     assert all(extracted("".join(parts)))
 

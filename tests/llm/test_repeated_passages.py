@@ -1,8 +1,8 @@
 from __future__ import annotations
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -48,7 +48,7 @@ def test_a_blind_trie_sorts(strings):
 
 def test_edges_of_the_window_and_awkward_rows(documents):
     passage = "".join(random.Random(0).choices("abcdefgh", k=120))
-    texts = [passage, f"<{passage[:50]}>", f"<{passage[:49]}>", passage[:60] + passage[:60], passage[:30], passage[30:60]]
+    texts = [passage, f"<{passage[:50]}>", f"<{passage[:49]}>", passage[:60] * 2, passage[:30], passage[30:60]]
     texts += ["x" * 500, "x" * 51, "é" * 24 + "xä", "é" * 24 + "xö", prose.text(9003, 30), prose.text(9004, 30)]
     rows = [*enumerate(texts), *prose.awkward_documents()]
     assert_same_rows(remove_repeated_passages(documents(rows)), list(brute_force(rows)))
@@ -70,5 +70,5 @@ def test_a_phrase_in_thousands_of_contexts_is_dealt_out_without_loss(documents,
 
 def test_the_sample_documents_equal_brute_force(spark, sample_dir):
     rows = brute_force(prose.table_rows(sample_dir, "documents", "doc_id", "text"))
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in rows]
+    expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in rows]
     assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
