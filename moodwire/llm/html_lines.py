@@ -24,7 +24,7 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _INVISIBLE = _names(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title video"
 )
-_FURNITURE = _names("aside dialog footer form menu nav")
+_FURNITURE = _names("aside dialog footer menu nav")
 _ENDED_BY_SIBLING = {
     tag: siblings for siblings in (_names("li"), _names("dd dt"), _names("td th"), _HEADINGS) for tag in siblings
 }
@@ -34,7 +34,7 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _COMMENT_WORDS = _names("comment comments commentlist disqus replies reply respond")
-_FURNITURE_WORDS = _COMMENT_WORDS | _names(
+_FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies "
     "copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
@@ -54,6 +54,14 @@ class Landmark(IntEnum):
     ARTICLE = 2
 
 
+class _Furniture(IntEnum):
+    """A class name or a form may also belong to a wrapper of the whole page, so an article inside it is let through."""
+
+    NO = 0
+    PRESUMED = 1
+    CERTAIN = 2
+
+
 class Line(NamedTuple):
     """A block of text and the tags since the last one. Its ``region`` is its article, or else its nearest container."""
 
@@ -74,7 +82,7 @@ class _Element(NamedTuple):
     block: str = ""
     region: int = 0
     landmark: Landmark = Landmark.NONE
-    is_furniture: bool = False
+    furniture: _Furniture = _Furniture.NO
     is_header: bool = False
     is_hidden: bool = False
     is_link: bool = False
@@ -97,6 +105,12 @@ def _name_words(attributes: dict) -> set[str]:
     return found
 
 
+def _own_furniture(tag: str, role: str | None, words: set[str]) -> _Furniture:
+    if tag in _FURNITURE or role in _FURNITURE_ROLES or not _COMMENT_WORDS.isdisjoint(words):
+        return _Furniture.CERTAIN
+    return _Furniture.NO if tag != "form" and _FURNITURE_WORDS.isdisjoint(words) else _Furniture.PRESUMED
+
+
 def _is_hidden(attributes: dict) -> bool:
     is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or is_styled_away
@@ -147,26 +161,27 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _enter(self, tag: str, attributes: dict) -> _Element:
-        _, block, region, landmark, is_furniture, is_header, is_hidden, is_link = self._open[-1]
-        role, words = attributes.get("role"), _name_words(attributes) if attributes else frozenset()
+        _, block, region, landmark, furniture, is_header, is_hidden, is_link = self._open[-1]
+        role, words = attributes.get("role"), _name_words(attributes) if attributes else set()
         self._n_elements += 1
         if tag in _CONTAINERS and landmark < Landmark.ARTICLE:
             region = self._n_elements
 
         if tag == "main" or role == "main":
-            landmark, is_furniture = max(landmark, Landmark.MAIN), False
-        elif tag == "article" or role == "article":
-            landmark, is_furniture = Landmark.ARTICLE, is_furniture or not _COMMENT_WORDS.isdisjoint(words)
+            landmark, furniture = max(landmark, Landmark.MAIN), _Furniture.NO
+        elif (tag == "article" or role == "article") and _COMMENT_WORDS.isdisjoint(words):
+            is_wrapped = (furniture, landmark) == (_Furniture.PRESUMED, Landmark.NONE)
+            landmark, furniture = (landmark, _Furniture.NO) if is_wrapped else (Landmark.ARTICLE, furniture)
         elif tag not in ("html", "body"):
-            is_marked = tag in _FURNITURE or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+            own = _own_furniture(tag, role, words)
             is_header |= tag == "header" or "header" in words
-            is_furniture |= is_marked or (is_header and landmark == Landmark.NONE)
-            is_hidden |= is_marked and tag not in _BLOCKS
+            furniture = _Furniture.CERTAIN if is_header and landmark == Landmark.NONE else max(furniture, own)
+            is_hidden |= own != _Furniture.NO and tag not in _BLOCKS
 
         is_hidden |= tag in _INVISIBLE or (bool(attributes) and _is_hidden(attributes))
         is_link |= tag == "a" and "href" in attributes
         block = tag if tag in _BLOCKS else block
-        return _Element(tag, block, region, landmark, is_furniture, is_header, is_hidden, is_link)
+        return _Element(tag, block, region, landmark, furniture, is_header, is_hidden, is_link)
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of this name, and whatever was left open inside it."""
@@ -184,7 +199,7 @@ class _LineReader(HTMLParser):
         if text:
             is_heading = element.block in _HEADINGS
             # Of an article's own header, the title belongs to the text, but not the byline.
-            is_furniture = element.is_furniture or (element.is_header and not is_heading)
+            is_furniture = element.furniture != _Furniture.NO or (element.is_header and not is_heading)
             place = element.region, element.landmark, is_furniture, is_heading, element.block == "p"
             self.lines.append(Line(text, min(self._n_link_chars, len(text)), self._n_tags, *place))
             self._n_tags = 0

@@ -63,6 +63,13 @@ def test_an_article_keeps_its_title_and_links_but_not_its_byline_or_teasers():
     assert extracted(page) == ["Title", f"{FIRST} a link"]
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="layout-sidebar-left">', "<form>"])
+def test_an_article_survives_a_wrapper_that_looks_like_furniture_unless_there_is_a_plainer_one(wrapper):
+    wrapped = f"{wrapper}<p>{OTHER}</p><article><p>{FIRST}</p></article>"
+    assert extracted(wrapped) == [FIRST]
+    assert extracted(f"<article><p>{SECOND}</p></article>{wrapped}") == [SECOND]
+
+
 def test_a_tiny_article_beats_long_text_outside_it():
     assert extracted(f"<div>{OTHER}</div><article><p>Yes.</p></article><div>{FIRST}</div>") == ["Yes."]
 
