@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from moodwire.llm import arrays, blocks
 from moodwire.llm.routes import Hop, by_bucket, plan_route
 from moodwire.llm.weighted_minhash import WeightedMinHash
-from moodwire.llm.words import lower_words
+from moodwire.llm.words import lower_words, string_hashes
 
 BUCKET_BYTES = 8 << 20
 
@@ -87,11 +87,9 @@ def _answers(reports: DataFrame, further_hops: list[Hop]) -> DataFrame:
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle and the number of its text. A text that is too short is one shingle."""
     words = lower_words(texts)
-    entries = words.vocabulary.cast(pa.binary()).to_pylist()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
     offsets = arrays.offsets_of(np.maximum(words.sizes, shingle_words))
     sequence = np.zeros(offsets[-1], dtype=np.uint64)
-    sequence[arrays.ranges(offsets[:-1], words.sizes)] = word_hashes[words.codes]
+    sequence[arrays.ranges(offsets[:-1], words.sizes)] = string_hashes(words.vocabulary)[words.codes]
     n_starts, factors = len(sequence) - shingle_words + 1, arrays.mix(np.arange(1, shingle_words + 1)) | np.uint64(1)
     hashes = sum(sequence[place : place + n_starts] * factor for place, factor in enumerate(factors))
     counts = np.diff(offsets) - shingle_words + 1

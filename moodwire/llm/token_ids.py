@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from moodwire.llm import arrays
-from moodwire.llm.words import spaced_words
+from moodwire.llm.words import spaced_words, string_hashes
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 64 << 20
@@ -79,22 +80,31 @@ class TokenEncoder:
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), np.zeros(0, dtype=ID_TYPE)
         self._offsets = np.zeros(1, dtype=np.int64)
+        self._sorted_hashes, self._numbers_by_hash = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
 
     def _remember(self, vocabulary: pa.Array) -> np.ndarray:
         """The number of each word among the remembered ones, to which the new ones are added."""
         if self._words.nbytes + self._word_ids.nbytes + self._offsets.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        numbers = np.full(len(vocabulary), -1)
-        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(numbers < 0)
+        hashes, numbers = string_hashes(vocabulary), np.full(len(vocabulary), -1)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._sorted_hashes, hashes[order])
+        if len(self._words):
+            numbers[order] = self._numbers_by_hash.take(places, mode="clip")
+            numbers[pc.not_equal(self._words.take(numbers), vocabulary).to_numpy(zero_copy_only=False)] = -1
+        new, places = order[numbers[order] < 0], places[numbers[order] < 0]
         numbers[new] = len(self._words) + np.arange(len(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, places, hashes[new])
+        self._numbers_by_hash = np.insert(self._numbers_by_hash, places, numbers[new])
 
         new_words = vocabulary.take(new)
-        ids = list(map(self._ids_of_word, new_words.to_pylist()))
+        ids, ends = array("I"), array("q")
+        for word in new_words.to_pylist():
+            ids.extend(self._ids_of_word(word))
+            ends.append(len(ids))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = np.append(self._word_ids, np.fromiter(chain.from_iterable(ids), ID_TYPE))
-        self._offsets = np.append(self._offsets[:-1], self._offsets[-1] + arrays.offsets_of(list(map(len, ids))))
+        self._offsets = np.append(self._offsets, len(self._word_ids) + np.asarray(ends))
+        self._word_ids = np.append(self._word_ids, np.asarray(ids, dtype=ID_TYPE))
         return numbers
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from moodwire.llm.arrays import offsets_of, owners_of, ranges
 
@@ -51,6 +52,12 @@ class Words:
         return values[ranges(offsets[self.codes], sizes)], offsets_of(sizes)[self.offsets]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string that is the same in every process."""
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, unchanged."""
     return Words.from_lists(pc.ascii_split_whitespace(texts))
