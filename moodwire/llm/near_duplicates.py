@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from moodwire import runtime
 from moodwire.llm import arrays
 from moodwire.llm.components import connected_components
+from moodwire.llm.routes import by_bucket
 from moodwire.llm.shingle_vectors import shingle_vectors
 from moodwire.llm.weighted_minhash import WeightedMinHash
 
@@ -170,8 +171,11 @@ def _straggler_cells(circles: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    seated = seats.join(vectors.drop("doc_id", "digest", "rarity"), "vector_id")
-    return seated.groupBy("cell").applyInArrow(lambda cell: _link_cell(cell, threshold), "node bigint, root bigint")
+    """The links within all cells. The tiles of one circle go to consecutive tasks, so no task gets many of them."""
+    first_bucket = F.pmod(F.hash(F.slice("cell", 1, F.size("cell") - 1)), F.lit(1 << 30))
+    bucket = (first_bucket + F.element_at("cell", -1)).cast("int")
+    seated = seats.join(vectors.drop("doc_id", "digest", "rarity"), "vector_id").withColumn("bucket", bucket)
+    return by_bucket(seated, "cell").applyInArrow(lambda cell: _link_cell(cell, threshold), "node bigint, root bigint")
 
 
 def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:

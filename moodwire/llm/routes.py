@@ -47,9 +47,9 @@ def plan_route(spark: SparkSession, n_bytes: int, bucket_bytes: int) -> list[Hop
     return [*(Hop(n_ranges, math.ceil(n_buckets / n_ranges)) for n_ranges in coarse), Hop(n_buckets, 1)]
 
 
-def by_bucket(parcels: DataFrame) -> GroupedData:
+def by_bucket(parcels: DataFrame, *finer_keys: str) -> GroupedData:
     """Group rows by their ``bucket`` number. Buckets are dealt out in turn, since hashing so few keys is uneven."""
-    return parcels.repartitionById(_shuffle_partitions(parcels.sparkSession), "bucket").groupBy("bucket")
+    return parcels.repartitionById(_shuffle_partitions(parcels.sparkSession), "bucket").groupBy("bucket", *finer_keys)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
