@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import pytest
 from pyspark.ml.feature import IDF
 from pyspark.ml.linalg import Vectors
 
