@@ -21,6 +21,7 @@ _DEFAULT_COEFFICIENTS = (-3.0, 2.5, 0.7)
 _DENSITY_CHARS, _SHORT_TEXT_CHARS = 1000, 500
 _PULL_TO_DEFAULT = 0.3
 _FITTING_STEPS = 300
+_EXAMPLES_PER_TASK = 2_500
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class ToxicityModel:
         drawn = runtime.broadcast_if_small(distinct.orderBy(F.xxhash64("doc_id")).limit(max_docs), max_docs)
         labelled = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "toxic")
         examples = labelled.agg(blocks.valid_text(F.max("text")).alias("text")).select("text", "toxic")
-        examples = runtime.materialize(examples)
+        n_tasks = runtime.task_count(docs.sparkSession, max_docs, _EXAMPLES_PER_TASK)
+        examples = runtime.materialize(examples.coalesce(n_tasks))
         lexicon = learn_lexicon(examples)
         reading = blocks.map_texts("text", lexicon.read, READING)
         rows = examples.select(F.col("toxic").cast("double"), *_features(reading, "text")).toArrow()
