@@ -43,8 +43,10 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     runtime.share_library(SparkSession.active())
 
     @F.arrow_udf(result_type)
-    def in_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _block_slices(texts)])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[rows]) for rows in _block_slices(texts))
+            pa.default_memory_pool().release_unused()
 
     return in_blocks(valid_text(text))
 
@@ -59,6 +61,7 @@ def map_blocks(
         for batch in batches:
             for block in _block_slices(batch["text"]):
                 yield from function(batch[block])
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(in_blocks, schema)
 
