@@ -25,8 +25,11 @@ _INVISIBLE = _names(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title video"
 )
 _FURNITURE = _names("aside dialog footer menu nav")
-_ENDED_BY_SIBLING = {
-    tag: siblings for siblings in (_names("li"), _names("dd dt"), _names("td th"), _HEADINGS) for tag in siblings
+# The open elements that a start tag ends, since their own end tags may be left out.
+_ENDED_BY = {
+    **{tag: siblings for siblings in (_names("li"), _names("dd dt"), _names("td th"), _HEADINGS) for tag in siblings},
+    **dict.fromkeys(_names("tbody tfoot thead"), _names("caption tbody td tfoot th thead tr")),
+    "tr": _names("caption td th tr"),
 }
 
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
@@ -44,6 +47,8 @@ _FURNITURE_WORDS = _names(
 _QUALIFIERS = _names("category has no tag with without")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Landmark(IntEnum):
@@ -91,11 +96,16 @@ class _Element(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The visible, non-blank blocks of a page in order, with references decoded and white space collapsed."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(_shortened_reference, html))
     reader.close()
     return reader.lines
 
 
+def _shortened_reference(reference: re.Match) -> str:
+    """Python refuses numbers of thousands of digits. Any eight without a leading zero are beyond Unicode already."""
+    return "&#" + (reference[1].lstrip("0")[:8] or "0")
+
+
 def _name_words(attributes: dict) -> set[str]:
     found: set[str] = set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
@@ -128,8 +138,7 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            block = self._open[-1].block
-            if block == "p" or block in _ENDED_BY_SIBLING.get(tag, ()):
+            while (block := self._open[-1].block) == "p" or block in _ENDED_BY.get(tag, ()):
                 self._close(block)
         elif tag == "br":
             self.handle_data(" ")
@@ -141,6 +150,8 @@ class _LineReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
+        elif tag == "br":
+            self.handle_data(" ")
         self._n_tags += 1
         if self._n_open[tag]:
             self._close(tag)
@@ -157,6 +168,9 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """Browsers show nothing of a tag or comment that never ends. The inherited method rescans it at every ``<``."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
 

@@ -85,7 +85,8 @@ def main_text(html: Column | str, sigma: float = SIGMA_LINES) -> Column:
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA_LINES) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: its main ``text`` and that text's ``n_chars``.
 
-    Broken markup is read as far as it goes. Repeated rows each get their result, and null ids and URLs are passed on.
+    Broken markup is read as far as it goes; as in a browser, a tag or comment that never ends is not text. Repeated
+    rows each get their result, and null ids and URLs are passed on.
     """
     pages = runtime.spread(pages.select("page_id", "url", "html"))
     texts = pages.select("page_id", "url", main_text("html", sigma).alias("text"))

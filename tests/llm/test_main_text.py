@@ -79,6 +79,35 @@ def test_references_are_decoded_once_and_white_space_is_collapsed():
     assert extracted(page) == ["a&lt;bé😀 word next", "1 < 2"]
 
 
+def test_references_of_any_length_are_decoded():
+    nines, zeros = "9" * 5000, "0" * 5000
+    assert extracted(f'<p title="&#{nines};">&#{zeros}65;&#{nines};&#{zeros};') == ["A\ufffd\ufffd"]
+
+
+@pytest.mark.parametrize("repeats", [1, 50_001])
+@pytest.mark.parametrize("opening", ["<a ", "<a href='", "</p", "<!--", "<?", "<![x"])
+def test_markup_that_never_ends_is_not_text(opening, repeats):
+    assert extracted(f"<p>{FIRST} {opening * repeats}") == [FIRST]
+
+
+@pytest.mark.parametrize("ending", ["1 <", "R&D", "a &"])
+def test_text_at_the_very_end_is_kept(ending):
+    assert extracted(f"<p>one</br>{ending}") == [f"one {ending}"]
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<ul><li class="ad"><p>Buy now<li><p>Kept</ul>',
+        '<table><tr class="ad"><td>Buy now<tr><td>Kept</table>',
+        "<table><thead hidden><tr><th>Buy now<tbody><tr><td>Kept</table>",
+        '<ul><li class="ad"><ul><li>Buy<li>now</ul><li>Kept</ul>',
+    ],
+)
+def test_furniture_without_an_end_tag_stops_at_its_sibling(markup):
+    assert extracted(f"<article><p>{FIRST}{markup}<p>{SECOND}</article>") == [FIRST, "Kept", SECOND]
+
+
 def test_smoothing_keeps_the_mass_and_clustering_splits_at_the_gap():
     assert smooth(np.eye(9)[4]).sum() == pytest.approx(1) and len(smooth(np.ones(1))) == 1
     assert cluster_threshold(np.array([0.1, 0.4, 5, 6, 7])) == 3
