@@ -5,9 +5,12 @@ The lexer knows the forms that most languages share::
     name = "literal"      name: str = "literal"     "name": "literal"      env["NAME"] = "literal"
     name := other         name => 'a' + other       NAME=bare-value        name = "${other}"
     --name value          define("NAME", "literal") setName("literal")     <name>value</name>
+    #define NAME value    var name type = "literal" name[] = "literal"     key="name" value="literal"
 
-Constants are propagated: a name that is assigned from other names, alone, concatenated or interpolated, receives the
-literals that those names hold at that point.
+A literal may span lines: in triple quotes, as a YAML block, or as adjacent strings in parentheses.
+
+Constants are propagated: a name that is assigned from other names, alone, concatenated, interpolated or as fallbacks
+(``getenv("NAME") or other``), receives the literals that those names hold at that point.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 from typing import NamedTuple
 
 _TOKEN = re.compile(
@@ -24,13 +28,24 @@ _TOKEN = re.compile(
     | (?P<comparison>[=!<>]==?+|://|::)
     | (?P<assign>:=|=>|<-|[=:])
     | (?P<word>(?:\$\{[\w.]++\}|[\w$@/~-])(?:[\w$@/~.+%*\#?^-]|!(?!=))*+(?:={1,2}+(?=[\r\n;,]|\Z))?)
-    | (?P<mark>\\.|[^ \t])
+    | (?P<mark>\\.|\|\||\?\?|[^ \t])
+    """,
+    re.VERBOSE,
+)
+_LONG_LITERAL = re.compile(
+    r"""
+      [ \t]*+[rbfu]?(?P<quotes>"{3}|'{3})\s*+(?P<quoted>(?s:.*?))(?P=quotes)
+    | (?<=:)[ \t]++[|>][+-]?[ \t]*+\r?\n(?P<indent>[ ]++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)
     """,
     re.VERBOSE,
 )
 _REFERENCE = re.compile(r"(?:\$\{|\#\{|\{\{? *|%\(?|\$)([A-Za-z_][\w.]*+)(?: *\}\}?|\)s|%)?")
 _RECEIVERS = ("self.", "this.")
-_CONCATENATIONS = ("+", ".")
+_JOINERS = ("+", ".", "||", "??", "or")
+_LINE_ENDS = ("\r", "\n")
+_DECLARERS, _DEFINERS = ("var", "const"), ("define", "ENV")
+_LABELS = ("name", "key")
+_WINDOW_TOKENS = 4096
 
 
 class Token(NamedTuple):
@@ -47,20 +62,30 @@ _END = Token("mark", "\n", -1, -1)
 
 @dataclass(eq=False)
 class Assignment:
-    """A name, the literals written on its right-hand side, and the earlier assignments that it draws on."""
+    """A name, the literals written on its right-hand side, and the earlier assignments that it draws on.
+
+    In ``key="name" value="literal"``, the second assignment has the first one's literal as its ``label``.
+    """
 
     name: str
+    label: str = ""
     literals: list[Token] = field(default_factory=list)
     sources: list[Assignment] = field(default_factory=list)
 
 
 def _tokens(text: str) -> Iterator[Token]:
+    """A literal of several lines comes as one token and then as its parts, since it may be a file of its own."""
+    long_end = 0
     for match in _TOKEN.finditer(text):
         kind = match.lastgroup
         if kind == "element":
             yield Token("word", match["tag"], *match.span("tag"))
             yield Token("assign", "=", match.end("tag"), match.start(kind))
         yield Token("string" if kind == "element" else kind, match[kind], *match.span(kind))
+        if kind == "assign" and match.start() >= long_end and (long := _LONG_LITERAL.match(text, match.end())):
+            start, literal, long_end = long.start(long.lastgroup), long[long.lastgroup].rstrip(), long.end()
+            yield Token("string", literal, start, start + len(literal))
+            yield Token("mark", ";", long_end, long_end)
 
 
 def _variable(name: str) -> str:
@@ -70,22 +95,32 @@ def _variable(name: str) -> str:
 
 
 class _Reader:
+    """Reads through a window of tokens, so that a long text is never held as a list of them."""
+
     def __init__(self, text: str):
-        self._tokens = list(_tokens(text))
+        self._unread = _tokens(text)
+        self._window: list[Token] = []
         self._latest: dict[str, Assignment] = {}
 
     def assignments(self) -> Iterator[Assignment]:
-        at = 0
-        while at < len(self._tokens):
+        at, previous = 0, Assignment("")
+        while self[at] is not _END:
             if value_at := self._value_position(at):
                 assignment = Assignment(_variable(self[at].text))
+                if assignment.name.lower() == "value" and previous.name.lower() in _LABELS:
+                    assignment.label = "".join(literal.text for literal in previous.literals)
                 self._read_value(value_at, assignment)
-                self._latest[assignment.name] = assignment
+                previous = self._latest[assignment.name] = assignment
                 yield assignment
             at = value_at or at + 1
+            if at > _WINDOW_TOKENS:
+                del self._window[: at - 1]
+                at = 1
 
     def __getitem__(self, at: int) -> Token:
-        return self._tokens[at] if 0 <= at < len(self._tokens) else _END
+        if at >= len(self._window):
+            self._window += islice(self._unread, at - len(self._window) + _WINDOW_TOKENS)
+        return self._window[at] if 0 <= at < len(self._window) else _END
 
     def _is_mark(self, at: int, *marks: str) -> bool:
         return self[at].kind in ("mark", "assign") and self[at].text in marks
@@ -105,28 +140,63 @@ class _Reader:
             return at + 2 if is_pair else None
         if name.text.startswith("--") and not self[at + 1].text.startswith("-"):
             return at + 1
+        keyword = self[at - 1].text
+        if keyword in _DEFINERS:
+            return at + 1
+        if keyword in _DECLARERS and self[at + 1].kind == "word" and self._is_mark(at + 2, "="):
+            return at + 3
+        if self._is_mark(at + 1, "["):
+            closing = at + 2 + self[at + 2].text.isdigit()
+            return closing + 2 if self._is_mark(closing, "]") and self._is_mark(closing + 1, "=") else None
         return at + 2 if self._is_mark(at + 1, "(") and name.text.rpartition(".")[2].startswith("set") else None
 
+    def _past_line_ends(self, at: int) -> int:
+        while self._is_mark(at, *_LINE_ENDS) and self[at] is not _END:
+            at += 1
+        return at
+
     def _read_value(self, at: int, assignment: Assignment) -> None:
-        while self[at].kind in ("word", "string"):
-            term = self[at]
-            if term.kind == "word" and self._is_mark(at + 1, "(", "[") and self[at + 1].start == term.end:
+        is_bracketed = self._is_mark(at, "(")
+        below = self._past_line_ends(at + is_bracketed)
+        if is_bracketed or (self[below].kind == "string" and self[below + 1].kind != "assign"):
+            at = below
+        while self[at].kind in ("word", "string") and (at := self._read_term(at, assignment)):
+            if is_bracketed:
+                at = self._past_line_ends(at)
+            if self[at].text in _JOINERS and self[at].kind != "string":
+                at = self._past_line_ends(at + 1) if is_bracketed else at + 1
+            elif not (is_bracketed and self[at].kind == "string"):
                 return
-            if term.kind == "word" and _variable(term.text) in self._latest:
-                assignment.sources.append(self._latest[_variable(term.text)])
-            else:
-                names = map(_variable, _REFERENCE.findall(term.text))
-                assignment.sources += [self._latest[name] for name in names if name in self._latest]
-                if _REFERENCE.sub("", term.text):
-                    assignment.literals.append(term)
-            if not self._is_mark(at + 1, *_CONCATENATIONS):
-                return
-            at += 2
+
+    def _read_term(self, at: int, assignment: Assignment) -> int | None:
+        """Add one operand to the assignment. Gives the position after it, if another can follow."""
+        term = self[at]
+        # An operand that starts an assignment of its own ends this one, so that no chain is read twice.
+        is_last = term.text in _DEFINERS or self._value_position(at) is not None
+        if term.kind == "word" and self._is_mark(at + 1, "(", "[") and self[at + 1].start == term.end:
+            return None if is_last else self._read_lookup(at, assignment)
+        if term.kind == "word" and _variable(term.text) in self._latest:
+            assignment.sources.append(self._latest[_variable(term.text)])
+        else:
+            names = map(_variable, _REFERENCE.findall(term.text))
+            assignment.sources += [self._latest[name] for name in names if name in self._latest]
+            if _REFERENCE.sub("", term.text):
+                assignment.literals.append(term)
+        return None if is_last else at + 1
+
+    def _read_lookup(self, at: int, assignment: Assignment) -> int | None:
+        """What a call returns is unknown, but for the default in ``get("NAME", "default")``."""
+        is_getter = self[at].text.rpartition(".")[2].lower().startswith("get")
+        closing = at + 3
+        if is_getter and self._is_mark(closing, ",") and self[closing + 1].kind == "string":
+            self._read_term(closing + 1, assignment)
+            closing += 2
+        return closing + 1 if self[at + 2].kind == "string" and self._is_mark(closing, ")", "]") else None
 
 
 def weighted_literals(text: str, weight_of_name: Callable[[str], float]) -> Iterator[tuple[Token, str, float]]:
     """Every literal that reaches a name of positive weight, with the weightiest such name and its weight."""
-    weighted = [(weight_of_name(assignment.name), assignment) for assignment in _Reader(text).assignments()]
+    weighted = ((weight_of_name(found.label or found.name), found) for found in _Reader(text).assignments())
     reached: set[Assignment] = set()
     for weight, target in sorted((pair for pair in weighted if pair[0] > 0), key=lambda pair: -pair[0]):
         waiting = [target]
@@ -135,4 +205,4 @@ def weighted_literals(text: str, weight_of_name: Callable[[str], float]) -> Iter
             if assignment not in reached:
                 reached.add(assignment)
                 waiting += assignment.sources
-                yield from ((literal, target.name, weight) for literal in assignment.literals)
+                yield from ((literal, target.label or target.name, weight) for literal in assignment.literals)

@@ -44,7 +44,7 @@ LITERAL = "literal"
 _KINDS = (*PATTERN_KINDS, LITERAL)
 
 # Every pattern and every form of assignment needs one of these, so other texts need not leave Arrow.
-_ANY_SIGN = r"[:=(<]|--|AKIA|[0-9a-f]{24}"
+_ANY_SIGN = r"[:=(<]|--|define|ENV|AKIA|[0-9a-f]{24}"
 
 # How strongly a word, or two adjacent words, in a name suggest that it holds a credential.
 _NAME_WEIGHTS = {
@@ -61,7 +61,7 @@ _DESCRIBING_WORDS = frozenset(
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLACEHOLDER = re.compile(
     r"^(?:<.*>|\[.*\]|none|null|nil|true|false|undefined)$"
-    r"|change.?me|example|placeholder|redacted|your[ _-]|xxx|\*\*\*",
+    r"|change.?me|example|placeholder|redacted|your[ _-]|(?-i:xxxx|XXXX)|\bxxx\b|\*\*\*",
     re.IGNORECASE,
 )
 # A literal with this much information counts fully.
@@ -98,7 +98,8 @@ def literal_plausibility(literal: Token) -> float:
     if _PLACEHOLDER.search(text):
         return 0.0
     bits = sum(count * math.log2(len(text) / count) for count in Counter(text).values())
-    is_wordy = text.count(" ") > 1 or (literal.kind == "word" and re.fullmatch(r"(?:[^\W\d]|[.!?-])+", text))
+    is_phrase = 2 * sum(len(line) for line in text.splitlines() if line.strip().count(" ") > 1) > len(text)
+    is_wordy = is_phrase or (literal.kind == "word" and re.fullmatch(r"(?:[^\W\d]|[.!?-])+", text))
     return min(1.0, bits / _CONVINCING_BITS) * (0.45 if is_wordy else 1.0)
 
 
