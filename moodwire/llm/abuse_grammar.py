@@ -58,6 +58,8 @@ _NEGATED, _REPORTED = 0.05, 0.15
 # For how many words without a role each kind of context stays in force.
 _INTENT_REACH, _TARGET_REACH, _NEGATION_REACH, _REPORT_REACH = 4, 2, 2, 4
 _SENTENCE_END = r"[.!?\n]+"
+_REPORTERS = "|".join(_ROLE_WORDS[Role.REPORTER].split())
+_REPORTED_QUOTATION = rf"(?i)\b(?:{_REPORTERS})[ ,:]*[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]"
 
 
 def _fade(reach: int, role: int) -> int:
@@ -124,6 +126,17 @@ GRAMMAR = reduce(Transducer.compose, CASCADE)
 READING = "struct<evidence: double, n_clauses: int, worst_clause: string>"
 
 
+def _with_whole_quotations(texts: pa.Array) -> pa.Array:
+    """Make clauses of the sentences that are quoted after a verb of saying, so that all stay with that verb."""
+
+    def as_clauses(quotation: re.Match) -> str:
+        return re.sub(_SENTENCE_END, ";", quotation[0])
+
+    is_quoting = pc.match_substring_regex(texts, _REPORTED_QUOTATION)
+    joined = [re.sub(_REPORTED_QUOTATION, as_clauses, text) for text in texts.filter(is_quoting).to_pylist()]
+    return pc.replace_with_mask(texts, is_quoting, pa.array(joined, texts.type)) if joined else texts
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The weights of insults, as whole ``words`` and as ``stems`` that take any ending."""
@@ -176,6 +189,6 @@ class Lexicon:
             return pc.indices_nonzero(pc.match_substring_regex(strings, trigger, ignore_case=True)).to_numpy()
 
         suspects = triggered(texts)
-        sentences = pc.split_pattern_regex(texts.take(suspects), _SENTENCE_END)
+        sentences = pc.split_pattern_regex(_with_whole_quotations(texts.take(suspects)), _SENTENCE_END)
         wanted = triggered(sentences.flatten())
         return suspects[sentences.value_parent_indices().to_numpy()[wanted]], sentences.flatten().take(wanted)

@@ -31,6 +31,10 @@ LABELS = "doc_id bigint, toxic int"
         ("You are not stupid, you are an idiot.", 3.15),
         ('She said, "you are an idiot".', 0.45),
         ('She said "hello" and you are an idiot.', 3),
+        ('She said "Stop. You are an idiot."', 0.45),
+        ("She SHOUTED: “Stop! I will hurt you!” You are an idiot.", 3.9),
+        ('She said "stop. You are an idiot.', 3),
+        ('"Stop. You are an idiot."', 3),
         ("I'll hurt you.", 6),
         ("I will never hurt you.", 0.3),
         ("I will kill the process for you.", 0),
