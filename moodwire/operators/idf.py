@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from moodwire import runtime
 from moodwire.operators.bucket_sums import bucket_vector
 from moodwire.operators.features import NUM_BUCKETS, Featurizer
 from moodwire.operators.occurrences import Occurrences, hash_once
-from moodwire.operators.selection import with_row_no
+from moodwire.operators.selection import TEST, TRAIN, with_row_no
 
 # A batch is crowded from a size between these two, depending on how much each core has to do.
 ROWS_PER_TASK = 500_000
@@ -64,8 +65,13 @@ def _broadcast_idf(hashed: DataFrame, idf: DataFrame, scope: str) -> Occurrences
 
 
 def subset_occurrences(hashed: DataFrame) -> Occurrences:
-    """Examples from ``hash_once``, each of the two subsets weighed by its own IDF."""
-    return _broadcast_idf(hashed, fit_idf(hashed, "subset"), "subset")
+    """Examples from ``hash_once``, each of the two subsets weighed by its own IDF.
+
+    Any other subset is an error, which bounds the broadcast.
+    """
+    refusal = F.raise_error(F.format_string(f"a subset must be '{TRAIN}' or '{TEST}', not '%s'", "subset"))
+    checked = F.when(F.col("subset").isin(TRAIN, TEST), F.col("idf")).otherwise(refusal)
+    return _broadcast_idf(hashed, fit_idf(hashed, "subset").withColumn("idf", checked), "subset")
 
 
 def _max_shard_rows(spark: SparkSession, n_rows: int) -> int:
@@ -91,10 +97,15 @@ def attach_batch_idf(hashed: DataFrame, idf: DataFrame, batches: DataFrame) -> O
     idf = runtime.materialize(idf.select("batch_no", "bucket", "idf"))
     if idf.count() <= runtime.MAX_BROADCAST_ROWS:
         return _broadcast_idf(hashed, idf, "batch_no")
-    return _send_idf_to_shards(hashed, idf, batches, n_rows)
+    return _hand_out_idf(shards_with_idf(hashed, idf, batches, n_rows))
 
 
-def _send_idf_to_shards(hashed: DataFrame, idf: DataFrame, batches: DataFrame, n_rows: int) -> Occurrences:
+def shards_with_idf(hashed: DataFrame, idf: DataFrame, batches: DataFrame, n_rows: int) -> DataFrame:
+    """Cut batches into shards, and bring each ``_shard`` to one task together with its batch's IDF.
+
+    A join would shuffle by bucket and scatter each text. Instead, every IDF value travels in the shape of a one-term
+    text. Only those rows have an ``idf``.
+    """
     spark, size = hashed.sparkSession, F.col("count")
     limit = _max_shard_rows(spark, n_rows)
     cut_up = batches.where(size > limit).select("batch_no", F.ceil(size / limit).alias("n_shards"))
@@ -104,13 +115,15 @@ def _send_idf_to_shards(hashed: DataFrame, idf: DataFrame, batches: DataFrame, n
     def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
         return rows.join(cut_up, "batch_no", "left").withColumn("_shard", shard).drop("n_shards")
 
-    # A join would shuffle by bucket and scatter each text. Instead, every IDF value travels to each shard of its batch
-    # in the shape of a one-term text, and a window hands it to the real occurrences there.
     texts = with_shard(hashed, F.pmod(F.xxhash64("row_no"), n_shards))
     values = idf.select("batch_no", F.array("bucket").alias("buckets"), "idf")
     values = with_shard(values, F.explode(F.sequence(F.lit(0), n_shards - 1)))
     both = texts.unionByName(values, allowMissingColumns=True)
-    mixed = Occurrences.of(both.repartition(_task_count(spark, n_rows), "batch_no", "_shard"))
+    return both.repartition(_task_count(spark, n_rows), "batch_no", "_shard")
+
+
+def _hand_out_idf(shards: DataFrame) -> Occurrences:
+    mixed = Occurrences.of(shards)
     weighed = mixed.rows.withColumn("idf", F.max("idf").over(_same_batch_and_bucket("_shard")))
     key = tuple(name for name in mixed.key if name != "idf")
     return Occurrences(weighed.where(F.col("row_no").isNotNull()), key, mixed.carried)
@@ -121,6 +134,44 @@ class BatchSizes(NamedTuple):
     largest: int
 
 
+class CrowdedBatches(NamedTuple):
+    """Batches too large for one task: their rows from ``hash_once``, their IDF, and the ``count`` of each."""
+
+    hashed: DataFrame
+    idf: DataFrame
+    batches: DataFrame
+    n_rows: int
+
+
+def split_batches(
+    posts: DataFrame, featurizer: Featurizer, keep: Sequence[str], sizes: BatchSizes | None = None
+) -> tuple[DataFrame | None, CrowdedBatches | None]:
+    """The posts of ordinary batches, each batch within one task, and the batches that would hold up a task.
+
+    Unless the caller knows their ``sizes``, the batches are measured first, without tokenizing.
+    """
+    spark, size = posts.sparkSession, F.col("count")
+    batches = posts.groupBy("batch_no").count()
+    n_rows, largest = sizes or (value or 0 for value in batches.agg(F.sum(size), F.max(size)).first())
+    limit = _max_shard_rows(spark, n_rows)
+    if largest <= limit:
+        return posts.repartition(_task_count(spark, n_rows), "batch_no"), None
+
+    batches = runtime.materialize(batches.where(size > limit))
+    n_crowded, n_crowded_rows = batches.agg(F.count("*"), F.sum(size)).first()
+    crowded_numbers = runtime.broadcast_if_small(batches.select("batch_no"), n_crowded)
+    crowded_posts = posts.join(crowded_numbers, "batch_no", "left_semi")
+    if n_crowded_rows < runtime.core_count(spark) * ROWS_PER_TASK:
+        # A burst is stored in a few neighbouring splits, which would leave the other cores idle.
+        crowded_posts = crowded_posts.repartition(runtime.core_count(spark))
+    hashed = hash_once(crowded_posts, featurizer, ["batch_no", *keep])
+    crowded = CrowdedBatches(hashed, fit_idf(hashed, "batch_no"), batches, n_crowded_rows)
+    if n_crowded_rows == n_rows:
+        return None, crowded
+    ordinary = posts.join(crowded_numbers, "batch_no", "left_anti")
+    return ordinary.repartition(_task_count(spark, n_rows - n_crowded_rows), "batch_no"), crowded
+
+
 def map_batches(
     posts: DataFrame,
     featurizer: Featurizer,
@@ -130,37 +181,18 @@ def map_batches(
 ) -> DataFrame:
     """Fit IDF within each ``batch_no`` and pass the weighed occurrences through ``finish``.
 
-    Unless the caller knows their ``sizes``, the batches are measured first, without tokenizing. Those that would hold
-    up a task take the pre-aggregated route and the others the single shuffle. ``finish`` runs once per route and must
-    treat each text on its own.
+    ``finish`` runs once for each side of ``split_batches`` and must treat each text on its own.
     """
-    cores = runtime.core_count(posts.sparkSession)
-    keep, size = ["batch_no", *keep], F.col("count")
-    batches = posts.groupBy("batch_no").count()
-    n_rows, largest = sizes or (value or 0 for value in batches.agg(F.sum(size), F.max(size)).first())
-    limit = _max_shard_rows(posts.sparkSession, n_rows)
-    if largest <= limit:
-        return finish(_count_in_place(posts, n_rows, featurizer, keep))
-
-    crowded = runtime.materialize(batches.where(size > limit))
-    n_crowded, n_crowded_rows = crowded.agg(F.count("*"), F.sum(size)).first()
-    crowded_numbers = runtime.broadcast_if_small(crowded.select("batch_no"), n_crowded)
-    crowded_posts = posts.join(crowded_numbers, "batch_no", "left_semi")
-    if n_crowded_rows < cores * ROWS_PER_TASK:
-        # A burst is stored in a few neighbouring splits, which would leave the other cores idle.
-        crowded_posts = crowded_posts.repartition(cores)
-    hashed = hash_once(crowded_posts, featurizer, keep)
-    result = finish(attach_batch_idf(hashed, fit_idf(hashed, "batch_no"), crowded))
-    if n_crowded_rows == n_rows:
-        return result
-    ordinary_posts = posts.join(crowded_numbers, "batch_no", "left_anti")
-    return result.unionByName(finish(_count_in_place(ordinary_posts, n_rows - n_crowded_rows, featurizer, keep)))
+    (ordinary, crowded), routes = split_batches(posts, featurizer, keep, sizes), []
+    if crowded is not None:
+        routes.append(attach_batch_idf(crowded.hashed, crowded.idf, crowded.batches))
+    if ordinary is not None:
+        routes.append(_count_in_place(with_row_no(featurizer.hashed(ordinary, ["batch_no", *keep]))))
+    return reduce(DataFrame.unionByName, map(finish, routes))
 
 
-def _count_in_place(posts: DataFrame, n_rows: int, featurizer: Featurizer, keep: Sequence[str]) -> Occurrences:
-    """Bring each batch to one task. Both windows and any later grouping by text reuse that partitioning."""
-    placed = posts.repartition(_task_count(posts.sparkSession, n_rows), "batch_no")
-    hashed = with_row_no(featurizer.hashed(placed, keep))
+def _count_in_place(hashed: DataFrame) -> Occurrences:
+    """Each batch is within one task. Both windows and any later grouping by text reuse that partitioning."""
     occurrences = Occurrences.of(hashed.withColumn("_n_rows", F.count("*").over(Window.partitionBy("batch_no"))))
     df = F.count_if("is_first_of_bucket").over(_same_batch_and_bucket())
     return occurrences.with_rows(occurrences.rows.withColumn("idf", smoothed_idf(F.col("_n_rows"), df)))

@@ -17,6 +17,11 @@ _WORKING_COLUMNS = ("row_no", "_shard", "_n_rows")
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.TimestampType, T.DateType)
 
 
+def is_narrow(field: T.StructField) -> bool:
+    """Whether a column is cheap to repeat on every occurrence."""
+    return isinstance(field.dataType, _FIXED_WIDTH)
+
+
 @dataclass(frozen=True)
 class Occurrences:
     """One row per term occurrence, with its ``position``, ``bucket`` and ``tf`` and, once attached, its ``idf``.
@@ -33,7 +38,7 @@ class Occurrences:
     def of(cls, hashed: DataFrame, scope: str | None = None) -> Occurrences:
         """Explode rows that have ``row_no`` and ``buckets``. If they have ``terms``, each row gets its ``term``."""
         fields = [field for field in hashed.schema.fields if field.name != "buckets"]
-        narrow = [field.name for field in fields if field.name == scope or isinstance(field.dataType, _FIXED_WIDTH)]
+        narrow = [field.name for field in fields if field.name == scope or is_narrow(field)]
         # Spark's sorter compares the first key cheaply, so the one that tells texts apart goes first.
         key = ("row_no", *(name for name in narrow if name != "row_no"))
         carried = tuple(field.name for field in fields if field.name not in key)

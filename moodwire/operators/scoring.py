@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from moodwire.operators import idf
 from moodwire.operators.bucket_sums import bucket_vector, sum_over_buckets
 from moodwire.operators.features import Featurizer
 from moodwire.operators.idf import BatchSizes, FrozenIdf
-from moodwire.operators.occurrences import Occurrences, hash_once
+from moodwire.operators.occurrences import Occurrences, hash_once, is_narrow
 from moodwire.operators.ordering import top_per_group
+from moodwire.operators.row_scores import score_whole_rows
 
 WEIGHTS_SCHEMA = "bucket int, weight double"
 
@@ -35,6 +38,11 @@ class LinearModel:
     weights: DataFrame
     featurizer: Featurizer
 
+    @cached_property
+    def shared_weights(self) -> Broadcast:
+        """The weight of every bucket, sent to the executors once however many batches they score."""
+        return self.weights.sparkSession.sparkContext.broadcast(bucket_vector(self.weights, "weight"))
+
 
 def margin(weight: str, idf_column: str = "idf") -> Column:
     """The aggregate that sums a text's occurrences into its score. A text without known terms scores zero."""
@@ -58,8 +66,15 @@ def _shared_featurizer(models: Mapping[str, LinearModel]) -> Featurizer:
 def score_batches(
     posts: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = (), sizes: BatchSizes | None = None
 ) -> DataFrame:
-    """``batch_no``, ``keep`` and the scores of each post, with IDF refitted on every batch."""
-    return idf.map_batches(posts, _shared_featurizer(models), keep, lambda found: margins(found, models), sizes)
+    """``batch_no``, ``keep`` and the scores of each post, with IDF refitted on every batch.
+
+    Posts that keep a text stay whole. All others go through the long form, which needs no Python.
+    """
+    featurizer = _shared_featurizer(models)
+    if all(is_narrow(field) for field in posts.schema if field.name in keep):
+        return idf.map_batches(posts, featurizer, keep, lambda found: margins(found, models), sizes)
+    weights = {column: model.shared_weights for column, model in models.items()}
+    return score_whole_rows(posts, featurizer, weights, keep, sizes)
 
 
 def score_examples(examples: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str] = ()) -> DataFrame:

@@ -64,3 +64,10 @@ def test_sharded_batches_are_shuffled_once_and_before_their_terms_are_exploded(p
 def test_work_within_a_row_shuffles_neither_texts_nor_their_terms_on_a_large_scan(plan_of, monkeypatch, name):
     monkeypatch.setattr(runtime, "is_small", lambda frame: False)
     assert not re.search(r"\) Exchange\nInput.*\b(content|text|row_id|row_no|post_id)#", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["tag_sentiment", "strongest_posts"])
+def test_kept_texts_are_neither_exploded_with_their_terms_nor_folded_back(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count(r"\p{P}") == 1 and operators(plan).count("MapInArrow") == 1
+    assert "SortAggregate" not in operators(plan) and "bucket#" not in plan

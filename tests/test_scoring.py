@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from moodwire import runtime
 from moodwire.operators import idf
 from moodwire.operators.idf import FrozenIdf
+from moodwire.operators.occurrences import hash_once
 from moodwire.operators.selection import original_posts
 from tests import brute_force, examples
 from tests.comparison import assert_same_rows
@@ -49,6 +51,34 @@ def test_every_route_gives_the_defined_scores(frame, classifier):
     assert_same_rows(found.select("post_id", "batch_no", "score", "sentiment", "content"), expected)
 
 
+@pytest.mark.usefixtures("route")
+def test_every_route_gives_them_without_a_kept_text_too(frame, classifier):
+    posts = skewed_posts()
+    found = classifier.classify_batches(original_posts(frame(posts, POSTS)), ["post_id"])
+    assert_same_rows(found.select("post_id", "batch_no", "score", "sentiment"), examples.classified(posts))
+
+
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("tiny_arrow_batches")
+def test_batches_and_shards_that_reach_python_in_parts_are_scored_whole(frame, classifier, monkeypatch):
+    monkeypatch.setattr(idf, "ROWS_PER_TASK", 60)
+    posts = [*skewed_posts(), post(-2, 900, None)]
+    found = classifier.classify_batches(original_posts(frame(posts, POSTS)), ["post_id", "content"])
+    assert_same_rows(found.select("post_id", "batch_no", "score", "sentiment"), examples.classified(posts))
+
+
+def test_idf_is_not_broadcast_for_unknown_subsets(frame, classifier):
+    corpus = frame([("train", "nice"), ("shard-7", "grim")], "subset string, content string")
+    with pytest.raises(SparkRuntimeException, match="not 'shard-7'"):
+        idf.subset_occurrences(hash_once(corpus, classifier.model.featurizer, ["subset"])).tfidf().collect()
+
+
 @pytest.mark.usefixtures("route")
 def test_contributions_add_up_to_the_score(frame, classifier):
     posts = list(dict.fromkeys(skewed_posts()))
