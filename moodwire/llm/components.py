@@ -19,22 +19,28 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not a root itself.
 
     ``links`` has two bigint columns. Every task contracts the links it holds into stars. Between such passes each node
-    jumps to the root of its root, and all links of a node meet in one task. Links are never grouped by root, so a giant
-    component is no hot key, and a contracted node has at most one link from each task.
+    jumps to the root of its root, and all links of a node meet in one task. Links are never grouped by their root
+    alone, so a giant component is no hot key, and a contracted node has at most one link from each task.
     """
     runtime.share_library(links.sparkSession)
     links = runtime.materialize(links.toDF("node", "root"))
     n_tasks = max(1, math.ceil(links.count() / links_per_task))
     stars = _contract(links.repartition(n_tasks))
     while not _are_disjoint(stars):
-        above = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
-        jumped = stars.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
-        stars = _contract(jumped.repartition(n_tasks, "node"))
-    return stars
+        stars = _contract(_jump(stars).repartition(n_tasks, "node"))
+    return stars.drop("task")
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    return runtime.materialize(links.mapInArrow(_stars_of_partition, "node bigint, root bigint"))
+    stars = links.mapInArrow(_stars_of_partition, "node bigint, root bigint")
+    return runtime.materialize(stars.withColumn("task", F.spark_partition_id()))
+
+
+def _jump(stars: DataFrame) -> DataFrame:
+    """Link each node to the root of its root. That is looked up once per star, and no star outgrows its ``task``."""
+    above = stars.groupBy("node").agg(F.min("root").alias("above")).withColumnRenamed("node", "root")
+    moves = stars.select("task", "root").distinct().join(above, "root")
+    return stars.join(moves, ["task", "root"], "left").select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from moodwire.llm import queries
+from moodwire.llm import components, queries
 from moodwire.llm.arrays import mix
 from moodwire.llm.components import connected_components
 from moodwire.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -68,6 +69,25 @@ def test_components_that_span_many_tasks(frame):
     assert_same_rows(connected_components(frame(links, "a bigint, b bigint"), links_per_task=60), expected)
 
 
+@pytest.fixture
+def plain_shuffles(spark):
+    """Joins as they are planned for large tables, without the help that Spark gives at run time."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.usefixtures("plain_shuffles")
+def test_a_giant_component_jumps_without_meeting_in_one_task(frame):
+    stars = frame([(1, 0, 0), *((node, 1, node % 100) for node in range(2, 4000))], "node long, root long, task int")
+    tasks = components._jump(stars).groupBy(F.spark_partition_id(), "root").count().collect()
+    assert {task.root for task in tasks} == {0} and max(task["count"] for task in tasks) < 1000
+
+
 @pytest.mark.parametrize("max_fan_out", [100, 2], ids=["one hop", "three hops"])
 def test_no_link_is_lost_in_a_large_group_that_straddles_the_threshold(documents, monkeypatch, max_fan_out):
     monkeypatch.setattr("moodwire.llm.routes.MAX_FAN_OUT", max_fan_out)
