@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, also where some of their words were changed, added or left out.
 
 An item that may suffer ``k`` edits is split into ``k + 1`` pieces. An edit can spoil only one piece, so wherever the
-item occurs, one piece occurs unchanged. An Aho-Corasick automaton finds those hits in one scan, and Myers' bit-parallel
-algorithm (1999) measures the edit distance around them. No occurrence within the budget is missed.
+item occurs, one piece occurs unchanged. A sorted table of the pieces' hashes finds those hits in one scan, and Myers'
+bit-parallel algorithm (1999) measures the edit distance around them. No occurrence within the budget is missed.
 
 Edits are counted in words, without regard to case and punctuation, so reformatting an item costs nothing.
 """
@@ -15,7 +15,6 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +27,13 @@ from moodwire.llm.words import letter_words
 
 ERROR_RATE = 0.2
 
-# A shard's vocabulary must fit the million code points in which words are spelled, with room for uneven shards.
-SHARD_BYTES = 3 << 20
+# How much of a benchmark one scan of the corpus looks for. Its index is about as large as its text.
+SHARD_BYTES = 32 << 20
+
+# A longer piece is looked up by its first words, so that a scan tries only a few lengths.
+_KEY_WORDS = 8
+# The code of every word that no item has.
+_UNKNOWN = -1
 
 _MATCHES = "array<struct<edits: int, item_id: bigint>>"
 _ARROW_MATCHES = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64())]))
@@ -57,43 +61,77 @@ def best_edit_distance(pattern: Sequence, text: Sequence) -> int:
     return best
 
 
+def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of word sequences after one more word each."""
+    return arrays.mix(hashes + (codes + 1).astype(np.uint64))
+
+
 class PieceIndex:
-    """The pieces of some benchmark items. Texts are spelled with one character per word, all unknown words alike."""
+    """Some benchmark items as word codes, and their pieces in the order of their hashes.
+
+    Hashes only say where to look. Whether an item occurs there is decided by its words.
+    """
 
     def __init__(self, item_ids: Sequence[int | None], texts: pa.Array, error_rate: float):
-        self.vocabulary = letter_words(texts).vocabulary
-        spelled = zip(item_ids, self._spell(texts))
-        self.items = [(item_id, words, int(error_rate * len(words))) for item_id, words in spelled if words]
-        holders = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self.items):
-            for start, end in pairwise(len(words) * piece // (budget + 1) for piece in range(budget + 2)):
-                holders[words[start:end]].append((number, end))
-        self.automaton = ahocorasick.Automaton()
-        for piece, places in holders.items():
-            self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
+        self.item_ids, self.items = list(item_ids), letter_words(texts)
+        self.budgets = (error_rate * self.items.sizes).astype(np.int64)
+        n_pieces = np.where(self.items.sizes > 0, self.budgets + 1, 0)
+        holders, numbers = arrays.owners_of(n_pieces), arrays.ranges(0, n_pieces)
+        starts, ends = (self.items.sizes[holders] * edge // n_pieces[holders] for edge in (numbers, numbers + 1))
+        lengths, places = np.minimum(ends - starts, _KEY_WORDS), self.items.offsets[holders] + starts
+        self.key_lengths = set(np.unique(lengths).tolist())
+
+        keys = np.zeros(len(places), dtype=np.uint64)
+        for word in range(_KEY_WORDS):
+            goes_on = lengths > word
+            keys[goes_on] = _extended(keys[goes_on], self.items.codes[places[goes_on] + word])
+        order = np.argsort(keys)
+        self.key_edges = arrays.run_edges(keys[order])
+        self.keys = keys[order[self.key_edges[:-1]]]
+        self.pieces = np.column_stack([holders, starts])[order].astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.Array:
-        return pa.array([list(self._matches(words)) for words in self._spell(texts)], _ARROW_MATCHES)
-
-    def _spell(self, texts: pa.Array) -> list[str]:
         words = letter_words(texts)
-        letters = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy() + 2
-        spelled = letters.astype("<u4")[words.codes].tobytes().decode("utf-32-le", "surrogatepass")
-        return [spelled[start:end] for start, end in pairwise(words.offsets)]
-
-    def _matches(self, words: str) -> Iterator[tuple[int, int | None]]:
-        implied_starts = defaultdict(set)
-        for last_word, places in self.automaton.iter(words) if self.items else ():
-            for number, piece_end in places:
-                implied_starts[number].add(last_word + 1 - piece_end)
-        for number, starts in implied_starts.items():
-            item_id, item, budget = self.items[number]
-            starts = np.fromiter(starts, np.int64)
+        codes = pc.index_in(words.vocabulary, self.items.vocabulary).fill_null(_UNKNOWN).to_numpy()[words.codes]
+        # An unknown word after each text keeps pieces from reaching into the next.
+        codes, offsets = np.insert(codes, words.offsets[1:], _UNKNOWN), words.offsets + np.arange(len(words.offsets))
+        places, keys = self._piece_hits(codes)
+        owners = np.searchsorted(offsets, places, side="right") - 1
+        order, matches = np.lexsort((keys, owners)), [()] * len(texts)
+        for first, last in pairwise(arrays.run_edges(owners[order])):
+            hits, text = order[first:last], owners[order[first]]
+            start, end = offsets[text : text + 2]
+            matches[text] = list(self._matches(codes[start:end], places[hits] - start, keys[hits]))
+        return pa.array(matches, _ARROW_MATCHES)
+
+    def _piece_hits(self, codes: np.ndarray) -> np.ndarray:
+        """The places at which a piece starts, and the numbers of their keys. Only runs of known words are hashed."""
+        places, hits = np.flatnonzero(codes != _UNKNOWN), [np.zeros((2, 0), dtype=np.int64)]
+        hashes = np.zeros(len(places), dtype=np.uint64)
+        for length in range(1, max(self.key_lengths, default=0) + 1):
+            hashes = _extended(hashes, codes[places + length - 1])
+            if length in self.key_lengths:
+                keys = np.searchsorted(self.keys, hashes)
+                is_hit = self.keys.take(keys, mode="clip") == hashes
+                hits.append(np.stack([places[is_hit], keys[is_hit]]))
+            goes_on = codes[places + length] != _UNKNOWN
+            places, hashes = places[goes_on], hashes[goes_on]
+        return np.hstack(hits)
+
+    def _matches(self, codes: np.ndarray, places: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int | None]]:
+        """Verify one text's hits, which come by key. A piece of many items shares one list of places between them."""
+        hits_of_items = defaultdict(list)
+        for first, last in pairwise(arrays.run_edges(keys)):
+            found_at, pieces = places[first:last], slice(*self.key_edges[keys[first] : keys[first] + 2])
+            for number, piece_start in self.pieces[pieces].tolist():
+                hits_of_items[number].append((found_at, piece_start))
+        for number, hits in hits_of_items.items():
+            item, budget = self.items.codes[slice(*self.items.offsets[number : number + 2])], self.budgets[number]
+            starts = np.concatenate([found_at - piece_start for found_at, piece_start in hits])
             stretches = arrays.merge_intervals(np.maximum(starts - budget, 0), starts + len(item) + budget)
-            edits = min(best_edit_distance(item, words[start:end]) for start, end in zip(*stretches))
+            edits = min(best_edit_distance(item.tolist(), codes[start:end].tolist()) for start, end in zip(*stretches))
             if edits <= budget:
-                yield edits, item_id
+                yield edits, self.item_ids[number]
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:

@@ -42,6 +42,21 @@ def test_pieces_miss_no_occurrence_within_the_budget(error_rate):
         assert {match["item_id"]: match["edits"] for match in found} == expected
 
 
+def test_one_index_holds_more_different_words_than_unicode_has_characters():
+    items = [" ".join(f"w{word}" for word in range(first, first + 40)) for first in range(0, 1_200_000, 40)]
+    index = decontamination.PieceIndex(range(len(items)), pa.array(items), 0.2)
+    texts = [f"before {items[-1].replace('w1199990', 'changed')} after", items[0], "w1 w2 w3"]
+    expected = [[{"edits": 1, "item_id": len(items) - 1}], [{"edits": 0, "item_id": 0}], []]
+    assert index.search(pa.array(texts)).to_pylist() == expected
+
+
+def test_an_item_is_not_found_across_two_texts_or_by_its_opening_alone():
+    item = prose.words(1, 30)
+    index = decontamination.PieceIndex([5], pa.array([" ".join(item)]), 0)
+    found = index.search(pa.array(map(" ".join, [item[:4], item[4:], item[:29], item]))).to_pylist()
+    assert found == [[], [], [], [{"edits": 0, "item_id": 5}]]
+
+
 @pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 150])
 def test_edited_items_are_found_in_any_number_of_shards(documents, wide_frame, monkeypatch, shard_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
