@@ -57,6 +57,10 @@ class Change:
         self.appended: dict[str, tuple[DataFrame, str | None]] = {}
         self.notes: dict[str, object] = {}
 
+    @property
+    def is_empty(self) -> bool:
+        return not (self.replaced or self.appended or self.notes)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         self.replaced[table] = rows
 
@@ -120,7 +124,7 @@ class TableStore:
         """Collect a change and publish it as the next version. If anything fails, the store stays as it was."""
         change = Change()
         yield change
-        if change.replaced or change.appended or change.notes:
+        if not change.is_empty:
             self._publish(change)
 
     def _read(self, table: str, parts: Sequence[Part]) -> DataFrame:

@@ -93,7 +93,7 @@ class StoreJob(ABC):
         """Process what is in the inbox now and stop.
 
         ``until`` promises that this is everything before that instant, in Unix microseconds; by default it is the
-        present. ``after_commit`` runs after each micro-batch that has changed the store.
+        present. ``after_commit`` runs after each micro-batch that was not a repeat.
         """
         now = _now()
         until = now if until is None else until
@@ -129,7 +129,9 @@ class StoreJob(ABC):
             try:
                 with self.store.transaction() as change:
                     self.apply(rows.persist(), change, inbox)
-                    change.notes.update(micro_batch=number, source=self._source)
+                    # An idle trigger is harmless to repeat. Only the first needs a version, to name the source.
+                    if number == 0 or not change.is_empty:
+                        change.notes.update(micro_batch=number, source=self._source)
             finally:
                 rows.unpersist()
             _log.info("micro-batch %d stored as version %d", number, self.store.version)

@@ -187,6 +187,15 @@ def test_the_wall_clock_monitor_works_off_a_backlog_in_limited_batches(spark, fr
     assert job.store.read("totals").first().n_total == len(GLOOMY_POSTS)
 
 
+def test_idle_triggers_of_the_wall_clock_monitor_publish_no_version(spark, frame, classifier, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    frame(GLOOMY_POSTS, POSTS).write.parquet(inbox)
+    job = monitor.WallClockMonitor(spark, str(tmp_path / "store"), classifier)
+    query = job.start(streams.Inbox(spark, inbox, POSTS), interval_seconds=0.2)
+    stop_when(query, lambda: len(query.recentProgress) >= 3)
+    assert job.store.version == 1 and job.n_classified == len(GLOOMY_POSTS)
+
+
 @pytest.fixture
 def feed_deliveries(frame):
     # Made-up feed lines: a cut-off one and a notice among posts, on both sides of a cut inside one batch.
