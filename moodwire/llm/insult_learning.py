@@ -3,25 +3,27 @@
 Candidates are the words and word stems that make a document much likelier to be toxic. Many do so by chance, or merely
 keep company with an insult, such as the rare words of a toxic page that was copied. So a candidate must either explain
 a few documents that nothing else does, or be frequent without following any one insult.
+
+The candidates stay in Spark, each with its holders: the numbers of the toxic documents in which it occurs.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from moodwire import runtime
 from moodwire.llm import arrays, blocks
 from moodwire.llm.abuse_grammar import SEED_INSULTS, Lexicon
 from moodwire.llm.words import letter_words
 
-MAX_CANDIDATES = 20_000
+# How many candidates are fetched at a time. It decides the number of passes over them, never the result.
+PAGE_SIZE = 500
 
 _STEM_LENGTHS = range(3, 10)
 _ANY_ENDING = "*"
@@ -32,26 +34,28 @@ _MIN_UNEXPLAINED_SUPPORT, _MIN_SUPPORT = 3, 6
 _MAX_COMPANY = 0.8
 
 
-def learn_lexicon(examples: DataFrame, max_candidates: int = MAX_CANDIDATES) -> Lexicon:
+def learn_lexicon(examples: DataFrame, page_size: int = PAGE_SIZE) -> Lexicon:
     """The seed insults and those learned from ``text`` and boolean ``toxic``, each weighted by its precision.
 
-    Counting is distributed. The ``max_candidates`` most frequent candidates, and which of them each toxic example
-    holds, are gathered for the greedy choice, so the examples should be a bounded sample.
+    Every candidate takes part in the greedy choice, however many there are.
     """
-    n_by_label = dict(examples.groupBy("toxic").count().collect())
-    min_odds = _MIN_ODDS_RATIO * (n_by_label.get(True, 0) + 1) / (n_by_label.get(False, 0) + 1)
-    candidates = _candidates(examples, min_odds, max_candidates)
-    entries, n_toxic, n_clean = candidates["entry"].combine_chunks(), *(candidates[n].to_numpy() for n in (1, 2))
-    held = blocks.map_texts("text", lambda texts: _held_entries(texts, entries), "array<int>")
-    holdings = examples.where("toxic").select(held).toArrow()[0].combine_chunks()
-    is_seed = pc.is_in(entries, pa.array(SEED_INSULTS)).to_numpy(zero_copy_only=False)
+    toxic = runtime.materialize(examples.where("toxic").select("text", F.monotonically_increasing_id().alias("id")))
+    ids = np.sort(toxic.select("id").toArrow()["id"].to_numpy())
+    min_odds = _MIN_ODDS_RATIO * (len(ids) + 1) / (examples.where(~F.col("toxic")).count() + 1)
+    candidates = _with_holders(_candidates(examples, min_odds), _holdings(toxic, ids))
+    candidates = runtime.materialize(candidates.withColumn("expected", F.col("n_clean") * min_odds / 2))
+
+    chosen, unexplained = candidates.where("is_seed").collect(), np.ones(len(ids), dtype=bool)
+    for seed in chosen:
+        unexplained[seed.holders] = False
+    chosen += _explaining(candidates, unexplained, page_size)
+    chosen += _independent(candidates, [set(candidate.holders) for candidate in chosen])
 
     words, stems = dict(Lexicon().words), {}
-    for number in _choose(holdings, (n_clean * min_odds / 2).tolist(), np.flatnonzero(is_seed).tolist()):
-        entry = entries[number].as_py()
-        weights = stems if entry.endswith(_ANY_ENDING) else words
-        n_for, n_against = n_toxic[number] + 1, n_clean[number] + (0 if is_seed[number] else 1)
-        weights[entry.removesuffix(_ANY_ENDING)] = float(n_for / (n_for + n_against))
+    for candidate in chosen:
+        weights = stems if candidate.entry.endswith(_ANY_ENDING) else words
+        n_for, n_against = len(candidate.holders) + 1, candidate.n_clean + (0 if candidate.is_seed else 1)
+        weights[candidate.entry.removesuffix(_ANY_ENDING)] = n_for / (n_for + n_against)
     return Lexicon(words, stems)
 
 
@@ -75,7 +79,7 @@ def _distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _candidates(examples: DataFrame, min_odds: float, max_candidates: int) -> pa.Table:
+def _candidates(examples: DataFrame, min_odds: float) -> DataFrame:
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         is_toxic = block["toxic"].to_numpy(zero_copy_only=False)
         for entries, owners, codes in _postings(block["text"]):
@@ -86,39 +90,76 @@ def _candidates(examples: DataFrame, min_odds: float, max_candidates: int) -> pa
     counts = counts.groupBy("entry").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
     n_toxic, is_seed = F.col("n_toxic"), F.col("entry").isin(*SEED_INSULTS)
     is_telling = (n_toxic >= _MIN_UNEXPLAINED_SUPPORT) & (n_toxic >= min_odds * (F.col("n_clean") + 1))
-    # Of stems that explain the same documents, the longest comes first and wins: it is the least likely to overreach.
-    order = is_seed.desc(), n_toxic.desc(), F.length("entry").desc(), "entry"
-    return counts.where(is_seed | is_telling).orderBy(*order).limit(max_candidates).toArrow()
-
-
-def _held_entries(texts: pa.Array, candidates: pa.Array) -> pa.ListArray:
-    pairs = []
-    for entries, owners, codes in _postings(texts):
-        numbers = pc.index_in(entries, candidates).fill_null(-1).to_numpy()[codes]
-        pairs.append((owners[numbers >= 0], numbers[numbers >= 0]))
-    owners, numbers = _distinct_pairs(*map(np.concatenate, zip(*pairs)))
-    offsets = arrays.offsets_of(np.bincount(owners, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets, numbers.astype(np.int32))
-
-
-def _choose(holdings: pa.ListArray, expected: list[float], seeds: list[int]) -> list[int]:
-    """The numbers of the chosen candidates. Each candidate's toxic documents are the bits of one integer."""
-    holders = [0] * len(expected)
-    for doc, numbers in enumerate(holdings.to_pylist()):
-        for number in numbers:
-            holders[number] |= 1 << doc
-
-    def support(number: int, among: int = -1) -> int:
-        return (holders[number] & among).bit_count() - expected[number]
-
-    chosen, hopeful = list(seeds), range(len(holders))
-    unexplained = ~reduce(operator.or_, (holders[number] for number in seeds), 0)
-    while hopeful := [number for number in hopeful if support(number, unexplained) >= _MIN_UNEXPLAINED_SUPPORT]:
-        chosen.append(max(hopeful, key=partial(support, among=unexplained)))
-        unexplained &= ~holders[chosen[-1]]
-
-    for number in sorted(range(len(holders)), key=support, reverse=True):
-        company = max(((holders[number] & holders[other]).bit_count() for other in chosen), default=0)
-        if support(number) >= _MIN_SUPPORT and company < _MAX_COMPANY * holders[number].bit_count():
-            chosen.append(number)
-    return chosen
+    return counts.where(is_seed | is_telling).select("entry", is_seed.alias("is_seed"), "n_clean")
+
+
+def _holdings(toxic: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Per block of toxic documents and ``entry``: its ``holders``, as places in the sorted ``ids``."""
+
+    def index_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        numbers = np.searchsorted(ids, block["id"].to_numpy()).astype(np.int32)
+        for entries, owners, codes in _postings(block["text"]):
+            sizes = np.bincount(codes, minlength=len(entries))
+            holders = pa.ListArray.from_arrays(arrays.offsets_of(sizes), numbers[owners[np.argsort(codes)]])
+            yield pa.record_batch({"entry": entries, "holders": holders}).filter(sizes > 0)
+
+    return blocks.map_blocks(toxic, index_block, "entry string, holders array<int>")
+
+
+def _with_holders(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
+    """All seeds, and of other candidates with equal ``holders`` the best, which leaves the rest nothing to explain."""
+    holders = F.sort_array(F.flatten(F.collect_list("holders"))).alias("holders")
+    held = candidates.join(holdings, "entry", "left").groupBy(*candidates.columns).agg(holders)
+    best = F.min(F.struct("n_clean", -F.length("entry"), "entry", "is_seed")).alias("best")
+    merged = held.groupBy("holders", F.when(F.col("is_seed"), F.col("entry"))).agg(best)
+    return merged.select("best.entry", "best.is_seed", "best.n_clean", "holders")
+
+
+def _tie_order() -> list[Column]:
+    """Of stems that explain the same documents, the longest wins: it is the least likely to overreach."""
+    return [F.size("holders").desc(), F.length("entry").desc(), F.col("entry")]
+
+
+def _count_among(holders: pa.ListArray, is_wanted: np.ndarray) -> np.ndarray:
+    offsets = arrays.offsets_of(pc.list_value_length(holders).to_numpy())
+    return np.diff(arrays.offsets_of(is_wanted[holders.flatten().to_numpy()])[offsets])
+
+
+def _best_page(candidates: DataFrame, unexplained: np.ndarray, page_size: int) -> pa.Table:
+    """The candidates with the most support among the unexplained documents, in the order that breaks ties."""
+
+    @F.arrow_udf("bigint")
+    def n_unexplained(holders: pa.Array) -> pa.Array:
+        return pa.array(_count_among(holders, unexplained))
+
+    supported = candidates.withColumn("support", n_unexplained("holders") - F.col("expected"))
+    hopeful = supported.where(F.col("support") >= _MIN_UNEXPLAINED_SUPPORT)
+    return hopeful.orderBy(F.desc("support"), *_tie_order()).limit(page_size).orderBy(*_tie_order()).toArrow()
+
+
+def _explaining(candidates: DataFrame, unexplained: np.ndarray, page_size: int) -> Iterator[Row]:
+    """Again and again, the one of all candidates that has the most support among the documents still unexplained.
+
+    Support only falls. So the best of a page is the best of all while it ranks no lower than the page's worst did at
+    first. After that all candidates are ranked anew, until none has enough support.
+    """
+    while page := _best_page(candidates, unexplained, page_size):
+        holders, expected = page["holders"].combine_chunks(), page["expected"].to_numpy()
+        precedence = range(len(page), 0, -1)
+        worst = min(zip(page["support"].to_numpy(), precedence))
+        bar = worst if len(page) == page_size else (_MIN_UNEXPLAINED_SUPPORT, 0)
+        while (best := max(zip(_count_among(holders, unexplained) - expected, precedence))) >= bar:
+            winner = Row(**page.slice(precedence.index(best[1]), 1).to_pylist()[0])
+            unexplained[winner.holders] = False
+            yield winner
+
+
+def _independent(candidates: DataFrame, taken: list[set[int]]) -> Iterator[Row]:
+    """In order of support, the frequent candidates that follow neither the holders ``taken`` nor one another."""
+    support = F.size("holders") - F.col("expected")
+    frequent = candidates.where(support >= _MIN_SUPPORT).orderBy(support.desc(), *_tie_order())
+    for candidate in frequent.toLocalIterator():
+        holders = set(candidate.holders)
+        if all(len(holders & other) < _MAX_COMPANY * len(holders) for other in taken):
+            taken.append(holders)
+            yield candidate

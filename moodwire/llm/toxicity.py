@@ -36,7 +36,7 @@ class ToxicityModel:
         """Learn from the texts of at most ``max_docs`` labelled documents, drawn by a hash of their ids.
 
         ``labels`` has ``doc_id`` and ``toxic``. Labels other than 0 and 1 are ignored, and of contradicting ones 1
-        wins. Without usable labels the result is the default model.
+        wins. Copies of a text count once per label. Without usable labels the result is the default model.
         """
         usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         distinct = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
@@ -44,7 +44,7 @@ class ToxicityModel:
         labelled = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "toxic")
         examples = labelled.agg(blocks.valid_text(F.max("text")).alias("text")).select("text", "toxic")
         n_tasks = runtime.task_count(docs.sparkSession, max_docs, _EXAMPLES_PER_TASK)
-        examples = runtime.materialize(examples.coalesce(n_tasks))
+        examples = runtime.materialize(examples.distinct().coalesce(n_tasks))
         lexicon = learn_lexicon(examples)
         reading = blocks.map_texts("text", lexicon.read, READING)
         rows = examples.select(F.col("toxic").cast("double"), *_features(reading, "text")).toArrow()

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from moodwire.llm import queries
 from moodwire.llm.abuse_grammar import CASCADE, GRAMMAR, Lexicon, Role
+from moodwire.llm.insult_learning import learn_lexicon
 from moodwire.llm.tables import SCHEMAS
 from moodwire.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.comparison import assert_same_rows
@@ -68,6 +69,32 @@ def test_an_unknown_insult_is_learned_as_a_stem(documents, frame):
     assert_same_rows(drop_toxic(docs, model), docs.where("doc_id % 5 != 0"))
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact copies", "near copies"])
+def test_the_rare_words_of_a_long_copied_toxic_text_do_not_crowd_out_an_insult(documents, frame, ending):
+    long_text = " ".join(f"w{n}" for n in range(25_000)) + ". You are an idiot."
+    rows = [*invented_corpus(), *((n, long_text + ending.format(n)) for n in range(1000, 1200, 5))]
+    model = ToxicityModel.fit(documents(rows), frame([(n, int(n % 5 == 0)) for n, _ in rows], LABELS))
+    assert list(model.lexicon.stems) == ["grolx"] and model.lexicon.words == Lexicon().words
+
+
+def test_copies_of_a_text_teach_no_more_than_the_text(documents, frame):
+    def fitted(n_copies):
+        rows = [*invented_corpus(), *((1000 + 5 * n, "a lone zumpf") for n in range(n_copies))]
+        return ToxicityModel.fit(documents(rows), frame([(n, int(n % 5 == 0)) for n, _ in rows], LABELS))
+
+    assert fitted(20) == fitted(1)
+
+
+@pytest.mark.parametrize("page_size", [1, 2, 100])
+def test_the_choice_does_not_depend_on_the_page_size(frame, page_size):
+    # "b" follows "a", "d" wins its tie with "e", and "f" explains nothing new but follows no single insult.
+    holders = dict(a=range(10), b=range(9), c=range(10, 18), d=range(18, 21), e=range(19, 22), f=range(7, 13))
+    toxic = [(" ".join(word for word, docs in holders.items() if n in docs), True) for n in range(22)]
+    examples = frame([*toxic, ("idiot", False), *[("fine", False)] * 200], "text string, toxic boolean")
+    learned = {"idiot": 1 / 2, "a": 11 / 12, "c": 9 / 10, "d": 4 / 5, "f": 7 / 8}
+    assert learn_lexicon(examples, page_size) == Lexicon({**Lexicon().words, **learned})
+
+
 def test_held_out_labels_have_no_effect(spark, documents, frame, tmp_path):
     def fitted(held_out_label):
         labels = [(n, 1, held_out_label if zlib.crc32(b"%d" % n) % 3 == 1 else int(n % 5 == 0)) for n in range(150)]
