@@ -68,11 +68,18 @@ class _Furniture(IntEnum):
 
 
 class Line(NamedTuple):
-    """A block of text and the tags since the last one. Its ``region`` is its article, or else its nearest container."""
+    """A block of text and the tags since the last one. Its ``region`` is its article, or else its nearest container.
+
+    The region's scope is the <main> around it, or else its parent container. Of the elements that were open at the last
+    line, ``shared_depth`` still are; the line lies in the same scope as that one if this reaches ``scope_depth``,
+    which is 0 for the page itself.
+    """
 
     text: str
     n_link_chars: int
     n_tags: int
+    shared_depth: int
+    scope_depth: int
     region: int
     landmark: Landmark
     is_furniture: bool
@@ -86,6 +93,8 @@ class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
     region: int = 0
+    region_depth: int = 0
+    scope_depth: int = 0
     landmark: Landmark = Landmark.NONE
     furniture: _Furniture = _Furniture.NO
     is_header: bool = False
@@ -133,7 +142,7 @@ class _LineReader(HTMLParser):
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._n_link_chars = self._n_tags = self._n_elements = 0
+        self._n_link_chars = self._n_tags = self._n_elements = self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -175,13 +184,16 @@ class _LineReader(HTMLParser):
         self._end_line()
 
     def _enter(self, tag: str, attributes: dict) -> _Element:
-        _, block, region, landmark, furniture, is_header, is_hidden, is_link = self._open[-1]
+        _, block, region, region_depth, scope_depth, landmark, furniture, is_header, is_hidden, is_link = self._open[-1]
         role, words = attributes.get("role"), _name_words(attributes) if attributes else set()
         self._n_elements += 1
+        depth = len(self._open) + 1
         if tag in _CONTAINERS and landmark < Landmark.ARTICLE:
-            region = self._n_elements
+            scope_depth = region_depth if landmark == Landmark.NONE else scope_depth
+            region, region_depth = self._n_elements, 0 if tag in ("html", "body") else depth
 
         if tag == "main" or role == "main":
+            scope_depth = depth if landmark == Landmark.NONE else scope_depth
             landmark, furniture = max(landmark, Landmark.MAIN), _Furniture.NO
         elif (tag == "article" or role == "article") and _COMMENT_WORDS.isdisjoint(words):
             is_wrapped = (furniture, landmark) == (_Furniture.PRESUMED, Landmark.NONE)
@@ -195,7 +207,8 @@ class _LineReader(HTMLParser):
         is_hidden |= tag in _INVISIBLE or (bool(attributes) and _is_hidden(attributes))
         is_link |= tag == "a" and "href" in attributes
         block = tag if tag in _BLOCKS else block
-        return _Element(tag, block, region, landmark, furniture, is_header, is_hidden, is_link)
+        place = region, region_depth, scope_depth, landmark
+        return _Element(tag, block, *place, furniture, is_header, is_hidden, is_link)
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of this name, and whatever was left open inside it."""
@@ -205,6 +218,7 @@ class _LineReader(HTMLParser):
                 self._end_line()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open))
 
     def _end_line(self) -> None:
         if not self._pieces:
@@ -214,7 +228,8 @@ class _LineReader(HTMLParser):
             is_heading = element.block in _HEADINGS
             # Of an article's own header, the title belongs to the text, but not the byline.
             is_furniture = element.furniture != _Furniture.NO or (element.is_header and not is_heading)
-            place = element.region, element.landmark, is_furniture, is_heading, element.block == "p"
-            self.lines.append(Line(text, min(self._n_link_chars, len(text)), self._n_tags, *place))
-            self._n_tags = 0
+            place = self._shared_depth, element.scope_depth, element.region, element.landmark
+            kind = is_furniture, is_heading, element.block == "p"
+            self.lines.append(Line(text, min(self._n_link_chars, len(text)), self._n_tags, *place, *kind))
+            self._n_tags, self._shared_depth = 0, len(self._open)
         self._pieces, self._n_link_chars = [], 0

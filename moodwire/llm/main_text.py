@@ -4,7 +4,8 @@
    menus, adverts, comments and the like.
 2. The ratios are smoothed with a Gaussian, so that a line profits from dense neighbours.
 3. Two-means clustering finds the threshold between sparse and dense lines, for each page anew.
-4. The regions that hold most of the dense text are the content. They are taken whole, with their short lines.
+4. The region with the most dense text is content, and so is every region with a dense line in the same <main>, or else
+   the same parent. Regions elsewhere need a share of its dense text. All are taken whole, with their short lines.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ SIGMA_LINES = 1.0
 
 # What a line's ratio is worth outside the <article> or <main> of a page that has one.
 _OUTSIDE_LANDMARK = 0.1
-# A region is content if it has this share of the dense text of the best one.
+# A region outside the scope of the best one is content if it has this share of that one's dense text.
 _MIN_REGION_SHARE = 0.3
 _MAX_CLUSTERING_STEPS = 20
 
@@ -59,17 +60,38 @@ def content_lines(lines: list[Line], sigma: float = SIGMA_LINES) -> list[Line]:
     landmark, dense_chars = landmarks[dense].max(), Counter()
     for number in dense[landmarks[dense] == landmark]:
         dense_chars[lines[number].region] += n_chars[number]
-    enough = _MIN_REGION_SHARE * max(dense_chars.values())
-    inside = [number for number, line in enumerate(lines) if dense_chars[line.region] >= enough]
+    best, most = dense_chars.most_common(1)[0]
+    nearby = _regions_in_scope(lines, best)
+    kept = {region for region, size in dense_chars.items() if region in nearby or size >= _MIN_REGION_SHARE * most}
+    inside = [number for number, line in enumerate(lines) if line.region in kept]
     first = inside[0]
     while first and lines[first - 1].is_heading and not lines[first - 1].n_link_chars:
         first -= 1
     return [line for line in lines[first : inside[-1] + 1] if line.landmark == landmark and _is_prose(line)]
 
 
+def _regions_in_scope(lines: list[Line], region: int) -> set[int]:
+    """The regions within the <main> around a region, or else within its parent container.
+
+    If that is the page itself, no element sets the content apart from the site's own lines, so the nearest menus do.
+    """
+    own = [number for number, line in enumerate(lines) if line.region == region]
+    first, last, depth = own[0], own[-1], max(lines[number].scope_depth for number in own)
+    while first and (lines[first].shared_depth >= depth if depth else not _is_link_list(lines[first - 1])):
+        first -= 1
+    for line in lines[last + 1 :]:
+        if line.shared_depth < depth if depth else _is_link_list(line):
+            break
+        last += 1
+    return {line.region for line in lines[first : last + 1]}
+
+
+def _is_link_list(line: Line) -> bool:
+    return 2 * line.n_link_chars > len(line.text) and not (line.is_heading or line.is_paragraph)
+
+
 def _is_prose(line: Line) -> bool:
-    is_link_list = 2 * line.n_link_chars > len(line.text) and not (line.is_heading or line.is_paragraph)
-    return not (line.is_furniture or is_link_list)
+    return not (line.is_furniture or _is_link_list(line))
 
 
 def main_text(html: Column | str, sigma: float = SIGMA_LINES) -> Column:

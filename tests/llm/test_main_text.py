@@ -74,6 +74,26 @@ def test_a_tiny_article_beats_long_text_outside_it():
     assert extracted(f"<div>{OTHER}</div><article><p>Yes.</p></article><div>{FIRST}</div>") == ["Yes."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><p>{}</section><section><p>{}</section><section><p>{}</section></main>",
+        '<div role="main"><div><p>{}</div><section><div><div><p>{}</div></div></section><p>{}</div>',
+        "<div><section><p>{}</section><section><p>{}</section><section><div><p>{}</div></section></div>",
+        "<div><p>{}<div><p>{}</div><p>{}</div>",
+    ],
+)
+def test_a_short_introduction_and_conclusion_stay_but_short_text_elsewhere_goes(layout):
+    parts = [FIRST, prose.text(5, 500), SECOND]
+    assert extracted(f"<div><p>{OTHER}</div>{layout.format(*parts)}<div><p>{OTHER}</div>") == parts
+
+
+def test_sections_directly_in_the_body_stay_as_far_as_the_menus():
+    parts = [FIRST, prose.text(5, 500), SECOND]
+    sections = "".join(f"<section><p>{part}</section>" for part in parts)
+    assert extracted(f"<html><body><div>{OTHER}</div><ul>{MENU}</ul>{sections}<ul>{MENU}</ul><div>{OTHER}") == parts
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<article><p> a&amp;lt;b&#233;&#x1F600;\n\t<b>wo</b>rd<br>next&nbsp; </p><p> </p><p>1 < 2</article>"
     assert extracted(page) == ["a&lt;bé😀 word next", "1 < 2"]
