@@ -36,7 +36,7 @@ class PieceAutomaton:
         self.children: list[dict[str, int]] = [{}, {}, {}]
         ends_piece = set()
         for root, pieces in (_WORD_START, first_pieces), (_INSIDE_WORD, later_pieces):
-            for piece in filter(None, pieces):
+            for piece in pieces:
                 node = root
                 for character in piece:
                     node = self.children[node].setdefault(character, len(self.children))
@@ -88,6 +88,9 @@ def _marked_and_plain(pieces: list[str], mark: str) -> tuple[list[str], list[str
 def _failure_links(children: list[dict[str, int]], ends_piece: set[int]) -> tuple[list[int], list[int]]:
     """Breadth first: a node that ends a piece pops it; any other pops what its parent must until its character fits."""
     failure, popped = [_UNMATCHED] * len(children), [0] * len(children)
+    if _WORD_START in ends_piece:
+        # The bare word-start mark is a piece, so a word that no longer piece starts can be spelled after it.
+        failure[_WORD_START], popped[_WORD_START] = _INSIDE_WORD, 1
     waiting = deque([_WORD_START, _INSIDE_WORD])
     while waiting:
         parent = waiting.popleft()

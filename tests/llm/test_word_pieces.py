@@ -30,11 +30,11 @@ def greedy_count(word, first_pieces, later_pieces):
 def library_counts(rows):
     """The counts of the tokenizers library, which builds every piece."""
     source = sentencepiece.SentencePieceProcessor(model_file=VOCABULARY)
-    pieces = ["[UNK]", *(p[1:] if p[0] == "▁" else f"##{p}" for p in map(source.id_to_piece, range(len(source))))]
+    pieces = ["[UNK]", *(p if p[0] == "▁" else f"##{p}" for p in map(source.id_to_piece, range(len(source))))]
     model = WordPiece({piece: n for n, piece in enumerate(pieces)}, unk_token="[UNK]", max_input_chars_per_word=10**6)
     for doc_id, text in rows:
         words = regex.findall(r"[\pP\pS\p{Han}]|[^\s\pP\pS\p{Han}]+", text or "")
-        ids = [token.id for word in words for token in model.tokenize(word)]
+        ids = [token.id for word in words for token in model.tokenize(f"▁{word}")]
         yield doc_id, len(words), len(ids), ids.count(0)
 
 
@@ -45,6 +45,17 @@ def test_the_automaton_counts_what_greedy_matching_builds(first, later, can_spel
     assert list(map(PieceAutomaton(first, later).count, words)) == [greedy_count(word, first, later) for word in words]
 
 
+@given(PIECES, PIECES, st.lists(st.text("ab😀", min_size=1, max_size=14)))
+def test_a_bare_word_start_is_the_shortest_first_piece(first, later, words):
+    first, later = first | {""}, later | set("ab")
+    assert list(map(PieceAutomaton(first, later).count, words)) == [greedy_count(word, first, later) for word in words]
+
+
+def test_a_number_is_spelled_after_the_bare_word_start():
+    pieces = sentencepiece.SentencePieceProcessor(model_file=VOCABULARY).encode("2024")
+    assert PieceAutomaton.from_file(VOCABULARY).count("2024") == len(pieces) == 5
+
+
 def test_a_word_that_makes_greedy_matching_quadratic_is_counted_in_one_reading():
     assert PieceAutomaton(["a"], ["a", "a" * 5000 + "b"]).count("a" * 2_000_000) == 2_000_000
 
