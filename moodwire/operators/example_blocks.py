@@ -1,14 +1,14 @@
 """Training examples cached on the executors in a form that is cheap to pass over a hundred times.
 
-A pass sends out weight vectors and gets back one sum per vector, merged in a tree. Both have at most ``NUM_BUCKETS``
-entries, whatever the number of examples. Passes use the RDD interface, as MLlib's optimizers do, because planning a
-new query for every step would cost more than the step.
+A pass sends out weight vectors and gets back one sum per vector, merged in a tree on the executors. Both have at most
+``NUM_BUCKETS`` entries, whatever the number of examples or tasks. Passes use the RDD interface, as MLlib's optimizers
+do, because planning a new query for every step would cost more than the step.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(hinge)
 
 MAX_GROUPS = 16
 MERGE_FAN_IN = 32
+# Up to this many values from all tasks together are cheaper to collect than to merge in a further stage.
+MAX_UNMERGED_VALUES = 1 << 20
+_VALUES_PER_MERGE_TASK = MERGE_FAN_IN * NUM_BUCKETS
 EXAMPLES_PER_TASK = 2_000_000
 _MIN_EXAMPLES_PER_TASK = 10_000
 
@@ -48,11 +51,13 @@ class Group:
 
 @dataclass(frozen=True)
 class Scope:
-    """Groups of examples that share one IDF."""
+    """Groups of examples that share one IDF. ``masks`` tells which of their joint ``places`` each group has."""
 
     groups: Mapping[Hashable, Group]
     n_examples: int
     idf: np.ndarray
+    places: np.ndarray
+    masks: Mapping[Hashable, np.ndarray]
 
     def probe(self, weights: np.ndarray, fraction: float = 1.0, seed: int = 0) -> Probe:
         return Probe(self, weights, fraction, seed)
@@ -67,6 +72,10 @@ class Probe:
     fraction: float
     seed: int
 
+    def question(self) -> hinge.Question:
+        coefficients = (self.weights * self.scope.idf)[self.scope.places]
+        return hinge.Question(self.scope.masks, coefficients, ZERO_TOLERANCE, self.fraction, self.seed)
+
 
 class ExampleBlocks:
     """The ``label`` and ``buckets`` of materialized examples. Use it in a ``with`` block, which frees the cache.
@@ -117,37 +126,52 @@ class ExampleBlocks:
         n_examples, df = sum(group.n_examples for group in groups.values()), np.zeros(len(self.buckets))
         for group in groups.values():
             df[group.places] += group.frequencies
-        return Scope(groups, n_examples, np.log((n_examples + 1) / (df + 1)))
+        places = np.flatnonzero(df)
+        masks = {name: np.isin(places, group.places) for name, group in groups.items()}
+        return Scope(groups, n_examples, np.log((n_examples + 1) / (df + 1)), places, masks)
 
     def n_buckets(self, name: Hashable) -> int:
         return len(self.groups[name].places) if name in self.groups else 0
 
     def measure(self, probes: Sequence[Probe]) -> list[Tally]:
         """Answer any number of probes in one pass over the examples."""
-        questions = [
-            (name, (probe.weights * probe.scope.idf)[group.places], ZERO_TOLERANCE, probe.fraction, probe.seed)
-            for probe in probes
-            for name, group in probe.scope.groups.items()
-        ]
-        answers = iter(self._ask(questions) if questions else [])
-        return [self._combine(probe.scope, answers) for probe in probes]
-
-    def _ask(self, questions: list[tuple]) -> list[tuple]:
-        shared, answer = self._spark.sparkContext.broadcast(questions), hinge.answer
-        depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), MERGE_FAN_IN)))
+        if not any(probe.scope.groups for probe in probes):
+            return [Tally(pull=np.zeros(len(self.buckets))) for _ in probes]
+        answers = self._ask([probe.question() for probe in probes])
+        return [self._expand(probe.scope, answer) for probe, answer in zip(probes, answers)]
+
+    def _ask(self, questions: list[hinge.Question]) -> list[tuple]:
+        """The sum of all tasks' answers to each question. Answers are numbered by task and then by question."""
+        n_questions, n_values = len(questions), sum(len(question.coefficients) for question in questions)
+        shared, answer = self._spark.sparkContext.broadcast(list(map(tuple, questions))), hinge.answer
+        answers = self._blocks.mapPartitionsWithIndex(
+            lambda task, blocks: enumerate(answer(blocks, shared.value), task * n_questions)
+        )
         try:
-            answers = self._blocks.mapPartitions(lambda blocks: [answer(blocks, shared.value)])
-            return answers.treeReduce(hinge.add_each, depth)
+            n_parts = self._blocks.getNumPartitions()
+            while n_parts > MERGE_FAN_IN or (n_parts > 1 and n_parts * n_values > MAX_UNMERGED_VALUES):
+                n_tasks = max(1, math.ceil(n_parts * n_values / _VALUES_PER_MERGE_TASK))
+                n_parts = math.ceil(n_parts / MERGE_FAN_IN)
+                answers = self._merge(answers, n_parts * n_questions, n_tasks)
+            numbered = sorted(answers.collect())
+            # Left to the garbage collector, the shuffle files of a hundred passes would pile up.
+            answers.cleanShuffleDependencies()
         finally:
             shared.destroy()
-
-    def _combine(self, scope: Scope, answers: Iterator[tuple]) -> Tally:
-        """Take one answer per group of the scope, and bring them from their groups' columns back to ``buckets``."""
-        counts, pull = (0, 0, 0.0), np.zeros(len(self.buckets))
-        for group in scope.groups.values():
-            *own_counts, own_pull = next(answers)
-            counts = tuple(map(sum, zip(counts, own_counts)))
-            pull[group.places] += own_pull
+        return [hinge.total(numbered[index::n_questions]) for index in range(n_questions)]
+
+    @staticmethod
+    def _merge(answers: RDD, n_sums: int, n_tasks: int) -> RDD:
+        """Add up the answers whose numbers are equal modulo ``n_sums``, a multiple of the number of questions."""
+        deflate, total = hinge.deflate, hinge.total
+        parts = answers.groupBy(lambda answer: answer[0] % n_sums, n_tasks)
+        return parts.mapValues(lambda numbered: deflate(total(numbered)))
+
+    def _expand(self, scope: Scope, answer: tuple) -> Tally:
+        """Bring an answer from the places of its scope back to ``buckets``."""
+        *counts, own_pull = answer
+        pull = np.zeros(len(self.buckets))
+        pull[scope.places] = own_pull
         return Tally(*counts, pull * scope.idf)
 
     def weights_frame(self, weights: np.ndarray) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -31,9 +32,12 @@ class Block(NamedTuple):
 
 
 class Question(NamedTuple):
-    """Coefficients to try on a group, one per column. With ``fraction`` below 1, ``seed`` selects a random draw."""
+    """Coefficients to try on some groups, each with a mask of those that stand for its own columns.
 
-    group: Hashable
+    With ``fraction`` below 1, ``seed`` selects a random draw.
+    """
+
+    masks: Mapping[Hashable, np.ndarray]
     coefficients: np.ndarray
     decision_threshold: float
     fraction: float
@@ -54,16 +58,36 @@ def add(left: tuple, right: tuple) -> tuple:
     return *map(sum, counts), np.add(*pull, dtype=np.float64)
 
 
-def add_each(left: Sequence[tuple], right: Sequence[tuple]) -> list[tuple]:
-    return list(map(add, left, right))
-
-
 def _narrow(whole_numbers: np.ndarray | float) -> np.ndarray:
     """The same values in the smallest integer type that holds them."""
     values = np.asarray(whole_numbers)
     return values.astype(np.min_scalar_type(-1 - int(np.abs(values).max(initial=0))))
 
 
+def deflate(sums: tuple) -> tuple:
+    """A tally in the form in which it travels, without loss.
+
+    A few frequent terms have large sums and all others small ones. With the sign in the lowest bit and the bytes of
+    equal significance side by side, the small ones compress to a few bits each.
+    """
+    *counts, pull = sums
+    folded = _narrow(2 * np.abs(pull) - (pull < 0))
+    planes = folded.view(np.uint8).reshape(len(folded), folded.itemsize).T
+    return *counts, planes.shape, pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+
+
+def inflate(deflated: tuple) -> tuple:
+    *counts, (width, size), compressed = deflated
+    planes = np.frombuffer(pa.decompress(compressed, width * size, "zstd"), np.uint8).reshape(width, size)
+    folded = np.stack(planes, axis=1).view(f"i{width}").ravel()
+    return *counts, ((folded >> 1) ^ -(folded & 1)).astype(np.float64)
+
+
+def total(numbered: Iterable[tuple[int, tuple]]) -> tuple:
+    """The sum of deflated tallies, taken in the order of their numbers so that the loss is always rounded alike."""
+    return reduce(add, (inflate(deflated) for _, deflated in sorted(numbered)))
+
+
 def pack(batches: Iterator[pa.RecordBatch], buckets_of: Mapping[Hashable, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Turn rows of ``group``, ``label``, ``buckets`` and perhaps ``draw_key`` into rows of one pickled ``block``.
 
@@ -104,23 +128,23 @@ def tally(block: Block, question: Question) -> Tally:
         block = _draw(block, question.fraction, question.seed)
     columns, has_terms = block.columns.astype(np.intp), block.lengths > 0
     starts = block.lengths.cumsum() - block.lengths
-    scores = np.zeros(len(block.signs))
-    scores[has_terms] = np.add.reduceat(question.coefficients.take(columns), starts[has_terms])
+    places, scores = np.flatnonzero(question.masks[block.group]), np.zeros(len(block.signs))
+    scores[has_terms] = np.add.reduceat(question.coefficients.take(places).take(columns), starts[has_terms])
 
     margins = block.signs * scores
-    inside = margins < 1
-    pull = np.bincount(columns, np.where(inside, block.signs, 0.0).repeat(block.lengths), len(question.coefficients))
+    inside, pull = margins < 1, np.zeros(len(question.coefficients))
+    pull[places] = np.bincount(columns, np.where(inside, block.signs, 0.0).repeat(block.lengths), len(places))
     n_correct = np.count_nonzero((scores > question.decision_threshold) == (block.signs > 0))
     return Tally(len(scores), int(n_correct), float((1 - margins[inside]).sum()), pull)
 
 
 def answer(packed_blocks: Iterable[bytes], questions: Sequence[tuple]) -> list[tuple]:
-    """One tally per question over the blocks of a partition."""
+    """One deflated tally per question over the blocks of a partition."""
     questions = [Question(*question) for question in questions]
-    tallies = [tuple(Tally())] * len(questions)
+    tallies = [tuple(Tally(pull=np.zeros(len(question.coefficients)))) for question in questions]
     for packed in packed_blocks:
         block = Block(*pickle.loads(packed))
         for index, question in enumerate(questions):
-            if block.group == question.group:
+            if block.group in question.masks:
                 tallies[index] = add(tallies[index], tally(block, question))
-    return [(*counts, _narrow(pull)) for *counts, pull in tallies]
+    return list(map(deflate, tallies))

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.mllib.classification import SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
-from moodwire.operators import example_blocks, svm
+from moodwire.operators import example_blocks, hinge, svm, tuning
 from moodwire.operators.example_blocks import ExampleBlocks
 from moodwire.operators.svm import SvmSettings
 
@@ -30,6 +32,20 @@ def as_vector(weights):
     return np.array([weight for _, weight in sorted(weights.collect())])
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of what each pass over the examples collects from its tasks."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
 @pytest.mark.parametrize(("iterations", "tolerance"), [(1, 0.001), (12, 0.001), (100, 0.03)])
 def test_weights_agree_with_mllib(spark, frame, iterations, tolerance):
     rows = noisy_examples()
@@ -52,6 +68,27 @@ def test_weights_are_the_same_bits_for_any_order_and_partitioning(frame, monkeyp
     assert in_one_task.tolist() == in_many_tasks.tolist()
 
 
+def test_cross_validation_collects_one_small_sum_per_model_from_many_tasks(frame, monkeypatch, collected_bytes):
+    chance, n_buckets = random.Random(7), 30_000
+    rows = [(key, key % 2, sorted(chance.choices(range(n_buckets), k=200))) for key in range(600)]
+
+    def validated(n_tasks):
+        collected_bytes.clear()
+        monkeypatch.setattr(example_blocks, "EXAMPLES_PER_TASK", len(rows) // n_tasks)
+        results = tuning.cross_validate(frame(rows, SCHEMA), "key", (0.001, 0.01, 0.1), settings=SvmSettings(2))
+        return results.collect(), max(collected_bytes)
+
+    (expected, from_one_task), (found, from_many_tasks) = validated(1), validated(6)
+    assert found == expected
+    assert from_many_tasks < 1.01 * from_one_task < 9 * n_buckets
+
+
+@pytest.mark.parametrize("pull", [[], [0], [63, -64], [64, -65], [127, -128, 1], [40_000, -1, 0], [2**40, -(2**40)]])
+def test_sums_travel_without_loss(pull):
+    *counts, restored = hinge.inflate(hinge.deflate((3, 2, 0.5, np.array(pull, float))))
+    assert (counts, restored.tolist()) == ([3, 2, 0.5], pull)
+
+
 def test_each_step_draws_a_fresh_tenth(frame):
     n_rows = 20_000
     with ExampleBlocks(frame([(key, 1, [key]) for key in range(n_rows)], SCHEMA), key="key") as blocks:
