@@ -12,6 +12,7 @@ from pyspark.mllib.regression import LabeledPoint
 
 from moodwire.operators import example_blocks, hinge, svm, tuning
 from moodwire.operators.example_blocks import ExampleBlocks
+from moodwire.operators.features import Featurizer
 from moodwire.operators.svm import SvmSettings
 
 SCHEMA = "key bigint, label int, buckets array<int>"
@@ -83,6 +84,26 @@ def test_cross_validation_collects_one_small_sum_per_model_from_many_tasks(frame
     assert from_many_tasks < 1.01 * from_one_task < 9 * n_buckets
 
 
+def test_word_pairs_cost_under_a_byte_per_bucket_and_step_from_many_tasks(frame, monkeypatch, collected_bytes):
+    # The texts are made up for the test: many rare words, and a frequent one whose sum needs more than a byte.
+    chance, words = random.Random(7), [f"w{number}" for number in range(30_000)]
+    rows = [
+        ("train" if key < 600 else "test", key % 2, " ".join(chance.choices(words, k=300) + ["fine"] * (key % 2 * 20)))
+        for key in range(640)
+    ]
+    variants = {"words": Featurizer(()), "pairs": Featurizer((), add_pairs=True)}
+
+    def compared(n_tasks):
+        collected_bytes.clear()
+        monkeypatch.setattr(example_blocks, "EXAMPLES_PER_TASK", len(rows) // n_tasks)
+        examples = frame(rows, "subset string, label int, content string")
+        return tuning.compare_featurizers(examples, variants, SvmSettings(2)).collect()
+
+    expected = compared(1)
+    assert compared(10) == expected
+    assert max(collected_bytes[:2]) < sum(row.n_buckets for row in expected)
+
+
 @pytest.mark.parametrize("pull", [[], [0], [63, -64], [64, -65], [127, -128, 1], [40_000, -1, 0], [2**40, -(2**40)]])
 def test_sums_travel_without_loss(pull):
     *counts, restored = hinge.inflate(hinge.deflate((3, 2, 0.5, np.array(pull, float))))
